@@ -5,7 +5,9 @@ number. The loads must bind by each file's own header and name what is wrong wit
 read lines and apply these rules instead.
 """
 
-from pyspark.sql.types import DataType
+import re
+
+from pyspark.sql.types import DataType, StructType
 
 from tripyard.datasets import BIGINT, DOUBLE, TEXT, WALL_CLOCK
 from tripyard.functions.sql import literal
@@ -26,6 +28,15 @@ _FIELD = f'(?:"{_QUOTED_CONTENT}"|{_BARE_CONTENT})'
 _WELL_QUOTED_LINE = f"{_FIELD}(?:,{_FIELD})*+"
 _CONTENT_BEFORE_COMMA = rf'\G"?+((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?,'
 
+# Everyday spellings, or the empty field. They are a subset of what is valid that matches without backtracking.
+_PLAIN_DAY = "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_PLAIN_FORMS = {
+    BIGINT: r"\d{0,18}+",
+    DOUBLE: r"\d*+\.?+\d*+(?<!\.)",
+    WALL_CLOCK: rf"[12]\d\d\d-{_PLAIN_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    TEXT: r"[\w ./-]*+",
+}
+
 
 def _matches(text: str, pattern: str) -> str:
     whole = rf"\A(?:{pattern})\z"
@@ -68,13 +79,26 @@ def has_form(field: str, data_type: DataType) -> str:
 
 
 def is_malformed(field: str, data_type: DataType) -> str:
-    """Whether ``field`` is there, yet neither a value of ``data_type`` nor a missing token."""
-    return f"({field} IS NOT NULL AND NOT {has_form(field, data_type)} AND NOT {is_missing(field)})"
+    """Whether ``field`` is neither a value of ``data_type`` nor a missing token; null for null."""
+    if data_type == WALL_CLOCK:
+        return f"NOT ({has_form(field, data_type)} OR {is_missing(field)})"
+    return f"NOT {_matches(field, '|'.join([VALUE_FORMS[data_type], *map(re.escape, MISSING_TOKENS)]))}"
+
+
+def plain_record_pattern(names: str, schema: StructType) -> str:
+    """For a header's ``names``, a pattern that only complete, faultless records match, and nearly all of them do.
+
+    One match over the line is several times cheaper than splitting it and checking each field.
+    """
+    forms = ", ".join(f"{literal(column.name)}, {literal(_PLAIN_FORMS[column.dataType])}" for column in schema)
+    form = f"coalesce(try_element_at(map({forms}), name), {literal(_PLAIN_FORMS[TEXT])})"
+    return rf"concat('\\A', array_join(transform({names}, name -> {form}), ','), '\\r?\\z')"
 
 
 def field_value(field: str, data_type: DataType, tokens_are_text: bool = False) -> str:
     """The typed value of a field. Missing tokens are null, except in text if ``tokens_are_text``."""
     if data_type != TEXT:
-        return f"if({is_missing(field)}, NULL, try_cast({field} AS {data_type.simpleString()}))"
+        # Values begin with a sign, a point or a digit, and tokens do not. A failing cast would be slow.
+        return f"if({field} >= '-' AND {field} < ':', try_cast({field} AS {data_type.simpleString()}), NULL)"
     text = f"""replace({field}, '""', '"')"""
     return text if tokens_are_text else f"if({is_missing(field)}, NULL, {text})"

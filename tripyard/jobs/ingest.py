@@ -102,9 +102,9 @@ def ingest_with_quarantine(
     name, timer = table or dataset.table, LoadTimer()
     target, quarantine = store.table(name), store.table(f"{name}_quarantine")
     lines = read_lines(spark, source)
-    headers = csv_records.read_headers(lines)
+    headers = csv_records.read_headers(lines, dataset.schema)
     records = csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, dataset.schema)
-    good = records.where("NOT bad").selectExpr("file_name", "line_no", *csv_records.typed_values(dataset.schema))
+    good = csv_records.typed_records(records.where("NOT bad"), dataset.schema, keep=["file_name", "line_no"])
     bad = records.where("bad").selectExpr(
         "file_name",
         "line_no",

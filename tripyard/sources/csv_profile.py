@@ -65,10 +65,10 @@ def summarize_chunks(lines: DataFrame, dataset: Dataset, chunk_records: int = CH
     record, would get through it.
     """
     numbered = number_rows(csv_records.content_lines(lines), "file_name", "line_no", "content_no")
-    records = csv_records.judge_records(numbered, csv_records.read_headers(lines), dataset.schema)
+    records = csv_records.judge_records(numbered, csv_records.read_headers(lines, dataset.schema), dataset.schema)
     good_pickup = f"if(bad, NULL, {dataset.pickup})"
     return (
-        records.selectExpr("file_name", "line_no", "content_no", "bad", *csv_records.typed_values(dataset.schema))
+        csv_records.typed_records(records, dataset.schema, keep=["file_name", "line_no", "content_no", "bad"])
         .groupBy("file_name", *named(chunk_no=f"(content_no - 1) DIV {chunk_records}"))
         .agg(
             *named(

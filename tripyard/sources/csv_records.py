@@ -15,21 +15,26 @@ from tripyard.functions.sql import literal, named, quoted
 from tripyard.operators.joins import Lookup, join_lookup
 
 
-def read_headers(lines: DataFrame) -> Lookup:
+def read_headers(lines: DataFrame, schema: StructType | None = None) -> Lookup:
     """One row per file: ``header_line``, the number of its first non-empty line, and the ``names`` there.
 
     A header that misuses quotes or repeats a name has no names, so every record under it is garbled.
+    With a ``schema``, the rows also hold what :func:`judge_records` needs.
     """
     content_line = f"if({csv_text.has_content('line_text')}, line_no, NULL)"
     name = csv_text.field_value("name", TEXT, tokens_are_text=True)
     usable = "names IS NOT NULL AND size(array_distinct(names)) = size(names)"
-    return Lookup.computed(
+    headers = (
         lines.groupBy("file_name")
         .agg(*named(header_line=f"min({content_line})", header=f"min_by(line_text, {content_line})"))
         .selectExpr("*", f"{csv_text.without_line_end('header')} AS text")
         .selectExpr("*", f"transform({csv_text.split_fields('text')}, name -> {name}) AS names")
         .selectExpr("file_name", "header_line", f"if({usable}, names, array()) AS names")
     )
+    if schema is not None:
+        pattern = csv_text.plain_record_pattern("names", schema)
+        headers = headers.selectExpr("*", f"{positions_of(schema.names)} AS positions", f"{pattern} AS plain_pattern")
+    return Lookup.computed(headers)
 
 
 def positions_of(columns: Sequence[str]) -> str:
@@ -46,48 +51,58 @@ def record_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     return join_lookup(content_lines(lines), headers, ["file_name"]).where("line_no > header_line")
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, which is null for a record that cannot be split.
-
-    The one-element ``explode`` keeps later filters above the split. Pushed below it, they would
-    split the line again for every column they test.
-    """
-    trimmed = records.selectExpr("*", f"{csv_text.without_line_end('line_text')} AS text")
-    return trimmed.selectExpr("*", f"explode(array({csv_text.split_fields('text')})) AS fields")
+def with_fields(records: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add ``fields``, which is null for a record that cannot be split or is not ``wanted``."""
+    trimmed = records.selectExpr("*", f"if({wanted}, {csv_text.without_line_end('line_text')}, NULL) AS text")
+    return _computed_once(trimmed, fields=csv_text.split_fields("text"))
 
 
 def judge_records(lines: DataFrame, headers: Lookup, schema: StructType) -> DataFrame:
-    """Every record with its ``fields`` and what, if anything, is wrong with it.
+    """Every record with what, if anything, is wrong with it.
 
     ``garbled``: it misuses quotes or has more fields than the header. ``short``: it has fewer.
     ``malformed_at``: the position of its leftmost value that does not fit the column's type.
-    ``bad``: it is garbled or holds such a value.
+    ``bad``: it is garbled or holds such a value. Only records that are not plainly fine are split.
     """
-    layouts = Lookup(headers.frame.selectExpr("*", f"{positions_of(schema.names)} AS positions"), headers.size_bytes)
+    is_plain = "size(names) > 0 AND regexp_instr(line_text, plain_pattern) = 1"
+    records = _computed_once(record_lines(lines, headers), suspect=f"NOT ({is_plain})")
     malformed_positions = [
-        f"if({csv_text.is_malformed(_field(number), column.dataType)}, positions[{number}], NULL)"
+        f"if({csv_text.is_malformed(f'_cell{number}', column.dataType)}, get(positions, {number}), NULL)"
         for number, column in enumerate(schema)
         if column.dataType != TEXT
     ]
-    return (
-        with_fields(record_lines(lines, layouts))
-        .selectExpr(
-            "*",
-            "fields IS NULL OR size(fields) > size(names) AS garbled",
-            "fields IS NOT NULL AND size(fields) < size(names) AS short",
-            f"least({', '.join([*malformed_positions, 'int(NULL)', 'int(NULL)'])}) AS malformed_at",
-        )
-        .selectExpr("*", "garbled OR malformed_at IS NOT NULL AS bad")
+    judged = _computed_once(
+        _with_cells(with_fields(records, wanted="suspect"), schema),
+        garbled="suspect AND (fields IS NULL OR size(fields) > size(names))",
+        short="fields IS NOT NULL AND size(fields) < size(names)",
+        malformed_at=f"if(suspect, least({', '.join([*malformed_positions, 'int(NULL)', 'int(NULL)'])}), NULL)",
     )
+    verdict = ["garbled", "short", "malformed_at", "garbled OR malformed_at IS NOT NULL AS bad"]
+    return judged.selectExpr(*records.columns, *verdict)
 
 
-def typed_values(schema: StructType, tokens_are_text: bool = False) -> list[str]:
-    """The columns of ``schema`` from a record's ``fields`` and its file's ``positions``."""
-    return [
-        f"{csv_text.field_value(_field(number), column.dataType, tokens_are_text)} AS {quoted(column.name)}"
+def typed_records(
+    records: DataFrame, schema: StructType, keep: Sequence[str], tokens_are_text: bool = False
+) -> DataFrame:
+    """The expressions in ``keep`` and the columns of ``schema``, found through each file's ``positions``."""
+    values = {
+        f"_value{number}": csv_text.field_value(f"_cell{number}", column.dataType, tokens_are_text)
         for number, column in enumerate(schema)
-    ]
+    }
+    columns = [f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names, strict=True)]
+    return _computed_once(_with_cells(with_fields(records), schema), **values).selectExpr(*keep, *columns)
+
 
+def _with_cells(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the field of each column of ``schema``, as ``_cell0`` and so on; null where the record has none."""
+    cells = {f"_cell{number}": f"get(fields, get(positions, {number}))" for number in range(len(schema))}
+    return _computed_once(records, **cells)
 
-def _field(number: int) -> str:
-    return f"get(fields, positions[{number}])"
+
+def _computed_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add columns through a one-row generator, which the optimizer leaves in place.
+
+    From a plain projection it would copy each expression into every filter and column that uses it,
+    and fuse them into one method too large for the JVM to compile.
+    """
+    return frame.selectExpr("*", f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})")

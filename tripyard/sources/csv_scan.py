@@ -100,10 +100,10 @@ class CsvScan:
         taken = ["file_name", "index", "source_record", "parquet_name", "load_batch", *self.schema.names]
         unknown = _storable_names(self._unknown_names[:MAX_UNKNOWN_COLUMNS], taken)
         schema = StructType([*self.schema, *(StructField(name, TEXT) for name in unknown)])
-        columns = csv_records.typed_values(schema, tokens_are_text=self.strict)
+        keep = ["file_name", *leading]
         if len(self._unknown_names) > MAX_UNKNOWN_COLUMNS:
-            columns.append("to_json(map_from_arrays(slice(names, 1, size(fields)), fields)) AS source_record")
-        return csv_records.with_fields(records).selectExpr("file_name", *leading, *columns)
+            keep.append("to_json(map_from_arrays(slice(names, 1, size(fields)), fields)) AS source_record")
+        return csv_records.typed_records(records, schema, keep, tokens_are_text=self.strict)
 
 
 def scan_csv(lines: DataFrame, schema: StructType, strict: bool = False, suffixes: Sequence[str] = ()) -> CsvScan:
@@ -113,7 +113,7 @@ def scan_csv(lines: DataFrame, schema: StructType, strict: bool = False, suffixe
     records, and reads missing tokens in text columns as the text they are. If ``suffixes`` are
     given, files with other names are refused too.
     """
-    headers = csv_records.read_headers(lines)
+    headers = csv_records.read_headers(lines, schema)
     records = csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, schema).selectExpr(
         "*", f"if({'bad OR short' if strict else 'bad'}, line_no, NULL) AS fault_line"
     )
