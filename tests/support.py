@@ -1,6 +1,9 @@
-"""Comparing results with DuckDB, and building small frames."""
+"""Comparing results with DuckDB, and building small inputs."""
 
-from collections.abc import Iterable, Mapping
+import gzip
+import io
+from collections.abc import Callable, Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripyard.sinks.lake import Lake
 from tripyard.sources.tables import CSV_LINES, SCHEMAS, table_path
+from tripyard.sources.transfer import Response
 
 
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
@@ -61,3 +66,22 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def serving(files: Mapping[str, bytes]) -> Callable[[str], Response]:
+    """Stands in for the network: an opener that answers from ``files``, and with 404 for any other URL."""
+    return lambda url: Response(200, len(files[url]), io.BytesIO(files[url])) if url in files else Response(404)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files, gzipped if their name says so."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder)
+
+
+def forget_tables(lake: Lake) -> None:
+    """Leave the catalog as a new session would find it."""
+    for table in lake.spark.sql(f"SHOW TABLES IN {lake.database}").where("NOT isTemporary").collect():
+        lake.spark.sql(f"DROP TABLE {lake.database}.{table.tableName}")

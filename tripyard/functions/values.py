@@ -1,5 +1,7 @@
 """Amounts and labels. Meters send NaN for "no value", and Spark would sort it above every number."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -33,18 +35,19 @@ def zone_label(borough: str = "Borough", zone: str = "Zone") -> str:
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
-    return _map_floats(frame, without_nan("{column}"))
+    return map_floats(frame, without_nan)
 
 
 def with_comparable_floats(frame: DataFrame) -> DataFrame:
     """Give equal numbers equal bytes, for hashes and state keys: NaN becomes null and -0.0 becomes 0.0."""
-    return _map_floats(frame, without_nan("if({column} = 0, abs({column}), {column})"))
+    return map_floats(frame, lambda value: without_nan(f"if({value} = 0, abs({value}), {value})"))
 
 
-def _map_floats(frame: DataFrame, template: str) -> DataFrame:
+def map_floats(frame: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    """Replace every floating-point column with the expression that ``change`` makes of it."""
     columns = []
     for field in frame.schema:
         name = quoted(field.name)
         is_float = isinstance(field.dataType, DoubleType | FloatType)
-        columns.append(f"{template.format(column=name)} AS {name}" if is_float else name)
+        columns.append(f"{change(name)} AS {name}" if is_float else name)
     return frame.selectExpr(*columns)

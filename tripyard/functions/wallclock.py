@@ -42,9 +42,14 @@ def iso_weekday(time: str) -> str:
     return f"(weekday(date({time})) + 1)"
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The wall-clock time this many microseconds after the start of 1970."""
+    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
 def utc_wall_clock(instant: str) -> str:
     """What a UTC clock reads at a zoned timestamp, which is how writers without a zoneless type store one."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return from_epoch_micros(f"unix_micros({instant})")
 
 
 def parse_timestamps(frame: DataFrame, columns: Iterable[str]) -> DataFrame:

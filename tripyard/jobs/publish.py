@@ -5,7 +5,7 @@ run that fails or is killed leaves the last good snapshot in place, so any sched
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +17,11 @@ from tripyard.functions.values import nan_to_null
 from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.operators.unions import union_by_name, union_strict
 from tripyard.session import run_concurrently
-from tripyard.sinks.lake import Lake, LakeTable
+from tripyard.sinks.lake import RAW, Lake, LakeTable
 from tripyard.sinks.lease import exclusive_run
 from tripyard.sources.csv_scan import scan_csv
 from tripyard.sources.lines import Source, read_lines
-from tripyard.sources.monthly import expand_months, read_months
+from tripyard.sources.monthly import expand_months, naming_unreadable_months, read_months
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class RefreshOutcome:
 
 
 def published_table(spark: SparkSession, dataset: Dataset, lake_root: str, database: str) -> LakeTable:
-    return Lake(spark, lake_root, database).table(dataset.lake_name, area="raw")
+    return Lake(spark, lake_root, database).table(dataset.lake_name, RAW)
 
 
 def refresh_snapshot(table: LakeTable, rebuild: Callable[[], LoadReport], retries: int = RETRIES) -> LoadReport:
@@ -64,24 +64,26 @@ def refresh_snapshot(table: LakeTable, rebuild: Callable[[], LoadReport], retrie
 def publish_yellow_year(spark: SparkSession, template: str, year: int, lake_root: str, database: str) -> LoadReport:
     """Publish twelve monthly yellow inputs, unchanged. Each must have exactly January's schema."""
     require_settings(template=template, year=year, lake_root=lake_root, database=database)
-    table, timer = published_table(spark, YELLOW, lake_root, database), LoadTimer()
-    months = expand_months(template, year)
-
-    def rebuild() -> LoadReport:
-        return timer.finish(table, table.replace(union_strict(read_months(spark, months))))
-
-    return refresh_snapshot(table, rebuild)
+    table = published_table(spark, YELLOW, lake_root, database)
+    return _publish_months(expand_months(template, year), union_strict, table)
 
 
 def publish_green_year(spark: SparkSession, template: str, year: int, lake_root: str, database: str) -> LoadReport:
     """Publish twelve monthly green inputs whose schemas may drift, merged by name and with NaN as null."""
     require_settings(template=template, year=year, lake_root=lake_root, database=database)
-    table, timer = published_table(spark, GREEN, lake_root, database), LoadTimer()
-    months = expand_months(template, year)
+    table = published_table(spark, GREEN, lake_root, database)
+    return _publish_months(expand_months(template, year), lambda months: nan_to_null(union_by_name(months)), table)
+
+
+def _publish_months(
+    sources: Mapping[str, str], merge: Callable[[Mapping[str, DataFrame]], DataFrame], table: LakeTable
+) -> LoadReport:
+    timer = LoadTimer()
 
     def rebuild() -> LoadReport:
-        merged = union_by_name(list(read_months(spark, months).values()))
-        return timer.finish(table, table.replace(nan_to_null(merged)))
+        months = read_months(table.spark, sources)
+        with naming_unreadable_months(months):
+            return timer.finish(table, table.replace(merge(months)))
 
     return refresh_snapshot(table, rebuild)
 

@@ -1,6 +1,6 @@
 """Merging inputs whose schemas must agree, or are allowed to drift."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from pyspark.sql.types import (
 
 from tripyard.datasets import BIGINT, DOUBLE, TEXT, WALL_CLOCK
 from tripyard.errors import SchemaMismatch
-from tripyard.functions.sql import quoted
+from tripyard.functions.sql import named, quoted
 from tripyard.functions.wallclock import utc_wall_clock
 
+MAX_COLUMNS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns in the same order."""
@@ -45,10 +47,10 @@ def _difference(binding: StructType, other: StructType) -> str | None:
     return None
 
 
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the inputs under their :func:`merged_schema`. A column that an input lacks is null."""
-    schema = merged_schema(column for frame in frames for column in frame.schema)
-    return union_all(conform(frame, schema) for frame in frames)
+def union_by_name(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named inputs under their :func:`merged_schema`. A column that an input lacks is null."""
+    schema = merged_schema(column for frame in frames.values() for column in frame.schema)
+    return union_all(conform(frame, schema) for frame in frames.values())
 
 
 def merged_schema(columns: Iterable[StructField]) -> StructType:
@@ -65,6 +67,15 @@ def merged_schema(columns: Iterable[StructField]) -> StructType:
     return StructType([StructField(name, _common_type(types)) for name, types in stored_types.items()])
 
 
+def distinct_columns(sightings: DataFrame) -> StructType:
+    """Each pair of ``name`` and ``data_type`` among the columns of many files, in the order of their least ``seen``."""
+    first_seen = sightings.groupBy("name", "data_type").agg(*named(seen="min(seen)"))
+    found = first_seen.orderBy("seen").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise SchemaMismatch(f"the files have over {MAX_COLUMNS} different columns, so they are not one dataset")
+    return StructType.fromDDL(f"struct<{', '.join(f'{quoted(row.name)}: {row.data_type}' for row in found)}>")
+
+
 def _widened(data_type: DataType) -> DataType:
     for family, widest in ((IntegralType, BIGINT), (FractionalType, DOUBLE), (TimestampType, WALL_CLOCK)):
         if isinstance(data_type, family):

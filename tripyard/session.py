@@ -13,8 +13,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 12
 
-# No result depends on these; jobs also run in a session that someone else configured.
+# Jobs also run in a session without these, but then cannot read Parquet times stored as nanoseconds.
 DEFAULT_SETTINGS = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -33,6 +33,9 @@ class Store(Protocol):
 
     def table(self, name: str) -> Table: ...
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table that this or an earlier session has written."""
+
 
 def checked_name(name: str) -> str:
     """``name``, if it can stand unquoted in SQL and as a folder name."""

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
-from tripyard.errors import require_settings
+from tripyard.errors import SourceError, require_settings
 from tripyard.functions.sql import named
 from tripyard.operators.unions import conform, empty_frame
 from tripyard.sinks import catalog
 from tripyard.sinks.base import checked_name
-from tripyard.sinks.snapshots import FULL, MAX_FILE_ROWS, Snapshot, list_snapshots, write_snapshot
+from tripyard.sinks.snapshots import FULL, MAX_FILE_ROWS, Snapshot, list_snapshots, partition_columns, write_snapshot
 from tripyard.storage import Storage, escape_glob
 from tripyard.workspace import scratch_folder
 
+# Published datasets lie under the first folder of the root, all other tables under the second.
+RAW, TABLES = "raw", "tables"
+
 
 class Lake:
     """A root folder and the catalog database that names its tables. The database is created on the first write."""
@@ -30,18 +33,29 @@ class Lake:
         self.root = Storage(spark).qualify(root)
         self.database = checked_name(database)
 
-    def table(self, name: str, area: str = "tables") -> "LakeTable":
+    def table(self, name: str, area: str = TABLES) -> "LakeTable":
         """The table whose files lie under ``<root>/<area>/<name>``."""
         return LakeTable(self, f"{self.database}.{checked_name(name)}", f"{self.root}/{area}/{name}")
 
     def partitioned_table(self, name: str, *partition_by: str) -> "PartitionedTable":
         """A table divided into folders by text columns that are never null."""
-        folder = f"{self.root}/tables/{name}"
+        folder = f"{self.root}/{TABLES}/{name}"
         return PartitionedTable(self, f"{self.database}.{checked_name(name)}", folder, partition_by)
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows. If the catalog does not know it, it is registered from its files first."""
+        table = self.table(name)
+        if self.spark.catalog.tableExists(table.name):
+            return table.read()
+        if partition_by := partition_columns(self.spark, table.folder):
+            return self.partitioned_table(name, *partition_by).open(StructType())
+        if table.recover() or self.table(name, RAW).recover():
+            return table.read()
+        raise SourceError(f"the lake at {self.root} has no table {name}")
+
     def register(self, table: str, location: str, schema: StructType | None = None, **partitioning) -> None:
         """Point ``table`` at Parquet data; see :func:`tripyard.sinks.catalog.register_external`."""
-        catalog.create_database(self.spark, self.database, self.root)
+        catalog.create_database(self.spark, self.database, f"{self.root}/managed")
         catalog.register_external(self.spark, table, Storage(self.spark).qualify(location), schema, **partitioning)
 
 
@@ -78,26 +92,32 @@ class LakeTable:
         conform(frame, self.read().schema).observe(written, *named(rows="count(*)")).write.insertInto(self.name)
         return written.get["rows"]
 
-    def recover(self) -> Snapshot | None:
-        """Point the catalog at the newest complete snapshot, if there is one, and return it."""
+    def recover(self) -> bool:
+        """Point the catalog at the newest complete snapshot, and say whether there is one."""
         snapshots = list_snapshots(self.spark, self.folder)
-        if not snapshots:
-            return None
-        self.lake.register(self.name, snapshots[-1].path)
-        return snapshots[-1]
+        if snapshots:
+            self.lake.register(self.name, snapshots[-1].path)
+        return bool(snapshots)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads. They can go once no older query is running."""
+        return [snapshot.path for snapshot in list_snapshots(self.spark, self.folder)[:-1]]
 
     def _exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name) or self.recover() is not None
+        return self.spark.catalog.tableExists(self.name) or self.recover()
 
 
 class PartitionedTable:
-    """A table whose partitions can be replaced one by one. Each is read from the newest snapshot that holds it."""
+    """A table whose partitions can be replaced one by one. Each is read from the newest snapshot that holds it.
+
+    An instance remembers where the partitions lie, so a table should have one writer at a time.
+    """
 
     def __init__(self, lake: Lake, name: str, folder: str, partition_by: Sequence[str]):
         self.lake, self.name, self.folder = lake, name, folder
         self.partition_by = list(partition_by)
         self.spark = lake.spark
-        self._partitions: dict[str, str] | None = None
+        self._registered: dict[str, str] | None = None
 
     def read(self) -> DataFrame:
         """The table's rows. Spark files empty text under the null partition, which is undone here."""
@@ -105,17 +125,14 @@ class PartitionedTable:
 
     def open(self, schema: StructType) -> DataFrame:
         """Read the table as its files have it, after creating it without rows if it is absent."""
-        if self._partitions is None:
-            snapshots = list_snapshots(self.spark, self.folder)
-            last_full = max((at for at, snapshot in enumerate(snapshots) if snapshot.label == FULL), default=0)
-            partitions = {}
-            for snapshot in snapshots[last_full:]:
-                partitions.update(self._partitions_of(snapshot))
+        if self._registered is None:
+            partitions = self._current_partitions()
             self._register(self._stored_schema(partitions) if partitions else schema, partitions)
         return self.read()
 
     def replace(self, frame: DataFrame, max_file_rows: int = MAX_FILE_ROWS) -> int:
         """Replace all rows and the schema. A failure leaves the table as it was."""
+        self._registered = None
         snapshot, rows = write_snapshot(frame, self.folder, self.partition_by, FULL, max_file_rows)
         self._register(frame.schema, self._partitions_of(snapshot))
         return rows
@@ -124,15 +141,29 @@ class PartitionedTable:
         """Replace or add the partitions that ``frame`` has rows for. The others' files are not touched."""
         self.open(frame.schema)
         catalog.widen_table(self.spark, self.name, frame.schema)
+        before, self._registered = self._registered, None
         snapshot, rows = write_snapshot(frame, self.folder, self.partition_by, label)
         written = self._partitions_of(snapshot)
-        moved = {partition: path for partition, path in written.items() if partition in self._partitions}
-        added = {partition: path for partition, path in written.items() if partition not in moved}
-        partitions, self._partitions = self._partitions | written, None
+        moved = {partition: path for partition, path in written.items() if partition in before}
+        added = {partition: path for partition, path in written.items() if partition not in before}
         catalog.point_partitions(self.spark, self.name, added, moved)
-        self._partitions = partitions
+        self._registered = before | written
         return rows
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads. They can go once no older query is running."""
+        snapshots = list_snapshots(self.spark, self.folder)
+        written = {path for snapshot in snapshots for path in self._partitions_of(snapshot).values()}
+        return sorted(written - set(self._current_partitions().values()))
+
+    def _current_partitions(self) -> dict[str, str]:
+        snapshots = list_snapshots(self.spark, self.folder)
+        last_full = max((at for at, snapshot in enumerate(snapshots) if snapshot.label == FULL), default=0)
+        partitions = {}
+        for snapshot in snapshots[last_full:]:
+            partitions.update(self._partitions_of(snapshot))
+        return partitions
+
     def _partitions_of(self, snapshot: Snapshot) -> dict[str, str]:
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         paths = [entry.path for entry in Storage(self.spark).find(snapshot.path, pattern)]
@@ -145,4 +176,4 @@ class PartitionedTable:
 
     def _register(self, schema: StructType, partitions: dict[str, str]) -> None:
         self.lake.register(self.name, self.folder, schema, partition_by=self.partition_by, partitions=partitions)
-        self._partitions = partitions
+        self._registered = partitions

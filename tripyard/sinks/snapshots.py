@@ -12,15 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tripyard.errors import SourceError
+from tripyard.errors import SettingsError, SourceError
 from tripyard.functions.sql import named
 from tripyard.storage import Storage, escape_glob
 
 MAX_FILE_ROWS = 1_000_000
 
-# The label of a snapshot that holds the whole dataset. Any other holds only some partitions.
+# The label of a snapshot that holds the whole of a partitioned dataset, and not only some partitions.
 FULL = "full"
 
+# The label of a snapshot that a stream keeps adding files to.
+STREAM = "stream"
+
 _MARKER = re.compile(r"(?P<path>.*/v(?P<number>\d+)-(?P<label>\w+)-[0-9a-f]+)/_SUCCESS")
 
 
@@ -37,6 +40,14 @@ def list_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
     return [Snapshot(marker["path"], int(marker["number"]), marker["label"]) for marker in markers if marker]
 
 
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns by which a dataset is divided, going by its folder names."""
+    storage, columns = Storage(spark), []
+    while found := storage.find(folder, "/".join(["v*", *["*=*"] * (len(columns) + 1)])):
+        columns.append(found[-1].path.rsplit("/", 1)[-1].partition("=")[0])
+    return columns
+
+
 def write_snapshot(
     frame: DataFrame,
     folder: str,
@@ -59,6 +70,20 @@ def write_snapshot(
     return Snapshot(path, number, label), written.get["rows"]
 
 
+def stream_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """The one snapshot of a dataset that a stream appends to.
+
+    Spark reads such a folder by the stream's commit log alone, so it cannot be shared with batch writes.
+    """
+    snapshot = Snapshot(f"{Storage(spark).qualify(folder)}/v00000001-{STREAM}-0", 1, STREAM)
+    existing = list_snapshots(spark, folder)
+    if not existing:
+        Storage(spark).touch(f"{snapshot.path}/_SUCCESS")
+    elif existing != [snapshot]:
+        raise SettingsError(f"{folder} was written by a batch job, so a stream cannot append to it")
+    return snapshot
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset as its newest full snapshot holds it."""
     complete = [snapshot for snapshot in list_snapshots(spark, folder) if snapshot.label == FULL]

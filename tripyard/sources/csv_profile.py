@@ -1,12 +1,14 @@
 """Looking at CSV files before a load: their column types, and how they fall into chunks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tripyard.datasets import BIGINT, DOUBLE, WALL_CLOCK, Dataset
 from tripyard.functions import csv_text
 from tripyard.functions.sql import named
 from tripyard.operators.numbering import number_rows
 from tripyard.operators.partitioning import spread
+from tripyard.operators.unions import distinct_columns, merged_schema
 from tripyard.sources import csv_records
 
 CHUNK_RECORDS = 100_000
@@ -47,6 +49,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def infer_schema(lines: DataFrame) -> StructType:
+    """One schema under which all the files can be scanned, for deliveries of no known dataset."""
+    sightings = infer_columns(lines).select(
+        *named(name="column_name", data_type="if(n_values = 0, 'void', data_type)", seen="struct(file_name, column_no)")
+    )
+    return merged_schema(distinct_columns(sightings))
+
+
 def table_definitions(columns: DataFrame) -> DataFrame:
     """A ``CREATE TABLE`` statement, as ``ddl``, for each file in the result of :func:`infer_columns`."""
     column = "concat('  `', replace(column_name, '`', '``'), '` ', upper(data_type))"

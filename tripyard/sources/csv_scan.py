@@ -16,6 +16,7 @@ from tripyard.operators.joins import Lookup
 from tripyard.operators.numbering import first_rows, number_rows
 from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
+from tripyard.sources.csv_profile import infer_schema
 from tripyard.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -50,10 +51,6 @@ class CsvScan:
             "reason",
         )
 
-    @property
-    def last_file(self) -> str | None:
-        return self.verdicts.measures["last_file"]
-
     @property
     def last_accepted_file(self) -> str | None:
         return self.verdicts.measures["last_accepted_file"]
@@ -106,13 +103,16 @@ class CsvScan:
         return csv_records.typed_records(records, schema, keep, tokens_are_text=self.strict)
 
 
-def scan_csv(lines: DataFrame, schema: StructType, strict: bool = False, suffixes: Sequence[str] = ()) -> CsvScan:
-    """Judge every file in ``lines`` and log each refusal.
+def scan_csv(
+    lines: DataFrame, schema: StructType | None = None, strict: bool = False, suffixes: Sequence[str] = ()
+) -> CsvScan:
+    """Judge every file in ``lines`` and log each refusal. Without a ``schema``, one is inferred first.
 
     A garbled record or a malformed value refuses its file. A ``strict`` scan also refuses short
     records, and reads missing tokens in text columns as the text they are. If ``suffixes`` are
     given, files with other names are refused too.
     """
+    schema = infer_schema(lines) if schema is None else schema
     headers = csv_records.read_headers(lines, schema)
     records = csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, schema).selectExpr(
         "*", f"if({'bad OR short' if strict else 'bad'}, line_no, NULL) AS fault_line"
@@ -136,7 +136,6 @@ def scan_csv(lines: DataFrame, schema: StructType, strict: bool = False, suffixe
             f"{_refusal_reason(suffixes)} AS reason",
         ),
         refused_files="count(reason)",
-        last_file="max(file_name)",
         last_accepted_file="max(if(reason IS NULL, file_name, NULL))",
         has_unknown_names=f"bool_or(reason IS NULL AND size({_unknown_in(schema)}) > 0)",
     )

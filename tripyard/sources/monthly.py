@@ -1,14 +1,19 @@
 """A year of Parquet inputs that are published one per month."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.errors import SPARK_ERRORS, SettingsError, SourceError, first_message
+from tripyard.functions.sql import quoted
+from tripyard.functions.wallclock import from_epoch_micros
 from tripyard.session import run_concurrently
 from tripyard.sources.downloads import Opener, fetch_all, is_url, url_list
-from tripyard.storage import escape_glob
+from tripyard.storage import Storage, escape_glob
 from tripyard.workspace import scratch_folder
 
 
@@ -40,9 +45,31 @@ def read_months(spark: SparkSession, sources: Mapping[str, str], opener: Opener
             missing = isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND"
             problems[month] = f"is missing ({source})" if missing else f"is unreadable ({first_message(error)})"
             return None
-        return stored.drop("source_month").selectExpr(f"'{month}' AS source_month", "*")
+        return _with_times_restored(stored).drop("source_month").selectExpr(f"'{month}' AS source_month", "*")
 
     frames = run_concurrently(spark, open_month, sources)
     if problems:
         raise SourceError("; ".join(f"month {month} {problem}" for month, problem in sorted(problems.items())))
     return dict(zip(sources, frames, strict=True))
+
+
+@contextmanager
+def naming_unreadable_months(months: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Damage behind a sound footer only shows when the rows are read. Say which month it is in."""
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        message = first_message(error)
+        for month, frame in months.items():
+            if any(file in message for file in frame.inputFiles()):
+                raise SourceError(f"month {month} is unreadable ({message})") from error
+        raise
+
+
+def _with_times_restored(stored: DataFrame) -> DataFrame:
+    """pandas writes times as nanoseconds, which Spark reads as plain numbers at best."""
+    if not any("time" in name.lower() and data_type == "bigint" for name, data_type in stored.dtypes):
+        return stored
+    footer = Storage(stored.sparkSession).parquet_schema(stored.inputFiles()[0])
+    names = re.findall(r"int64 (.+) \(TIMESTAMP\(NANOS", footer)
+    return stored.withColumns({name: F.expr(from_epoch_micros(f"{quoted(name)} DIV 1000")) for name in names})

@@ -13,9 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
-from tripyard.functions.sql import literal, named, quoted
+from tripyard.functions.sql import literal
 from tripyard.operators.partitioning import spread
-from tripyard.operators.unions import merged_schema
+from tripyard.operators.unions import distinct_columns, merged_schema
 from tripyard.sources import decoding
 from tripyard.workspace import materialize_measured
 
@@ -62,14 +62,10 @@ def describe_parquet(files: DataFrame) -> DataFrame:
 
 def common_schema(descriptions: DataFrame, leading: StructType) -> StructType:
     """The ``leading`` columns and every other one that a described file has, wide enough for all files."""
-    spellings = (
-        descriptions.selectExpr("url", "posexplode(columns) AS (position, stored)")
-        .groupBy("stored.name", "stored.data_type")
-        .agg(*named(first_seen="min(struct(url, position))"))
+    sightings = descriptions.selectExpr("url", "posexplode(columns) AS (position, stored)").selectExpr(
+        "stored.name", "stored.data_type", "struct(url, position) AS seen"
     )
-    found = sorted(spellings.collect(), key=lambda column: column.first_seen)
-    stored = StructType.fromDDL(f"struct<{', '.join(f'{quoted(c.name)}: {c.data_type}' for c in found)}>")
-    return merged_schema([StructField("url", TEXT), *leading, *stored])
+    return merged_schema([StructField("url", TEXT), *leading, *distinct_columns(sightings)])
 
 
 def read_parquet_rows(files: DataFrame, schema: StructType) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,8 @@ class Storage:
     """Hadoop's file system API with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
@@ -49,6 +50,13 @@ class Storage:
         entries = [Entry(status.getPath().toString(), status.getModificationTime() / 1000) for status in statuses]
         return sorted(entries, key=lambda entry: entry.path)
 
+    def parquet_schema(self, uri: str) -> str:
+        """A Parquet file's schema in Parquet's own notation, which says more than the Spark types do."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path_class(self._jvm.java.net.URI(uri)), self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def touch(self, path: str) -> None:
         """Write an empty file, stamped with the storage's current time."""
         file_system, resolved = self._resolve(path)

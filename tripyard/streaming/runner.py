@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripyard.session import scoped_settings
 from tripyard.sinks.lake import LakeTable, PartitionedTable
-from tripyard.sinks.snapshots import list_snapshots
+from tripyard.sinks.snapshots import list_snapshots, stream_snapshot
 from tripyard.storage import Storage, escape_glob
 
 MAX_FILES_PER_BATCH = 1000
@@ -56,9 +56,8 @@ def drain(writer: DataStreamWriter, table: LakeTable | PartitionedTable, large_s
 
 def append_stream(rows: DataFrame, table: LakeTable, large_state: bool = False) -> None:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
-    location = f"{table.folder}/stream"
-    if not table.spark.catalog.tableExists(table.name):
-        table.lake.register(table.name, location, rows.schema)
+    location = stream_snapshot(table.spark, table.folder).path
+    table.lake.register(table.name, location, rows.schema)
     drain(rows.writeStream.format("parquet").option("path", location), table, large_state)
     table.spark.catalog.refreshTable(table.name)
 
