@@ -47,6 +47,12 @@ def test_zone_pagerank(spark, data_dir):
     assert rows_of(routes.zone_pagerank(spark, data_dir)) == solved_pagerank(sql_rows(edges, data_dir))
 
 
+def test_pagerank_of_a_graph_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", 100)
+    edges = [(source, target, 1 + source * target % 7) for source in range(19) for target in range(20)]
+    assert rows_of(graph.pagerank(frame_of(spark, WEIGHTED, edges))) == solved_pagerank(edges)
+
+
 def test_pagerank_with_a_cycle_a_loop_and_a_dead_end(spark):
     edges = [(1, 2, 1), (2, 1, 5), (3, 1, 2), (3, 4, 1), (5, 5, 9), (6, 4, 1)]
     assert rows_of(graph.pagerank(frame_of(spark, WEIGHTED, edges))) == solved_pagerank(edges)
@@ -62,18 +68,16 @@ def test_zone_fastest_paths(spark, data_dir):
     assert rows_of(paths) == dijkstra(sql_rows(links, data_dir), starts)
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 20])
-def test_long_paths_win_over_dear_shortcuts_and_ties_take_fewer_hops(spark, monkeypatch, rows_per_task):
-    monkeypatch.setattr(graph, "ROWS_PER_TASK", rows_per_task)
+@pytest.mark.parametrize("edges_per_block", [1_000_000, 20])
+def test_long_paths_win_over_dear_shortcuts_and_ties_take_fewer_hops(spark, monkeypatch, edges_per_block):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", edges_per_block)
     edges = [*((node, node + 1, 10) for node in range(20)), (0, 20, 201), (0, 3, 30), (50, 51, 1)]
     starts = frame_of(spark, "node long", [(0,), (0,), (99,)])
     found = graph.shortest_paths(frame_of(spark, "source long, target long, cost long", edges), starts)
     assert rows_of(found) == dijkstra(edges, [0, 99])
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 300])
-def test_long_chains_and_cycles_are_one_component_each(spark, monkeypatch, rows_per_task):
-    monkeypatch.setattr(graph, "ROWS_PER_TASK", rows_per_task)
+def test_long_chains_and_cycles_are_one_component_each(spark):
     chain = [(node, node + 1) for node in range(600)] + [(600, None)]
     cycle_with_tail = [(1000 + node, 1000 + (node + 1) % 300) for node in range(300)] + [(700, 1150)]
     pointers = frame_of(spark, "node long, target long", [*chain, *cycle_with_tail, (-1, None)])

@@ -1,130 +1,148 @@
-"""Graph algorithms as repeated joins, run until they settle.
+"""Graph algorithms that run until they settle.
 
-Each pass plans a few steps as one Spark query and writes the result to shared scratch space. That
-keeps plans short, survives lost executors, and measures during the write whether anything still moves.
+PageRank and shortest paths hash the nodes into blocks of bounded size (Tian et al., "From 'Think
+Like a Vertex' to 'Think Like a Graph'", 2013). In a pass, a join and an aggregation carry values
+over the edges between blocks, and then each block settles its own edges inside a task. So a graph
+takes fewer Spark jobs the fewer blocks it needs, instead of one job per step of the algorithm.
+
+Every pass is written to shared scratch space, which keeps plans short and survives lost executors.
 """
 
+import heapq
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
-from tripyard.session import scoped_settings
 from tripyard.workspace import materialize, materialize_measured
 
-ROWS_PER_TASK = 1_000_000
+EDGES_PER_BLOCK = 500_000
+
+_DOUBLINGS_PER_PASS = 2
+
+
+class _BlockedGraph:
+    """Edges ``(source, target, ...)``, divided into those ``inside`` a block and those ``crossing`` between two."""
+
+    def __init__(self, edges: DataFrame):
+        self.edges, found = materialize_measured(edges, edges="count(*)")
+        self.blocks = max(1, math.ceil(found["edges"] / EDGES_PER_BLOCK))
+        same_block = f"{self._block_of('source')} = {self._block_of('target')}"
+        self.inside, self.crossing = self.edges.where(same_block), self.edges.where(f"NOT ({same_block})")
+
+    def settle_blocks(
+        self, nodes: DataFrame, settle: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+    ) -> DataFrame:
+        """Call ``settle`` with the nodes and the inside edges of each block."""
+        node_groups = nodes.selectExpr("*", f"{self._block_of('node')} AS block").groupBy("block")
+        edge_groups = self.inside.selectExpr("*", f"{self._block_of('source')} AS block").groupBy("block")
+        return node_groups.cogroup(edge_groups).applyInPandas(settle, schema)
 
+    def _block_of(self, node: str) -> str:
+        return f"pmod(xxhash64({node}), {self.blocks})" if self.blocks > 1 else "0L"
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps_per_pass: int = 16) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The weighted PageRank ``score`` and ``out_weight`` of each ``node`` of edges ``(source, target, weight)``.
 
     A walk that reaches a node without edges jumps, like any other jump, to a node chosen evenly. So
     all jumps add one constant to every node, and its size only scales the result. It is therefore
     estimated once per pass, and the scores are normalised at the end.
     """
+    graph = _BlockedGraph(edges)
+    totals = {"nodes": "count(*)", "total": "sum(score)", "stranded": "sum(if(out_weight = 0, score, 0))"}
+
+    def settle(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        source, target = (pd.Index(block["node"]).get_indexer(inside[end]) for end in ("source", "target"))
+        share = damping * inside["weight"].to_numpy() / block["out_weight"].to_numpy()[source]
+        score, received = block["score"].to_numpy(), block["received"].to_numpy()
+        for _ in range(math.ceil(math.log(tolerance / 1000, damping))):
+            score = received + np.bincount(target, share * score[source], len(block))
+        return block[["node", "out_weight"]].assign(score=score, previous=block["score"])
+
     nodes, found = materialize_measured(
-        edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
+        graph.edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
         .groupBy("node")
         .agg(*named(out_weight="sum(weight)", score="1D")),
-        nodes="count(*)",
-        total="sum(score)",
-        stranded="sum(if(out_weight = 0, score, 0))",
+        **totals,
     )
-    if not found["nodes"]:
-        return nodes
-    node_count = found["nodes"]
-    with _links(edges, nodes, "weight") as links:
-        while found.get("change", math.inf) > tolerance * found["total"]:
-            jump = ((1 - damping) * found["total"] + damping * found["stranded"]) / node_count
-            step = named(
-                out_weight="max(if(stays, out_weight, NULL))",
-                previous="max(if(stays, score, NULL))",
-                score=f"{jump}D + {damping}D * sum(if(stays, 0, score * weight / out_weight))",
-            )
-            nodes, found = materialize_measured(
-                _propagate(nodes, links, step, steps_per_pass),
-                change="sum(abs(score - previous))",
-                total="sum(score)",
-                stranded="sum(if(out_weight = 0, score, 0))",
-            )
-    return nodes.selectExpr("node", "out_weight", f"score / {found['total']}D AS score")
-
-
-def shortest_paths(edges: DataFrame, starts: DataFrame, steps_per_pass: int = 8) -> DataFrame:
+    settled = not found["nodes"]
+    while not settled:
+        jump = ((1 - damping) * found["total"] + damping * found["stranded"]) / found["nodes"]
+        inflows = (
+            graph.crossing.join(nodes.withColumnRenamed("node", "source"), "source")
+            .groupBy(*named(node="target"))
+            .agg(*named(inflow=f"{damping}D * sum(score * weight / out_weight)"))
+        )
+        receiving = nodes.join(inflows, "node", "left").selectExpr("*", f"{jump}D + coalesce(inflow, 0) AS received")
+        nodes, found = materialize_measured(
+            graph.settle_blocks(receiving, settle, "node long, out_weight long, score double, previous double"),
+            change="sum(abs(score - previous))",
+            **totals,
+        )
+        settled = graph.blocks == 1 or found["change"] <= tolerance * found["total"]
+    return nodes.selectExpr("node", "out_weight", f"score / {found['total'] or 1}D AS score")
+
+
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``node`` that edges ``(source, target, cost)`` reach from the ``starts``, the cheapest way there.
 
     Returns its ``total_cost`` and the fewest ``hops`` at that cost. Costs are whole numbers, not negative.
     """
-    step = named(
-        previous="min(if(stays, best, NULL))",
-        best="min(struct(best.total_cost + cost AS total_cost, best.hops + if(stays, 0, 1) AS hops))",
-    )
-    reached = starts.selectExpr("node", "struct(0L AS total_cost, 0 AS hops) AS best")
-    with _links(edges, starts.select("node").union(edges.select("target")).distinct(), "cost") as links:
-        improving = True
-        while improving:
-            reached, found = materialize_measured(
-                _propagate(reached, links, step, steps_per_pass), improved="count_if(best IS DISTINCT FROM previous)"
-            )
-            improving = found["improved"] > 0
-    return reached.select("node", "best.*")
-
-
-def pointer_components(pointers: DataFrame, doublings_per_pass: int = 3) -> DataFrame:
-    """The connected ``component`` of each ``node`` of a graph in which a node has one ``target``, or none.
-
-    Following targets always ends in a cycle, one per component. Each step doubles how far ahead a
-    node looks, and keeps the least node seen on the way. Once the stride covers the whole graph,
-    every node looks at its cycle, and the least node of that cycle labels the component.
+    graph = _BlockedGraph(edges)
+
+    def settle(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        leaving, best = defaultdict(list), {}
+        for edge in inside.itertuples():
+            leaving[edge.source].append(edge)
+        queue = sorted(block[["total_cost", "hops", "improved", "node"]].itertuples(index=False, name=None))
+        while queue:
+            total_cost, hops, _, node = way = heapq.heappop(queue)
+            if best.setdefault(node, way) is way:
+                for edge in leaving[node]:
+                    heapq.heappush(queue, (total_cost + edge.cost, hops + 1, True, edge.target))
+        return pd.DataFrame(best.values(), columns=["total_cost", "hops", "improved", "node"])
+
+    reached, settled = starts.selectExpr("0L AS total_cost", "0 AS hops", "node"), False
+    while not settled:
+        onward = graph.crossing.join(reached.withColumnRenamed("node", "source"), "source")
+        cheapest_entries = (
+            reached.selectExpr("total_cost", "hops", "false AS improved", "node")
+            .union(onward.selectExpr("total_cost + cost", "hops + 1", "true", "target"))
+            .groupBy("node")
+            .agg(*named(way="min(struct(total_cost, hops, improved))"))
+            .select("way.*", "node")
+        )
+        reached, found = materialize_measured(
+            graph.settle_blocks(cheapest_entries, settle, "total_cost long, hops int, improved boolean, node long"),
+            improved="count_if(improved)",
+        )
+        settled = graph.blocks == 1 or not found["improved"]
+    return reached.select("node", "total_cost", "hops")
+
+
+def pointer_components(pointers: DataFrame) -> DataFrame:
+    """Add the connected ``component`` to each ``node`` of a graph in which a node has one ``target``, or none.
+
+    Following targets always ends in a cycle, one per component. Each step doubles how far ``ahead``
+    a node looks, and keeps the least node seen on the way. The least node that is seen from there
+    labels the node, and the work is done once every node has the same label as its target.
     """
-    ahead, found = materialize_measured(
-        pointers.selectExpr("node", "coalesce(target, node) AS target", "node AS least_seen"), nodes="count(*)"
-    )
-    doublings = found["nodes"].bit_length() + 1
-    with _tasks_for(ahead, found["nodes"]):
-        for _ in range(math.ceil(doublings / doublings_per_pass)):
-            ahead = ahead.repartition("node")
-            for _ in range(doublings_per_pass):
-                onward = ahead.selectExpr("node AS target", "target AS next_target", "least_seen AS component")
-                ahead = (
-                    ahead.drop("component")
-                    .join(onward, "target")
-                    .selectExpr(
-                        "node", "next_target AS target", "least(least_seen, component) AS least_seen", "component"
-                    )
-                )
-            ahead = materialize(ahead)
-    return ahead.select("node", "component")
-
-
-def _propagate(nodes: DataFrame, links: DataFrame, step: list, steps: int) -> DataFrame:
-    nodes = nodes.repartition("node")
-    for _ in range(steps):
-        nodes = links.join(nodes.hint("shuffle_hash"), "node").groupBy(*named(node="target")).agg(*step)
-    return nodes
-
-
-@contextmanager
-def _links(edges: DataFrame, nodes: DataFrame, value: str) -> Iterator[DataFrame]:
-    """The edges and, for each node, a link that ``stays`` there and so carries its state into the next step."""
-    links, found = materialize_measured(
-        edges.selectExpr("source AS node", "target", value, "false AS stays").union(
-            nodes.selectExpr("node", "node AS target", f"0 AS {value}", "true AS stays")
-        ),
-        links="count(*)",
-    )
-    with _tasks_for(links, found["links"]):
-        yield links.repartition("node")
-
-
-def _tasks_for(frame: DataFrame, rows: int):
-    """Size the shuffles by the graph, which is usually far smaller than the data that the session is tuned for."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(1, math.ceil(rows / ROWS_PER_TASK))),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": str(rows > ROWS_PER_TASK).lower(),
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return scoped_settings(frame.sparkSession, settings)
+    walkers = pointers.selectExpr("node", "target", "coalesce(target, node) AS ahead", "node AS least_seen")
+    walkers, settled = materialize(walkers), False
+    while not settled:
+        for _ in range(_DOUBLINGS_PER_PASS):
+            onward = walkers.selectExpr("node AS ahead", "ahead AS further", "least_seen AS component")
+            walkers = (
+                walkers.drop("component")
+                .join(onward, "ahead")
+                .select("node", "target", "component", *named(ahead="further", least_seen="least(least_seen, component)"))
+            )
+        labelled = walkers.join(walkers.selectExpr("node AS target", "component AS next_component"), "target", "left")
+        walkers, found = materialize_measured(labelled, split="count_if(component <> next_component)")
+        settled = not found["split"]
+    return walkers.select("node", "target", "component")

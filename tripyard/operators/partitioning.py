@@ -10,10 +10,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input too small for Spark to split, ahead of costly work on each row.
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads too little for Spark to split it over all cores."""
+    return estimated_bytes(frame) < frame.sparkSession.sparkContext.defaultParallelism * _SMALL_SCAN_BYTES_PER_CORE
+
 
-    Larger inputs are returned as they are, and so are never shuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * _SMALL_SCAN_BYTES_PER_CORE else frame
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input, ahead of costly work on each row. Larger ones are not shuffled."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(frame) else frame

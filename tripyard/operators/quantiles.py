@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
 from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.partitioning import is_small, spread
 
 MEDIAN = Fraction(1, 2)
 
@@ -26,21 +27,19 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, quantiles
     The first pass counts values in bands about 9% wide and finds the band that holds each wanted
     position. Later passes look inside those bands only: they cut a crowded band finer, and once no
     band is crowded they count single values. Only counts are shuffled, so a hot group costs no more
-    than any other.
+    than any other. An input that is small as a whole needs no bands.
     """
     values = frame.selectExpr(*keys, f"double({value}) AS value")
+    crowded = not is_small(values) or values.count() > MAX_SORTED_VALUES
+    counted = _count_bands(values, keys, _FIRST_CUT) if crowded else _count_bands(spread(values, *keys), keys, "value")
     whole_group = f"OVER (PARTITION BY {', '.join(keys)})"
     positions = ", ".join(
         f"(n_rows * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
         for share in quantiles.values()
     )
-    bands = (
-        _count_bands(values, keys, _FIRST_CUT)
-        .selectExpr("*", f"sum(band_rows) {whole_group} AS n_rows", f"max(high) {whole_group} AS max_value")
-        .selectExpr("*", f"posexplode(array({positions})) AS (quantile, position)")
-    )
+    sized = counted.selectExpr("*", f"sum(band_rows) {whole_group} AS n_rows", f"max(high) {whole_group} AS max_value")
+    bands = sized.selectExpr("*", f"posexplode(array({positions})) AS (quantile, position)")
     search = [*keys, "n_rows", "max_value", "quantile", "position"]
-    crowded = True
     while crowded:
         targets = Lookup.computed(_holding_position(bands, keys), most_rows="max(if(low < high, band_rows, 0))")
         crowded = (targets.measures["most_rows"] or 0) > MAX_SORTED_VALUES

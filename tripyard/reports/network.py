@@ -8,7 +8,6 @@ from tripyard.functions.trips import TRIP_SECONDS
 from tripyard.operators.graph import pagerank, pointer_components, shortest_paths
 from tripyard.operators.quantiles import MEDIAN, exact_quantiles
 from tripyard.reports.routes import route_counts
-from tripyard.workspace import materialize
 
 MIN_LINK_SECONDS = 60
 MIN_LINK_TRIPS = 3
@@ -18,7 +17,7 @@ _ROUTE_AS_EDGE = ["PULocationID AS source", "DOLocationID AS target"]
 
 def zone_pagerank(trips: DataFrame) -> DataFrame:
     """Each zone's ``score``: the share of its time that a cab following the passengers spends there."""
-    edges = materialize(route_counts(trips).selectExpr(*_ROUTE_AS_EDGE, "trips AS weight"))
+    edges = route_counts(trips).selectExpr(*_ROUTE_AS_EDGE, "trips AS weight")
     return pagerank(edges).selectExpr("node AS LocationID", "out_weight AS departures", "score")
 
 
@@ -30,7 +29,7 @@ def zone_fastest_paths(trips: DataFrame, zones: DataFrame, start_zone: str) -> D
     timed = trips.selectExpr(*ROUTE, f"floor({TRIP_SECONDS}) AS seconds").where(
         f"PULocationID <> DOLocationID AND seconds >= {MIN_LINK_SECONDS}"
     )
-    links = materialize(
+    links = (
         exact_quantiles(timed, ROUTE, "seconds", {"median_seconds": MEDIAN})
         .where(f"n_rows >= {MIN_LINK_TRIPS}")
         .selectExpr(*_ROUTE_AS_EDGE, "bigint(median_seconds) AS cost")
@@ -44,7 +43,7 @@ def zone_catchments(trips: DataFrame) -> DataFrame:
     """Zones grouped into catchment areas by linking each to ``main_dropoff``, its most common other destination."""
     # Every route speaks for its pickup zone, and also proves that its drop-off zone exists.
     choice = "if(PULocationID = DOLocationID, NULL, struct(-trips AS rank, DOLocationID AS target))"
-    pointers = materialize(
+    pointers = (
         route_counts(trips)
         .selectExpr(f"stack(2, PULocationID, {choice}, DOLocationID, NULL) AS (node, choice)")
         .groupBy("node")
@@ -52,8 +51,5 @@ def zone_catchments(trips: DataFrame) -> DataFrame:
     )
     members = pointer_components(pointers)
     catchments = members.groupBy("component").agg(*named(catchment_id="min(node)", catchment_zones="count(*)"))
-    return (
-        pointers.join(members, "node")
-        .join(catchments, "component")
-        .selectExpr("node AS LocationID", "target AS main_dropoff", "catchment_id", "catchment_zones")
-    )
+    zones = members.join(catchments, "component")
+    return zones.selectExpr("node AS LocationID", "target AS main_dropoff", "catchment_id", "catchment_zones")

@@ -13,12 +13,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 12
 
-# Jobs also run in a session without these, but then cannot read Parquet times stored as nanoseconds.
 DEFAULT_SETTINGS = {
+    # Without this, a monthly file that stores its times as nanoseconds counts as unreadable.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # The rest only affect speed. Jobs repeat the same stages per month and batch, and these share their code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
