@@ -18,13 +18,12 @@ from tripyard.sources.tables import CSV_LINES, SCHEMAS, table_path
 from tripyard.sources.transfer import Response
 
 
-def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
-    """Run a DuckDB statement over the stored tables of a folder and any further Arrow ``tables``."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run a DuckDB statement over the stored tables of a folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.sql(f"CREATE TABLE {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        for name, table in tables.items():
-            connection.register(name, table)
+            path = Path(table_path(data_dir, name))
+            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.support import in_order, lines_of, rows_of
 from tripyard.datasets import BIGINT, DOUBLE, TEXT, WALL_CLOCK, Dataset, schema_of
 from tripyard.session import scoped_settings
-from tripyard.sources import csv_profile, csv_records, csv_scan
+from tripyard.sources import csv_columns, csv_profile, csv_records
 from tripyard.sources.csv_scan import sample_csv, scan_csv
 
 SCHEMA = schema_of(id=BIGINT, miles=DOUBLE, at=WALL_CLOCK, note=TEXT)
@@ -83,7 +83,7 @@ def test_fields_bind_by_name_and_unknown_columns_pass_through(spark):
 
 
 def test_surplus_unknown_columns_are_kept_as_json(spark, monkeypatch):
-    monkeypatch.setattr(csv_scan, "MAX_UNKNOWN_COLUMNS", 1)
+    monkeypatch.setattr(csv_columns, "MAX_UNKNOWN_COLUMNS", 1)
     (row,) = scan_csv(lines_of(spark, {"f": "id,x,y,z\n1,a,b,c"}), SCHEMA).rows().collect()
     assert row.x == "a"
     assert json.loads(row.source_record) == {"id": "1", "x": "a", "y": "b", "z": "c"}

@@ -73,7 +73,7 @@ def test_a_broken_edition_leaves_the_zone_table_alone(spark, lake, tmp_path):
 
 def test_loaded_and_quarantined_records_add_up(spark, lake, tmp_path):
     loaded, set_aside = ingest.ingest_with_quarantine(spark, "green", write_files(tmp_path, GREEN_FILES), lake)
-    assert rows_of(loaded.table.read(), "VendorID") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(loaded.table.read(), "VendorID", "booking_fee") == [(1, None), (2, None), (3, "0.75"), (4, None)]
     assert rows_of(set_aside.table.read()) == [
         ("03.csv", 3, "5,much", "malformed", "tip_amount"),
         ("03.csv", 4, "6,1,1", "garbled", None),

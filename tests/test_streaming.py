@@ -18,7 +18,7 @@ from tripyard.sinks import lake as lake_module
 from tripyard.sources.tables import REISSUES, SCHEMAS, read_table, table_path
 from tripyard.streaming import trips as streams
 from tripyard.streaming.ingest import ingest_arrivals
-from tripyard.streaming.runner import read_arrivals
+from tripyard.streaming.runner import append_stream, read_arrivals
 
 
 @pytest.fixture
@@ -103,25 +103,26 @@ def test_newest_issues(spark, lake, awkward, deliver, crash):
 def test_labels(spark, lake, awkward, deliver):
     zones = read_table(spark, awkward, "taxi_zone_lookup")
     deliver(lambda trips: streams.append_labelled_trips(trips, zones, GREEN, lake.table("trips")), "green_tripdata")
+    written = Path(lake.read("trips").inputFiles()[0].removeprefix("file://"))
+    written.with_name("left-by-a-lost-task.parquet").write_bytes(written.read_bytes())
     forget_tables(lake)
     assert_same_rows(lake.read("trips").toArrow(), run_sql(statements.LABELLED_GREEN_TRIPS_SQL, awkward))
 
 
-def test_unseen_trips(lake, awkward, deliver):
+@pytest.mark.parametrize("crash", [False, True])
+def test_unseen_trips(lake, awkward, deliver, crash):
     def job(trips):
-        streams.append_unseen_trips(trips, GREEN, lake.table("trips"))
+        streams.append_unseen_trips(trips, GREEN, lake.partitioned_table("trips", "load_batch"))
 
-    deliver(job, "green_tripdata", "green_reissues")
-    written = Path(lake.read("trips").inputFiles()[0].removeprefix("file://"))
-    written.with_name("left-by-a-lost-task.parquet").write_bytes(written.read_bytes())
-    forget_tables(lake)
-    assert_same_rows(lake.read("trips").toArrow(), run_sql(statements.DISTINCT_GREEN_TRIPS_SQL, awkward))
+    deliver(job, "green_tripdata", "green_reissues", crash=crash)
+    distinct = lake.read("trips").drop("load_batch")
+    assert_same_rows(distinct.toArrow(), run_sql(statements.DISTINCT_GREEN_TRIPS_SQL, awkward))
 
 
 def test_a_stream_does_not_take_over_a_table_of_batch_loads(spark, lake, tmp_path):
     lake.table("trips").replace(spark.range(1))
     with pytest.raises(SettingsError, match="batch job"):
-        streams.append_unseen_trips(read_arrivals(spark, str(tmp_path), GREEN.schema), GREEN, lake.table("trips"))
+        append_stream(read_arrivals(spark, str(tmp_path), GREEN.schema), lake.table("trips"))
 
 
 def test_arriving_csv_files_load_exactly_once(spark, lake, tmp_path, crashing, caplog):

@@ -10,12 +10,13 @@ from tripyard.functions.wallclock import month_label
 from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.sinks.lake import Lake
-from tripyard.sinks.snapshots import MAX_FILE_ROWS
 from tripyard.sources.csv_scan import scan_csv
 from tripyard.sources.lines import Source, read_lines
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
+CONSOLIDATED_FILE_ROWS = 1_000_000
+
 # Files are planned this full, so that the chance imbalance of hashing seldom overflows one.
 _PLANNED_FILL = 0.8
 
@@ -37,7 +38,7 @@ def convert_csv(spark: SparkSession, kind: str, source: Source, lake: Lake, tabl
 
 
 def consolidate(
-    spark: SparkSession, kind: str, source: str, lake: Lake, table: str, max_file_rows: int = MAX_FILE_ROWS
+    spark: SparkSession, kind: str, source: str, lake: Lake, table: str, max_file_rows: int = CONSOLIDATED_FILE_ROWS
 ) -> LoadReport:
     """Rewrite the Parquet trips at ``source`` as few files, in one folder per true ``pickup_month``.
 

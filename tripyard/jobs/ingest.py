@@ -17,6 +17,7 @@ from tripyard.operators.unions import union_all
 from tripyard.session import run_concurrently
 from tripyard.sinks.base import Store, create_table_statement
 from tripyard.sources import csv_records
+from tripyard.sources.csv_columns import StoredColumns
 from tripyard.sources.csv_scan import scan_csv
 from tripyard.sources.lines import Source, read_lines
 
@@ -103,8 +104,10 @@ def ingest_with_quarantine(
     target, quarantine = store.table(name), store.table(f"{name}_quarantine")
     lines = read_lines(spark, source)
     headers = csv_records.read_headers(lines, dataset.schema)
-    records = csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, dataset.schema)
-    good = csv_records.typed_records(records.where("NOT bad"), dataset.schema, keep=["file_name", "line_no"])
+    columns = StoredColumns.find(headers.frame, dataset.schema)
+    layouts = headers.narrowed(lambda files: files.selectExpr("* EXCEPT (positions)", columns.positions))
+    records = csv_records.judge_records(spread(lines, "file_name", "line_no"), layouts, dataset.schema)
+    good = columns.read(records.where("NOT bad"), keep=["file_name", "line_no"])
     bad = records.where("bad").selectExpr(
         "file_name",
         "line_no",

@@ -29,6 +29,9 @@ FEATURES = Features(
 # The weight of the penalty that keeps rare zones and codes from getting extreme effects.
 PRIOR_STRENGTH = 2
 
+# Each step is a Spark job, and further ones improve the held-out log loss by less than 0.001.
+SOLVER_STEPS = 15
+
 
 def card_payments(trips: DataFrame) -> DataFrame:
     """The trips whose tip is known, which cash tips never are, with whether it was ``generous``."""
@@ -57,7 +60,7 @@ def fit_tipping(payments: DataFrame) -> LinearModel | None:
         weightCol="payments",
         standardization=False,
         regParam=PRIOR_STRENGTH / found["payments"],
-        tol=1e-4,
+        maxIter=SOLVER_STEPS,
     )
     return FEATURES.fit(regression, cells)
 

@@ -12,7 +12,9 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether ``frame`` reads too little for Spark to split it over all cores."""
-    return estimated_bytes(frame) < frame.sparkSession.sparkContext.defaultParallelism * _SMALL_SCAN_BYTES_PER_CORE
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    read_bytes = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    return read_bytes < frame.sparkSession.sparkContext.defaultParallelism * _SMALL_SCAN_BYTES_PER_CORE
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

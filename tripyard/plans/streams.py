@@ -41,10 +41,10 @@ LABELLED_GREEN_TRIPS_SQL = labelled_trips_sql(GREEN)
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct green trip of the deliveries and the reissues, once."""
-    table = scratch_lake(spark).table("distinct_trips")
+    table = scratch_lake(spark).partitioned_table("distinct_trips", "load_batch")
     reissued = _stream(spark, data_dir, "green_reissues").drop("issued_at")
     streams.append_unseen_trips(_stream(spark, data_dir, "green_tripdata").union(reissued), GREEN, table)
-    return table.read()
+    return table.read().drop("load_batch")
 
 
 DISTINCT_GREEN_TRIPS_SQL = f"""

@@ -16,7 +16,11 @@ from tripyard.errors import SettingsError, SourceError
 from tripyard.functions.sql import named
 from tripyard.storage import Storage, escape_glob
 
-MAX_FILE_ROWS = 1_000_000
+# About 200 MB of trips.
+MAX_FILE_ROWS = 10_000_000
+
+# About a million trips: the unit by which readers split a file and skip parts of it.
+ROW_GROUP_BYTES = 16 * 2**20
 
 # The label of a snapshot that holds the whole of a partitioned dataset, and not only some partitions.
 FULL = "full"
@@ -64,6 +68,7 @@ def write_snapshot(
         frame.observe(written, *named(rows="count(*)"))
         .write.partitionBy(*partition_by)
         .option("maxRecordsPerFile", max_file_rows)
+        .option("parquet.block.size", ROW_GROUP_BYTES)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path)
     )

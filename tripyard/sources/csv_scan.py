@@ -1,36 +1,31 @@
 """Reading CSV deliveries file by file: a file loads whole, or it is refused whole with a reason."""
 
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripyard.datasets import TEXT
 from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup
 from tripyard.operators.numbering import first_rows, number_rows
 from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
+from tripyard.sources.csv_columns import StoredColumns, unknown_names_in
 from tripyard.sources.csv_profile import infer_schema
 from tripyard.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_UNKNOWN_COLUMNS = 100
-
 
 @dataclass(frozen=True)
 class CsvScan:
     """The verdict on every file of a source, and lazy access to the rows of the accepted ones.
 
-    Rows hold ``file_name``, the columns of the schema, and each column that the schema does not
-    know, as text. Should there be over ``MAX_UNKNOWN_COLUMNS`` of those, the whole record is also
-    kept as JSON in ``source_record``.
+    Rows hold ``file_name``, the columns of the schema, and each column that the schema does not know, as text.
     """
 
     lines: DataFrame
@@ -66,7 +61,8 @@ class CsvScan:
         """The records of the accepted files.
 
         ``index`` adds their position, from 0, within their file or within all files taken in name
-        order. Numbering costs a shuffle of the lines; without it there is none.
+        order. Numbering costs a shuffle of the lines; without it there is none. Across files, only
+        their record counts are put in one order.
         """
         if index is None:
             return self._typed(csv_records.record_lines(spread(self.lines, "file_name", "line_no"), self._layouts()))
@@ -81,26 +77,17 @@ class CsvScan:
         return self._typed(first, "row_number() OVER (ORDER BY file_name, line_no) - 1L AS index")
 
     @cached_property
-    def _unknown_names(self) -> list[str]:
-        """The accepted files' unknown header names; one more than are stored as columns, if there are so many."""
+    def _columns(self) -> StoredColumns:
         if not self.verdicts.measures["has_unknown_names"]:
-            return []
-        names = self.verdicts.frame.where("reason IS NULL").selectExpr(f"explode({_unknown_in(self.schema)}) AS name")
-        return [row.name for row in names.distinct().orderBy("name").take(MAX_UNKNOWN_COLUMNS + 1)]
+            return StoredColumns(self.schema)
+        return StoredColumns.find(self.verdicts.frame.where("reason IS NULL"), self.schema)
 
     def _layouts(self, *extra: str) -> Lookup:
-        positions = csv_records.positions_of([*self.schema.names, *self._unknown_names])
-        columns = ["file_name", "header_line", "names", f"{positions} AS positions", *extra]
+        columns = ["file_name", "header_line", "names", self._columns.positions, *extra]
         return self.verdicts.narrowed(lambda files: files.where("reason IS NULL").selectExpr(*columns))
 
     def _typed(self, records: DataFrame, *leading: str) -> DataFrame:
-        taken = ["file_name", "index", "source_record", "parquet_name", "load_batch", *self.schema.names]
-        unknown = _storable_names(self._unknown_names[:MAX_UNKNOWN_COLUMNS], taken)
-        schema = StructType([*self.schema, *(StructField(name, TEXT) for name in unknown)])
-        keep = ["file_name", *leading]
-        if len(self._unknown_names) > MAX_UNKNOWN_COLUMNS:
-            keep.append("to_json(map_from_arrays(slice(names, 1, size(fields)), fields)) AS source_record")
-        return csv_records.typed_records(records, schema, keep, tokens_are_text=self.strict)
+        return self._columns.read(records, ["file_name", *leading], tokens_are_text=self.strict)
 
 
 def scan_csv(
@@ -137,7 +124,7 @@ def scan_csv(
         ),
         refused_files="count(reason)",
         last_accepted_file="max(if(reason IS NULL, file_name, NULL))",
-        has_unknown_names=f"bool_or(reason IS NULL AND size({_unknown_in(schema)}) > 0)",
+        has_unknown_names=f"bool_or(reason IS NULL AND size({unknown_names_in(schema)}) > 0)",
     )
     if verdicts.measures["refused_files"]:
         for refusal in verdicts.frame.where("reason IS NOT NULL").select("file_name", "reason").toLocalIterator():
@@ -161,20 +148,3 @@ def _refusal_reason(suffixes: Sequence[str]) -> str:
         WHEN malformed_at IS NOT NULL THEN concat('line ', fault_line, ' has a malformed ', names[malformed_at])
         ELSE concat('line ', fault_line, ' has fewer fields than the header')
     END"""
-
-
-def _unknown_in(schema: StructType) -> str:
-    return f"array_except(names, array({', '.join(map(literal, schema.names))}))"
-
-
-def _storable_names(names: Sequence[str], taken: Sequence[str]) -> list[str]:
-    """Column names that any catalog accepts and that differ, even ignoring case, from each other and ``taken``."""
-    used = {name.lower() for name in taken}
-    storable = []
-    for name in names:
-        column = re.sub(r"\W", "_", name, flags=re.ASCII) or "unnamed"
-        while column.lower() in used:
-            column += "_"
-        used.add(column.lower())
-        storable.append(column)
-    return storable

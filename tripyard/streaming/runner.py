@@ -54,14 +54,20 @@ def drain(writer: DataStreamWriter, table: LakeTable | PartitionedTable, large_s
         query.stop()
 
 
-def append_stream(rows: DataFrame, table: LakeTable, large_state: bool = False) -> None:
+def append_stream(rows: DataFrame, table: LakeTable) -> None:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
     location = stream_snapshot(table.spark, table.folder).path
     table.lake.register(table.name, location, rows.schema)
-    drain(rows.writeStream.format("parquet").option("path", location), table, large_state)
+    drain(rows.writeStream.format("parquet").option("path", location), table)
     table.spark.catalog.refreshTable(table.name)
 
 
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """A name that a batch keeps when it is repeated, and that no batch of another stream has."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch{batch_id}_{stream_id[:8]}"
+
+
 def apply_batches_once(
     rows: DataFrame, table: LakeTable | PartitionedTable, apply: Callable[[DataFrame, str], object]
 ) -> None:
@@ -72,8 +78,7 @@ def apply_batches_once(
     """
 
     def apply_unless_done(batch: DataFrame, batch_id: int) -> None:
-        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"batch{batch_id}_{stream_id[:8]}"
+        label = batch_label(batch, batch_id)
         if all(snapshot.label != label for snapshot in list_snapshots(table.spark, table.folder)):
             apply(batch, label)
 

@@ -13,7 +13,7 @@ from tripyard.functions.wallclock import hour_start, month_label
 from tripyard.jobs.maintenance import upsert_months
 from tripyard.reports.labels import label_trips
 from tripyard.sinks.lake import LakeTable, PartitionedTable
-from tripyard.streaming.runner import append_stream, apply_batches_once, drain
+from tripyard.streaming.runner import append_stream, apply_batches_once, batch_label, drain
 from tripyard.workspace import materialize_measured
 
 
@@ -22,9 +22,28 @@ def append_labelled_trips(trips: DataFrame, zones: DataFrame, dataset: Dataset,
     append_stream(label_trips(trips, zones, dataset), table)
 
 
-def append_unseen_trips(trips: DataFrame, dataset: Dataset, table: LakeTable) -> None:
-    """Append each trip the first time it arrives, however much later its copies come."""
-    append_stream(with_comparable_floats(trips.select(*dataset.columns)).dropDuplicates(), table, large_state=True)
+def append_unseen_trips(trips: DataFrame, dataset: Dataset, table: PartitionedTable) -> None:
+    """Append each trip the first time it arrives, however much later its copies come.
+
+    ``dropDuplicates`` would shuffle every copy of a trip to one task. An aggregation collapses them
+    first, and its state says in which batch the trip was first seen. The table is divided by
+    ``load_batch``, so a repeated batch replaces its own rows.
+    """
+    unseen = (
+        with_comparable_floats(trips.select(*dataset.columns))
+        .selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*dataset.columns)
+        .agg(*named(first_seen="min(batch_time)", last_seen="max(batch_time)"))
+        .where("first_seen = last_seen")
+        .select(*dataset.columns)
+    )
+    table.open(unseen.selectExpr("*", "'' AS load_batch").schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch, batch_id)
+        table.replace_partitions(batch.selectExpr("*", f"'{label}' AS load_batch"), label)
+
+    drain(unseen.writeStream.outputMode("update").foreachBatch(append), table, large_state=True)
 
 
 def keep_hourly_zone_totals(trips: DataFrame, dataset: Dataset, table: PartitionedTable) -> None:

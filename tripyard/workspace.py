@@ -10,6 +10,9 @@ from tripyard.errors import SettingsError
 from tripyard.functions.sql import named
 from tripyard.storage import escape_glob
 
+# Small row groups let many tasks read what one task wrote, such as the lines of a gzip file.
+_STAGE_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -32,7 +35,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared scratch space and continue from the written copy."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    frame.write.options(**_STAGE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
