@@ -30,7 +30,7 @@ PICKUPS = [
     datetime(2199, 5, 5, 5),
     None,
 ]
-SECONDS = [0, -60, 0.25, 59.999999, 60, 60.5, 300, 300, 1800, 3600, 10_800, 10_800.000001, 86_400, 86_401, 900_000, None]
+SECONDS = [0, -60, 0.25, 59.999999, 60, 60.5, 300, 300, 1800, 3600, 10800, 10800.000001, 86400, 86401, 900000, None]
 
 ZONES = [
     (1, "North", "Astoria", "Outer"),

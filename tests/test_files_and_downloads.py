@@ -22,9 +22,8 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     folder = write_files(tmp_path, {"big.csv": text, "nested/packed.csv.gz": text})
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_lines(spark, folder)
-    assert rows_of(lines) == [
-        (name, number, f"line {number}\r") for name in ("big.csv", "nested/packed.csv.gz") for number in range(1, 20_001)
-    ]
+    names = ["big.csv", "nested/packed.csv.gz"]
+    assert rows_of(lines) == [(name, number, f"line {number}\r") for name in names for number in range(1, 20_001)]
 
 
 def test_file_names_are_relative_and_unescaped(spark, tmp_path):

@@ -86,7 +86,8 @@ def test_converting_a_file_again_replaces_only_its_output(spark, lake, tmp_path)
     convert.convert_csv(spark, "yellow", write_files(tmp_path / "1", first), lake, "trips")
     second = {"b.csv.gz": "VendorID\n4", "a.csv.d/a.csv": "VendorID,fee\n5"}
     outputs = convert.convert_csv(spark, "yellow", write_files(tmp_path / "2", second), lake, "trips").table.read()
-    assert rows_of(outputs, "parquet_name", "VendorID", "fee") == [("a.csv.d/a.parquet", 1, "x"), ("b.parquet", 4, None)]
+    expected = [("a.csv.d/a.parquet", 1, "x"), ("b.parquet", 4, None)]
+    assert rows_of(outputs, "parquet_name", "VendorID", "fee") == expected
 
 
 def test_a_reset_table_is_empty_and_takes_appends(spark, lake):

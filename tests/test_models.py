@@ -132,15 +132,16 @@ def test_planted_meter_faults_stand_out_for_the_right_reason(spark, folders):
         .first()
         .asDict()
     )
+    unknown = dict.fromkeys(["dropoff_datetime", "fare_amount", "total_amount"])
     faults = {
-        "distance_for_route": {"trip_distance": 60.0, "dropoff_datetime": None, "fare_amount": None, "total_amount": None},
+        "distance_for_route": {"trip_distance": 60.0, **unknown},
         "duration_for_distance": {"dropoff_datetime": ordinary["pickup_datetime"] + timedelta(hours=9)},
         "fare_for_distance": {name: ordinary[name] + 150 for name in ("fare_amount", "total_amount")},
         "tip_for_fare": {name: ordinary[name] + 900 for name in ("tip_amount", "total_amount")},
         "total_for_charges": {"total_amount": ordinary["total_amount"] + 400},
     }
-    planted = frame_of(spark, trips.schema, [ordinary | fault | {"source_month": name} for name, fault in faults.items()])
-    scored = anomalies.score_trips(trips.union(planted)).select("source_month", "anomaly_score", "main_reason").toPandas()
+    faulty = [ordinary | fault | {"source_month": name} for name, fault in faults.items()]
+    scored = anomalies.score_trips(trips.union(frame_of(spark, trips.schema, faulty))).toArrow().to_pandas()
     found = scored[scored["source_month"].isin(faults)]
     assert len(scored) == trips.count() + len(faults) and np.isfinite(scored["anomaly_score"]).all()
     assert list(found["main_reason"]) == list(found["source_month"])

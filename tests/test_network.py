@@ -22,7 +22,8 @@ def solved_pagerank(edges: list[tuple]) -> list[tuple]:
     flows[leaving == 0] = 1
     steps = flows / flows.sum(axis=1, keepdims=True)
     scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, np.ones(len(nodes)))
-    return [(n, out, pytest.approx(s / scores.sum(), abs=1e-10)) for n, out, s in zip(nodes, leaving, scores, strict=True)]
+    shares = [pytest.approx(score / scores.sum(), abs=1e-10) for score in scores]
+    return list(zip(nodes, leaving, shares, strict=True))
 
 
 def dijkstra(edges: list[tuple], starts: list[int]) -> list[tuple]:

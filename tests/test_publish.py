@@ -121,5 +121,6 @@ def test_one_failing_dataset_does_not_stop_the_others(spark, lake, tmp_path):
     yellow, green = write_year(tmp_path / "yellow"), write_year(tmp_path / "green", {12: None})
     outcomes = publish.refresh_all(spark, yellow, green, zones, 2022, lake.root, lake.database)
     assert [kind for kind, outcome in outcomes.items() if outcome.error] == ["green"]
-    described = [publish.describe_dataset(outcomes[kind].table.read(), DATASETS[kind]) for kind in ("yellow", "zone")]
-    assert list(map(rows_of, described)) == [[("yellow", 12, 12, SKIPPED_HOUR, SKIPPED_HOUR)], [("zone", 3, 1, None, None)]]
+    trips, listed = (publish.describe_dataset(outcomes[k].table.read(), DATASETS[k]) for k in ("yellow", "zone"))
+    assert rows_of(trips) == [("yellow", 12, 12, SKIPPED_HOUR, SKIPPED_HOUR)]
+    assert rows_of(listed) == [("zone", 3, 1, None, None)]

@@ -6,20 +6,29 @@ from collections import Counter
 import pytest
 
 from tests.support import frame_of, plan_of, rows_of, run_sql
-from tripyard.datasets import YELLOW, ZONE
+from tripyard.datasets import YELLOW
 from tripyard.errors import AmbiguousName
 from tripyard.plans import basics, labels, quality, tips
 from tripyard.plans.sql_parts import ALL_TRIPS, columns_of, columns_without_nan
 from tripyard.reports.tips import max_tip_dropoffs
 
-ZONES = [(1, "North", "Harbor", None), (2, "South", "Market", None), (3, "East", None, None), (7, "North", "Quiet", None)]
-TRIPS = [(1, 2, 9.0), (1, 3, 9.0), (1, 2, math.nan), (2, 1, 9.0), (2, 3, 20.0), (1, 99, 9.0), (None, 2, 9.0), (7, 2, None)]
+ZONES = [(1, "Harbor"), (2, "Market"), (3, None), (5, "Twin"), (5, "Twin"), (7, "Quiet"), (None, "Lost")]
+TRIPS = [
+    (1, 2, 9.0),
+    (1, 3, 9.0),
+    (1, 2, math.nan),
+    (1, 99, 9.0),
+    (2, 1, 9.0),
+    (2, 3, 20.0),
+    (7, 2, None),
+    (None, 2, 9.0),
+]
 
 
 @pytest.fixture
 def ask(spark):
     trips = frame_of(spark, "PULocationID long, DOLocationID long, tip_amount double", TRIPS)
-    zones = frame_of(spark, ZONE.schema, [*ZONES, *[(5, "West", "Twin", None)] * 2, (None, None, "Lost", None)])
+    zones = frame_of(spark, "LocationID long, Zone string", ZONES)
     return lambda zone, **options: rows_of(max_tip_dropoffs(trips, zones, zone, **options), "PULocationID", "Zone")
 
 

@@ -133,6 +133,14 @@ def test_a_change_stopped_before_registering_is_completed_on_opening(spark, lake
     assert rows_of(table.open(newer.schema)) == [(2, "01")]
 
 
+def test_an_append_follows_a_replacement_that_was_stopped_before_registering(spark, lake):
+    table = lake.table("trips")
+    table.replace(spark.range(1))
+    write_snapshot(spark.range(1, 2), table.folder)
+    table.append(spark.range(2, 3))
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
 def test_a_managed_table_is_never_replaced(spark, lake):
     lake.table("first").replace(spark.range(1))
     spark.range(3).write.saveAsTable(f"{lake.database}.managed")

@@ -18,6 +18,7 @@ from tripyard.sinks.base import Store
 from tripyard.sinks.database import database_at
 from tripyard.sinks.lake import Lake
 from tripyard.streaming.ingest import ingest_arrivals
+from tripyard.workspace import temporary_workspace
 
 log = logging.getLogger("tripyard")
 
@@ -156,8 +157,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        given.run(SparkSession.getActiveSession() or build_session(), given)
+        with temporary_workspace(spark):
+            given.run(spark, given)
     except TripyardError as error:
         log.error("%s", error)
         return 1

@@ -54,6 +54,7 @@ def upsert_months(
     arrive ``in_parts``: then further rows of the issue that a month holds are added to it.
     """
     timer = LoadTimer()
+    # Twelve values a year. As constants, they prune the table's partitions before any file is listed.
     months = [month for (month,) in issues.select("source_month").distinct().collect()]
     stored = table.open(issues.schema)
     held = stored.where(stored["source_month"].isin(months))

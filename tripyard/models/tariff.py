@@ -8,8 +8,8 @@ from tripyard.functions.trips import TRIP_MINUTES, is_plausible_ride
 STANDARD_RATE = 1
 HIGHEST_FARE = 1000
 
-# Miles and minutes count as collinear if less than this share of their variance is independent.
-_COLLINEAR = 1e-12
+# A share of a variance that is smaller than this is an artefact of floating-point sums.
+_ROUNDING_NOISE = 1e-12
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
             )
         )
     )
-    is_unique = f"trips > 2 AND both_vary AND determinant > {_COLLINEAR} * var_miles * var_minutes"
+    is_unique = f"trips > 2 AND both_vary AND determinant > {_ROUNDING_NOISE} * var_miles * var_minutes"
     return (
         moments.selectExpr("*", "var_miles * var_minutes - miles_minutes * miles_minutes AS determinant")
         .selectExpr("*", f"if({is_unique}, determinant, NULL) AS divisor")
@@ -55,6 +55,6 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
             "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
             "per_mile",
             "per_minute",
-            "sqrt(if(unexplained < 0, 0, unexplained)) AS rmse",
+            f"sqrt(if(unexplained < {_ROUNDING_NOISE} * var_fare, 0, unexplained)) AS rmse",
         )
     )

@@ -137,11 +137,8 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     while not settled:
         for _ in range(_DOUBLINGS_PER_PASS):
             onward = walkers.selectExpr("node AS ahead", "ahead AS further", "least_seen AS component")
-            walkers = (
-                walkers.drop("component")
-                .join(onward, "ahead")
-                .select("node", "target", "component", *named(ahead="further", least_seen="least(least_seen, component)"))
-            )
+            leap = named(ahead="further", least_seen="least(least_seen, component)")
+            walkers = walkers.drop("component").join(onward, "ahead").select("node", "target", "component", *leap)
         labelled = walkers.join(walkers.selectExpr("node AS target", "component AS next_component"), "target", "left")
         walkers, found = materialize_measured(labelled, split="count_if(component <> next_component)")
         settled = not found["split"]

@@ -63,7 +63,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fleets' Parquet files into one dataset despite their drifting schemas, and read it back."""
     responses = read_table(spark, data_dir, "fetch_responses")
     merged = fleet_files.merge_by_name(responses, FLEET_COLUMNS, scratch_lake(spark).table("fleet_trips")).table
-    typed = (f"try_cast({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in FLEET_COLUMNS)
+    typed = (f"try_cast({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in FLEET_COLUMNS)
     return merged.read().selectExpr("url", *typed)
 
 

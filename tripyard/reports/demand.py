@@ -68,7 +68,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
 
     The number under way is a running total of pickups minus drop-offs. Instead of one sort of all
     instants, each minute is summarised by its net change and its own peak, each day by its minutes,
-    and only the days are put in one order.
+    and only the days, 365 rows a year, are put in one order.
     """
     instants = (
         trips.where("dropoff_datetime > pickup_datetime")
@@ -80,11 +80,11 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
             *named(
                 peak="if(trips > 0, change, NULL)",
                 pickup_date="date(peak_at)",
-                minute="60 * hour(peak_at) + minute(peak_at)",
+                minute="1440L * unix_date(date(peak_at)) + 60 * hour(peak_at) + minute(peak_at)",
             ),
         )
     )
-    minutes = _chain_spans(instants, within=["pickup_date", "minute"], order="peak_at")
+    minutes = _chain_spans(instants, within=["minute", "pickup_date"], order="peak_at")
     days = _chain_spans(minutes, within=["pickup_date"], order="minute")
     peak_trips = "sum(change) OVER (ORDER BY pickup_date) - change + peak AS peak_trips"
     return days.selectExpr("pickup_date", "trips", peak_trips, "peak_at").where("trips > 0")
@@ -93,16 +93,9 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
 def _chain_spans(spans: DataFrame, within: list[str], order: str) -> DataFrame:
     """Join consecutive spans of time into longer ones. A span's ``peak`` counts from the level at its start."""
     level_before = f"sum(change) OVER (PARTITION BY {', '.join(within)} ORDER BY {order}) - change"
+    earliest_highest = "min(if(level IS NULL, NULL, struct(-level, peak_at))).peak_at"
     return (
         spans.selectExpr("*", f"{level_before} + peak AS level")
-        .selectExpr("*", f"max(level) OVER (PARTITION BY {', '.join(within)}) AS highest")
         .groupBy(*within)
-        .agg(
-            *named(
-                trips="sum(trips)",
-                change="sum(change)",
-                peak="max(level)",
-                peak_at="min(if(level = highest, peak_at, NULL))",
-            )
-        )
+        .agg(*named(trips="sum(trips)", change="sum(change)", peak="max(level)", peak_at=earliest_highest))
     )

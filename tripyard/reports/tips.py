@@ -46,7 +46,7 @@ def max_tip_dropoffs_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def max_tip_matches_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For every pickup zone, how many rows :func:`max_tip_dropoffs` would list, and in how many drop-off zones.
 
-    Round tips tie across zones, so matches are counted once per tip and not once per zone that shares it.
+    Large tips tie across zones, so matches are counted once per tip and not once per zone that shares it.
     """
     tips = _known_tips(trips).selectExpr("tip_amount AS max_tip", *ROUTE)
     maxima = Lookup.computed(

@@ -1,5 +1,6 @@
 """External tables in the Spark catalog: names for Parquet files that stay where they are."""
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import batched
@@ -21,6 +22,13 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(location)}")
 
 
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """Where the catalog says that a table's files lie, or None if it has no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]).get("location")
+
+
 def register_external(
     spark: SparkSession,
     table: str,

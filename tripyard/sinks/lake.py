@@ -95,7 +95,7 @@ class LakeTable:
     def recover(self) -> bool:
         """Point the catalog at the newest complete snapshot, and say whether there is one."""
         snapshots = list_snapshots(self.spark, self.folder)
-        if snapshots:
+        if snapshots and not (catalog.location_of(self.spark, self.name) or "").endswith(snapshots[-1].name):
             self.lake.register(self.name, snapshots[-1].path)
         return bool(snapshots)
 
@@ -104,7 +104,7 @@ class LakeTable:
         return [snapshot.path for snapshot in list_snapshots(self.spark, self.folder)[:-1]]
 
     def _exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name) or self.recover()
+        return self.recover() or self.spark.catalog.tableExists(self.name)
 
 
 class PartitionedTable:

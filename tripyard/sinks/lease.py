@@ -21,7 +21,8 @@ def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = LEASE
     run stops counting after ``lease_seconds``.
     """
     storage = Storage(spark)
-    with storage.marker(f"{folder}/_leases") as lease:
+    with storage.temporary_path(f"{folder}/_leases") as lease:
+        storage.touch(lease)
         renewed = {entry.path: entry.modified for entry in storage.find(folder, "_leases/*")}
         now = renewed.pop(lease)
         if any(now - moment < lease_seconds for moment in renewed.values()):

@@ -37,6 +37,10 @@ class Snapshot:
     number: int
     label: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
 
 def list_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
     """The complete snapshots of a dataset, oldest first."""

@@ -42,12 +42,13 @@ def read_url_lines(urls: DataFrame, opener: Opener | None = None) -> DataFrame:
     """The lines of the files at every ``url`` of a list of any length. A failed download fails the read."""
     spark = urls.sparkSession
     staging = scratch_folder(spark, "downloads")
-    downloads = fetch_all(urls, staging, opener).selectExpr("url AS file_name", "substring_index(path, '/', -1) AS name")
+    downloads = fetch_all(urls, staging, opener)
     if downloads.isEmpty():
         return empty_frame(spark, CSV_LINES)
 
     def with_url(splits: DataFrame) -> DataFrame:
-        return splits.selectExpr("*", "substring_index(file_path, '/', -1) AS name").join(downloads, "name")
+        names = downloads.selectExpr("url AS file_name", "substring_index(path, '/', -1) AS staged_name")
+        return splits.selectExpr("*", "substring_index(file_path, '/', -1) AS staged_name").join(names, "staged_name")
 
     return _numbered_lines(spark, [escape_glob(staging)], with_url)
 

@@ -63,12 +63,11 @@ class Storage:
         file_system.create(resolved).close()
 
     @contextmanager
-    def marker(self, folder: str) -> Iterator[str]:
-        """A new, empty file in ``folder`` that is removed again after the ``with`` block."""
+    def temporary_path(self, folder: str) -> Iterator[str]:
+        """A new name in ``folder``. Whatever the ``with`` block writes under that name is removed after it."""
         path = f"{self.qualify(folder)}/{uuid.uuid4().hex}"
-        self.touch(path)
         try:
             yield path
         finally:
             file_system, resolved = self._resolve(path)
-            file_system.delete(resolved, False)
+            file_system.delete(resolved, True)

@@ -30,9 +30,9 @@ def ingest_arrivals(
 ) -> list[LoadReport]:
     """Load the plain and gzipped CSV files under ``folder`` that no earlier call has seen, and report each batch.
 
-    Files must appear whole, for example by a rename. The stream only tracks their paths; a batch
-    reads them as any load does, so a large file is still split over many tasks. A refused file is
-    logged and does not stop the stream.
+    Files must appear whole, for example by a rename. The stream only tracks their paths, at most
+    ``max_files`` a batch, and reads them as any load does, so a large file is still split over many
+    tasks. A refused file is logged and does not stop the stream.
     """
     require_settings(kind=kind, folder=folder, lake=lake)
     schema = dataset_of(kind).schema

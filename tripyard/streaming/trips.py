@@ -78,7 +78,6 @@ def keep_max_tip_by_zone(trips: DataFrame, dataset: Dataset, table: LakeTable) -
     tips = trips.where("PULocationID IS NOT NULL AND tip_amount IS NOT NULL AND NOT isnan(tip_amount)").select(
         "PULocationID", *named(trips="1L", max_tip="tip_amount", tied_trips="1L", first_pickup=dataset.pickup)
     )
-    table.recover()
     table.open(tips.schema)
 
     def fold(batch: DataFrame, label: str) -> None:

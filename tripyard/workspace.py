@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tripyard.errors import SettingsError
 from tripyard.functions.sql import named
-from tripyard.storage import escape_glob
+from tripyard.session import scoped_settings
+from tripyard.storage import Storage, escape_glob
+
+_RUN_FOLDER = "spark.tripyard.runFolder"
 
 # Small row groups let many tasks read what one task wrote, such as the lines of a gzip file.
 _STAGE_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -28,7 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the ``with`` block, the scratch files made inside it. Frames that read them are then unusable."""
+    with Storage(spark).temporary_path(shared_folder(spark)) as folder, scoped_settings(spark, {_RUN_FOLDER: folder}):
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
