@@ -6,11 +6,11 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import frame_of, in_order, plan_of, rows_of
+from tests.support import assert_same_rows, frame_of, in_order, plan_of, rows_of
 from tripyard.errors import SPARK_ERRORS
 from tripyard.functions import wallclock
 from tripyard.functions.sql import literal
-from tripyard.operators import joins, quantiles
+from tripyard.operators import joins, numbering, quantiles
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.numbering import BLOCK_ROWS, number_rows
 from tripyard.operators.quantiles import exact_quantiles
@@ -43,6 +43,20 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
     assert max(Counter(rows["task"]).values()) < count / 3
 
 
+@pytest.mark.parametrize(
+    ("order", "keep", "shuffled"),
+    [("id - 5", "id % 999 > 1", False), ("id", "id % 2 = 0", True), ("id + id DIV 30000", "true", True)],
+    ids=["few left out", "many left out", "a hole"],
+)
+def test_large_inputs_are_numbered_without_a_shuffle_where_possible(spark, monkeypatch, order, keep, shuffled):
+    monkeypatch.setattr(numbering, "is_small", lambda frame: False)
+    lines = spark.range(3 * BLOCK_ROWS).selectExpr("explode(array('a', 'b')) AS file", f"{order} AS line", "id")
+    numbered = number_rows(lines, "file", "line", "position", keep)
+    expected = lines.where(keep).selectExpr("*", "row_number() OVER (PARTITION BY file ORDER BY line) - 1L AS position")
+    assert ("hashpartitioning" in plan_of(numbered)) == shuffled
+    assert_same_rows(numbered.toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("max_sorted", [1_000_000, 5])
 def test_quantiles_equal_those_of_a_full_sort(spark, monkeypatch, max_sorted):
     monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", max_sorted)

@@ -3,30 +3,59 @@
 from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
+from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.partitioning import is_small, spread
 
 BLOCK_ROWS = 16_384
 
+# Every row searches its block's list of left-out rows, so beyond this length a sort is cheaper.
+_MAX_LEFT_OUT_PER_BLOCK = 128
 
-def number_rows(frame: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Add each row's position in its group, from 0 and without gaps.
+
+def number_rows(frame: DataFrame, group: str, order: str, name: str, keep: str = "true") -> DataFrame:
+    """The rows that meet the condition ``keep``, with their position in their group, from 0 and without gaps.
 
     ``order`` is a whole number that no group repeats, so a range of ``BLOCK_ROWS`` of its values
-    holds at most that many rows. Rows are numbered inside these blocks; only the blocks' row counts
-    meet in one task, where a running total gives each block its first position.
+    holds at most that many rows. Only the row counts of these blocks meet in one task, where a
+    running total gives each block its first position.
+
+    If ``order`` has no holes and few rows are left out, as with the lines of real files, positions
+    inside a block follow by subtraction and no row is shuffled. Otherwise each block is sorted.
     """
     blocked = frame.selectExpr("*", f"{order} DIV {BLOCK_ROWS} AS _block")
-    starts = (
-        blocked.groupBy(group, "_block")
-        .agg(*named(_rows="count(*)"))
-        .selectExpr(group, "_block", f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _block) - _rows AS _start")
-    )
-    return (
-        blocked.selectExpr("*", f"row_number() OVER (PARTITION BY {group}, _block ORDER BY {order}) - 1 AS _offset")
-        .join(starts.hint("merge"), [group, "_block"])
-        .select(*frame.columns, *named(**{name: "_start + _offset"}))
+    blocks = None if is_small(frame) else _describe_blocks(blocked, group, order, keep)
+    if blocks and blocks.fits_broadcast and blocks.measures["regular"]:
+        left_out_before = f"array_position(sort_array(array_append(_left_out, {order})), {order}) - 1"
+        numbered = join_lookup(blocked.where(keep), blocks, [group, "_block"])
+        position = f"_start + {order} - _first - ({left_out_before})"
+    else:
+        numbered, position = _sort_blocks(blocked.where(keep), group, order), "_start + _offset"
+    return numbered.select(*frame.columns, *named(**{name: position}))
+
+
+def _block_start(group: str) -> str:
+    return f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _block) - _rows AS _start"
+
+
+def _describe_blocks(blocked: DataFrame, group: str, order: str, keep: str) -> Lookup:
+    """Each block's first position, its first and last ``order``, and the ``order`` of the rows left out of it."""
+    return Lookup.computed(
+        blocked.groupBy(group, "_block", *named(_left_out=f"if({keep}, NULL, {order})"))
+        .agg(*named(_rows=f"count_if({keep})", _first=f"min({order})", _last=f"max({order})"))
+        .groupBy(group, "_block")
+        .agg(*named(_rows="sum(_rows)", _first="min(_first)", _last="max(_last)", _left_out="collect_list(_left_out)"))
+        .selectExpr("*", _block_start(group)),
+        regular=f"every(_rows + size(_left_out) = _last - _first + 1 AND size(_left_out) <= {_MAX_LEFT_OUT_PER_BLOCK})",
     )
 
 
+def _sort_blocks(blocked: DataFrame, group: str, order: str) -> DataFrame:
+    counts = blocked.groupBy(group, "_block").agg(*named(_rows="count(*)"))
+    offset = f"row_number() OVER (PARTITION BY {group}, _block ORDER BY {order}) - 1 AS _offset"
+    starts = counts.selectExpr(group, "_block", _block_start(group))
+    return spread(blocked, group, "_block").selectExpr("*", offset).join(starts.hint("merge"), [group, "_block"])
+
+
 def first_rows(frame: DataFrame, group: str, order: str, count: int) -> DataFrame:
     """The first ``count`` rows of every group, by a whole number that no group repeats.
 

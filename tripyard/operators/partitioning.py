@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-_SMALL_SCAN_BYTES_PER_CORE = 2 * 2**20
+# Below the first size per core, Spark makes too few splits. Below the second, a task is not worth starting.
+_WELL_SPLIT_BYTES = 2 * 2**20
+_WORTH_A_TASK_BYTES = 2**16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -12,11 +14,19 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether ``frame`` reads too little for Spark to split it over all cores."""
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    read_bytes = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
-    return read_bytes < frame.sparkSession.sparkContext.defaultParallelism * _SMALL_SCAN_BYTES_PER_CORE
+    return _input_bytes(frame) < _cores(frame) * _WELL_SPLIT_BYTES
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input, ahead of costly work on each row. Larger ones are not shuffled."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(frame) else frame
+    """Share a small input between the cores, ahead of costly work on each row. Larger ones are not shuffled."""
+    tasks = min(_cores(frame), _input_bytes(frame) // _WORTH_A_TASK_BYTES)
+    return frame.repartition(tasks, *keys) if tasks > 1 and is_small(frame) else frame
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))

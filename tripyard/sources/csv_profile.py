@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 from tripyard.datasets import BIGINT, DOUBLE, WALL_CLOCK, Dataset
 from tripyard.functions import csv_text
 from tripyard.functions.sql import named
-from tripyard.operators.numbering import number_rows
 from tripyard.operators.partitioning import spread
 from tripyard.operators.unions import distinct_columns, merged_schema
 from tripyard.sources import csv_records
@@ -74,11 +73,13 @@ def summarize_chunks(lines: DataFrame, dataset: Dataset, chunk_records: int = CH
     A chunk is ``loadable`` if a load that commits chunk after chunk, and stops at the first bad
     record, would get through it.
     """
-    numbered = number_rows(csv_records.content_lines(lines), "file_name", "line_no", "content_no")
-    records = csv_records.judge_records(numbered, csv_records.read_headers(lines, dataset.schema), dataset.schema)
+    numbered = csv_records.numbered_content_lines(lines)
+    # With the pickup time first, the same positions serve to judge all columns and to read only that one.
+    schema = StructType(sorted(dataset.schema, key=lambda column: column.name != dataset.pickup))
+    records = csv_records.judge_records(numbered, csv_records.read_headers(lines, schema), schema)
     good_pickup = f"if(bad, NULL, {dataset.pickup})"
     return (
-        csv_records.typed_records(records, dataset.schema, keep=["file_name", "line_no", "content_no", "bad"])
+        csv_records.typed_records(records, schema[:1], keep=["file_name", "line_no", "content_no", "bad"])
         .groupBy("file_name", *named(chunk_no=f"(content_no - 1) DIV {chunk_records}"))
         .agg(
             *named(

@@ -13,6 +13,7 @@ from tripyard.datasets import TEXT
 from tripyard.functions import csv_text
 from tripyard.functions.sql import literal, named, quoted
 from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.numbering import number_rows
 
 
 def read_headers(lines: DataFrame, schema: StructType | None = None) -> Lookup:
@@ -46,6 +47,11 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return lines.where(csv_text.has_content("line_text"))
 
 
+def numbered_content_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines with their ``content_no``, which is 0 for the header and 1 for a file's first record."""
+    return number_rows(lines, "file_name", "line_no", "content_no", keep=csv_text.has_content("line_text"))
+
+
 def record_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The non-empty lines after each header, joined to that file's row of ``headers``."""
     return join_lookup(content_lines(lines), headers, ["file_name"]).where("line_no > header_line")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup
-from tripyard.operators.numbering import first_rows, number_rows
+from tripyard.operators.numbering import first_rows
 from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
 from tripyard.sources.csv_columns import StoredColumns, unknown_names_in
@@ -61,13 +61,13 @@ class CsvScan:
         """The records of the accepted files.
 
         ``index`` adds their position, from 0, within their file or within all files taken in name
-        order. Numbering costs a shuffle of the lines; without it there is none. Across files, only
-        their record counts are put in one order.
+        order. That costs one more pass over the lines. Across files, only their record counts are
+        put in one order.
         """
         if index is None:
             return self._typed(csv_records.record_lines(spread(self.lines, "file_name", "line_no"), self._layouts()))
         first_index = "0" if index == "file" else "sum(records) OVER (ORDER BY file_name) - records"
-        numbered = number_rows(csv_records.content_lines(self.lines), "file_name", "line_no", "content_no")
+        numbered = csv_records.numbered_content_lines(self.lines)
         records = csv_records.record_lines(numbered, self._layouts(f"{first_index} AS first_index"))
         return self._typed(records, "first_index + content_no - 1 AS index")
 
