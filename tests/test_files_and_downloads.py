@@ -38,11 +38,26 @@ def test_a_file_in_another_encoding_is_refused(spark, tmp_path):
     assert rows_of(scan.files, "reason") == [("line 2 is garbled",)]
 
 
-def test_a_missing_path_or_a_cut_archive_fails_the_read(spark, tmp_path):
+def test_a_missing_path_fails_the_read(spark, tmp_path):
     with pytest.raises(SourceError, match="absent.csv"):
         read_lines(spark, str(tmp_path / "absent.csv"))
-    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(b"id\n1\n" * 100)[:-12])
-    with pytest.raises(SourceError, match="cut.csv.gz"):
+
+
+def test_nothing_is_taken_from_a_damaged_archive_and_the_other_files_load(spark, tmp_path):
+    whole = gzip.compress(b"note\n" + b"lost\n" * 100_000)
+    (tmp_path / "cut off.csv.gz").write_bytes(whole[:-12])
+    (tmp_path / "checksum.csv.gz").write_bytes(whole[:-8] + bytes(4) + whole[-4:])
+    (tmp_path / "page.csv.gz").write_bytes(b"<html>not found</html>")
+    folder = write_files(tmp_path, {"intact.csv.gz": "note\npacked", "plain.csv": "note\nplain"})
+    scan = scan_csv(read_lines(spark, folder), schema_of(note=TEXT))
+    assert rows_of(scan.rows(index="file"), "index", "note") == [(0, "packed"), (0, "plain")]
+    refused = rows_of(scan.files.where("reason = 'the archive is damaged'"), "file_name")
+    assert refused == [("checksum.csv.gz",), ("cut off.csv.gz",), ("page.csv.gz",)]
+
+
+def test_any_other_read_error_fails_the_read(spark, tmp_path):
+    (tmp_path / "noise.csv.deflate").write_bytes(b"not compressed at all")
+    with pytest.raises(SourceError, match="noise.csv.deflate"):
         read_lines(spark, str(tmp_path))
 
 

@@ -72,13 +72,15 @@ def test_a_broken_edition_leaves_the_zone_table_alone(spark, lake, tmp_path):
 
 
 def test_loaded_and_quarantined_records_add_up(spark, lake, tmp_path):
+    (tmp_path / "04.csv.gz").write_bytes(b"VendorID\n7")
     loaded, set_aside = ingest.ingest_with_quarantine(spark, "green", write_files(tmp_path, GREEN_FILES), lake)
     assert rows_of(loaded.table.read(), "VendorID", "booking_fee") == [(1, None), (2, None), (3, "0.75"), (4, None)]
     assert rows_of(set_aside.table.read()) == [
         ("03.csv", 3, "5,much", "malformed", "tip_amount"),
         ("03.csv", 4, "6,1,1", "garbled", None),
+        ("04.csv.gz", None, None, "damaged", None),
     ]
-    assert (loaded.rows, set_aside.rows) == (4, 2)
+    assert (loaded.rows, set_aside.rows) == (4, 3)
 
 
 def test_converting_a_file_again_replaces_only_its_output(spark, lake, tmp_path):

@@ -24,11 +24,22 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     expected = rows_of(facts.join(lookup.frame, "key", how))
     broadcast = join_lookup(facts, lookup, ["key"], how)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", lookup.size_bytes - 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 60)
     salted = join_lookup(facts, lookup, ["key"], how)
-    assert "BroadcastHashJoin" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
+    assert "SortMergeJoin" in plan_of(salted) and "SortMergeJoin" not in plan_of(broadcast)
     assert rows_of(broadcast) == rows_of(salted) == expected
 
 
+def test_only_the_hot_keys_of_a_shuffled_join_are_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    facts = spark.range(9000).selectExpr("if(id < 6000, -1, id % 100) AS key", "id")
+    too_large = Lookup(spark.range(-1, 100).selectExpr("id AS key"), joins.BROADCAST_LIMIT_BYTES + 1)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = join_lookup(facts, too_large, ["key"]).selectExpr("key", "spark_partition_id() AS task").toPandas()
+    tasks_per_key = rows.groupby("key")["task"].nunique()
+    assert len(rows) == 9000 and tasks_per_key[-1] == 8 and tasks_per_key.drop(-1).max() == 1
+
+
 def test_a_lookup_is_measured_uncompressed(spark):
     assert Lookup.computed(spark.range(1000).selectExpr("repeat('x', 1000) AS text")).size_bytes > 1_000_000
 

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, forget_tables, rows_of, run_sql, wri
 from tripyard.datasets import GREEN, YELLOW
 from tripyard.errors import SettingsError
 from tripyard.jobs.maintenance import load_first_issues
+from tripyard.operators import joins
 from tripyard.plans import streams as statements
 from tripyard.plans.upkeep import CURRENT_MONTHS_SQL
 from tripyard.sinks import lake as lake_module
@@ -100,7 +101,9 @@ def test_newest_issues(spark, lake, awkward, deliver, crash):
     assert_same_rows(table().read().select(*REISSUES.names).toArrow(), run_sql(CURRENT_MONTHS_SQL, awkward))
 
 
-def test_labels(spark, lake, awkward, deliver):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_labels(spark, lake, awkward, deliver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     zones = read_table(spark, awkward, "taxi_zone_lookup")
     deliver(lambda trips: streams.append_labelled_trips(trips, zones, GREEN, lake.table("trips")), "green_tripdata")
     written = Path(lake.read("trips").inputFiles()[0].removeprefix("file://"))

@@ -8,10 +8,11 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tripyard.datasets import DATASETS
-from tripyard.errors import TripyardError
+from tripyard.errors import TripyardError, first_message
 from tripyard.jobs import convert, ingest, publish, questions
 from tripyard.session import build_session
 from tripyard.sinks.base import Store
@@ -161,7 +162,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_workspace(spark):
             given.run(spark, given)
-    except TripyardError as error:
-        log.error("%s", error)
+    except (TripyardError, AnalysisException) as error:
+        log.error("%s", first_message(error))
         return 1
     return 0

@@ -126,3 +126,10 @@ def dataset_of(kind: str) -> Dataset:
     if kind not in DATASETS:
         raise SettingsError(f"unknown dataset kind {kind!r}; expected one of {', '.join(DATASETS)}")
     return DATASETS[kind]
+
+
+def trip_dataset_of(kind: str) -> Dataset:
+    """The dataset called ``kind``, for a job that only makes sense on trips."""
+    if dataset_of(kind).pickup is None:
+        raise SettingsError(f"the {kind} dataset holds no trips")
+    return DATASETS[kind]

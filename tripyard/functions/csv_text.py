@@ -1,6 +1,6 @@
 """The CSV dialect of the deliveries, as expressions over one line of text.
 
-Spark's CSV reader binds columns by position, repairs misplaced quotes and takes `` 1e3`` for a
+Spark's CSV reader binds columns by position, repairs misplaced quotes and takes ``1e3`` for a
 number. The loads must bind by each file's own header and name what is wrong with a record, so they
 read lines and apply these rules instead.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.datasets import dataset_of
+from tripyard.datasets import dataset_of, trip_dataset_of
 from tripyard.errors import require_settings
 from tripyard.functions.sql import literal, named
 from tripyard.functions.values import finite, money_total
@@ -46,7 +46,7 @@ def consolidate(
     stored, which stays the same when a task is retried and also separates identical rows.
     """
     require_settings(kind=kind, source=source, lake=lake, table=table)
-    pickup = dataset_of(kind).pickup
+    pickup = trip_dataset_of(kind).pickup
     target, timer = lake.partitioned_table(table, "pickup_month"), LoadTimer()
     trips = spark.read.parquet(source, mergeSchema=True).select(
         "*", *named(pickup_month=month_label(pickup), _place="xxhash64(_metadata.file_path, _metadata.row_index)")
@@ -67,7 +67,7 @@ def consolidate(
 
 def describe_layout(consolidated: DataFrame, kind: str) -> DataFrame:
     """What each ``pickup_month`` of a consolidated table holds, and in how many files."""
-    pickup = dataset_of(kind).pickup
+    pickup = trip_dataset_of(kind).pickup
     per_file = consolidated.selectExpr("*", "input_file_name() AS file").groupBy("pickup_month", "source_month", "file")
     return (
         per_file.agg(

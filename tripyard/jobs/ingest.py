@@ -1,7 +1,7 @@
 """Loading CSV deliveries into tables of the lake or of a relational database.
 
 Every ``source`` here is anything that :func:`tripyard.sources.lines.read_lines` takes: plain or
-gzipped files, folders, URLs, or an archive of lines.
+gzipped files, folders, URLs, or a Parquet table of their lines.
 """
 
 import logging
@@ -96,7 +96,8 @@ def ingest_with_quarantine(
     """Append every good record, and put each bad one in ``<table>_quarantine`` instead of refusing its file.
 
     The quarantine keeps the line as delivered, the ``reason`` (``garbled`` or ``malformed``) and
-    the ``column_name`` of the leftmost malformed value. Returns the reports of both tables.
+    the ``column_name`` of the leftmost malformed value. An archive that does not unpack gets one
+    row there, as ``damaged``. Returns the reports of both tables.
     """
     require_settings(kind=kind, source=source, store=store)
     dataset = dataset_of(kind)
@@ -115,4 +116,5 @@ def ingest_with_quarantine(
         "if(garbled, 'garbled', 'malformed') AS reason",
         "if(garbled, NULL, names[malformed_at]) AS column_name",
     )
-    return timer.finish(target, target.append(good)), timer.finish(quarantine, quarantine.append(bad))
+    damaged = headers.frame.where("damaged").selectExpr("file_name", "NULL", "NULL", "'damaged'", "NULL")
+    return timer.finish(target, target.append(good)), timer.finish(quarantine, quarantine.append(bad.union(damaged)))

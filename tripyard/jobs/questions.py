@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.datasets import dataset_of
+from tripyard.datasets import trip_dataset_of
 from tripyard.reports.labels import label_trips
 from tripyard.reports.tips import max_tip_dropoffs
 
@@ -11,7 +11,7 @@ def show_labelled_trips(
     spark: SparkSession, trips_table: str, zones_table: str, kind: str = "yellow", limit: int = 100
 ) -> DataFrame:
     """Any ``limit`` trips with readable zone labels. The scan stops once it has that many."""
-    return label_trips(spark.table(trips_table), spark.table(zones_table), dataset_of(kind)).limit(limit)
+    return label_trips(spark.table(trips_table), spark.table(zones_table), trip_dataset_of(kind)).limit(limit)
 
 
 def show_max_tip_dropoffs(

@@ -13,7 +13,10 @@ from tripyard.operators.partitioning import estimated_bytes
 from tripyard.workspace import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
-SALTS = 32
+ROWS_PER_SALT = 2_000_000
+
+# For keys that cannot be looked up in a count: null, and those of a stream.
+UNCOUNTED_SALTS = 32
 
 # How much larger rows are taken to be in memory than in compressed files.
 _FILE_EXPANSION = 16
@@ -63,16 +66,30 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join on columns of the same name. Null keys match nothing; repeated lookup keys multiply facts.
 
-    A lookup within ``BROADCAST_LIMIT_BYTES`` is broadcast, so the facts are not shuffled. A larger
-    one is repeated under ``SALTS`` salts, which spreads a hot key over as many tasks. The salt is a
-    hash of the row, so a retried task repeats its choice; masses of identical rows are left to
+    A lookup within ``BROADCAST_LIMIT_BYTES`` is broadcast, so the facts are not shuffled. Otherwise
+    both sides are, and each key is split under one salt per ``ROWS_PER_SALT`` of its facts. The salt
+    is a hash of the row, so a retried task repeats its choice; masses of identical rows are left to
     Spark's adaptive skew handling.
     """
+    keys = list(on)
     if lookup.fits_broadcast:
-        return facts.join(F.broadcast(lookup.frame), list(on), how)
-    salted_facts = facts.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
-    salted_lookup = lookup.frame.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted_facts.join(salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(lookup.frame), keys, how)
+    with_salts = _salt_counter(facts, keys)
+    salted_facts = with_salts(facts).selectExpr("* EXCEPT (_salts)", "pmod(xxhash64(*), _salts) AS _salt")
+    repeated = with_salts(lookup.frame).selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
+    return salted_facts.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counter(facts: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds each key's number of ``_salts`` to either side of the join."""
+    if facts.isStreaming:
+        return lambda side: side.selectExpr("*", f"{UNCOUNTED_SALTS}L AS _salts")
+    counted = facts.groupBy(*keys).agg(*named(_needed=f"ceil(count(*) / {ROWS_PER_SALT})"))
+    hot = Lookup.computed(counted.where("_needed > 1"))
+    hot_keys = hot.frame.hint("broadcast" if hot.fits_broadcast else "merge")
+    has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    salts = f"if({has_null}, {UNCOUNTED_SALTS}, coalesce(_needed, 1)) AS _salts"
+    return lambda side: side.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_needed)", salts)
 
 
 def join_roles(

@@ -2,6 +2,7 @@
 
 The files are the truth and the catalog points at them. A session whose catalog has never seen a
 table, or a run that follows one stopped between writing and registering, picks it up from the folder.
+A table may have any number of readers, but only one writer at a time.
 """
 
 import uuid
@@ -108,10 +109,7 @@ class LakeTable:
 
 
 class PartitionedTable:
-    """A table whose partitions can be replaced one by one. Each is read from the newest snapshot that holds it.
-
-    An instance remembers where the partitions lie, so a table should have one writer at a time.
-    """
+    """A table whose partitions can be replaced one by one. Each is read from the newest snapshot that holds it."""
 
     def __init__(self, lake: Lake, name: str, folder: str, partition_by: Sequence[str]):
         self.lake, self.name, self.folder = lake, name, folder

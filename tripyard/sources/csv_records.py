@@ -20,17 +20,24 @@ def read_headers(lines: DataFrame, schema: StructType | None = None) -> Lookup:
     """One row per file: ``header_line``, the number of its first non-empty line, and the ``names`` there.
 
     A header that misuses quotes or repeats a name has no names, so every record under it is garbled.
-    With a ``schema``, the rows also hold what :func:`judge_records` needs.
+    ``damaged`` marks a file that could not be unpacked. With a ``schema``, the rows also hold
+    what :func:`judge_records` needs.
     """
     content_line = f"if({csv_text.has_content('line_text')}, line_no, NULL)"
     name = csv_text.field_value("name", TEXT, tokens_are_text=True)
     usable = "names IS NOT NULL AND size(array_distinct(names)) = size(names)"
     headers = (
         lines.groupBy("file_name")
-        .agg(*named(header_line=f"min({content_line})", header=f"min_by(line_text, {content_line})"))
+        .agg(
+            *named(
+                header_line=f"min({content_line})",
+                header=f"min_by(line_text, {content_line})",
+                damaged="bool_or(line_text IS NULL)",
+            )
+        )
         .selectExpr("*", f"{csv_text.without_line_end('header')} AS text")
         .selectExpr("*", f"transform({csv_text.split_fields('text')}, name -> {name}) AS names")
-        .selectExpr("file_name", "header_line", f"if({usable}, names, array()) AS names")
+        .selectExpr("file_name", "damaged", "header_line", f"if({usable}, names, array()) AS names")
     )
     if schema is not None:
         pattern = csv_text.plain_record_pattern("names", schema)

@@ -101,19 +101,7 @@ def scan_csv(
     """
     schema = infer_schema(lines) if schema is None else schema
     headers = csv_records.read_headers(lines, schema)
-    records = csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, schema).selectExpr(
-        "*", f"if({'bad OR short' if strict else 'bad'}, line_no, NULL) AS fault_line"
-    )
-    counts = records.groupBy("file_name").agg(
-        *named(
-            records="count(*)",
-            short_records="count_if(short)",
-            bad_records="count_if(bad)",
-            fault_line="min(fault_line)",
-            garbled="min_by(garbled, fault_line)",
-            malformed_at="min_by(malformed_at, fault_line)",
-        )
-    )
+    counts = _count_faults(csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, schema), strict)
     verdicts = Lookup.computed(
         headers.frame.join(counts, "file_name", "left").selectExpr(
             "file_name",
@@ -138,10 +126,29 @@ def sample_csv(lines: DataFrame, schema: StructType, records: int = 100) -> CsvS
     return scan_csv(materialize(header_and_records), schema)
 
 
+def _count_faults(records: DataFrame, strict: bool) -> DataFrame:
+    """Each file's record counts, and the line and nature of the first fault that refuses it."""
+    return (
+        records.selectExpr("*", f"if({'bad OR short' if strict else 'bad'}, line_no, NULL) AS fault_line")
+        .groupBy("file_name")
+        .agg(
+            *named(
+                records="count(*)",
+                short_records="count_if(short)",
+                bad_records="count_if(bad)",
+                fault_line="min(fault_line)",
+                garbled="min_by(garbled, fault_line)",
+                malformed_at="min_by(malformed_at, fault_line)",
+            )
+        )
+    )
+
+
 def _refusal_reason(suffixes: Sequence[str]) -> str:
     wanted = " OR ".join(f"endswith(file_name, {literal(suffix)})" for suffix in suffixes) or "true"
     return f"""CASE
         WHEN NOT ({wanted}) THEN {literal(f"the name does not end in {' or '.join(suffixes)}")}
+        WHEN damaged THEN 'the archive is damaged'
         WHEN fault_line IS NULL THEN NULL
         WHEN size(names) = 0 THEN concat('the header on line ', header_line, ' misuses quotes or repeats a name')
         WHEN garbled THEN concat('line ', fault_line, ' is garbled')

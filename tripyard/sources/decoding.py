@@ -1,10 +1,11 @@
-"""Opening small files that arrive as bytes in a column. This runs inside Spark tasks, through ``mapInArrow``.
+"""Opening files that arrive as bytes in a column. This runs inside Spark tasks, through ``mapInArrow``.
 
 The module travels with the task, so executors need not have the library installed. It must
 therefore import nothing else from it.
 """
 
 import gzip
+import io
 import sys
 import zlib
 from collections import defaultdict
@@ -25,6 +26,8 @@ DESCRIPTIONS = pa.schema(
 
 _BATCH_ROWS = 50_000
 
+_ARCHIVE_ERRORS = (OSError, EOFError, zlib.error)
+
 _SPARK_TYPES = (
     (pa.types.is_integer, "bigint"),
     (pa.types.is_floating, "double"),
@@ -60,12 +63,22 @@ def _unpack(url: str, body: bytes | None) -> tuple[list[str], str | None]:
         return [], "it was never downloaded completely"
     try:
         return (gzip.decompress(body) if url.endswith(".gz") else body).decode().split("\n"), None
-    except (OSError, EOFError, zlib.error):
+    except _ARCHIVE_ERRORS:
         return [], "the archive is damaged"
     except UnicodeDecodeError:
         return [], "it is not UTF-8"
 
 
+def damaged_archives(batches: Batches) -> Batches:
+    """The ``url`` of each gzip file that does not unpack to its end."""
+    for batch in batches:
+        for url, body in _files(batch):
+            try:
+                gzip.GzipFile(fileobj=io.BytesIO(body)).seek(0, io.SEEK_END)
+            except _ARCHIVE_ERRORS:
+                yield pa.record_batch({"url": [url]})
+
+
 def describe_parquet(batches: Batches) -> Batches:
     """Each file's status, row count and columns. It is ``ok`` if all of it, not only the footer, can be read."""
     for batch in batches:

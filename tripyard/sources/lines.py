@@ -9,6 +9,7 @@ from tripyard.errors import SPARK_ERRORS, SourceError, first_message
 from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.unions import empty_frame, union_all
+from tripyard.sources.decoding import damaged_archives
 from tripyard.sources.downloads import Opener, fetch_all, is_url, url_list
 from tripyard.sources.tables import CSV_LINES
 from tripyard.storage import Storage, escape_glob
@@ -22,9 +23,10 @@ _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 def read_lines(spark: SparkSession, source: Source, base: str | None = None) -> DataFrame:
     """The lines of a source: files, folders, glob patterns or URLs, one or several.
 
-    A name ending in ``.gz`` is unpacked. A source ending in ``.parquet`` is an archive of files
+    A name ending in ``.gz`` is unpacked. A source ending in ``.parquet`` is a table of files
     that were split into lines earlier. ``file_name`` is the URL of a download, and otherwise the
-    path below ``base``, which defaults to the source if that is one folder.
+    path below ``base``, which defaults to the source if that is one folder. A damaged gzip file
+    gives a single line, whose text is null.
     """
     sources = [source] if isinstance(source, str) else list(source)
     parts = []
@@ -68,20 +70,8 @@ def _read_path_lines(spark: SparkSession, paths: list[str], base: str | None) ->
 def _numbered_lines(
     spark: SparkSession, paths: list[str], with_file_name: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Number the lines of files that Spark reads in many splits at once.
-
-    Each task counts the lines as it reads them, and the tagged lines are written once. That fixes
-    the numbers against task retries, and unpacks gzip, which cannot be split, only this one time.
-    A running total over each file's splits then turns the counts into line numbers.
-    """
-    tagged = materialize(
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            "value AS line_text",
-        )
-    )
+    """Number the lines of files that Spark reads in many splits at once, by a running total over the splits."""
+    tagged = _tagged_lines(spark, paths)
     lines_before = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines"
     splits = Lookup.computed(
         tagged.groupBy("file_path", "split_start")
@@ -91,3 +81,28 @@ def _numbered_lines(
     )
     numbered = join_lookup(tagged, splits, ["file_path", "split_start"])
     return numbered.selectExpr("file_name", "read_order + shift AS line_no", "line_text")
+
+
+def _tagged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with its file, its split and its place in the order of reading.
+
+    The lines are written once. That fixes their order against task retries, and unpacks gzip, which
+    cannot be split, only this one time. Damaged archives are looked for only if that read fails.
+    """
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    tags = [
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_order",
+        "value AS line_text",
+    ]
+    try:
+        return materialize(text.selectExpr(*tags))
+    except SPARK_ERRORS:
+        archives = spark.read.load(paths, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
+        bodies = archives.selectExpr("_metadata.file_path AS url", "content AS body")
+        damaged = ", ".join(literal(path) for (path,) in bodies.mapInArrow(damaged_archives, "url string").collect())
+        if not damaged:
+            raise
+    intact = text.where(f"_metadata.file_path NOT IN ({damaged})").selectExpr(*tags)
+    return materialize(intact.union(spark.sql(f"SELECT explode(array({damaged})), 0, 0, NULL")))

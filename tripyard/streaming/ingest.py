@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripyard.datasets import TEXT, dataset_of, schema_of
-from tripyard.errors import require_settings
+from tripyard.errors import SourceError, require_settings
 from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.sinks.lake import Lake, PartitionedTable
 from tripyard.sources.csv_scan import scan_csv
 from tripyard.sources.lines import read_lines
-from tripyard.storage import escape_glob
+from tripyard.storage import Storage, escape_glob
 from tripyard.streaming.runner import ANY_FILE_AGE, MAX_FILES_PER_BATCH, apply_batches_once
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -36,6 +36,8 @@ def ingest_arrivals(
     """
     require_settings(kind=kind, folder=folder, lake=lake)
     schema = dataset_of(kind).schema
+    if not Storage(spark).is_folder(folder):
+        raise SourceError(f"{folder} is not a folder")
     target = arrivals_table(lake, kind, table)
     target.open(StructType([*schema_of(file_name=TEXT), *schema, *schema_of(load_batch=TEXT)]))
     reports = []
@@ -51,7 +53,7 @@ def ingest_arrivals(
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-        .load(folder)
+        .load(escape_glob(folder))
     )
     apply_batches_once(arrivals.select("path"), target, load)
     return reports

@@ -65,7 +65,7 @@ def keep_hourly_zone_totals(trips: DataFrame, dataset: Dataset, table: Partition
         stored = table.read()
         same_key = [stored[key].eqNullSafe(changed[key]) for key in ("hour_start", "PULocationID")]
         unchanged = stored.where(stored["pickup_month"].isin(found["months"])).join(changed, same_key, "anti")
-        table.replace_partitions(unchanged.unionByName(changed).hint("rebalance", "pickup_month"))
+        table.replace_partitions(unchanged.unionByName(changed).repartition(len(found["months"]) or 1, "pickup_month"))
 
     drain(totals.writeStream.outputMode("update").foreachBatch(upsert), table)
 
