@@ -94,6 +94,15 @@ def test_month_checks(spark, data_dir):
     assert rows_of(fleets.monthly_scan(spark, data_dir)) == in_order(expected)
 
 
+def test_schema_drift(spark, data_dir):
+    users = defaultdict(list)
+    for url, table in parquet_tables(data_dir).items():
+        for column in table.schema:
+            users[column.name, str(column.type)].append(url)
+    expected = [(*column, len(urls), len(set(map(folder_of, urls))), min(urls)) for column, urls in users.items()]
+    assert rows_of(fleets.fleet_schema_drift(spark, data_dir)) == in_order(expected)
+
+
 def test_merging_by_name(spark, data_dir):
     wanted, expected = [name.lower() for name in fleets.FLEET_COLUMNS.names], []
     for url, stored in parquet_tables(data_dir).items():

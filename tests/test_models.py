@@ -99,6 +99,12 @@ def test_equal_profiles_share_a_cluster_when_few_differ(spark):
     assert rows_of(rhythms.cluster_zones(yellow_trips(spark, rows))) == [(1, 50, 1, 0), (2, 70, 1, 0), (3, 50, 3, 0)]
 
 
+def test_five_profiles_still_fill_four_clusters(spark):
+    rows = [ride(1, 5, NOON.replace(hour=min(zone, 4)), PULocationID=zone) for zone in range(9) for _ in range(50)]
+    zones = rhythms.cluster_zones(yellow_trips(spark, rows))
+    assert zones.select("cluster_id").distinct().count() == 4
+
+
 def test_forecasts_beat_each_zones_mean(spark, folders):
     history = """SELECT PULocationID, count(*) / 334 AS mean FROM yellow_tripdata WHERE PULocationID IS NOT NULL
                  AND tpep_pickup_datetime >= '2022-01-01' AND tpep_pickup_datetime < '2022-12-01' GROUP BY ALL"""

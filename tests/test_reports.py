@@ -10,6 +10,7 @@ from tripyard.datasets import YELLOW
 from tripyard.errors import AmbiguousName
 from tripyard.plans import basics, labels, quality, tips
 from tripyard.plans.sql_parts import ALL_TRIPS, columns_of, columns_without_nan
+from tripyard.reports.quality import reconcile_months
 from tripyard.reports.tips import max_tip_dropoffs
 
 ZONES = [(1, "Harbor"), (2, "Market"), (3, None), (5, "Twin"), (5, "Twin"), (7, "Quiet"), (None, "Lost")]
@@ -82,6 +83,20 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
     ]
 
 
+def test_reconciliation_sees_moved_values_but_not_order_or_spellings_of_nothing(spark):
+    def trips(*rows):
+        return frame_of(spark, "source_month string, extra double, mta_tax double", rows)
+
+    loaded = trips(("a", 0.0, math.nan), ("a", 1.0, 1.0), ("b", 0.5, None), ("c", 1.0, 1.0))
+    source = trips(("a", 1.0, 1.0), ("a", -0.0, None), ("b", None, 0.5), ("d", 1.0, 1.0))
+    assert rows_of(reconcile_months(loaded, source, YELLOW)) == [
+        ("a", 2, 2, "same"),
+        ("b", 1, 1, "changed"),
+        ("c", 1, 0, "extra"),
+        ("d", 0, 1, "missing"),
+    ]
+
+
 @pytest.mark.parametrize("plan", [labels.trip_zone_labels, tips.max_tip_dropoffs, tips.window_max, basics.lookup_join])
 def test_everyday_questions_never_shuffle_trips(spark, folders, plan):
     physical = plan_of(plan(spark, folders["sf0.001"]))

@@ -1,6 +1,6 @@
 """Amounts and labels. Meters send NaN for "no value", and Spark would sort it above every number."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -33,6 +33,11 @@ def zone_label(borough: str = "Borough", zone: str = "Zone") -> str:
     return f"concat_ws('', {borough}, '/', {zone})"
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """A 64-bit hash of the columns. ``xxhash64`` skips nulls, so it is also told where they stand."""
+    return f"xxhash64({', '.join(f'{quoted(name)}, isnull({quoted(name)})' for name in columns)})"
+
+
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
     return map_floats(frame, without_nan)

@@ -42,6 +42,19 @@ def check_months(responses: DataFrame, template: str, year: int) -> DataFrame:
     )
 
 
+def schema_drift(responses: DataFrame) -> DataFrame:
+    """Every spelling and stored type of a column, with how many readable files and folders use it and one example.
+
+    Shows which fleets to talk to before a strict merge can succeed.
+    """
+    described = logged.describe_parquet(logged.downloaded_files(responses, [".parquet"]))
+    return (
+        described.selectExpr("url", f"{logged.FOLDER_OF_URL} AS folder", "inline(columns)")
+        .groupBy(*named(column_name="name"), "stored_type")
+        .agg(*named(files="count(*)", folders="count(DISTINCT folder)", first_url="min(url)"))
+    )
+
+
 def merge_by_name(responses: DataFrame, expected: StructType, table: Table) -> LoadReport:
     """Replace ``table`` with the rows of all readable Parquet files, under every column that any of them has.
 

@@ -77,14 +77,25 @@ def describe_months(trips: DataFrame) -> DataFrame:
     return trips.groupBy("source_month", "issued_at").agg(*sums)
 
 
+def current_rows(trips: DataFrame, issues: DataFrame) -> DataFrame:
+    """What the source serves now: each month's newest issue, or its original rows if it has none."""
+    newest = _newest_issues(issues)
+    reissued = join_lookup(issues, newest, ["source_month", "issued_at"], "semi").drop("issued_at")
+    return join_lookup(trips, newest, ["source_month"], "anti").unionByName(reissued)
+
+
 def reissue_diff(trips: DataFrame, issues: DataFrame, dataset: Dataset) -> DataFrame:
     """What each month's newest issue would change: the trips it holds more or less often than the loaded month."""
-    newest = Lookup.computed(issues.groupBy("source_month").agg(*named(issued_at="max(issued_at)")))
+    newest = _newest_issues(issues)
     before = join_lookup(trips, newest, ["source_month"], "semi")
     after = join_lookup(issues, newest, ["source_month", "issued_at"], "semi")
     changes = changed_counts(nan_to_null(before), nan_to_null(after), [*_identity(dataset), "source_month"])
     return changes.select("source_month", *dataset.columns, "copies_before", "copies_after")
 
 
+def _newest_issues(issues: DataFrame) -> Lookup:
+    return Lookup.computed(issues.groupBy("source_month").agg(*named(issued_at="max(issued_at)")))
+
+
 def _identity(dataset: Dataset) -> list[str]:
     return [dataset.pickup, *(column for column in dataset.columns if column != dataset.pickup)]

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tripyard.datasets import Dataset
+from tripyard.datasets import ROUTE, Dataset
+from tripyard.functions.values import nan_to_null
 from tripyard.jobs.loading import LoadReport, replace_rows
+from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.reports.labels import label_trips
+from tripyard.reports.quality import BREAKS_A_RULE
 from tripyard.sinks.lake import Lake
 from tripyard.sources.tables import pool_services
 
@@ -20,3 +23,15 @@ def write_labelled_trips(
     """Replace ``table`` with the trips and their pickup and drop-off labels, divided by ``source_month``."""
     labelled = label_trips(trips, zones, dataset, keep=["source_month"])
     return replace_rows(labelled, lake.partitioned_table(table, "source_month"))
+
+
+def write_clean_trips(trips: DataFrame, lake: Lake, table: str = "clean_trips") -> LoadReport:
+    """Replace ``table`` with the trips of both services that really happened, each once.
+
+    Left out are repeated deliveries, trips that break a rule of the audit, and those that a reversal cancels.
+    """
+    same_charge = ["service", "VendorID", "pickup_datetime", "dropoff_datetime", *ROUTE, "abs(total_amount) AS amount"]
+    keyed = nan_to_null(trips).selectExpr("* EXCEPT (source_month)", f"struct({', '.join(same_charge)}) AS charge")
+    cancelled = Lookup.computed(keyed.where("total_amount < 0").select("charge").distinct())
+    standing = join_lookup(keyed.where(f"({BREAKS_A_RULE}) IS NOT TRUE"), cancelled, ["charge"], "anti")
+    return replace_rows(standing.drop("charge").distinct(), lake.table(table))

@@ -1,18 +1,21 @@
 """Grouping zones by when in the day they need cabs, which tells offices from homes and nightlife."""
 
-from collections.abc import Sequence
-from itertools import batched, count
+from itertools import batched
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from tripyard.errors import TripyardError
 from tripyard.functions.sql import named
 from tripyard.session import run_concurrently
 from tripyard.workspace import materialize, materialize_measured
 
 MIN_ZONE_TRIPS = 50
-RESTARTS = 4
+
+# Starts are tried this many at a time, until one of them is usable.
+STARTS = 4
+MAX_STARTS = 100
 
 _HOURS = range(24)
 
@@ -59,11 +62,11 @@ def _best_fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of several converged runs. A run that ends with an empty cluster does not count."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="zones", seed=seed, tol=0.0, maxIter=1000).fit(profiles)
+        start = "random" if seed % 2 else "k-means||"
+        return KMeans(k=clusters, weightCol="zones", initMode=start, seed=seed, tol=0.0, maxIter=1000).fit(profiles)
 
-    def complete_fits(seeds: Sequence[int]) -> list[KMeansModel]:
+    for seeds in batched(range(MAX_STARTS), STARTS):
         fits = run_concurrently(profiles.sparkSession, fit, seeds)
-        return [model for model in fits if sum(size > 0 for size in model.summary.clusterSizes) == clusters]
-
-    fits = next(filter(None, map(complete_fits, batched(count(), RESTARTS))))
-    return min(fits, key=lambda model: model.summary.trainingCost)
+        if complete := [model for model in fits if sum(size > 0 for size in model.summary.clusterSizes) == clusters]:
+            return min(complete, key=lambda model: model.summary.trainingCost)
+    raise TripyardError(f"none of {MAX_STARTS} starts gave {clusters} clusters that all have zones")

@@ -58,6 +58,8 @@ def _row_bytes(schema: StructType) -> str:
             sizes.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(column.dataType, ArrayType):
             sizes.append(f"coalesce(8 * size({name}) + octet_length(string({name})), 0)")
+        elif isinstance(column.dataType, StructType):
+            sizes.append(f"coalesce({8 * len(column.dataType)} + octet_length(string({name})), 0)")
     return " + ".join(sizes)
 
 

@@ -59,6 +59,11 @@ def monthly_scan(
     return fleet_files.check_months(read_table(spark, data_dir, "fetch_responses"), template, year)
 
 
+def fleet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which the fleets spell and store each column."""
+    return fleet_files.schema_drift(read_table(spark, data_dir, "fetch_responses"))
+
+
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fleets' Parquet files into one dataset despite their drifting schemas, and read it back."""
     responses = read_table(spark, data_dir, "fetch_responses")

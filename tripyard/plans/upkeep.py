@@ -8,13 +8,15 @@ from tripyard.jobs.loading import replace_rows
 from tripyard.plans.sql_parts import (
     ALL_TRIPS,
     NEWEST_ISSUES,
+    TRIP_SECONDS,
     columns_of,
     columns_without_nan,
     money_total,
     without_nan,
 )
+from tripyard.reports.quality import reconcile_months
 from tripyard.sinks.lake import scratch_lake
-from tripyard.sources.tables import REISSUES, read_table, table_path
+from tripyard.sources.tables import REISSUES, read_all_trips, read_table, table_path
 
 
 def parquet_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,22 @@ SELECT source_month, {columns_of(GREEN)},
 FROM sides GROUP BY ALL HAVING copies_before <> copies_after"""
 
 
+def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the loaded green months still equal what the source serves now."""
+    trips, issues = read_table(spark, data_dir, "green_tripdata"), read_table(spark, data_dir, "green_reissues")
+    return reconcile_months(trips, maintenance.current_rows(trips, issues), GREEN)
+
+
+MONTH_STATUS_SQL = f"""
+WITH {NEWEST_ISSUES}
+SELECT source_month, coalesce(loaded, 0) AS loaded_trips, source_trips,
+       CASE WHEN loaded IS NULL THEN 'missing'
+            WHEN source_month IN (SELECT source_month FROM ({REISSUE_DIFF_SQL})) THEN 'changed'
+            ELSE 'same' END AS status
+FROM (SELECT source_month, count(*) AS source_trips FROM newest_issues GROUP BY 1)
+LEFT JOIN (SELECT source_month, count(*) AS loaded FROM green_tripdata GROUP BY 1) USING (source_month)"""
+
+
 def unified_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both services' trips as one table with common column names, and return it."""
     yellow, green = read_table(spark, data_dir, "yellow_tripdata"), read_table(spark, data_dir, "green_tripdata")
@@ -96,3 +114,22 @@ UNIFIED_TRIPS_SQL = f"""
 WITH {ALL_TRIPS}
 SELECT service, source_month, {columns_without_nan(YELLOW).replace("tpep_", "")}, {without_nan("ehail_fee")}, trip_type
 FROM all_trips"""
+
+
+def clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the plausible, uncancelled trips of both services once each, and return that table."""
+    return marts.write_clean_trips(read_all_trips(spark, data_dir), scratch_lake(spark)).table.read()
+
+
+CLEAN_TRIPS_SQL = f"""
+WITH trips AS (SELECT DISTINCT * EXCLUDE (source_month) FROM ({UNIFIED_TRIPS_SQL}))
+SELECT * FROM trips AS t
+WHERE {TRIP_SECONDS} > 0 AND {TRIP_SECONDS} <= 86400 AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+  AND coalesce(passenger_count, 1) > 0 AND coalesce(trip_distance, 1) > 0 AND coalesce(total_amount, 0) >= 0
+  AND NOT EXISTS (
+      SELECT 1 FROM trips AS r
+      WHERE r.total_amount < 0 AND -r.total_amount = t.total_amount
+        AND r.service = t.service AND r.VendorID IS NOT DISTINCT FROM t.VendorID
+        AND r.pickup_datetime = t.pickup_datetime AND r.dropoff_datetime = t.dropoff_datetime
+        AND r.PULocationID = t.PULocationID AND r.DOLocationID = t.DOLocationID
+  )"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tripyard.datasets import ROUTE, Dataset
 from tripyard.functions.sql import named
 from tripyard.functions.trips import HAS_ROUTE
-from tripyard.functions.values import is_finite, with_comparable_floats
+from tripyard.functions.values import is_finite, row_hash, with_comparable_floats
 from tripyard.reports.routes import route_counts
 
 # A quantile's rank is off by at most one part in this many.
@@ -32,12 +32,10 @@ def distinct_trips(trips: DataFrame, dataset: Dataset) -> DataFrame:
     Far fewer distinct trips than rows betray a month that was loaded twice. The overall row merges
     the monthly sketches instead of reading the trips again.
     """
-    # The hash skips nulls, so it is also told which columns they stand in.
-    trip_hash = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in dataset.columns)})"
     route_hash = f"if({HAS_ROUTE}, xxhash64({', '.join(ROUTE)}), NULL)"
     return (
         with_comparable_floats(trips)
-        .select("source_month", *named(trip=trip_hash, route=route_hash))
+        .select("source_month", *named(trip=row_hash(dataset.columns), route=route_hash))
         .groupBy("source_month")
         .agg(
             *named(

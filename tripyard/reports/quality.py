@@ -5,9 +5,10 @@ from pyspark.sql.types import NumericType
 
 from tripyard.datasets import CHARGES, ROUTE, Dataset
 from tripyard.functions.sql import literal, named, quoted
-from tripyard.functions.values import finite, is_finite
+from tripyard.functions.values import finite, is_finite, row_hash, with_comparable_floats
 from tripyard.functions.wallclock import month_label, month_start
 from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.unions import conform
 
 # Each rule is the condition under which a trip breaks it.
 TRIP_RULES = {
@@ -19,6 +20,7 @@ TRIP_RULES = {
     "no_distance": "trip_distance <= 0",
     "negative_total": "total_amount < 0",
 }
+BREAKS_A_RULE = " OR ".join(TRIP_RULES.values())
 
 HALF_A_CENT = "0.005D"
 
@@ -55,7 +57,7 @@ def column_profile(trips: DataFrame) -> DataFrame:
 
 def trip_rule_audit(trips: DataFrame) -> DataFrame:
     """How many trips of each service and delivery break each of ``TRIP_RULES``, and how many break any."""
-    rules = {**TRIP_RULES, "any_rule": " OR ".join(TRIP_RULES.values())}
+    rules = {**TRIP_RULES, "any_rule": BREAKS_A_RULE}
     counts = {name: f"count_if({broken})" for name, broken in rules.items()}
     return trips.groupBy("service", "source_month").agg(*named(trips="count(*)", **counts))
 
@@ -104,6 +106,28 @@ def fare_total_reconciliation(trips: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_months(loaded: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:
+    """Whether each ``source_month`` of a table is the ``same`` as at its source, ``changed``, ``missing`` or ``extra``.
+
+    Each side is reduced to a row count and a sum of row hashes per month, which do not depend on
+    row order. No trip is shuffled, so this is cheap enough to follow every load.
+    """
+
+    def fingerprints(trips: DataFrame, side: str) -> DataFrame:
+        checksum = f"sum(CAST({row_hash(dataset.columns)} AS DECIMAL(28, 0)))"
+        months = with_comparable_floats(conform(trips, dataset.monthly_schema)).groupBy("source_month")
+        return months.agg(*named(**{f"{side}_trips": "count(*)", f"{side}_checksum": checksum}))
+
+    status = """CASE
+        WHEN loaded_trips IS NULL THEN 'missing'
+        WHEN source_trips IS NULL THEN 'extra'
+        WHEN loaded_trips = source_trips AND loaded_checksum = source_checksum THEN 'same'
+        ELSE 'changed'
+    END"""
+    compared = fingerprints(loaded, "loaded").join(fingerprints(source, "source"), "source_month", "full")
+    return compared.select("source_month", "loaded_trips", "source_trips", *named(status=status)).fillna(0)
+
+
 def reversal_matching(trips: DataFrame, dataset: Dataset) -> DataFrame:
     """Each reversed charge with how often it was billed and reversed; ``unmatched`` reversals have no original.
 
