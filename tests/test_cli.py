@@ -36,3 +36,10 @@ def test_a_failed_job_exits_with_status_one(spark, lake, tmp_path, caplog):
     assert caplog.messages[-1] == "could not refresh zone"
     assert main(["publish", "yellow", sources[1]]) == 1
     assert caplog.messages[-1] == "missing settings: year, lake_root"
+
+
+def test_a_plan_can_be_stored_as_a_table(spark, lake, folders):
+    place = [folders["sf0.001"], "--table", "audit", "--lake", lake.root, "--database", lake.database]
+    assert main(["plan", "quality.trip_rule_audit", *place]) == 0
+    assert lake.read("audit").count() == 24
+    assert main(["plan", "quality.no_such_audit", *place]) == 1

@@ -6,14 +6,16 @@ Each command runs one job to its end and exits with status 1 if it failed, which
 import argparse
 import logging
 import os
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tripyard.datasets import DATASETS
-from tripyard.errors import TripyardError, first_message
+from tripyard.errors import SettingsError, TripyardError, first_message
 from tripyard.jobs import convert, ingest, publish, questions
+from tripyard.jobs.loading import replace_rows
 from tripyard.session import build_session
 from tripyard.sinks.base import Store
 from tripyard.sinks.database import database_at
@@ -99,6 +101,20 @@ def _max_tip(spark: SparkSession, given: Arguments) -> None:
     best.show(given.rows, truncate=False)
 
 
+def _plan(spark: SparkSession, given: Arguments) -> None:
+    """Run a function of tripyard.plans over a folder of stored tables, and print or store its result."""
+    module, _, function = given.name.rpartition(".")
+    try:
+        plan = pkgutil.resolve_name(f"tripyard.plans.{module}:{function}")
+    except (ValueError, ImportError, AttributeError) as error:
+        raise SettingsError(f"cannot find the plan {given.name!r}: {error}") from error
+    if given.table:
+        table = _store(spark, given).table(given.table)
+        replace_rows(plan(spark, given.data_dir), table)
+    else:
+        plan(spark, given.data_dir).show(given.rows, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripyard", description="Load, publish and query taxi trip records.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -151,6 +167,12 @@ def build_parser() -> argparse.ArgumentParser:
     tips = question("max-tip", _max_tip)
     tips.add_argument("zone", help="exact name of the pickup zone")
     tips.add_argument("--within-zone", action="store_true", help="leave out equal tips from other zones")
+
+    any_plan = command("plan", _plan, jdbc=True)
+    any_plan.add_argument("name", help="module and function, such as activity.monthly_zone_revenue")
+    any_plan.add_argument("data_dir")
+    any_plan.add_argument("--table", help="replace this table with the whole result")
+    any_plan.add_argument("--rows", type=int, default=100, help="how many rows to print without --table")
     return parser
 
 

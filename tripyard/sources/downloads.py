@@ -7,6 +7,7 @@ Both ways of downloading return one row per URL: ``attempts`` used, ``outcome``
 
 import io
 import logging
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tripyard.workspace import materialize_measured
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 2
+RETRY_PAUSE_SECONDS = 1
 
 # An error message names this many failed URLs; the log has them all.
 _FAILURES_NAMED = 12
@@ -45,7 +47,13 @@ def fetch(urls: DataFrame, staging: str, opener: Opener | None = None, attempts:
     request = opener or open_url
     cores = urls.sparkSession.sparkContext.defaultParallelism
     wanted = urls.select("url").repartition(cores, "url").distinct()
-    return _download_all(wanted, staging, lambda row: (request(row["url"]) for _ in range(attempts)))
+
+    def live_responses(row: dict) -> Iterator[Response]:
+        for earlier_attempts in range(attempts):
+            time.sleep(earlier_attempts * RETRY_PAUSE_SECONDS)
+            yield request(row["url"])
+
+    return _download_all(wanted, staging, live_responses)
 
 
 def replay(responses: DataFrame, staging: str, attempts: int = ATTEMPTS) -> DataFrame:
