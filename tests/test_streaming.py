@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, forget_tables, rows_of, run_sql, write_files
 from tripyard.datasets import GREEN, YELLOW
-from tripyard.errors import SettingsError
+from tripyard.errors import SettingsError, SourceError
 from tripyard.jobs.maintenance import load_first_issues
 from tripyard.operators import joins
 from tripyard.plans import streams as statements
@@ -128,6 +128,13 @@ def test_a_stream_does_not_take_over_a_table_of_batch_loads(spark, lake, tmp_pat
         append_stream(read_arrivals(spark, str(tmp_path), GREEN.schema), lake.table("trips"))
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, lake, tmp_path):
+    with pytest.raises(SourceError, match="absent"):
+        read_arrivals(spark, str(tmp_path / "absent"), GREEN.schema)
+    with pytest.raises(SourceError, match="absent"):
+        ingest_arrivals(spark, "green", str(tmp_path / "absent"), lake)
+
+
 def test_arriving_csv_files_load_exactly_once(spark, lake, tmp_path, crashing, caplog):
     def ingest():
         return [report.rows for report in ingest_arrivals(spark, "yellow", str(tmp_path), lake, max_files=2)]

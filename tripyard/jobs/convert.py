@@ -15,6 +15,10 @@ from tripyard.sources.lines import Source, read_lines
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
+# File systems limit the length of a folder's name, so a long one is shortened behind a hash.
+_OUTPUT_FOLDER = """
+    if(octet_length(parquet_name) <= 80, parquet_name, concat(md5(parquet_name), right(parquet_name, 40))) AS output"""
+
 CONSOLIDATED_FILE_ROWS = 1_000_000
 
 # Files are planned this full, so that the chance imbalance of hashing seldom overflows one.
@@ -24,16 +28,16 @@ _PLANNED_FILL = 0.8
 def convert_csv(spark: SparkSession, kind: str, source: Source, lake: Lake, table: str) -> LoadReport:
     """Convert each CSV file, by strict rules, to a Parquet output of its own.
 
-    An output is the partition of ``table`` whose ``parquet_name`` is the file's name with the
-    suffix ``.parquet``; many tasks can write one. Converting a file again replaces its output and
-    no other. Nothing is written for a refused file.
+    Rows carry their ``parquet_name``: the file's name with the suffix ``.parquet``. Each name is one
+    ``output`` partition of ``table``, which many tasks can write. Converting a file again replaces
+    its output and no other. Nothing is written for a refused file.
     """
     require_settings(kind=kind, source=source, lake=lake, table=table)
     dataset = dataset_of(kind)
-    outputs, timer = lake.partitioned_table(table, "parquet_name"), LoadTimer()
+    outputs, timer = lake.partitioned_table(table, "output"), LoadTimer()
     scan = scan_csv(read_lines(spark, source), dataset.schema, strict=True, suffixes=CSV_SUFFIXES)
     parquet_name = f"regexp_replace(file_name, {literal(r'[.]csv([.]gz)?\z')}, '.parquet') AS parquet_name"
-    rows = scan.rows().selectExpr("* EXCEPT (file_name)", parquet_name)
+    rows = scan.rows().selectExpr(parquet_name, "* EXCEPT (file_name)").selectExpr("*", _OUTPUT_FOLDER)
     return timer.finish(outputs, outputs.replace_partitions(rows), scan.files)
 
 

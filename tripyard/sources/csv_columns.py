@@ -15,7 +15,7 @@ from tripyard.sources import csv_records
 MAX_UNKNOWN_COLUMNS = 100
 
 # Columns that the jobs add to the delivered ones.
-_RESERVED_NAMES = ["file_name", "line_no", "index", "source_record", "parquet_name", "load_batch"]
+_RESERVED_NAMES = ["file_name", "line_no", "index", "source_record", "parquet_name", "output", "load_batch"]
 
 
 def unknown_names_in(schema: StructType) -> str:

@@ -39,6 +39,10 @@ class Storage:
         file_system, resolved = self._resolve(path)
         return file_system.makeQualified(resolved).toString()
 
+    def exists(self, path: str) -> bool:
+        file_system, resolved = self._resolve(path)
+        return file_system.exists(resolved)
+
     def is_folder(self, path: str) -> bool:
         file_system, resolved = self._resolve(path)
         return file_system.isDirectory(resolved)

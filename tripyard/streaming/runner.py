@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tripyard.errors import SourceError
 from tripyard.session import scoped_settings
 from tripyard.sinks.lake import LakeTable, PartitionedTable
 from tripyard.sinks.snapshots import list_snapshots, stream_snapshot
@@ -34,8 +35,10 @@ def read_arrivals(
     spark: SparkSession, source: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files in a folder as they arrive, or those of a single file."""
-    pattern = escape_glob(source.rstrip("/"))
-    if not Storage(spark).is_folder(source):
+    storage, pattern = Storage(spark), escape_glob(source.rstrip("/"))
+    if not storage.exists(source):
+        raise SourceError(f"{source} does not exist")
+    if not storage.is_folder(source):
         # The file source takes a plain path for a folder, but lets a pattern match a file.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
