@@ -3,11 +3,10 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import TABLE_SETS
 from tripyard.session import build_session
 from tripyard.sinks.lake import scratch_lake
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,7 +35,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request, folders) -> str:
     return folders[request.param]
 

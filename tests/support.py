@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripyard.session import run_concurrently
 from tripyard.sinks.lake import Lake
 from tripyard.sources.tables import CSV_LINES, SCHEMAS, table_path
 from tripyard.sources.transfer import Response
 
+TABLE_SETS = ["sf0.01", "awkward", "empty"]
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the stored tables of a folder."""
@@ -42,6 +45,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
+def assert_plan_matches_sql(spark: SparkSession, folders: Mapping[str, str], plan: Callable, sql: str) -> None:
+    """Compare a plan with its SQL on each of ``TABLE_SETS``. Small jobs mostly wait, so they run side by side."""
+
+    def compare(name: str) -> None:
+        try:
+            assert_same_rows(plan(spark, folders[name]).toArrow(), run_sql(sql, folders[name]))
+        except Exception as error:
+            error.add_note(f"on the {name} tables")
+            raise
+
+    run_concurrently(spark, compare, TABLE_SETS)
+
+
 def frame_of(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | Mapping]) -> DataFrame:
     """A frame from tuples, or from mappings that may leave columns out."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

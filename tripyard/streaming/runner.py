@@ -4,6 +4,7 @@ Each stream keeps its checkpoint in its table's folder, so the two cannot drift
 again resumes where it stopped.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,17 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings when it starts, so streams must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 def read_arrivals(
-    spark: SparkSession, source: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, source: str, schema: StructType, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files in a folder as they arrive, or those of a single file."""
+    """The rows of the Parquet files in a folder as they arrive, or those of a single file.
+
+    A batch takes up to ``max_files`` files, or all that have arrived if that is None.
+    """
     storage, pattern = Storage(spark), escape_glob(source.rstrip("/"))
     if not storage.exists(source):
         raise SourceError(f"{source} does not exist")
@@ -42,14 +49,14 @@ def read_arrivals(
         # The file source takes a plain path for a folder, but lets a pattern match a file.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pattern)
 
 
 def drain(writer: DataStreamWriter, table: LakeTable | PartitionedTable, large_state: bool = False) -> None:
     """Process everything that has arrived, batch after batch, and return."""
     configured = writer.option("checkpointLocation", f"{table.folder}/_checkpoint").trigger(availableNow=True)
-    with scoped_settings(table.spark, LARGE_STATE_SETTINGS if large_state else {}):
+    with _STARTING, scoped_settings(table.spark, LARGE_STATE_SETTINGS if large_state else {}):
         query = configured.start()
     try:
         query.awaitTermination()

@@ -97,6 +97,9 @@ def _best_per_zone(summaries: DataFrame) -> DataFrame:
 
 
 def keep_newest_issues(issues: DataFrame, table: PartitionedTable) -> None:
-    """Keep each ``source_month`` of a trip table at its newest issue, while issues arrive in parts and out of order."""
+    """Keep each ``source_month`` of a trip table at its newest issue, while issues arrive in parts and out of order.
+
+    A month is rewritten by every batch that brings a part of it, so let batches take all files that have arrived.
+    """
     table.open(issues.schema)
     apply_batches_once(issues, table, lambda batch, label: upsert_months(batch, table, in_parts=True, label=label))
