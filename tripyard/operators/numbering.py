@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tripyard.functions.sql import named
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.partitioning import is_small, spread
+from tripyard.workspace import materialize
 
 BLOCK_ROWS = 16_384
 
@@ -56,6 +57,21 @@ def _sort_blocks(blocked: DataFrame, group: str, order: str) -> DataFrame:
     return spread(blocked, group, "_block").selectExpr("*", offset).join(starts.hint("merge"), [group, "_block"])
 
 
+def with_total_before(rows: Lookup, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows that sort earlier by ``order``, which no two rows share.
+
+    One task sorts the rows only if they are few enough to broadcast. Otherwise they are cut into
+    ranges, and only the totals of the ranges meet.
+    """
+    if rows.fits_broadcast:
+        return rows.frame.selectExpr("*", f"sum({value}) OVER (ORDER BY {order}) - {value} AS {name}")
+    ranged = materialize(rows.frame.repartitionByRange(order).selectExpr("*", "spark_partition_id() AS _range"))
+    totals = ranged.groupBy("_range").agg(*named(_total=f"sum({value})"))
+    starts = totals.selectExpr("_range", "sum(_total) OVER (ORDER BY _range) - _total AS _start")
+    total_before = f"_start + sum({value}) OVER (PARTITION BY _range ORDER BY {order}) - {value} AS {name}"
+    return ranged.join(starts, "_range").selectExpr("* EXCEPT (_range, _start)", total_before)
+
+
 def first_rows(frame: DataFrame, group: str, order: str, count: int) -> DataFrame:
     """The first ``count`` rows of every group, by a whole number that no group repeats.
 

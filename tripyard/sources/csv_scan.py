@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup
-from tripyard.operators.numbering import first_rows
+from tripyard.operators.numbering import first_rows, with_total_before
 from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
 from tripyard.sources.csv_columns import StoredColumns, unknown_names_in
@@ -61,15 +61,17 @@ class CsvScan:
         """The records of the accepted files.
 
         ``index`` adds their position, from 0, within their file or within all files taken in name
-        order. That costs one more pass over the lines. Across files, only their record counts are
-        put in one order.
+        order. That costs one more pass over the lines.
         """
+        layouts = self._layouts()
         if index is None:
-            return self._typed(csv_records.record_lines(spread(self.lines, "file_name", "line_no"), self._layouts()))
-        first_index = "0" if index == "file" else "sum(records) OVER (ORDER BY file_name) - records"
-        numbered = csv_records.numbered_content_lines(self.lines)
-        records = csv_records.record_lines(numbered, self._layouts(f"{first_index} AS first_index"))
-        return self._typed(records, "first_index + content_no - 1 AS index")
+            return self._typed(csv_records.record_lines(spread(self.lines, "file_name", "line_no"), layouts))
+        position = "content_no - 1"
+        if index == "load":
+            layouts = replace(layouts, frame=with_total_before(layouts, "file_name", "records", "earlier_records"))
+            position += " + earlier_records"
+        records = csv_records.record_lines(csv_records.numbered_content_lines(self.lines), layouts)
+        return self._typed(records, f"{position} AS index")
 
     def head(self, count: int) -> DataFrame:
         """The first ``count`` rows of ``rows(index="load")``, without numbering or parsing the others."""
@@ -82,8 +84,8 @@ class CsvScan:
             return StoredColumns(self.schema)
         return StoredColumns.find(self.verdicts.frame.where("reason IS NULL"), self.schema)
 
-    def _layouts(self, *extra: str) -> Lookup:
-        columns = ["file_name", "header_line", "names", self._columns.positions, *extra]
+    def _layouts(self) -> Lookup:
+        columns = ["file_name", "header_line", "names", "records", self._columns.positions]
         return self.verdicts.narrowed(lambda files: files.where("reason IS NULL").selectExpr(*columns))
 
     def _typed(self, records: DataFrame, *leading: str) -> DataFrame:
