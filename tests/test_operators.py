@@ -15,6 +15,7 @@ from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.numbering import BLOCK_ROWS, number_rows
 from tripyard.operators.quantiles import exact_quantiles
 from tripyard.session import scoped_settings
+from tripyard.sinks.database import EmbeddedDatabase
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -44,6 +45,12 @@ def test_a_lookup_is_measured_uncompressed(spark):
     assert Lookup.computed(spark.range(1000).selectExpr("repeat('x', 1000) AS text")).size_bytes > 1_000_000
 
 
+def test_a_lookup_without_a_known_file_size_is_measured(spark):
+    zones = EmbeddedDatabase.create(spark).table("zones")
+    zones.replace(spark.range(10))
+    assert Lookup.stored(zones.read()).size_bytes == 160
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     count = 12 * BLOCK_ROWS
     lines = spark.range(count).selectExpr("'hot' AS file", "3 * id - 1000 AS line", "id")

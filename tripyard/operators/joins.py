@@ -32,8 +32,11 @@ class Lookup:
 
     @classmethod
     def stored(cls, frame: DataFrame) -> Self:
-        """A lookup read from a table, sized by its files. A source of unknown size counts as huge."""
-        return cls(frame, estimated_bytes(frame) * _FILE_EXPANSION)
+        """A lookup read from a table. Unless its files are plainly small, its rows are measured."""
+        by_files = cls(frame, estimated_bytes(frame) * _FILE_EXPANSION)
+        if by_files.fits_broadcast:
+            return by_files
+        return cls(frame, frame.selectExpr(f"sum({_row_bytes(frame.schema)})").first()[0] or 0)
 
     @classmethod
     def computed(cls, frame: DataFrame, **measures: str) -> Self:
