@@ -118,6 +118,8 @@ def test_partitions_are_replaced_one_by_one(spark, lake):
     assert rows_of(table.read()) == expected
     assert untouched and untouched < set(table.read().inputFiles())
     assert len(table.superseded()) == 2
+    with pytest.raises(SourceError, match="in parts"):
+        read_snapshot(spark, table.folder)
     forget_tables(lake)
     assert rows_of(lake.read("trips")) == expected
 

@@ -122,10 +122,13 @@ def test_unseen_trips(lake, awkward, deliver, crash):
     assert_same_rows(distinct.toArrow(), run_sql(statements.DISTINCT_GREEN_TRIPS_SQL, awkward))
 
 
-def test_a_stream_does_not_take_over_a_table_of_batch_loads(spark, lake, tmp_path):
+def test_streams_and_batch_loads_do_not_append_to_each_others_tables(spark, lake, tmp_path):
     lake.table("trips").replace(spark.range(1))
     with pytest.raises(SettingsError, match="batch job"):
         append_stream(read_arrivals(spark, str(tmp_path), GREEN.schema), lake.table("trips"))
+    append_stream(read_arrivals(spark, str(tmp_path), GREEN.schema), lake.table("streamed"))
+    with pytest.raises(SettingsError, match="commit log"):
+        lake.table("streamed").append(spark.range(1))
 
 
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, lake, tmp_path):

@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
-from tripyard.errors import SourceError, require_settings
+from tripyard.errors import SettingsError, SourceError, require_settings
 from tripyard.functions.sql import named
 from tripyard.operators.unions import conform, empty_frame
 from tripyard.sinks import catalog
 from tripyard.sinks.base import checked_name
-from tripyard.sinks.snapshots import FULL, MAX_FILE_ROWS, Snapshot, list_snapshots, partition_columns, write_snapshot
+from tripyard.sinks.snapshots import (
+    FULL,
+    MAX_FILE_ROWS,
+    STREAM,
+    Snapshot,
+    list_snapshots,
+    partition_columns,
+    write_snapshot,
+)
 from tripyard.storage import Storage, escape_glob
 from tripyard.workspace import scratch_folder
 
@@ -88,6 +96,8 @@ class LakeTable:
     def append(self, frame: DataFrame) -> int:
         if not self._exists():
             return self.replace(frame)
+        if [snapshot.label for snapshot in list_snapshots(self.spark, self.folder)] == [STREAM]:
+            raise SettingsError(f"{self.name} is read by a stream's commit log, which would hide appended rows")
         catalog.widen_table(self.spark, self.name, frame.schema)
         written = Observation()
         conform(frame, self.read().schema).observe(written, *named(rows="count(*)")).write.insertInto(self.name)

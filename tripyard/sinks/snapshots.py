@@ -94,8 +94,10 @@ def stream_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset as its newest full snapshot holds it."""
-    complete = [snapshot for snapshot in list_snapshots(spark, folder) if snapshot.label == FULL]
-    if not complete:
+    """The newest snapshot of a dataset that is only ever written whole."""
+    snapshots = list_snapshots(spark, folder)
+    if not snapshots:
         raise SourceError(f"{folder} holds no complete snapshot")
-    return spark.read.parquet(escape_glob(complete[-1].path), mergeSchema=True)
+    if snapshots[-1].label != FULL:
+        raise SourceError(f"{folder} is updated in parts; read it as a table of its lake")
+    return spark.read.parquet(escape_glob(snapshots[-1].path), mergeSchema=True)
