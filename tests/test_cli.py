@@ -24,7 +24,7 @@ def test_a_database_can_stand_in_for_the_lake(spark, tmp_path, capsys):
     folder = write_files(tmp_path, {"green.csv": TRIPS, "zones.csv": ZONES})
     place = ["--jdbc-url", f"jdbc:derby:{tmp_path}/database;create=true"]
     assert main(["ingest", "green", f"{folder}/green.csv", *place]) == 0
-    assert main(["ingest", "zone", f"{folder}/zones.csv", *place]) == 0
+    assert main(["reload", "zone", f"{folder}/zones.csv", "--trial", "--table", "taxi_zones", *place]) == 0
     assert main(["labels", "green", "--trips", "green_taxi_trips", "--zones", "taxi_zones", *place]) == 0
     assert capsys.readouterr().out.count("North/Harbor") == 4
 

@@ -8,6 +8,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -47,7 +48,7 @@ def _ingest(spark: SparkSession, given: Arguments) -> None:
 
 def _reload(spark: SparkSession, given: Arguments) -> None:
     """Replace a table with CSV files."""
-    job = ingest.reload_latest_edition if given.latest else ingest.reload_table
+    job = ingest.reload_latest_edition if given.latest else partial(ingest.reload_table, trial=given.trial)
     job(spark, given.kind, given.source, _store(spark, given), given.table)
 
 
@@ -146,9 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
     load("ingest", _ingest, jdbc=True, sources="+").add_argument(
         "--quarantine", action="store_true", help="set bad records aside instead of refusing their files"
     )
-    load("reload", _reload, jdbc=True, sources="+").add_argument(
-        "--latest", action="store_true", help="the files are editions; load only the newest usable one"
-    )
+    way = load("reload", _reload, jdbc=True, sources="+").add_mutually_exclusive_group()
+    way.add_argument("--latest", action="store_true", help="the files are editions; load only the newest usable one")
+    way.add_argument("--trial", action="store_true", help="first replace the table with a few records, and show them")
     load("watch", _watch)
     load("convert", _convert, sources="+")
     load("consolidate", _consolidate)

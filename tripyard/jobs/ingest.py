@@ -58,7 +58,8 @@ def reload_table(
     """Replace a table with all accepted files of ``source``, numbered by one ``index`` across them.
 
     The ``trial`` first writes only a few records and logs them with the table's definition, so
-    that a destination that cannot take the columns fails in seconds instead of after the full load.
+    that a destination that cannot take the columns fails before the full write. Until that write
+    succeeds the table holds just those records, so turn the trial off for a table that is in use.
     """
     require_settings(kind=kind, source=source, store=store, table=table)
     dataset = dataset_of(kind)
