@@ -6,7 +6,7 @@ from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tripyard.functions.sql import named, quoted
 from tripyard.operators.partitioning import estimated_bytes
@@ -48,6 +48,11 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The frame, marked for a broadcast if it fits one. For joins on keys that no large share of the rows has."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
     def narrowed(self, shrink: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup after a step that does not enlarge it, such as a filter or a projection."""
         return replace(self, frame=shrink(self.frame))
@@ -57,7 +62,7 @@ def _row_bytes(schema: StructType) -> str:
     sizes = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:
         name = quoted(column.name)
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(column.dataType, ArrayType):
             sizes.append(f"coalesce(8 * size({name}) + octet_length(string({name})), 0)")
@@ -90,8 +95,7 @@ def _salt_counter(facts: DataFrame, keys: list[str]) -> Callable[[DataFrame], Da
     if facts.isStreaming:
         return lambda side: side.selectExpr("*", f"{UNCOUNTED_SALTS}L AS _salts")
     counted = facts.groupBy(*keys).agg(*named(_needed=f"ceil(count(*) / {ROWS_PER_SALT})"))
-    hot = Lookup.computed(counted.where("_needed > 1"))
-    hot_keys = hot.frame.hint("broadcast" if hot.fits_broadcast else "merge")
+    hot_keys = Lookup.computed(counted.where("_needed > 1")).hinted
     has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     salts = f"if({has_null}, {UNCOUNTED_SALTS}, coalesce(_needed, 1)) AS _salts"
     return lambda side: side.join(hot_keys, keys, "left").selectExpr("* EXCEPT (_needed)", salts)
