@@ -1,7 +1,8 @@
 """Scoring documents for abuse: lexicon terms, also misspelled, weighed by the words around them."""
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,23 +14,24 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.sql import literal, named
 from tripyard.llm.documents import MAX_TRAINING_ROWS, training_sample
+from tripyard.llm.expressions import let
 from tripyard.llm.lexicon import STEM_MARK, Lexicon
 from tripyard.llm.words import WordCache, Words, slices
 from tripyard.operators.partitioning import spread
 from tripyard.workspace import materialize
 
 THRESHOLD = 0.3
-CONTEXTS = ("quoted", "plain", "addressed")
 
-# The chance that one hit makes a document toxic before any labels are seen: per context, spelled right and wrong.
-PRIOR_CHANCES = (0.05, 0.02, 0.7, 0.35, 0.95, 0.7)
+# The log odds of a text without hits, and how much of its evidence a hit keeps in each context.
+BASE_LOG_ODDS = -4.3
+CONTEXT_FACTORS = {"quoted": 0.1, "plain": 1.0, "addressed": 1.5}
 
 # Words that report or discuss speech, and words that address someone, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
     "said says wrote called calling quoted word term slur insult sagte schrieb nannte wort begriff "
     "dit écrit traité mot terme dijo escribió llamó palabra término".split()
 )
-ADDRESSING_WORDS = frozenset("you your yourself du dich dein ihr tu toi vous tú eres usted".split())
+ADDRESSING_WORDS = frozenset("you your yourself bist dich dein euch tu toi vous tú usted".split())
 
 QUOTE_WINDOW, CUE_WINDOW = 12, 3
 MAX_CANDIDATE_TERMS, MAX_HARMLESS_WORDS = 2_000, 50_000
@@ -41,29 +43,32 @@ _DRAWN_OUT = regex.compile(r"(.)\1{2,}")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _OPENING, _CLOSING = tuple("\"'“„«‘`"), tuple("\"'”“»’`")
 
-# In choosing terms: what a clean example costs, what is left of a toxic one once a term explains it, the least gain.
-_CLEAN_COST, _CREDIT_LEFT, _MIN_GAIN = 4, 0.25, 1.5
-_PRIOR_HITS = 2
+# A term must be this many times more frequent in toxic examples than in clean ones.
+_MIN_RATE_RATIO = 7
+# In choosing terms: what is left of a toxic example's credit after each use of a chosen term, and the least gain.
+_CREDIT_LEFT, _MIN_GAIN = 0.85, 4
+# Abuse is taken to be misspelled at least this often, even if the examples spell it right.
+_MISSPELLED_SHARE = 0.1
 
+_SCAN = "n_words long, hits array<struct<place: long, word: string, edits: long, term: string, context: string>>"
 _HIT = pa.struct(
-    {"place": pa.int64(), "word": pa.string(), "term": pa.string(), "edits": pa.int32(), "context": pa.string()}
+    {"place": pa.int64(), "word": pa.string(), "edits": pa.int64(), "term": pa.string(), "context": pa.string()}
 )
-_HITS = "array<struct<place: long, word: string, term: string, edits: int, context: string>>"
-_KIND = f"int(2 * (array_position(array{CONTEXTS}, hit.context) - 1) + sign(hit.edits))"
-_DISTINCT_HITS = f"array_distinct(transform(hits, hit -> struct(hit.word AS word, {_KIND} AS kind)))"
+
+
+class Lift(NamedTuple):
+    """A term's share of all abusive words over its share of the words of clean texts, spelled right and wrong."""
+
+    exact: float = 1e5
+    misspelled: float = 1e4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case ``terms``, ``harmless`` words that only resemble them, and the chances of toxicity.
+    """Lower-case ``terms``, and the ``harmless`` words that only resemble them."""
 
-    ``chances`` are ordered like ``PRIOR_CHANCES``, and ``base_chance`` holds for a text without hits.
-    """
-
-    terms: tuple[str, ...]
+    terms: Mapping[str, Lift]
     harmless: frozenset[str] = frozenset()
-    chances: tuple[float, ...] = PRIOR_CHANCES
-    base_chance: float = 0.01
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -71,16 +76,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A hit is a ``word`` at some ``place`` that is within a few ``edits`` of a ``term``, once case, look-alike
     digits and drawn-out letters are undone. Its ``context`` is "quoted" between nearby quotation marks
-    or after a word of reporting, else "addressed" near a second-person word, else "plain". Each distinct
-    hit is an independent chance that the document is toxic.
+    or after a word of reporting, else "addressed" near a second-person word, else "plain".
+
+    Each distinct hit adds its log likelihood ratio to the log odds: abuse at the rate that the text
+    shows, against the chance uses that a clean text of this length has. The context scales that.
 
-    Null and empty texts get the base chance. Every row is scored on its own, repeated or not, and no
-    other column has any effect. No rows give no rows.
+    Null and empty texts score like any text without hits. Every row is scored on its own, repeated or
+    not, and no other column has any effect. No rows give no rows.
     """
-    chances = f"array({', '.join(f'{chance}D' for chance in model.chances)})"
-    clean = f"aggregate({_DISTINCT_HITS}, {1 - model.base_chance}D, (clean, hit) -> clean * (1 - {chances}[hit.kind]))"
-    scanned = spread(docs).select(F.struct("*").alias("doc"), _find_hits(model).alias("hits"))
-    return scanned.selectExpr("*", f"1 - {clean} AS score")
+    lifts = ", ".join(f"{literal(term)}, array({exact}D, {wrong}D)" for term, (exact, wrong) in model.terms.items())
+    factors = ", ".join(f"'{context}', {factor}D" for context, factor in CONTEXT_FACTORS.items())
+    lift = f"map({lifts})[hit.term][int(hit.edits > 0)]" if model.terms else "0D"
+    use = f"struct(hit.word AS word, {lift} AS lift, map({factors})[hit.context] AS factor)"
+    evidence = "use.factor * greatest(log1p(use.lift * size(uses) / scan.n_words) - 1, 0)"
+    log_odds = let(
+        f"aggregate(uses, {BASE_LOG_ODDS}D, (total, use) -> total + {evidence})",
+        uses=f"array_distinct(transform(scan.hits, hit -> {use}))",
+    )
+    scanned = spread(docs).select(F.struct("*").alias("doc"), _scan(model).alias("scan"))
+    return scanned.selectExpr("doc", "scan.hits", f"1 / (1 + exp(-{log_odds})) AS score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -94,75 +108,67 @@ def fit_toxicity(
     """Learn a model from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) covers.
 
     The lexicon is ``known_terms`` and the words and stems that explain the toxic examples. Their near
-    spellings that mostly occur in clean examples become harmless, and the chances are fitted to the
-    remaining hits. Without labels the model has the known terms and the prior chances.
+    spellings that mostly occur in clean examples become harmless, and the lifts are counted from the
+    remaining hits. A known term that no example uses keeps the default lift; without labels, all do.
     """
     sample = training_sample(docs, labels, max_rows)
-    terms = tuple(sorted({*(term.lower() for term in known_terms), *_learn_terms(sample)}))
-    scanned = sample.select("example", "label", _find_hits(ToxicityModel(terms)).alias("hits"))
-    hits = materialize(scanned.selectExpr("example", "label", f"inline_outer({_DISTINCT_HITS})"))
+    terms = dict.fromkeys(sorted({*(term.lower() for term in known_terms), *_learn_terms(sample)}), Lift())
+    scanned = materialize(sample.select("example", "label", _scan(ToxicityModel(terms)).alias("scan")))
+    clean_words = scanned.where("label = 0").agg(F.sum("scan.n_words")).first()[0] or 0
+    uses = scanned.selectExpr("example", "label", "inline(scan.hits)").drop("place", "context").distinct()
+    words = uses.groupBy("word", "term", "edits").agg(*named(toxic="sum(label)", clean="sum(1 - label)"))
+
+    innocent = words.where("edits > 0 AND clean >= toxic").orderBy(F.desc("clean"), "word")
+    harmless = frozenset(row.word for row in innocent.take(MAX_HARMLESS_WORDS))
+    # Harmless words seen only once still count: they tell how often unseen ones will turn up.
+    counted = words.where("edits = 0 OR clean < toxic OR clean = 1").groupBy("term", F.expr("edits > 0"))
+    toxic, clean = Counter(), Counter()
+    for term, misspelled, toxic_uses, clean_uses in counted.sum("toxic", "clean").collect():
+        toxic[term, misspelled], clean[term, misspelled] = toxic_uses, clean_uses
+
+    def lift(term: str, misspelled: bool) -> float:
+        abusive = toxic[term, misspelled] + misspelled * _MISSPELLED_SHARE * toxic[term, False]
+        return abusive / max(toxic.total(), 1) * clean_words / (clean[term, misspelled] + 0.5)
 
-    votes = hits.where("kind % 2 = 1").groupBy("word").agg(*named(margin="sum(1 - 2 * label)"))
-    innocent = votes.where("margin >= 0").orderBy(F.desc("margin"), "word").limit(MAX_HARMLESS_WORDS)
-    # An example's own vote is left out, so that the fit sees near spellings as they will be in unseen texts.
-    counted = "if(margin - (1 - 2 * label) > 0, NULL, kind)"
-    counts = ", ".join(f"count_if({counted} = {kind})" for kind in range(len(PRIOR_CHANCES)))
-    examples = hits.join(F.broadcast(innocent), "word", "left").groupBy("example", "label")
-    patterns = examples.agg(*named(hits=f"array({counts}, 1)")).groupBy("label", "hits").count().collect()
-    *chances, base_chance = _fit_chances(sorted(patterns))
-    return ToxicityModel(terms, frozenset(row.word for row in innocent.collect()), tuple(chances), base_chance)
+    measured = {term: Lift(lift(term, False), lift(term, True)) for term in terms if (term, False) in toxic}
+    return ToxicityModel(terms | measured, harmless)
 
 
 def _learn_terms(sample: DataFrame) -> list[str]:
-    """Greedily pick the words and stems that cover the toxic examples and hardly any clean one.
+    """Greedily pick the words and stems that the toxic examples use far more than the clean ones.
 
-    An example counts for less once it is covered, so words that merely stand beside abuse are not picked.
+    An example counts for less once it is explained, so words that merely stand beside abuse are not picked.
     """
     stems = f"transform(filter(array{_STEM_LENGTHS}, n -> n <= length(word)), n -> left(word, n) || '{STEM_MARK}')"
     words = f"array_distinct(regexp_extract_all(lower(text), {literal(_LETTERS)}, 0))"
-    terms = f"array_distinct(flatten(transform({words}, word -> array_append({stems}, word))))"
-    uses = sample.selectExpr("example", "label", f"explode({terms}) AS term")
-    counts = uses.groupBy("term").agg(*named(toxic="sum(label)", cost=f"{_CLEAN_COST} * sum(1 - label)"))
-    promising = counts.selectExpr("term", "1 - cost / toxic AS purity", "toxic - cost AS gain").where(
-        f"gain >= {_MIN_GAIN}"
-    )
-    shortlist = promising.orderBy(F.desc("gain"), "term").limit(MAX_CANDIDATE_TERMS)
-    covers = uses.where("label = 1").join(F.broadcast(shortlist), "term").groupBy("term", "purity")
-    candidates = covers.agg(*named(examples="collect_list(example)")).collect()
+    uses = sample.selectExpr("example", "label", f"explode({words}) AS word")
+    uses = uses.selectExpr("example", "label", f"explode(array_append({stems}, word)) AS term")
+    toxic_examples, examples = sample.selectExpr("coalesce(sum(label), 0)", "count(*)").first()
+    clean_cost = max(1, _MIN_RATE_RATIO * toxic_examples / max(examples - toxic_examples, 1))
+    counts = uses.groupBy("term").agg(*named(toxic="sum(label)", gain=f"sum(label) - {clean_cost}D * sum(1 - label)"))
+    shortlist = counts.where(f"gain >= {_MIN_GAIN}").orderBy(F.desc("gain"), "term").limit(MAX_CANDIDATE_TERMS)
+    users = uses.where("label = 1").join(F.broadcast(shortlist), "term").groupBy("term", *named(purity="gain / toxic"))
+    candidates = users.agg(*named(users="sort_array(collect_list(example))")).where("users[0] < array_max(users)")
     # Among equals the narrowest wins: a word before a stem, and a long stem before a short one.
-    candidates.sort(key=lambda row: (row.term.endswith(STEM_MARK), -len(row.term), row.term))
+    candidates = sorted(candidates.collect(), key=lambda row: (row.term.endswith(STEM_MARK), -len(row.term), row.term))
 
-    examples = np.unique([example for row in candidates for example in row.examples])
-    covered = {row.term: np.searchsorted(examples, sorted(row.examples)) for row in candidates}
-    purity, credit, chosen = {row.term: row.purity for row in candidates}, np.ones(len(examples)), []
-    while covered:
-        gains = {term: purity[term] * credit[rows].sum() for term, rows in covered.items()}
+    toxic_ids = np.unique([example for row in candidates for example in row.users])
+    open_uses = {row.term: np.searchsorted(toxic_ids, row.users) for row in candidates}
+    purity, credit, chosen = {row.term: row.purity for row in candidates}, np.ones(len(toxic_ids)), []
+    while open_uses:
+        gains = {term: purity[term] * credit[users].sum() for term, users in open_uses.items()}
         best = max(gains, key=gains.get)
         if gains[best] < _MIN_GAIN:
             break
         chosen.append(best)
-        explained, root = covered.pop(best), best.rstrip(STEM_MARK)
-        credit[explained] *= _CREDIT_LEFT
-        for term in covered:
+        explained, root = open_uses.pop(best), best.rstrip(STEM_MARK)
+        np.multiply.at(credit, explained, _CREDIT_LEFT)
+        for term, users in open_uses.items():
             if term.startswith(root) or root.startswith(term.rstrip(STEM_MARK)):
-                covered[term] = np.setdiff1d(covered[term], explained)
+                open_uses[term] = users[~np.isin(users, explained)]
     return chosen
 
 
-def _fit_chances(patterns: Sequence[tuple[int, list[int], int]]) -> list[float]:
-    """Noisy-or chances by expectation maximisation, from rows of label, hits of each kind and number of examples."""
-    chances = prior = np.array([*PRIOR_CHANCES, ToxicityModel.base_chance])
-    if not patterns:
-        return prior.tolist()
-    labels, hits, examples = map(np.array, zip(*patterns, strict=True))
-    while True:
-        toxic = -np.expm1(hits @ np.log1p(-chances))
-        blamed = chances * ((examples * labels / toxic) @ hits)
-        previous, chances = chances, (blamed + _PRIOR_HITS * prior) / (examples @ hits + _PRIOR_HITS)
-        if np.abs(chances - previous).max() < 1e-7:
-            return chances.tolist()
-
-
 class _Token(NamedTuple):
     """What a run of characters between blanks holds: its ``matches`` (word, edits, term) and its cues."""
 
@@ -173,17 +179,21 @@ class _Token(NamedTuple):
     addresses: bool
 
 
-def _find_hits(model: ToxicityModel) -> Column:
-    @F.arrow_udf(_HITS)
-    def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _scan(model: ToxicityModel) -> Column:
+    @F.arrow_udf(_SCAN)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(model.terms)
         tokens_of = WordCache(lambda words: [_read_token(word, lexicon, model.harmless) for word in words])
         for texts in batches:
-            hits = [found for part in slices(texts) for found in _hits_by_text(Words(texts[part]), tokens_of)]
-            yield pa.array(hits, pa.list_(_HIT))
+            n_words, hits = [], []
+            for words in (Words(texts[part]) for part in slices(texts)):
+                n_words += np.diff(words.bounds).tolist()
+                hits += _hits_by_text(words, tokens_of(words.vocabulary))
+            columns = [pa.array(n_words, pa.int64()), pa.array(hits, pa.list_(_HIT))]
+            yield pa.StructArray.from_arrays(columns, ["n_words", "hits"])
 
     # Marked as nondeterministic only so that the optimizer never evaluates it twice for a row.
-    return find_hits.asNondeterministic()(F.col("text").cast("string"))
+    return scan.asNondeterministic()(F.col("text").cast("string"))
 
 
 def _read_token(token: str, lexicon: Lexicon, harmless: frozenset[str]) -> _Token:
@@ -216,8 +226,7 @@ def _readings(spelling: str) -> list[str]:
     return readings
 
 
-def _hits_by_text(words: Words, tokens_of: WordCache) -> list[list[tuple]]:
-    tokens = tokens_of(words.vocabulary)
+def _hits_by_text(words: Words, tokens: list[_Token]) -> list[list[tuple]]:
     hits = [[] for _ in words.bounds[1:]]
     is_hit = np.array([bool(token.matches) for token in tokens], bool)
     for place in np.flatnonzero(is_hit[words.codes]).tolist():
@@ -226,7 +235,7 @@ def _hits_by_text(words: Words, tokens_of: WordCache) -> list[list[tuple]]:
         before = [tokens[code] for code in words.codes[max(start, place - QUOTE_WINDOW) : place][::-1]]
         token, *after = (tokens[code] for code in words.codes[place : min(end, place + 1 + QUOTE_WINDOW)])
         context = _context(before, token, after)
-        hits[row] += [(place - start, word, term, edits, context) for word, edits, term in token.matches]
+        hits[row] += [(place - start, *match, context) for match in token.matches]
     return hits
 
 
