@@ -13,6 +13,7 @@ from tripyard.llm.licenses import scan_licenses
 from tripyard.llm.mixing import Source, mix_sources
 from tripyard.llm.near_duplicates import find_near_duplicates
 from tripyard.llm.packing import pack, tokenize
+from tripyard.llm.search import build_index, search
 from tripyard.llm.secrets import FORMS, scan_secrets
 from tripyard.llm.site_quality import classify_quality, fit_quality
 from tripyard.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
@@ -60,6 +61,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, for the whole text of each one whose id is divisible by 20."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return search(build_index(docs), docs.where("doc_id % 20 = 0"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out from learning."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
