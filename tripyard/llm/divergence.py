@@ -58,10 +58,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     all others, with the language's reference. References are summed over the whole corpus, and then
     again over the documents that the first sums keep, so that junk does not shape them.
 
-    A null text is empty and fails. A null or rare language is compared with the character reference
-    of all languages and has no word distance. Equally common words are taken in order of spelling.
-    Repeated rows and null ids each get their row, and copies count once in a reference. Other columns
-    are ignored. No rows give no rows.
+    A null text is empty and fails. A rare language has no reference and so no distances. A null
+    language has only a character distance, from all languages together. Equally common words are taken
+    in order of spelling. Repeated rows and null ids each get their row, and copies count once in a
+    reference. Other columns are ignored. No rows give no rows.
     """
     texts = spread(docs.select("doc_id", *named(text="coalesce(text, '')", lang=f"coalesce(lang, {_ANY_LANGUAGE})")))
     profiles = materialize(_profiles(join_lookup(texts, _common_words(texts, rules), ["lang"], "left"), rules))
@@ -169,7 +169,7 @@ def _compare(profiles: DataFrame, trusted: DataFrame, rules: QualityRules) -> Da
     if (references.measures["all_docs"] or 0) >= rules.min_reference_docs:
         pooled = f"array({', '.join(f'{references.measures[name]}L' for name in pooled_bins)})"
     usable = f"docs >= {rules.min_reference_docs} AND lang <> {_ANY_LANGUAGE}"
-    char_distance = jensen_shannon_distance("char_counts", f"coalesce(chars, {pooled})")
+    char_distance = jensen_shannon_distance("char_counts", f"if(lang = {_ANY_LANGUAGE}, {pooled}, chars)")
     word_distance = jensen_shannon_distance("word_counts", "words")
     compared = join_lookup(profiles, references.narrowed(lambda frame: frame.where(usable)), ["lang"], "left")
     compared = compared.selectExpr(
