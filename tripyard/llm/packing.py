@@ -91,8 +91,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PI
     that is null or not from 1 to ``capacity`` raises ``ValueError``. No rows give no rows.
     """
     alone = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    # Grouped functions cannot take every name, such as one with a dot, so carried columns go by their position.
+    names, own = alone.columns, ("length", "sequence_id", "offset")
     alone, found = materialize_measured(
-        alone,
+        alone.toDF(*(name if name in own else f"carried_{number}" for number, name in enumerate(names))),
         partial=f"count_if(length < {capacity})",
         unfit=f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)",
     )
@@ -111,7 +113,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PI
 
     shards = max(1, math.ceil(found["partial"] / pieces_per_shard))
     dealt = alone.where(f"length < {capacity}").groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
-    return alone.where(f"length = {capacity}").union(dealt.applyInArrow(pack_shard, alone.schema))
+    return alone.where(f"length = {capacity}").union(dealt.applyInArrow(pack_shard, alone.schema)).toDF(*names)
 
 
 def fill_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
