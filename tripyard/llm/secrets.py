@@ -99,8 +99,10 @@ def redact_secrets(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
 
     Texts without a secret, null ones included, stay as they are.
     """
-    # With fixed-width characters a cut costs its own length, not its distance from the start.
-    stretch = "decode(substring(wide, int(4 * cuts[2 * n] + 1), int(4 * (cuts[2 * n + 1] - cuts[2 * n]))), 'UTF-32')"
+    # With fixed-width characters a cut costs its own length, not its distance from the start. The decoder
+    # consumes one leading byte order mark, so it is given one that is not part of the text.
+    cut = "substring(wide, int(4 * cuts[2 * n] + 1), int(4 * (cuts[2 * n + 1] - cuts[2 * n])))"
+    stretch = f"decode(concat(X'0000FEFF', {cut}), 'UTF-32')"
     redacted = let(
         f"array_join(transform(sequence(0, int(size(cuts) / 2) - 1), n -> {stretch}), {literal(mask)})",
         wide="encode(doc.text, 'UTF-32')",
