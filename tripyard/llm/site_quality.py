@@ -25,7 +25,8 @@ _FEATURES = _WORD_TRAITS + _TEXT_TRAITS + WORD_BUCKETS
 # A group's prior weighs at least and at most as much as this many documents.
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e6
 # No site is taken to be surer than this, so that clear evidence in a document can always prevail.
-_MAX_SITE_CERTAINTY = 0.999
+_MAX_SITE_CERTAINTY = 0.99
+_MIN_RELIABILITY = 0.05
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,18 @@ def pool_evidence(evidence: DataFrame, good_share: float) -> DataFrame:
     updated by the path's other documents) and ``score`` (that, updated by the document's evidence).
     Nothing is counted twice. A null path is a path; a document without a host gets the corpus's rate.
     """
-    good = f"1 / (1 + exp(-evidence - ln({good_share}D / {1 - good_share}D)))"
+    chance = f"1 / (1 + exp(-evidence - ln({good_share}D / {1 - good_share}D)))"
     keys = named(host="if(host IS NULL, NULL, xxhash64(host))", path="xxhash64(path)")
-    docs, corpus = materialize_measured(evidence.select("doc_id", "evidence", *keys, *named(good=good)), rate="avg(good)")
-    corpus_rate = good_share if corpus["rate"] is None else corpus["rate"]
+    docs, corpus = materialize_measured(
+        evidence.select("doc_id", "evidence", *keys, *named(chance=chance)),
+        rate=f"coalesce(avg(chance), {good_share}D)",
+        variance="coalesce(var_pop(chance), 0)",
+    )
+    # Weak evidence keeps chances near the mean. Stretched by their reliability, they average to a group's true rate.
+    corpus_rate = corpus["rate"]
+    reliability = max(corpus["variance"] / (corpus_rate * (1 - corpus_rate) or 1), _MIN_RELIABILITY)
+    docs = docs.selectExpr("*", f"{corpus_rate}D + (chance - {corpus_rate}D) / {reliability}D AS good")
+    mean_square = corpus["variance"] / reliability**2 + corpus_rate**2
 
     sited = docs.where("host IS NOT NULL")
     paths = materialize(sited.groupBy("host", "path").agg(*named(path_docs="count(*)", path_good="sum(good)")))
@@ -117,19 +126,22 @@ def pool_evidence(evidence: DataFrame, good_share: float) -> DataFrame:
         host_crowding="sum(pow(host_docs, 2)) / sum(host_docs)",
         path_crowding="sum(crowding)",
     )
-    host_strength, path_strength = _prior_strengths(hosts.measures)
+    host_strength, path_strength = _prior_strengths(hosts.measures, mean_square)
     hosts = hosts.narrowed(lambda frame: frame.select("host", "host_docs", "host_good"))
 
     host_rate = f"(host_good - path_good + {host_strength * corpus_rate}D) / (host_docs - path_docs + {host_strength}D)"
     sections = join_lookup(paths, hosts, ["host"]).selectExpr(*paths.columns, f"{host_rate} AS host_rate")
     path_rate = f"(path_good - good + {path_strength}D * host_rate) / (path_docs - 1 + {path_strength}D)"
-    rates = named(host_rate=f"coalesce(host_rate, {corpus_rate}D)", path_rate=f"coalesce({path_rate}, {corpus_rate}D)")
+
+    def bounded(rate: str) -> str:
+        return f"least(greatest(coalesce({rate}, {corpus_rate}D), {1 - _MAX_SITE_CERTAINTY}D), {_MAX_SITE_CERTAINTY}D)"
+
+    rates = named(host_rate=bounded("host_rate"), path_rate=bounded(path_rate))
     rated = join_lookup(docs, Lookup.computed(sections), ["host", "path"], "left").select("doc_id", "evidence", *rates)
-    prior = f"least(greatest(path_rate, {1 - _MAX_SITE_CERTAINTY}D), {_MAX_SITE_CERTAINTY}D)"
-    return rated.selectExpr("*", f"1 / (1 + exp(-evidence) * (1 / {prior} - 1)) AS score")
+    return rated.selectExpr("*", "1 / (1 + exp(-evidence) * (1 / path_rate - 1)) AS score")
 
 
-def _prior_strengths(sums: dict[str, float]) -> tuple[float, float]:
+def _prior_strengths(sums: dict[str, float], mean_square: float) -> tuple[float, float]:
     """The beta priors' weights in documents, for hosts and for paths, by the method of moments.
 
     The spread of the groups' rates around their parents', less what chance explains, estimates the
@@ -140,7 +152,7 @@ def _prior_strengths(sums: dict[str, float]) -> tuple[float, float]:
     docs, good = sums["docs"], sums["good"]
 
     def strength(fit: float, parent_fit: float, freedom: int, crowding: float) -> float:
-        variance = (good - parent_fit) / docs
+        variance = mean_square - parent_fit / docs
         excess = fit - parent_fit - freedom * variance
         if not freedom or excess <= 0:
             return _MAX_STRENGTH
