@@ -48,10 +48,11 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 3.9),
 )
 
-# Strings that look random and are not secret: placeholders, alphabets, UUIDs, numbers, and names or paths of words.
+# Random-looking strings that are no secret: placeholders, alphabets, digests, UUIDs, numbers, names and paths.
 ALLOWED_VALUES = (
     r"(?i:example|sample|placeholder|changeme|dummy|x{6})",
     r"(?i:abcdefgh|01234567)",
+    r"^(?:md5|sha[0-9]{1,3})-",
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     r"^[0-9/_-]++$",
     r"^[A-Z/_-]++$",
