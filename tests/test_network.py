@@ -48,8 +48,7 @@ def test_zone_pagerank(spark, data_dir):
     assert rows_of(routes.zone_pagerank(spark, data_dir)) == solved_pagerank(sql_rows(edges, data_dir))
 
 
-def test_pagerank_of_a_graph_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", 100)
+def test_pagerank_of_a_dense_graph(spark):
     edges = [(source, target, 1 + source * target % 7) for source in range(19) for target in range(20)]
     assert rows_of(graph.pagerank(frame_of(spark, WEIGHTED, edges))) == solved_pagerank(edges)
 
@@ -69,9 +68,7 @@ def test_zone_fastest_paths(spark, data_dir):
     assert rows_of(paths) == dijkstra(sql_rows(links, data_dir), starts)
 
 
-@pytest.mark.parametrize("edges_per_block", [1_000_000, 20])
-def test_long_paths_win_over_dear_shortcuts_and_ties_take_fewer_hops(spark, monkeypatch, edges_per_block):
-    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", edges_per_block)
+def test_long_paths_win_over_dear_shortcuts_and_ties_take_fewer_hops(spark):
     edges = [*((node, node + 1, 10) for node in range(20)), (0, 20, 201), (0, 3, 30), (50, 51, 1)]
     starts = frame_of(spark, "node long", [(0,), (0,), (99,)])
     found = graph.shortest_paths(frame_of(spark, "source long, target long, cost long", edges), starts)

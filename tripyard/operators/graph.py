@@ -1,51 +1,19 @@
-"""Graph algorithms that run until they settle.
+"""Graph algorithms that run until they settle, by joins and aggregations alone.
 
-PageRank and shortest paths hash the nodes into blocks of bounded size (Tian et al., "From 'Think
-Like a Vertex' to 'Think Like a Graph'", 2013). In a pass, a join and an aggregation carry values
-over the edges between blocks, and then each block settles its own edges inside a task. So a graph
-takes fewer Spark jobs the fewer blocks it needs, instead of one job per step of the algorithm.
-
-Every pass is written to shared scratch space, which keeps plans short and survives lost executors.
+A pass chains a few steps into one query and is written to shared scratch space, which keeps plans
+short and survives lost executors.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
+from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.workspace import materialize, materialize_measured
 
-EDGES_PER_BLOCK = 500_000
-
+_STEPS_PER_PASS = 5
 _DOUBLINGS_PER_PASS = 2
 
 
-class _BlockedGraph:
-    """Edges ``(source, target, ...)``, divided into those ``inside`` a block and those ``crossing`` between two."""
-
-    def __init__(self, edges: DataFrame):
-        self.edges, found = materialize_measured(edges, edges="count(*)")
-        self.blocks = max(1, math.ceil(found["edges"] / EDGES_PER_BLOCK))
-        same_block = f"{self._block_of('source')} = {self._block_of('target')}"
-        self.inside, self.crossing = self.edges.where(same_block), self.edges.where(f"NOT ({same_block})")
-
-    def settle_blocks(
-        self, nodes: DataFrame, settle: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
-    ) -> DataFrame:
-        """Call ``settle`` with the nodes and the inside edges of each block."""
-        node_groups = nodes.selectExpr("*", f"{self._block_of('node')} AS block").groupBy("block")
-        edge_groups = self.inside.selectExpr("*", f"{self._block_of('source')} AS block").groupBy("block")
-        return node_groups.cogroup(edge_groups).applyInPandas(settle, schema)
-
-    def _block_of(self, node: str) -> str:
-        return f"pmod(xxhash64({node}), {self.blocks})" if self.blocks > 1 else "0L"
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The weighted PageRank ``score`` and ``out_weight`` of each ``node`` of edges ``(source, target, weight)``.
 
@@ -53,76 +21,57 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     all jumps add one constant to every node, and its size only scales the result. It is therefore
     estimated once per pass, and the scores are normalised at the end.
     """
-    graph = _BlockedGraph(edges)
-    totals = {"nodes": "count(*)", "total": "sum(score)", "stranded": "sum(if(out_weight = 0, score, 0))"}
-
-    def settle(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        source, target = (pd.Index(block["node"]).get_indexer(inside[end]) for end in ("source", "target"))
-        share = damping * inside["weight"].to_numpy() / block["out_weight"].to_numpy()[source]
-        score, received = block["score"].to_numpy(), block["received"].to_numpy()
-        for _ in range(math.ceil(math.log(tolerance / 1000, damping))):
-            score = received + np.bincount(target, share * score[source], len(block))
-        return block[["node", "out_weight"]].assign(score=score, previous=block["score"])
-
-    nodes, found = materialize_measured(
-        graph.edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
-        .groupBy("node")
-        .agg(*named(out_weight="sum(weight)", score="1D")),
-        **totals,
+    edges = materialize(edges)
+    totals = {"total": "sum(score)", "stranded": "sum(if(out_weight = 0, score, 0))"}
+    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)").groupBy("node")
+    nodes = Lookup.computed(ends.agg(*named(out_weight="sum(weight)", score="1D")), nodes="count(*)", **totals)
+    # A loop that carries nothing keeps a node without incoming edges in every step.
+    shares = materialize(
+        join_lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        .selectExpr("node", "target", f"{damping}D * weight / out_weight AS share")
+        .union(nodes.frame.selectExpr("node", "node", "0D"))
     )
+    ranked, found = nodes.frame, nodes.measures
     settled = not found["nodes"]
     while not settled:
-        jump = ((1 - damping) * found["total"] + damping * found["stranded"]) / found["nodes"]
-        inflows = (
-            graph.crossing.join(nodes.withColumnRenamed("node", "source"), "source")
-            .groupBy(*named(node="target"))
-            .agg(*named(inflow=f"{damping}D * sum(score * weight / out_weight)"))
-        )
-        receiving = nodes.join(inflows, "node", "left").selectExpr("*", f"{jump}D + coalesce(inflow, 0) AS received")
-        nodes, found = materialize_measured(
-            graph.settle_blocks(receiving, settle, "node long, out_weight long, score double, previous double"),
+        jump = ((1 - damping) * found["total"] + damping * found["stranded"]) / nodes.measures["nodes"]
+        scores = ranked.select("node", "score")
+        for _ in range(_STEPS_PER_PASS):
+            scores = _send(scores, shares, nodes, score=f"{jump}D + sum(score * share)")
+        ranked, found = materialize_measured(
+            scores.join(ranked.selectExpr("node", "out_weight", "score AS previous"), "node"),
             change="sum(abs(score - previous))",
             **totals,
         )
-        settled = graph.blocks == 1 or found["change"] <= tolerance * found["total"]
-    return nodes.selectExpr("node", "out_weight", f"score / {found['total'] or 1}D AS score")
+        settled = found["change"] <= tolerance * found["total"]
+    return ranked.selectExpr("node", "out_weight", f"score / {found['total'] or 1}D AS score")
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``node`` that edges ``(source, target, cost)`` reach from the ``starts``, the cheapest way there.
 
     Returns its ``total_cost`` and the fewest ``hops`` at that cost. Costs are whole numbers, not negative.
+    Ways only ever get better, so a pass that leaves their totals as they were has changed none.
     """
-    graph = _BlockedGraph(edges)
-
-    def settle(block: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        leaving, best = defaultdict(list), {}
-        for edge in inside.itertuples():
-            leaving[edge.source].append(edge)
-        queue = sorted(block[["total_cost", "hops", "improved", "node"]].itertuples(index=False, name=None))
-        while queue:
-            total_cost, hops, _, node = way = heapq.heappop(queue)
-            if best.setdefault(node, way) is way:
-                for edge in leaving[node]:
-                    heapq.heappush(queue, (total_cost + edge.cost, hops + 1, True, edge.target))
-        return pd.DataFrame(best.values(), columns=["total_cost", "hops", "improved", "node"])
-
-    reached, settled = starts.selectExpr("0L AS total_cost", "0 AS hops", "node"), False
+    edges = materialize(edges.selectExpr("source AS node", "target", "cost", "1 AS hop"))
+    nodes = Lookup.computed(edges.selectExpr("target AS node").union(starts.select("node")).distinct())
+    moves = edges.union(nodes.frame.selectExpr("node", "node", "0L", "0"))
+    reached, totals, settled = starts.selectExpr("node", "struct(0L AS total_cost, 0 AS hops) AS way"), None, False
+    onward = "struct(way.total_cost + cost AS total_cost, way.hops + hop AS hops)"
     while not settled:
-        onward = graph.crossing.join(reached.withColumnRenamed("node", "source"), "source")
-        cheapest_entries = (
-            reached.selectExpr("total_cost", "hops", "false AS improved", "node")
-            .union(onward.selectExpr("total_cost + cost", "hops + 1", "true", "target"))
-            .groupBy("node")
-            .agg(*named(way="min(struct(total_cost, hops, improved))"))
-            .select("way.*", "node")
-        )
+        for _ in range(_STEPS_PER_PASS):
+            reached = _send(reached, moves, nodes, way=f"min({onward})")
         reached, found = materialize_measured(
-            graph.settle_blocks(cheapest_entries, settle, "total_cost long, hops int, improved boolean, node long"),
-            improved="count_if(improved)",
+            reached, nodes="count(*)", costs="sum(CAST(way.total_cost AS DECIMAL(20)))", hops="sum(way.hops)"
         )
-        settled = graph.blocks == 1 or not found["improved"]
-    return reached.select("node", "total_cost", "hops")
+        totals, settled = found, found == totals
+    return reached.select("node", "way.*")
+
+
+def _send(values: DataFrame, edges: DataFrame, nodes: Lookup, **combined: str) -> DataFrame:
+    """Carry ``values``, at most a row for each of ``nodes``, along ``edges`` and combine them at each ``target``."""
+    sent = edges.join(nodes.narrowed(lambda _: values).hinted, "node")
+    return sent.groupBy(*named(node="target")).agg(*named(**combined))
 
 
 def pointer_components(pointers: DataFrame) -> DataFrame:
