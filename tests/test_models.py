@@ -126,7 +126,8 @@ def test_forecasts_do_not_see_the_days_they_predict(delivered):
     assert forecasts(delivered) == forecasts(delivered.where("month(pickup_datetime) < 12"))
 
 
-def test_planted_meter_faults_stand_out_for_the_right_reason(spark, folders):
+@pytest.mark.parametrize("rarity", [{}, {"DOLocationID": 7777}, {"RatecodeID": 6}], ids=["usual", "route", "rate"])
+def test_planted_meter_faults_stand_out_for_the_right_reason(spark, folders, rarity):
     trips = read_all_trips(spark, folders["sf0.01"])
     busiest = trips.groupBy("PULocationID", "DOLocationID").count().orderBy("count", ascending=False).first()
     ordinary = (
@@ -146,7 +147,7 @@ def test_planted_meter_faults_stand_out_for_the_right_reason(spark, folders):
         "tip_for_fare": {name: ordinary[name] + 900 for name in ("tip_amount", "total_amount")},
         "total_for_charges": {"total_amount": ordinary["total_amount"] + 400},
     }
-    faulty = [ordinary | fault | {"source_month": name} for name, fault in faults.items()]
+    faulty = [ordinary | rarity | fault | {"source_month": name} for name, fault in faults.items()]
     scored = anomalies.score_trips(trips.union(frame_of(spark, trips.schema, faulty))).toArrow().to_pandas()
     found = scored[scored["source_month"].isin(faults)]
     assert len(scored) == trips.count() + len(faults) and np.isfinite(scored["anomaly_score"]).all()

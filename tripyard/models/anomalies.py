@@ -11,29 +11,35 @@ from pyspark.sql import DataFrame
 from tripyard.functions.sql import literal, named
 from tripyard.functions.trips import TRAFFIC_HOUR, TRIP_MINUTES
 from tripyard.functions.values import finite
-from tripyard.operators.joins import Lookup, join_roles
+from tripyard.operators.joins import Lookup, join_lookup, join_roles
 from tripyard.reports.quality import BILLING_GAP
+from tripyard.workspace import materialize
 
 
 class Check(NamedTuple):
-    """A ``measure``, the columns that make trips ``peers``, and the least spread to assume on the log scale."""
+    """A ``measure``, the least spread to assume on its log scale, and columns that make trips ever closer ``peers``."""
 
     measure: str
-    peers: str
     least_spread: float
+    peers: tuple[str, ...]
 
 
-_DISTANCE_BAND = f"floor(6 * ln(1 + least(greatest(trip_distance, 0), 25))), isnull({finite('trip_distance')})"
+def _band(value: str, per_unit: int) -> str:
+    return f"floor({per_unit} * ln(1 + abs({finite(value)})))"
+
+
+_DISTANCE_BANDS = _band("trip_distance", 2), _band("trip_distance", 6)
 
 # Amounts are taken without their sign, so that a reversal scores like the trip it cancels.
 CHECKS = {
-    "distance_for_route": Check("trip_distance", "PULocationID, DOLocationID, isnull(PULocationID)", 0.15),
-    "duration_for_distance": Check(TRIP_MINUTES, f"{_DISTANCE_BAND}, ({TRAFFIC_HOUR}) DIV 6", 0.2),
-    "fare_for_distance": Check("abs(fare_amount)", f"{_DISTANCE_BAND}, service, RatecodeID", 0.1),
-    "tip_for_fare": Check("abs(tip_amount)", "payment_type, floor(ln(1 + least(abs(fare_amount), 60)))", 0.5),
-    "total_for_charges": Check(f"abs({BILLING_GAP})", "service, VendorID", 0.5),
+    "distance_for_route": Check("trip_distance", 0.15, ("PULocationID", "DOLocationID")),
+    "duration_for_distance": Check(TRIP_MINUTES, 0.2, (*_DISTANCE_BANDS, f"({TRAFFIC_HOUR}) DIV 6")),
+    "fare_for_distance": Check("abs(fare_amount)", 0.1, (*_DISTANCE_BANDS, "service", "RatecodeID")),
+    "tip_for_fare": Check("abs(tip_amount)", 0.5, ("payment_type", _band("fare_amount", 1))),
+    "total_for_charges": Check(f"abs({BILLING_GAP})", 0.5, ("service", "VendorID")),
 }
 
+# Quartiles of fewer trips say little, so such trips are held against the next wider group.
 MIN_PEERS = 8
 
 _BINS_PER_UNIT = 50
@@ -44,16 +50,18 @@ def score_trips(trips: DataFrame) -> DataFrame:
     """Add each check's deviation, their Euclidean length as ``anomaly_score``, and the ``main_reason``.
 
     A deviation is the distance from the peers' median in robust standard deviations, on a log
-    scale, so the faults themselves hardly move the yardstick. It is null if the trip lacks the
-    measure or has fewer than ``MIN_PEERS`` peers. Scores above 6 or so deserve a look.
+    scale, so the faults themselves hardly move the yardstick. The peers are the closest group that
+    is large enough, such as the route, else the pickup zone, else all trips. So a deviation is only
+    null if the trip lacks the measure. Scores above 6 or so deserve a look.
     """
     measured = trips.select("*", *named(**{f"{name}_raw": check.measure for name, check in CHECKS.items()})).select(
         *trips.columns,
         *named(**{f"{name}_value": _log_scale(f"{name}_raw") for name in CHECKS}),
-        *named(**{f"{name}_peers": f"xxhash64('{name}', {check.peers})" for name, check in CHECKS.items()}),
+        *named(**{f"{name}_peers": _peer_groups(name, check) for name, check in CHECKS.items()}),
     )
-    roles = {f"{name}_peers": f"{name}_usual" for name in CHECKS}
-    compared = join_roles(measured, _usual_values(measured), "peers", "struct(median, spread)", roles, "left")
+    keyed = measured.select("*", *named(**{f"{name}_closest": f"element_at({name}_peers, -1)" for name in CHECKS}))
+    roles = {f"{name}_closest": f"{name}_usual" for name in CHECKS}
+    compared = join_roles(keyed, _usual_values(measured), "closest", "usual", roles, "left")
     deviations = {
         name: f"({name}_value - {name}_usual.median) / greatest({name}_usual.spread, {check.least_spread}D)"
         for name, check in CHECKS.items()
@@ -69,18 +77,27 @@ def _log_scale(value: str) -> str:
     return f"signum({value}) * ln(1 + abs({finite(value)}))"
 
 
+def _peer_groups(name: str, check: Check) -> str:
+    """A key for each group that a trip belongs to, from all trips down to its closest peers."""
+    columns = [literal(name), *(f"{column}, isnull({column})" for column in check.peers)]
+    return f"array({', '.join(f'xxhash64({', '.join(columns[: depth + 1])})' for depth in range(len(columns)))})"
+
+
 def _usual_values(measured: DataFrame) -> Lookup:
-    """Median and spread per group of peers, from a histogram whose bins are bounded however many trips there are."""
+    """The ``usual`` median and spread for each ``closest`` group, from histograms that the trips are reduced to."""
     pairs = ", ".join(f"{name}_peers, {name}_value" for name in CHECKS)
-    return Lookup.computed(
-        measured.selectExpr(f"stack({len(CHECKS)}, {pairs}) AS (peers, value)")
+    histograms = materialize(
+        measured.selectExpr(f"stack({len(CHECKS)}, {pairs}) AS (groups, value)")
         .where("value IS NOT NULL")
-        .groupBy("peers", *named(bin=f"rint(value * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}"))
+        .groupBy("groups", *named(bin=f"rint(value * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}"))
         .agg(*named(trips="count(*)"))
-        .groupBy("peers")
+    ).selectExpr("element_at(groups, -1) AS closest", "posexplode(groups) AS (depth, peers)", "bin", "trips")
+    spread = f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_IN_SIGMAS}"
+    large_enough = Lookup.computed(
+        histograms.groupBy("peers", "depth")
         .agg(*named(quartiles="percentile(bin, array(0.25, 0.5, 0.75), trips)", trips="sum(trips)"))
-        .where(f"trips >= {MIN_PEERS}")
-        .selectExpr(
-            "peers", "quartiles[1] AS median", f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_IN_SIGMAS} AS spread"
-        )
+        .where(f"trips >= {MIN_PEERS} OR depth = 0")
+        .selectExpr("peers", "depth", f"struct(quartiles[1] AS median, {spread} AS spread) AS usual")
     )
+    options = join_lookup(histograms.select("closest", "peers").distinct(), large_enough, ["peers"])
+    return Lookup.computed(options.groupBy("closest").agg(*named(usual="max_by(usual, depth)")))

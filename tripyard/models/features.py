@@ -19,8 +19,8 @@ ZONE_SLOTS = 300
 class Features:
     """Named SQL expressions: ``numeric`` ones, and whole-number ``categorical`` ones with their number of slots.
 
-    Codes are folded into their slots, and null has one of its own. So no pass over the data is
-    needed to list the codes, and one that training never saw cannot break scoring.
+    A code from 0 up is its own slot. Null has one more, and codes outside the slots share another. So
+    no pass over the data is needed to list the codes, and an unlisted one never borrows a listed one's effect.
     """
 
     numeric: Mapping[str, str]
@@ -28,8 +28,8 @@ class Features:
 
     def add_to(self, trips: DataFrame) -> DataFrame:
         slots = [
-            F.expr(f"int(coalesce(pmod({code}, {size}), {size}))").alias(
-                name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            F.expr(f"int(coalesce(if(({code}) NOT BETWEEN 0 AND {size - 1}, {size + 1}, {code}), {size}))").alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 2}}
             )
             for name, (code, size) in self.categorical.items()
         ]
@@ -43,7 +43,7 @@ class Features:
         fitted = Pipeline(stages=[encoder, assembler, estimator]).fit(examples).stages[-1]
         coefficients = iter(fitted.coefficients.toArray().tolist())
         slopes = {name: next(coefficients) for name in self.numeric}
-        effects = {name: list(islice(coefficients, size + 1)) for name, (_, size) in self.categorical.items()}
+        effects = {name: list(islice(coefficients, size + 2)) for name, (_, size) in self.categorical.items()}
         return LinearModel(self, fitted.intercept, slopes, effects)
 
 

@@ -13,12 +13,12 @@ from tripyard.workspace import materialize_measured
 
 CARD_PAYMENT = 1
 
-_ROUGH_LOG_FARE = "floor(4 * ln(least(greatest(fare_amount, 1), 500))) / 4 - 2.5D"
+_FARE_BAND = "floor(4 * ln(greatest(fare_amount, 1)))"
 
 FEATURES = Features(
-    numeric={"log_fare": _ROUGH_LOG_FARE},
+    numeric={"log_fare": f"{_FARE_BAND} / 4 - 2.5D"},
     categorical={
-        "fare_band": (f"floor(4 * ({_ROUGH_LOG_FARE}))", 25),
+        "fare_band": (_FARE_BAND, 25),
         "traffic_hour": (TRAFFIC_HOUR, TRAFFIC_HOURS),
         "pickup_zone": ("PULocationID", ZONE_SLOTS),
         "vendor": ("VendorID", 10),
@@ -29,8 +29,8 @@ FEATURES = Features(
 # The weight of the penalty that keeps rare zones and codes from getting extreme effects.
 PRIOR_STRENGTH = 2
 
-# Each step is a Spark job, and further ones improve the held-out log loss by less than 0.001.
-SOLVER_STEPS = 15
+# The solver stops once its steps improve the loss by less than this share, however many that takes.
+SOLVER_TOLERANCE = 1e-3
 
 
 def card_payments(trips: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def fit_tipping(payments: DataFrame) -> LinearModel | None:
         weightCol="payments",
         standardization=False,
         regParam=PRIOR_STRENGTH / found["payments"],
-        maxIter=SOLVER_STEPS,
+        tol=SOLVER_TOLERANCE,
+        maxIter=2**31 - 1,
     )
     return FEATURES.fit(regression, cells)
 
