@@ -43,3 +43,17 @@ def data_dir(request, folders) -> str:
 @pytest.fixture
 def lake(spark):
     return scratch_lake(spark)
+
+
+@pytest.fixture
+def statements(spark, monkeypatch) -> list[str]:
+    """The SQL statements with which the test changes the catalog."""
+    seen, run = [], spark.sql
+
+    def run_and_note(statement: str, *arguments, **options):
+        if statement.startswith(("CREATE", "ALTER", "DROP")):
+            seen.append(statement)
+        return run(statement, *arguments, **options)
+
+    monkeypatch.setattr(spark, "sql", run_and_note)
+    return seen

@@ -98,5 +98,4 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 
 def forget_tables(lake: Lake) -> None:
     """Leave the catalog as a new session would find it."""
-    for table in lake.spark.sql(f"SHOW TABLES IN {lake.database}").where("NOT isTemporary").collect():
-        lake.spark.sql(f"DROP TABLE {lake.database}.{table.tableName}")
+    lake.spark.sql(f"DROP DATABASE IF EXISTS {lake.database} CASCADE")

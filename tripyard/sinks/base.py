@@ -27,6 +27,9 @@ class Table(Protocol):
     def replace(self, frame: DataFrame) -> int:
         """Replace rows and schema. A failure leaves the table as it was."""
 
+    def definition(self, schema: StructType) -> str:
+        """The statements, in the destination's own dialect, that would create the table under ``schema``."""
+
 
 class Store(Protocol):
     """A place that holds tables."""

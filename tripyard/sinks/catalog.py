@@ -1,6 +1,11 @@
-"""External tables in the Spark catalog: names for Parquet files that stay where they are."""
+"""Names in the Spark catalog for Parquet files that stay where they are.
+
+The catalog cannot change a table's schema and files in one step, but it can redefine a view in one.
+So the name that readers use is a view of an external table, and a replacement switches that view.
+"""
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import batched
@@ -22,11 +27,22 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(location)}")
 
 
-def location_of(spark: SparkSession, table: str) -> str | None:
-    """Where the catalog says that a table's files lie, or None if it has no such table."""
+def storing_table(spark: SparkSession, table: str) -> str | None:
+    """The external table behind the name ``table``, or None if the catalog does not have the name."""
     if not spark.catalog.tableExists(table):
         return None
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]).get("location")
+    described = _describe(spark, table)
+    if described["type"] == "EXTERNAL":
+        return table
+    if stored := re.fullmatch(rf"SELECT \* FROM ({table}_v[0-9a-f]{{8}})", described.get("view_text", ""), re.I):
+        return stored[1]
+    raise SettingsError(f"{table} is not an external table; replacing it would delete what it holds")
+
+
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """Where the catalog says that a table's files lie, or None if it has no such table."""
+    stored = storing_table(spark, table)
+    return stored and _describe(spark, stored)["location"]
 
 
 def register_external(
@@ -39,40 +55,48 @@ def register_external(
 ) -> None:
     """Make ``table`` name the Parquet data at ``location``, in place of whatever it named before.
 
-    No data is copied or deleted. Without a ``schema`` that of the files applies. If only the
-    location changes, the switch is one catalog update. Otherwise the new table is built under
-    another name and then renamed, so readers never see a part of it.
+    No data is copied or deleted. Without a ``schema`` that of the files applies. Readers switch in
+    one catalog update, so a stop after any statement leaves them the old table or the new one.
     """
     schema = schema or spark.read.parquet(escape_glob(location), mergeSchema=True).schema
-    exists = spark.catalog.tableExists(table)
-    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise SettingsError(f"{table} is not an external table; replacing it would delete its data")
-    if exists and not partition_by and spark.table(table).dtypes == _dtypes(schema):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-        spark.catalog.refreshTable(table)
+    old = storing_table(spark, table)
+    if old and not partition_by and spark.table(table).dtypes == _dtypes(schema):
+        point_table(spark, table, location)
         return
-    built = f"{table}_{uuid.uuid4().hex[:8]}" if exists or partitions else table
+    new = f"{table}_v{uuid.uuid4().hex[:8]}"
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"{create_table_statement(built, schema)} USING parquet {layout} LOCATION {literal(location)}")
-    _add_partitions(spark, built, partitions or {})
-    if exists:
+    spark.sql(f"{create_table_statement(new, schema)} USING parquet {layout} LOCATION {literal(location)}")
+    _add_partitions(spark, new, partitions or {})
+    if old == table:
+        # An external table that was registered by other means has to make way for the view, once.
         spark.sql(f"DROP TABLE {table}")
-    if built != table:
-        spark.sql(f"ALTER TABLE {built} RENAME TO {table}")
+        old = None
+    spark.sql(f"{'ALTER' if old else 'CREATE'} VIEW {table} AS SELECT * FROM {new}")
+    if old:
+        spark.sql(f"DROP TABLE {old}")
 
 
-def point_partitions(spark: SparkSession, table: str, added: Mapping[str, str], moved: Mapping[str, str]) -> None:
-    """Register new partitions and move existing ones. Both map ``column=value`` folder names to locations."""
-    _add_partitions(spark, table, added)
-    for partition, location in moved.items():
-        spark.sql(f"ALTER TABLE {table} {_partition_clause(partition)} SET LOCATION {literal(location)}")
-    spark.catalog.refreshTable(table)
+def point_table(spark: SparkSession, table: str, location: str, added: Mapping[str, str] | None = None) -> None:
+    """Register the ``added`` partitions, by their ``column=value`` folder names, and then move the table's location."""
+    stored = storing_table(spark, table)
+    _add_partitions(spark, stored, added or {})
+    spark.sql(f"ALTER TABLE {stored} SET LOCATION {literal(location)}")
+    spark.catalog.refreshTable(stored)
 
 
 def widen_table(spark: SparkSession, table: str, schema: StructType) -> None:
     """Add the columns of ``schema`` that the table lacks. Rows written earlier read them as null."""
-    if added := new_columns(table, spark.table(table).schema, schema):
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({column_list(added)})")
+    if not new_columns(table, spark.table(table).schema, schema):
+        return
+    stored = storing_table(spark, table)
+    if added := new_columns(table, spark.table(stored).schema, schema):
+        spark.sql(f"ALTER TABLE {stored} ADD COLUMNS ({column_list(added)})")
+    if stored != table:
+        spark.sql(f"ALTER VIEW {table} AS SELECT * FROM {stored}")
+
+
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
 
 def _dtypes(schema: StructType) -> list[tuple[str, str]]:

@@ -5,10 +5,14 @@ table, or a run that follows one stopped between writing and registering, picks
 A table may have any number of readers, but only one writer at a time.
 """
 
+import io
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
@@ -16,7 +20,7 @@ from tripyard.errors import SettingsError, SourceError, require_settings
 from tripyard.functions.sql import named
 from tripyard.operators.unions import conform, empty_frame
 from tripyard.sinks import catalog
-from tripyard.sinks.base import checked_name
+from tripyard.sinks.base import checked_name, create_table_statement
 from tripyard.sinks.snapshots import (
     FULL,
     MAX_FILE_ROWS,
@@ -32,6 +36,9 @@ from tripyard.workspace import scratch_folder
 # Published datasets lie under the first folder of the root, all other tables under the second.
 RAW, TABLES = "raw", "tables"
 
+# A file of this name in a snapshot's outer partition folder ends all that earlier snapshots hold below it.
+_CLEARED = "_cleared"
+
 
 class Lake:
     """A root folder and the catalog database that names its tables. The database is created on the first write."""
@@ -62,6 +69,12 @@ class Lake:
             return table.read()
         raise SourceError(f"the lake at {self.root} has no table {name}")
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders that the table called ``name`` no longer reads, whatever its kind."""
+        if partition_by := partition_columns(self.spark, self.table(name).folder):
+            return self.partitioned_table(name, *partition_by).superseded()
+        return self.table(name).superseded() + self.table(name, RAW).superseded()
+
     def register(self, table: str, location: str, schema: StructType | None = None, **partitioning) -> None:
         """Point ``table`` at Parquet data; see :func:`tripyard.sinks.catalog.register_external`."""
         catalog.create_database(self.spark, self.database, f"{self.root}/managed")
@@ -99,10 +112,14 @@ class LakeTable:
         if [snapshot.label for snapshot in list_snapshots(self.spark, self.folder)] == [STREAM]:
             raise SettingsError(f"{self.name} is read by a stream's commit log, which would hide appended rows")
         catalog.widen_table(self.spark, self.name, frame.schema)
-        written = Observation()
-        conform(frame, self.read().schema).observe(written, *named(rows="count(*)")).write.insertInto(self.name)
+        stored, written = catalog.storing_table(self.spark, self.name), Observation()
+        rows = conform(frame, self.spark.table(stored).schema)
+        rows.observe(written, *named(rows="count(*)")).write.insertInto(stored)
         return written.get["rows"]
 
+    def definition(self, schema: StructType) -> str:
+        return create_table_statement(self.name.partition(".")[2], schema)
+
     def recover(self) -> bool:
         """Point the catalog at the newest complete snapshot, and say whether there is one."""
         snapshots = list_snapshots(self.spark, self.folder)
@@ -134,43 +151,67 @@ class PartitionedTable:
     def open(self, schema: StructType) -> DataFrame:
         """Read the table as its files have it, after creating it without rows if it is absent."""
         if self._registered is None:
-            partitions = self._current_partitions()
-            self._register(self._stored_schema(partitions) if partitions else schema, partitions)
+            snapshots = list_snapshots(self.spark, self.folder)
+            partitions = self._current_partitions(snapshots)
+            # The table's location names the last snapshot that the catalog has taken in.
+            if not (snapshots and (catalog.location_of(self.spark, self.name) or "").endswith(snapshots[-1].name)):
+                location = snapshots[-1].path if snapshots else self.folder
+                self._register(self._stored_schema(partitions) if partitions else schema, location, partitions)
+            self._registered = partitions
         return self.read()
 
     def replace(self, frame: DataFrame, max_file_rows: int = MAX_FILE_ROWS) -> int:
         """Replace all rows and the schema. A failure leaves the table as it was."""
         self._registered = None
         snapshot, rows = write_snapshot(frame, self.folder, self.partition_by, FULL, max_file_rows)
-        self._register(frame.schema, self._partitions_of(snapshot))
+        self._register(frame.schema, snapshot.path, self._partitions_of(snapshot))
         return rows
 
-    def replace_partitions(self, frame: DataFrame, label: str = "partial") -> int:
-        """Replace or add the partitions that ``frame`` has rows for. The others' files are not touched."""
+    def replace_partitions(self, frame: DataFrame, label: str = "partial", clear: Iterable[str] = ()) -> int:
+        """Replace or add the partitions that ``frame`` has rows for. The others' files are not touched.
+
+        The values in ``clear``, of the first partition column, lose all their earlier rows in the same step.
+        """
         self.open(frame.schema)
         catalog.widen_table(self.spark, self.name, frame.schema)
         before, self._registered = self._registered, None
-        snapshot, rows = write_snapshot(frame, self.folder, self.partition_by, label)
-        written = self._partitions_of(snapshot)
-        moved = {partition: path for partition, path in written.items() if partition in before}
-        added = {partition: path for partition, path in written.items() if partition not in before}
-        catalog.point_partitions(self.spark, self.name, added, moved)
-        self._registered = before | written
+        marks = self._clearing_files(frame, clear)
+        snapshot, rows = write_snapshot(frame, self.folder, self.partition_by, label, extra_files=marks)
+        after = self._updated(before, snapshot)
+        if before.items() <= after.items():
+            catalog.point_table(self.spark, self.name, snapshot.path, dict(after.items() - before.items()))
+            self._registered = after
+        else:
+            self._register(self.read().schema, snapshot.path, after)
         return rows
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads. They can go once no older query is running."""
         snapshots = list_snapshots(self.spark, self.folder)
         written = {path for snapshot in snapshots for path in self._partitions_of(snapshot).values()}
-        return sorted(written - set(self._current_partitions().values()))
-
-    def _current_partitions(self) -> dict[str, str]:
-        snapshots = list_snapshots(self.spark, self.folder)
+        return sorted(written - set(self._current_partitions(snapshots).values()))
+
+    def _clearing_files(self, frame: DataFrame, values: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """A partition is cleared by a Parquet file without rows, and a folder of partitions by a mark."""
+        storage, empty = Storage(self.spark), io.BytesIO()
+        for value in values:
+            folder = storage.partition_folder(self.partition_by[0], value)
+            if len(self.partition_by) > 1:
+                yield f"{folder}/{_CLEARED}", b""
+                continue
+            if not empty.tell():
+                pq.write_table(to_arrow_schema(frame.drop(*self.partition_by).schema).empty_table(), empty)
+            yield f"{folder}/part-empty.parquet", empty.getvalue()
+
+    def _current_partitions(self, snapshots: list[Snapshot]) -> dict[str, str]:
         last_full = max((at for at, snapshot in enumerate(snapshots) if snapshot.label == FULL), default=0)
-        partitions = {}
-        for snapshot in snapshots[last_full:]:
-            partitions.update(self._partitions_of(snapshot))
-        return partitions
+        return reduce(self._updated, snapshots[last_full:], {})
+
+    def _updated(self, partitions: dict[str, str], snapshot: Snapshot) -> dict[str, str]:
+        marks = Storage(self.spark).find(snapshot.path, f"*=*/{_CLEARED}") if len(self.partition_by) > 1 else []
+        cleared = {mark.path.split("/")[-2] for mark in marks}
+        kept = {name: path for name, path in partitions.items() if name.partition("/")[0] not in cleared}
+        return kept | self._partitions_of(snapshot)
 
     def _partitions_of(self, snapshot: Snapshot) -> dict[str, str]:
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
@@ -182,6 +223,6 @@ class PartitionedTable:
         stored = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
         return StructType([*stored, *(StructField(column, TEXT) for column in self.partition_by)])
 
-    def _register(self, schema: StructType, partitions: dict[str, str]) -> None:
-        self.lake.register(self.name, self.folder, schema, partition_by=self.partition_by, partitions=partitions)
+    def _register(self, schema: StructType, location: str, partitions: dict[str, str]) -> None:
+        self.lake.register(self.name, location, schema, partition_by=self.partition_by, partitions=partitions)
         self._registered = partitions

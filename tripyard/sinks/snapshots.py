@@ -7,12 +7,12 @@ goes to a new numbered folder inside the dataset's folder, and counts once Spark
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tripyard.errors import SettingsError, SourceError
+from tripyard.errors import SPARK_ERRORS, SettingsError, SourceError
 from tripyard.functions.sql import named
 from tripyard.storage import Storage, escape_glob
 
@@ -62,11 +62,13 @@ def write_snapshot(
     partition_by: Sequence[str] = (),
     label: str = FULL,
     max_file_rows: int = MAX_FILE_ROWS,
+    extra_files: Iterable[tuple[str, bytes]] = (),
 ) -> tuple[Snapshot, int]:
-    """Write the dataset's next snapshot, and return it with its row count."""
-    spark = frame.sparkSession
-    number = 1 + max((snapshot.number for snapshot in list_snapshots(spark, folder)), default=0)
-    path = f"{Storage(spark).qualify(folder)}/v{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
+    """Write the dataset's next snapshot, with small ``extra_files`` inside it, and return it with its row count."""
+    storage, number = Storage(frame.sparkSession), _claim_number(frame.sparkSession, folder)
+    path = f"{storage.qualify(folder)}/v{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
+    for name, content in extra_files:
+        storage.write(f"{path}/{name}", content)
     written = Observation()
     (
         frame.observe(written, *named(rows="count(*)"))
@@ -74,11 +76,24 @@ def write_snapshot(
         .option("maxRecordsPerFile", max_file_rows)
         .option("parquet.block.size", ROW_GROUP_BYTES)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path)
+        .parquet(path, mode="append")
     )
     return Snapshot(path, number, label), written.get["rows"]
 
 
+def _claim_number(spark: SparkSession, folder: str) -> int:
+    """A number above that of every snapshot. The last one is noted in the folder, which spares listing them all."""
+    storage, note = Storage(spark), f"{folder}/_last_number"
+    try:
+        last = int(storage.read(note)) if storage.exists(note) else None
+    except (ValueError, *SPARK_ERRORS):
+        last = None
+    if last is None:
+        last = max((snapshot.number for snapshot in list_snapshots(spark, folder)), default=0)
+    storage.write(note, str(last + 1).encode())
+    return last + 1
+
+
 def stream_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """The one snapshot of a dataset that a stream appends to.
 

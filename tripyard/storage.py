@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,15 @@ class Entry:
     modified: float
 
 
+@dataclass(frozen=True)
+class ListedFile:
+    """A file's escaped ``uri`` and size. It is ``hidden`` if it, or a folder on the way, begins with ``_`` or ``.``."""
+
+    uri: str
+    size: int
+    hidden: bool
+
+
 def escape_glob(path: str) -> str:
     """Make ``path`` match only itself where Spark expects a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -61,10 +70,40 @@ class Storage:
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             return reader.getFileMetaData().getSchema().toString()
 
-    def touch(self, path: str) -> None:
-        """Write an empty file, stamped with the storage's current time."""
+    def walk(self, pattern: str) -> Iterator[ListedFile]:
+        """Every file at or below what a glob pattern matches, also those that Spark's own listing leaves out."""
+        file_system, resolved = self._resolve(pattern)
+
+        def below(statuses: Iterable, hidden: bool, named: bool) -> Iterator[ListedFile]:
+            for status in statuses:
+                path = status.getPath()
+                is_hidden = hidden or path.getName().startswith(("_", "."))
+                if status.isDirectory():
+                    yield from below(file_system.listStatus(path), is_hidden and not named, named=False)
+                else:
+                    yield ListedFile(path.toUri().toString(), status.getLen(), is_hidden)
+
+        return below(file_system.globStatus(resolved) or [], hidden=False, named=True)
+
+    def partition_folder(self, column: str, value: str) -> str:
+        """The name that Spark gives the folder of a partition."""
+        naming = self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return naming.getPartitionPathString(column, value)
+
+    def read(self, path: str) -> bytes:
+        """All of a small file."""
+        file_system, resolved = self._resolve(path)
+        with closing(file_system.open(resolved)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a small file, stamped with the storage's current time."""
         file_system, resolved = self._resolve(path)
-        file_system.create(resolved).close()
+        with closing(file_system.create(resolved)) as stream:
+            stream.write(content)
+
+    def touch(self, path: str) -> None:
+        self.write(path, b"")
 
     @contextmanager
     def temporary_path(self, folder: str) -> Iterator[str]:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tripyard.errors import SourceError
 from tripyard.session import scoped_settings
+from tripyard.sinks.catalog import storing_table
 from tripyard.sinks.lake import LakeTable, PartitionedTable
 from tripyard.sinks.snapshots import list_snapshots, stream_snapshot
 from tripyard.storage import Storage, escape_glob
@@ -36,12 +37,9 @@ _STARTING = threading.Lock()
 
 
 def read_arrivals(
-    spark: SparkSession, source: str, schema: StructType, max_files: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession, source: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files in a folder as they arrive, or those of a single file.
-
-    A batch takes up to ``max_files`` files, or all that have arrived if that is None.
-    """
+    """The rows of the Parquet files in a folder as they arrive, up to ``max_files`` a batch, or those of one file."""
     storage, pattern = Storage(spark), escape_glob(source.rstrip("/"))
     if not storage.exists(source):
         raise SourceError(f"{source} does not exist")
@@ -49,8 +47,8 @@ def read_arrivals(
         # The file source takes a plain path for a folder, but lets a pattern match a file.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max_files)
+    return reader.parquet(pattern)
 
 
 def drain(writer: DataStreamWriter, table: LakeTable | PartitionedTable, large_state: bool = False) -> None:
@@ -69,7 +67,7 @@ def append_stream(rows: DataFrame, table: LakeTable) -> None:
     location = stream_snapshot(table.spark, table.folder).path
     table.lake.register(table.name, location, rows.schema)
     drain(rows.writeStream.format("parquet").option("path", location), table)
-    table.spark.catalog.refreshTable(table.name)
+    table.spark.catalog.refreshTable(storing_table(table.spark, table.name))
 
 
 def batch_label(batch: DataFrame, batch_id: int) -> str:
@@ -84,12 +82,13 @@ def apply_batches_once(
     """Call ``apply(batch, label)`` for each batch of a stateless stream. It must write one snapshot with that label.
 
     Spark repeats a batch if it was stopped before noting it as done. The label then shows that the
-    table already has it.
+    table already has it. That can only be a batch of an earlier run, so the labels are listed once.
     """
+    done = {snapshot.label for snapshot in list_snapshots(table.spark, table.folder)}
 
     def apply_unless_done(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
-        if all(snapshot.label != label for snapshot in list_snapshots(table.spark, table.folder)):
+        if label not in done:
             apply(batch, label)
 
     drain(rows.writeStream.foreachBatch(apply_unless_done), table)
