@@ -1,4 +1,6 @@
+import math
 import os
+import sys
 import time
 from datetime import datetime
 from pathlib import Path
@@ -129,7 +131,7 @@ def test_a_change_stopped_before_registering_is_completed_on_opening(spark, lake
     table.replace(frame_of(spark, "id long, month string", [(1, "01")]))
     newer = frame_of(spark, "id long, month string", [(2, "01")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(catalog, "point_partitions", lambda *_: 1 / 0)
+        patch.setattr(catalog, "register_external", lambda *_, **__: 1 / 0)
         table.replace_partitions(newer)
     assert rows_of(table.read()) == [(1, "01")]
     assert rows_of(table.open(newer.schema)) == [(2, "01")]
@@ -184,3 +186,40 @@ def test_the_lease_of_a_killed_run_expires_and_is_left_alone(spark, tmp_path):
     with exclusive_run(spark, str(tmp_path)):
         pass
     assert abandoned.exists()
+
+
+@pytest.mark.parametrize("partition_by", [(), ("month",)])
+def test_a_table_is_readable_after_every_statement_of_a_change_of_schema(spark, lake, monkeypatch, partition_by):
+    table = lake.partitioned_table("trips", *partition_by) if partition_by else lake.table("trips")
+    table.replace(frame_of(spark, "id long, month string", [(1, "01")]))
+    seen, run = set(), spark.sql
+
+    def run_and_look(statement: str):
+        result = run(statement)
+        seen.add(tuple(rows_of(spark.table(table.name))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.replace(frame_of(spark, "fee double, month string", [(0.5, "02"), (1.5, "03")]))
+    assert seen == {((1, "01"),), ((0.5, "02"), (1.5, "03"))}
+
+
+def test_opening_a_current_table_registers_nothing(spark, lake, statements):
+    rows = frame_of(spark, "id long, month string", [(1, "01")])
+    lake.partitioned_table("trips", "month").replace_partitions(rows)
+    statements.clear()
+    assert rows_of(lake.partitioned_table("trips", "month").open(rows.schema)) == [(1, "01")] and not statements
+
+
+def test_a_database_keeps_extreme_doubles_apart_and_refuses_times_in_a_zone_with_clock_changes(spark):
+    table, extremes = EmbeddedDatabase.create(spark).table("trips"), [-math.inf, sys.float_info.max, math.inf]
+    table.replace(frame_of(spark, "fare double", zip(extremes)))
+    assert rows_of(table.read()) == list(zip(extremes))
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(SettingsError, match="America/New_York"):
+            table.replace(frame_of(spark, "at timestamp_ntz", []))
+    finally:
+        zones.setDefault(usual)
