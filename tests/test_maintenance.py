@@ -1,16 +1,18 @@
 """Laws of the upkeep jobs: reruns change nothing, and neither does the order of deliveries."""
 
 import math
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, run_sql
 from tripyard.datasets import GREEN, YELLOW
-from tripyard.jobs import convert, maintenance
+from tripyard.jobs import convert, maintenance, marts
 from tripyard.jobs.loading import replace_rows
+from tripyard.operators.duplicates import collapse_copies
 from tripyard.plans import upkeep
-from tripyard.sources.tables import REISSUES, read_table
+from tripyard.sources.tables import REISSUES, read_all_trips, read_table
 
 
 @pytest.fixture
@@ -54,3 +56,23 @@ def test_a_month_of_identical_trips_is_shared_between_few_bounded_files(spark, l
     assert max(pq.read_metadata(path).num_rows for path in written.inputFiles()) <= 500
     for month_trips, files in rows_of(convert.describe_layout(written, "yellow"), "trips", "files"):
         assert files <= 3 * math.ceil(month_trips / 500)
+
+
+def test_copies_collapse_by_hashing(green):
+    assert "SortAggregate" not in plan_of(collapse_copies(green[0], GREEN.columns, "source_month"))
+
+
+def test_cleaning_shuffles_the_trips_twice_and_joins_nothing(spark, folders):
+    physical = plan_of(marts.clean_trips(read_all_trips(spark, folders["awkward"])))
+    assert physical.count("Exchange") == 2 and "Join" not in physical
+
+
+def test_an_issue_that_comes_in_parts_writes_each_row_once(spark, lake):
+    def part(day: int):
+        return frame_of(spark, REISSUES, [{"source_month": "2022-01", "issued_at": datetime(2023, 1, day)}] * 3)
+
+    table = lake.partitioned_table("trips", "source_month", "load_batch")
+    maintenance.load_first_issues(part(1).drop("issued_at"), table)
+    written = [maintenance.add_issue_parts(part(day), table, f"part{n}").rows for n, day in enumerate([1, 2, 2, 1, 2])]
+    assert written == [3, 3, 3, 0, 3]
+    assert rows_of(table.read(), "issued_at") == [(datetime(2023, 1, 2),)] * 9

@@ -94,7 +94,7 @@ def test_largest_tips(lake, awkward, deliver, crash):
 @pytest.mark.parametrize("crash", [False, True])
 def test_newest_issues(spark, lake, awkward, deliver, crash):
     def table():
-        return lake.partitioned_table("trips", "source_month")
+        return lake.partitioned_table("trips", "source_month", "load_batch")
 
     load_first_issues(read_table(spark, awkward, "green_tripdata"), table())
     deliver(lambda issues: streams.keep_newest_issues(issues, table()), "green_reissues", crash=crash)

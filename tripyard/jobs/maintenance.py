@@ -19,7 +19,7 @@ from tripyard.workspace import materialize
 def dedupe_trips(trips: DataFrame, dataset: Dataset, table: Table) -> LoadReport:
     """Replace ``table`` with each distinct trip, its earliest ``source_month`` and its number of ``copies``."""
     timer = LoadTimer()
-    distinct = collapse_copies(nan_to_null(trips), _identity(dataset), "source_month")
+    distinct = collapse_copies(nan_to_null(trips), dataset.columns, "source_month")
     return timer.finish(table, table.replace(distinct.select("source_month", *dataset.columns, "copies")))
 
 
@@ -33,7 +33,7 @@ def merge_new_trips(issues: DataFrame, dataset: Dataset, table: Table) -> DataFr
     pickup_day = f"coalesce(unix_date(date({dataset.pickup})), 0) AS pickup_day"
     days = Lookup.computed(issues.selectExpr(pickup_day).distinct())
     held = join_lookup(table.open(issues.schema).selectExpr("*", pickup_day), days, ["pickup_day"], "semi")
-    lacking = rows_not_held(nan_to_null(issues), nan_to_null(held), _identity(dataset), ["issued_at", "source_month"])
+    lacking = rows_not_held(nan_to_null(issues), nan_to_null(held), dataset.columns, ["issued_at", "source_month"])
     inserted = materialize(lacking.select("source_month", "issued_at", *dataset.columns))
     timer.finish(table, table.append(inserted))
     return inserted
@@ -42,33 +42,48 @@ def merge_new_trips(issues: DataFrame, dataset: Dataset, table: Table) -> DataFr
 def load_first_issues(trips: DataFrame, table: PartitionedTable) -> LoadReport:
     """Start a month-by-month table from the original deliveries, whose null ``issued_at`` precedes any reissue."""
     originals = trips.selectExpr("source_month", "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at", "* EXCEPT (source_month)")
+    if "load_batch" in table.partition_by:
+        originals = originals.selectExpr("*", "'original' AS load_batch")
     return replace_rows(originals, table)
 
 
-def upsert_months(
-    issues: DataFrame, table: PartitionedTable, in_parts: bool = False, label: str = "partial"
-) -> LoadReport:
+def upsert_months(issues: DataFrame, table: PartitionedTable) -> LoadReport:
     """Give each month its newest issue, if that is newer than the one the table holds.
 
-    Only those months are read and written. Applying an issue again changes nothing, unless issues
-    arrive ``in_parts``: then further rows of the issue that a month holds are added to it.
+    Only those months are read and written. Applying an issue again changes nothing.
     """
     timer = LoadTimer()
+    newer = _due_issues(issues, table.open(issues.schema)).narrowed(lambda due: due.where("is_newer"))
+    newest = join_lookup(nan_to_null(issues), newer, ["source_month", "issued_at"], "semi")
+    return timer.finish(table, table.replace_partitions(newest))
+
+
+def add_issue_parts(parts: DataFrame, table: PartitionedTable, label: str) -> LoadReport:
+    """Write rows of issues as the ``load_batch`` called ``label`` of their months.
+
+    Rows of the issue that a month holds join it, those of a newer one replace it, and older ones are dropped.
+    """
+    timer = LoadTimer()
+    due = _due_issues(parts, table.read())
+    rows = join_lookup(nan_to_null(parts), due, ["source_month", "issued_at"], "semi")
+    labelled = rows.selectExpr("*", f"'{label}' AS load_batch")
+    return timer.finish(table, table.replace_partitions(labelled, label, clear=due.measures["outdated_months"]))
+
+
+def _due_issues(issues: DataFrame, stored: DataFrame) -> Lookup:
+    """Each month's newest issue unless ``stored`` has a later one, and whether it ``is_newer`` than the stored one."""
     # Twelve values a year. As constants, they prune the table's partitions before any file is listed.
     months = [month for (month,) in issues.select("source_month").distinct().collect()]
-    stored = table.open(issues.schema)
     held = stored.where(stored["source_month"].isin(months))
-    due = Lookup.computed(
+    return Lookup.computed(
         issues.selectExpr("source_month", "issued_at", "NULL AS held_issue")
         .union(held.selectExpr("source_month", "NULL", "issued_at"))
         .groupBy("source_month")
         .agg(*named(issued_at="max(issued_at)", held_issue="max(held_issue)"))
-        .where(f"held_issue IS NULL OR issued_at {'>=' if in_parts else '>'} held_issue")
-        .drop("held_issue")
+        .where("held_issue IS NULL OR issued_at >= held_issue")
+        .selectExpr("source_month", "issued_at", "NOT issued_at <=> held_issue AS is_newer"),
+        outdated_months="collect_set(if(is_newer, source_month, NULL))",
     )
-    candidates = nan_to_null(issues).unionByName(held) if in_parts else nan_to_null(issues)
-    newest = join_lookup(candidates, due, ["source_month", "issued_at"], "semi")
-    return timer.finish(table, table.replace_partitions(newest, label))
 
 
 def describe_months(trips: DataFrame) -> DataFrame:
@@ -89,13 +104,9 @@ def reissue_diff(trips: DataFrame, issues: DataFrame, dataset: Dataset) -> DataF
     newest = _newest_issues(issues)
     before = join_lookup(trips, newest, ["source_month"], "semi")
     after = join_lookup(issues, newest, ["source_month", "issued_at"], "semi")
-    changes = changed_counts(nan_to_null(before), nan_to_null(after), [*_identity(dataset), "source_month"])
+    changes = changed_counts(nan_to_null(before), nan_to_null(after), [*dataset.columns, "source_month"])
     return changes.select("source_month", *dataset.columns, "copies_before", "copies_after")
 
 
 def _newest_issues(issues: DataFrame) -> Lookup:
     return Lookup.computed(issues.groupBy("source_month").agg(*named(issued_at="max(issued_at)")))
-
-
-def _identity(dataset: Dataset) -> list[str]:
-    return [dataset.pickup, *(column for column in dataset.columns if column != dataset.pickup)]

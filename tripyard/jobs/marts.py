@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tripyard.datasets import ROUTE, Dataset
 from tripyard.functions.values import nan_to_null
 from tripyard.jobs.loading import LoadReport, replace_rows
-from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.reports.labels import label_trips
 from tripyard.reports.quality import BREAKS_A_RULE
 from tripyard.sinks.lake import Lake
@@ -26,12 +25,18 @@ def write_labelled_trips(
 
 
 def write_clean_trips(trips: DataFrame, lake: Lake, table: str = "clean_trips") -> LoadReport:
-    """Replace ``table`` with the trips of both services that really happened, each once.
+    """Replace ``table`` with the :func:`clean_trips`."""
+    return replace_rows(clean_trips(trips), lake.table(table))
+
+
+def clean_trips(trips: DataFrame) -> DataFrame:
+    """The trips of both services that really happened, each once.
 
     Left out are repeated deliveries, trips that break a rule of the audit, and those that a reversal cancels.
+    Copies are collapsed first, so that only a few rows share a charge.
     """
-    same_charge = ["service", "VendorID", "pickup_datetime", "dropoff_datetime", *ROUTE, "abs(total_amount) AS amount"]
-    keyed = nan_to_null(trips).selectExpr("* EXCEPT (source_month)", f"struct({', '.join(same_charge)}) AS charge")
-    cancelled = Lookup.computed(keyed.where("total_amount < 0").select("charge").distinct())
-    standing = join_lookup(keyed.where(f"({BREAKS_A_RULE}) IS NOT TRUE"), cancelled, ["charge"], "anti")
-    return replace_rows(standing.drop("charge").distinct(), lake.table(table))
+    same_charge = ", ".join(["service", "VendorID", "pickup_datetime", "dropoff_datetime", *ROUTE, "abs(total_amount)"])
+    plausible = f"({BREAKS_A_RULE}) IS NOT TRUE"
+    distinct = nan_to_null(trips).drop("source_month").where(f"{plausible} OR total_amount < 0").distinct()
+    marked = distinct.selectExpr("*", f"min(total_amount) OVER (PARTITION BY {same_charge}) < 0 AS cancelled")
+    return marked.where(f"{plausible} AND cancelled IS NOT TRUE").drop("cancelled")

@@ -1,33 +1,45 @@
 """Comparing rows that have no id: two rows are the same if all their identity columns are equal.
 
-Null equals null. Each operator is one aggregation, never a join, so copies of a row collapse before
-the shuffle however many there are. Put a column with many values first in ``identity``; Spark sorts
-by it.
+Null equals null. Each operator is one hash aggregation over the rows, so copies of a row collapse
+before the shuffle however many there are, and nothing is sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
+from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.numbering import with_total_before
 
 
 def collapse_copies(frame: DataFrame, identity: Sequence[str], origin: str) -> DataFrame:
     """One row per identity, with its least ``origin`` and its number of ``copies``."""
-    return frame.groupBy(*identity).agg(*named(**{origin: f"min({origin})"}, copies="count(*)"))
+    ranked, with_origin = _rank_origins(frame, [origin])
+    return with_origin(ranked.groupBy(*identity).agg(*named(_rank="min(_rank)", copies="count(*)")))
 
 
 def rows_not_held(offered: DataFrame, held: DataFrame, identity: Sequence[str], origin: Sequence[str]) -> DataFrame:
     """Each distinct offered row that ``held`` lacks, with the least of its ``origin`` columns."""
-    sightings = offered.selectExpr(*identity, f"struct({', '.join(origin)}) AS _origin").union(
-        held.selectExpr(*identity, "NULL AS _origin")
-    )
-    return (
-        sightings.groupBy(*identity)
-        .agg(*named(_first="min(_origin)", _held="bool_or(_origin IS NULL)"))
-        .where("NOT _held")
-        .select("_first.*", *identity)
-    )
+    ranked, with_origin = _rank_origins(offered, origin)
+    sightings = ranked.select(*identity, "_rank").union(held.selectExpr(*identity, "-1L"))
+    return with_origin(sightings.groupBy(*identity).agg(*named(_rank="min(_rank)")).where("_rank >= 0"))
+
+
+def _rank_origins(frame: DataFrame, origin: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``frame`` with the ``_rank`` of its origin, and a step that turns ranks back into origins.
+
+    Spark finds the least number by hashing, but sorts all rows to find the least text.
+    """
+    keyed = frame.selectExpr("*", f"struct({', '.join(origin)}) AS _origin")
+    origins = Lookup.computed(keyed.selectExpr("_origin", "1L AS _one").distinct())
+    ranks = replace(origins, frame=with_total_before(origins, "_origin", "_one", "_rank").drop("_one"))
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, ranks, ["_rank"]).selectExpr("_origin.*", "* EXCEPT (_origin, _rank)")
+
+    return join_lookup(keyed, ranks, ["_origin"]), with_origin
 
 
 def changed_counts(before: DataFrame, after: DataFrame, identity: Sequence[str]) -> DataFrame:

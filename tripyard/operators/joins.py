@@ -78,14 +78,15 @@ def join_lookup(
 
     A lookup within ``BROADCAST_LIMIT_BYTES`` is broadcast, so the facts are not shuffled. Otherwise
     both sides are, and each key is split under one salt per ``ROWS_PER_SALT`` of its facts. The salt
-    is a hash of the row, so a retried task repeats its choice; masses of identical rows are left to
-    Spark's adaptive skew handling.
+    is a hash of the row and its partition, so a retried task repeats its choice, and identical rows
+    are still split.
     """
     keys = list(on)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), keys, how)
     with_salts = _salt_counter(facts, keys)
-    salted_facts = with_salts(facts).selectExpr("* EXCEPT (_salts)", "pmod(xxhash64(*), _salts) AS _salt")
+    salt = "pmod(xxhash64(*, spark_partition_id()), _salts) AS _salt"
+    salted_facts = with_salts(facts).selectExpr("* EXCEPT (_salts)", salt)
     repeated = with_salts(lookup.frame).selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
     return salted_facts.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -7,7 +7,7 @@ from tripyard.jobs.maintenance import describe_months, load_first_issues
 from tripyard.plans.labels import labelled_trips_sql
 from tripyard.plans.sql_parts import NEWEST_ISSUES, columns_without_nan, money_total
 from tripyard.sinks.lake import scratch_lake
-from tripyard.sources.tables import REISSUES, SCHEMAS, read_table, table_path
+from tripyard.sources.tables import SCHEMAS, read_table, table_path
 from tripyard.streaming import trips as streams
 from tripyard.streaming.runner import read_arrivals
 
@@ -70,10 +70,9 @@ FROM tips GROUP BY ALL"""
 
 def stream_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the green trips, stream the reissues into that table, and sum up each of its months."""
-    table = scratch_lake(spark).partitioned_table("green_trips", "source_month")
+    table = scratch_lake(spark).partitioned_table("green_trips", "source_month", "load_batch")
     load_first_issues(read_table(spark, data_dir, "green_tripdata"), table)
-    issues = read_arrivals(spark, table_path(data_dir, "green_reissues"), REISSUES, max_files=None)
-    streams.keep_newest_issues(issues, table)
+    streams.keep_newest_issues(_stream(spark, data_dir, "green_reissues"), table)
     return describe_months(table.read())
 
 

@@ -7,10 +7,11 @@ ahead would push a watermark past all real trips.
 from pyspark.sql import DataFrame
 
 from tripyard.datasets import Dataset
+from tripyard.errors import SettingsError
 from tripyard.functions.sql import named
 from tripyard.functions.values import money_total, with_comparable_floats
 from tripyard.functions.wallclock import hour_start, month_label
-from tripyard.jobs.maintenance import upsert_months
+from tripyard.jobs.maintenance import add_issue_parts
 from tripyard.reports.labels import label_trips
 from tripyard.sinks.lake import LakeTable, PartitionedTable
 from tripyard.streaming.runner import append_stream, apply_batches_once, batch_label, drain
@@ -99,7 +100,10 @@ def _best_per_zone(summaries: DataFrame) -> DataFrame:
 def keep_newest_issues(issues: DataFrame, table: PartitionedTable) -> None:
     """Keep each ``source_month`` of a trip table at its newest issue, while issues arrive in parts and out of order.
 
-    A month is rewritten by every batch that brings a part of it, so let batches take all files that have arrived.
+    The table is divided by ``source_month`` and ``load_batch``, so each row is written once however
+    many batches its issue takes.
     """
-    table.open(issues.schema)
-    apply_batches_once(issues, table, lambda batch, label: upsert_months(batch, table, in_parts=True, label=label))
+    if table.partition_by != ["source_month", "load_batch"]:
+        raise SettingsError(f"{table.name} must be divided by source_month and load_batch")
+    table.open(issues.selectExpr("*", "'' AS load_batch").schema)
+    apply_batches_once(issues, table, lambda batch, label: add_issue_parts(batch, table, label))
