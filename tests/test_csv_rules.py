@@ -2,18 +2,20 @@
 
 import csv
 import io
-import json
 from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import in_order, lines_of, rows_of
+from tests.support import in_order, lines_of, plan_of, rows_of
 from tripyard.datasets import BIGINT, DOUBLE, TEXT, WALL_CLOCK, Dataset, schema_of
+from tripyard.errors import SchemaMismatch
+from tripyard.operators import numbering, unions
 from tripyard.session import scoped_settings
-from tripyard.sources import csv_columns, csv_profile, csv_records
+from tripyard.sources import csv_profile, csv_records
 from tripyard.sources.csv_scan import sample_csv, scan_csv
+from tripyard.sources.delivery import survey_blocks
 
 SCHEMA = schema_of(id=BIGINT, miles=DOUBLE, at=WALL_CLOCK, note=TEXT)
 HEADER = "id,miles,at,note"
@@ -78,15 +80,43 @@ def test_any_text_survives_a_csv_writer(spark, records):
 
 def test_fields_bind_by_name_and_unknown_columns_pass_through(spark):
     scan = scan_csv(lines_of(spark, {"a": "note,ID,id,fee $\nx,big,1,0.5", "b": "miles,id\n.5"}), SCHEMA)
-    assert scan.rows().columns == ["file_name", "id", "miles", "at", "note", "ID_", "fee__"]
+    assert scan.rows().columns == ["file_name", "id", "miles", "at", "note", "ID_3843971d", "fee___af1adc18"]
     assert rows_of(scan.rows()) == [("a", 1, None, None, "x", "big", "0.5"), ("b", None, 0.5, None, None, None, None)]
 
 
-def test_surplus_unknown_columns_are_kept_as_json(spark, monkeypatch):
-    monkeypatch.setattr(csv_columns, "MAX_UNKNOWN_COLUMNS", 1)
-    (row,) = scan_csv(lines_of(spark, {"f": "id,x,y,z\n1,a,b,c"}), SCHEMA).rows().collect()
-    assert row.x == "a"
-    assert json.loads(row.source_record) == {"id": "1", "x": "a", "y": "b", "z": "c"}
+def test_every_unknown_column_is_stored_or_the_load_is_refused(spark, monkeypatch):
+    names = [f"c{number:03d}" for number in range(150)]
+    lines = lines_of(spark, {"wide": "\n".join([",".join(names)] * 2), "narrow": "zfee\n8"})
+    rows = scan_csv(lines, SCHEMA).rows()
+    assert rows.columns == ["file_name", *SCHEMA.names, *names, "zfee"]
+    assert rows_of(rows, *names, "zfee") == [(*[None] * 150, "8"), (*names, None)]
+    monkeypatch.setattr(unions, "MAX_COLUMNS", 150)
+    with pytest.raises(SchemaMismatch, match="over 150 unknown columns"):
+        scan_csv(lines, SCHEMA).rows()
+
+
+def test_headers_are_found_without_sorting_the_lines(spark):
+    blocked = numbering.in_blocks(lines_of(spark, {"f": "id\n1"}), "line_no")
+    assert "Sort" not in plan_of(survey_blocks(blocked, ["file_name", "_block"], "line_no"))
+
+
+def test_a_lenient_scan_takes_other_tools_spellings_and_quoted_breaks_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BLOCK_ROWS", 2)
+    exported = [
+        '1.0,2.1e0,2022-01-05T07:08:09.250000,"a\r\n\n""b"",\nc\n\nd"\r',
+        '1e3,-inf,<NA>,"#N/A N/A"',
+        '-9223372036854775808.0,-1.#IND,None,"\n"',
+    ]
+    refused = {"fraction": "id\n1.5", "huge": "id\n9223372036854775808", "open": 'note\n"a\nb'}
+    lines = lines_of(spark, {"exported": "\n".join([HEADER, *exported]), **refused})
+    scan = scan_csv(lines, SCHEMA, lenient=True)
+    assert rows_of(scan.rows(index="file").drop("file_name")) == [
+        (0, 1, 2.1, datetime(2022, 1, 5, 7, 8, 9, 250_000), 'a\r\n\n"b",\nc\n\nd'),
+        (1, 1000, float("-inf"), None, None),
+        (2, -(2**63), None, None, "\n"),
+    ]
+    assert rows_of(scan.files.where("status = 'refused'"), "file_name") == list(zip(refused))
+    assert scan_csv(lines, SCHEMA).rows().isEmpty()
 
 
 def test_strict_scans_keep_tokens_as_text_and_refuse_short_records(spark):

@@ -13,7 +13,7 @@ from tripyard.errors import SourceError
 from tripyard.session import scoped_settings
 from tripyard.sources import downloads
 from tripyard.sources.csv_scan import scan_csv
-from tripyard.sources.lines import read_lines
+from tripyard.sources.lines import read_delivery, read_lines
 from tripyard.sources.transfer import Response
 
 
@@ -109,3 +109,38 @@ def test_the_plain_opener_reads_file_urls(spark, tmp_path):
     urls = frame_of(spark, "url string", [((served / name).as_uri(),) for name in ("a b.csv", "absent.csv")])
     outcomes = downloads.fetch(urls, str(tmp_path / "staging"))
     assert rows_of(outcomes, "outcome", "n_bytes") == [("no_response", None), ("ok", 3)]
+
+
+def test_every_delivered_csv_file_is_in_the_report(spark, tmp_path):
+    (tmp_path / "nothing.csv.gz").touch()
+    files = {"a.csv": "note\nx", "_late é.csv": "note\ny", ".old/b.csv": "note\nz", "empty.csv": "", "_SUCCESS": ""}
+    scan = scan_csv(read_delivery(spark, write_files(tmp_path, files)), schema_of(note=TEXT))
+    assert rows_of(scan.files, "file_name", "status", "rows_loaded") == [
+        (".old/b.csv", "refused", 0),
+        ("_late é.csv", "refused", 0),
+        ("a.csv", "loaded", 1),
+        ("empty.csv", "loaded", 0),
+        ("nothing.csv.gz", "refused", 0),
+    ]
+
+
+def test_a_cut_archive_is_refused_beside_one_too_large_for_a_single_value(spark, tmp_path):
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(b"note\nlost\n")[:-9])
+    folder = write_files(tmp_path, {"large.csv.gz": "\n".join(["note", *map(str, range(5000))])})
+    with scoped_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        scan = scan_csv(read_delivery(spark, folder), schema_of(note=TEXT))
+    assert rows_of(scan.files, "status", "rows_loaded") == [("loaded", 5000), ("refused", 0)]
+
+
+def test_an_indexed_load_reads_a_plain_file_three_times_and_copies_none_of_it(spark, tmp_path):
+    def bytes_moved() -> tuple[int, int]:
+        local = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return local.getLong("bytesRead"), local.getLong("bytesWritten")
+
+    text = "\nnote\n" + "".join(f"{number:0100d}\n" + "\n" * (number % 9000 == 0) for number in range(100_000))
+    folder, before = write_files(tmp_path, {"big.csv": text}), bytes_moved()
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000000"}):
+        rows = scan_csv(read_delivery(spark, folder), schema_of(note=TEXT)).rows(index="file")
+    assert tuple(rows.selectExpr("count(*)", "every(index = int(note))").first()) == (100_000, True)
+    read, written = (now - then for now, then in zip(bytes_moved(), before, strict=True))
+    assert round(read / len(text)) == 3 and written < len(text) / 100

@@ -12,11 +12,14 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import in_order, rows_of
+from tests.awkward_tables import parquet_bytes
+from tests.support import frame_of, in_order, plan_of, rows_of
 from tripyard.datasets import BIGINT, DOUBLE, GREEN, ROUTE, WALL_CLOCK
 from tripyard.jobs import fleet_files
+from tripyard.operators import partitioning
 from tripyard.plans import fleets
-from tripyard.sources.tables import read_table, table_path
+from tripyard.sources.responses import downloaded_files
+from tripyard.sources.tables import RESPONSES, read_table, table_path
 
 
 def logged_files(data_dir: str) -> dict[str, bytes | None]:
@@ -145,3 +148,16 @@ def test_merging_matching_folders(spark, data_dir, lake):
     assert rows_of(report.table.read().groupBy("url").count()) == in_order(
         (url, n_rows) for url, n_rows, _, merged in expected if merged and n_rows
     )
+
+
+def test_clashing_names_and_huge_numbers_survive_a_merge(spark, lake):
+    stored = pa.table({"URL": ["own"], "fee": [1], "Fee": [2], "id": pa.array([2**64 - 1], pa.uint64())})
+    responses = frame_of(spark, RESPONSES, [("a.parquet", 1, 200, None, parquet_bytes(stored))])
+    merged = fleet_files.merge_by_name(responses, fleets.FLEET_COLUMNS, lake.table("trips")).table.read()
+    assert rows_of(merged, "url", "URL_2", "fee", "Fee_2", "id") == [("a.parquet", "own", 1, 2, str(2**64 - 1))]
+
+
+def test_bodies_are_chosen_without_a_shuffle(spark, folders, monkeypatch):
+    monkeypatch.setattr(partitioning, "is_small", lambda frame: False)
+    files = downloaded_files(read_table(spark, folders["sf0.01"], "fetch_responses"), [".parquet"])
+    assert "hashpartitioning" not in plan_of(files)

@@ -1,4 +1,4 @@
-"""The CSV dialect of the deliveries, as expressions over one line of text.
+"""The CSV dialects of the deliveries, as expressions over one line of text.
 
 Spark's CSV reader binds columns by position, repairs misplaced quotes and takes ``1e3`` for a
 number. The loads must bind by each file's own header and name what is wrong with a record, so they
@@ -6,21 +6,50 @@ read lines and apply these rules instead.
 """
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, StructType
 
 from tripyard.datasets import BIGINT, DOUBLE, TEXT, WALL_CLOCK
 from tripyard.functions.sql import literal
 
-# Spellings of "no value" in a delivery.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
-
-# How a value of each type is written, from the narrowest type to the widest.
-VALUE_FORMS = {
-    BIGINT: r"-?[0-9]{1,18}+",
-    DOUBLE: r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)",
-    WALL_CLOCK: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-}
+_DECIMAL = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"(?:[eE][-+]?[0-9]{1,3}+)?"
+_DAY, _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """The spellings of "no value", and how a value of each type is written."""
+
+    missing_tokens: tuple[str, ...]
+    forms: Mapping[DataType, str]
+    # Whether text columns keep missing tokens as the text that they are.
+    tokens_are_text: bool = False
+    # Whether whole numbers may look like fractions, and quoted fields may hold line breaks.
+    lenient: bool = False
+
+
+# How the city writes its deliveries.
+STANDARD = Dialect(
+    ("", "NA", "N/A", "NULL", "NaN"), {BIGINT: r"-?[0-9]{1,18}+", DOUBLE: _DECIMAL, WALL_CLOCK: f"{_DAY} {_TIME}"}
+)
+
+# What spreadsheets, data frame libraries and C runtimes write besides.
+LENIENT = Dialect(
+    (
+        *STANDARD.missing_tokens,
+        *("null", "None", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+        *("nan", "-nan", "-NaN", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    ),
+    {
+        BIGINT: rf"-?[0-9]{{1,19}}+(?:\.[0-9]{{0,18}}+0*+)?{_EXPONENT}",
+        DOUBLE: rf"{_DECIMAL}{_EXPONENT}|-?(?i:inf(?:inity)?)",
+        WALL_CLOCK: rf"{_DAY}[ T]{_TIME}(?:\.[0-9]{{1,9}})?",
+    },
+    lenient=True,
+)
 
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _BARE_CONTENT = r'[^,"]*+'
@@ -66,23 +95,34 @@ def split_fields(text: str) -> str:
     END"""
 
 
-def is_missing(field: str) -> str:
-    return f"({field} IN ({', '.join(map(literal, MISSING_TOKENS))}))"
+def is_missing(field: str, dialect: Dialect = STANDARD) -> str:
+    return f"({field} IN ({', '.join(map(literal, dialect.missing_tokens))}))"
 
 
-def has_form(field: str, data_type: DataType) -> str:
-    """Whether ``field`` is written as a value of ``data_type``. A time must also exist in the calendar."""
-    written_so = _matches(field, VALUE_FORMS[data_type])
-    if data_type == WALL_CLOCK:
-        return f"({written_so} AND try_cast({field} AS TIMESTAMP_NTZ) IS NOT NULL)"
-    return written_so
+def has_form(field: str, data_type: DataType, dialect: Dialect = STANDARD) -> str:
+    """Whether ``field`` is written as a value of ``data_type``. A time must also exist, and a count be whole."""
+    written_so = _matches(field, dialect.forms[data_type])
+    if _form_decides(data_type, dialect):
+        return written_so
+    return f"({written_so} AND {_parsed(field, data_type, dialect)} IS NOT NULL)"
 
 
-def is_malformed(field: str, data_type: DataType) -> str:
+def is_malformed(field: str, data_type: DataType, dialect: Dialect = STANDARD) -> str:
     """Whether ``field`` is neither a value of ``data_type`` nor a missing token; null for null."""
-    if data_type == WALL_CLOCK:
-        return f"NOT ({has_form(field, data_type)} OR {is_missing(field)})"
-    return f"NOT {_matches(field, '|'.join([VALUE_FORMS[data_type], *map(re.escape, MISSING_TOKENS)]))}"
+    if _form_decides(data_type, dialect):
+        return f"NOT {_matches(field, '|'.join([dialect.forms[data_type], *map(re.escape, dialect.missing_tokens)]))}"
+    return f"NOT ({has_form(field, data_type, dialect)} OR {is_missing(field, dialect)})"
+
+
+def _form_decides(data_type: DataType, dialect: Dialect) -> bool:
+    return data_type == DOUBLE or (data_type == BIGINT and not dialect.lenient)
+
+
+def _parsed(field: str, data_type: DataType, dialect: Dialect) -> str:
+    if data_type == BIGINT and dialect.lenient:
+        exact = f"try_cast({field} AS DECIMAL(38, 18))"
+        return f"if({exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)"
+    return f"try_cast({field} AS {data_type.simpleString()})"
 
 
 def plain_record_pattern(names: str, schema: StructType) -> str:
@@ -90,15 +130,22 @@ def plain_record_pattern(names: str, schema: StructType) -> str:
 
     One match over the line is several times cheaper than splitting it and checking each field.
     """
-    forms = ", ".join(f"{literal(column.name)}, {literal(_PLAIN_FORMS[column.dataType])}" for column in schema)
-    form = f"coalesce(try_element_at(map({forms}), name), {literal(_PLAIN_FORMS[TEXT])})"
+    forms = " ".join(f"WHEN {literal(c.name)} THEN {literal(_PLAIN_FORMS[c.dataType])}" for c in schema)
+    form = f"CASE name {forms} ELSE {literal(_PLAIN_FORMS[TEXT])} END" if forms else literal(_PLAIN_FORMS[TEXT])
     return rf"concat('\\A', array_join(transform({names}, name -> {form}), ','), '\\r?\\z')"
 
 
-def field_value(field: str, data_type: DataType, tokens_are_text: bool = False) -> str:
-    """The typed value of a field. Missing tokens are null, except in text if ``tokens_are_text``."""
-    if data_type != TEXT:
-        # Values begin with a sign, a point or a digit, and tokens do not. A failing cast would be slow.
-        return f"if({field} >= '-' AND {field} < ':', try_cast({field} AS {data_type.simpleString()}), NULL)"
-    text = f"""replace({field}, '""', '"')"""
-    return text if tokens_are_text else f"if({is_missing(field)}, NULL, {text})"
+def field_value(field: str, data_type: DataType, dialect: Dialect = STANDARD) -> str:
+    """The typed value of a field, or null for a missing token."""
+    if data_type == TEXT and dialect.tokens_are_text:
+        return field_text(field)
+    if data_type == TEXT or dialect.lenient:
+        value = field_text(field) if data_type == TEXT else _parsed(field, data_type, dialect)
+        return f"if({is_missing(field, dialect)}, NULL, {value})"
+    # Values begin with a sign, a point or a digit, and tokens do not. A failing cast would be slow.
+    return f"if({field} >= '-' AND {field} < ':', {_parsed(field, data_type, dialect)}, NULL)"
+
+
+def field_text(field: str) -> str:
+    """A field with its doubled quotes undone."""
+    return f"""replace({field}, '""', '"')"""

@@ -8,18 +8,25 @@ from pyspark.sql.types import DataType, StructType
 
 from tripyard.datasets import BIGINT, DOUBLE, Dataset
 from tripyard.functions.sql import literal, named
-from tripyard.jobs.convert import CSV_SUFFIXES
-from tripyard.jobs.loading import LoadReport, LoadTimer, replace_rows
+from tripyard.functions.values import nan_to_null
+from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.sinks.base import Table
 from tripyard.sources import responses as logged
 from tripyard.sources.csv_scan import CsvScan, scan_csv
+from tripyard.sources.lines import CSV_SUFFIXES
 from tripyard.sources.monthly import expand_months
+from tripyard.sources.problems import log_problems
+from tripyard.workspace import materialize
+
+_SKIPPED = "skipped %s: %s"
 
 
 def scan_csv_downloads(responses: DataFrame, dataset: Dataset) -> CsvScan:
     """Scan the downloaded CSV files, plain or gzipped. Missing, damaged and refused ones are logged."""
-    return scan_csv(logged.unpack_lines(logged.downloaded_files(responses, CSV_SUFFIXES)), dataset.schema)
+    lines, problems = logged.unpack_lines(logged.downloaded_files(responses, CSV_SUFFIXES))
+    log_problems(_SKIPPED, problems)
+    return scan_csv(lines, dataset.schema)
 
 
 def check_months(responses: DataFrame, template: str, year: int) -> DataFrame:
@@ -34,7 +41,7 @@ def check_months(responses: DataFrame, template: str, year: int) -> DataFrame:
         .distinct()
         .selectExpr("folder", f"inline(array({months})) AS (source_month, url)")
     )
-    found = logged.describe_parquet(logged.downloaded_files(responses, list(names.values())))
+    found = logged.describe_parquet(responses, list(names.values()))
     return (
         expected.join(found, "url", "left")
         .selectExpr("folder", "source_month", "coalesce(status, 'missing') AS status", "n_rows")
@@ -47,7 +54,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
     Shows which fleets to talk to before a strict merge can succeed.
     """
-    described = logged.describe_parquet(logged.downloaded_files(responses, [".parquet"]))
+    described = logged.describe_parquet(responses)
     return (
         described.selectExpr("url", f"{logged.FOLDER_OF_URL} AS folder", "inline(columns)")
         .groupBy(*named(column_name="name"), "stored_type")
@@ -60,19 +67,22 @@ def merge_by_name(responses: DataFrame, expected: StructType, table: Table) -> L
 
     The ``expected`` columns are always there, in that spelling. A file that stores one of them as
     something else altogether, such as text for a number, is skipped: it would turn the whole column
-    into text. Skipped files are logged.
+    into text. The report's ``files`` lists the skipped ones with their ``problem``. A file's own ``url``
+    column, and the second of two names that differ only in case, are kept under a numbered name.
     """
+    timer = LoadTimer()
     fitting = ", ".join(f"{literal(column.name.lower())}, {_types_that_fit(column.dataType)}" for column in expected)
     misfits = f"filter(columns, c -> NOT array_contains(try_element_at(map({fitting}), lower(c.name)), c.data_type))"
     problem = """CASE
         WHEN status <> 'ok' THEN concat('it is ', status)
         WHEN size(misfits) > 0 THEN concat('it stores ', misfits[0].name, ' as ', misfits[0].stored_type)
     END"""
-    files = logged.downloaded_files(responses, [".parquet"])
-    described = logged.describe_parquet(files).select("*", *named(misfits=misfits))
-    usable = logged.without_problems(described.select("url", "columns", *named(problem=problem)), "url")
-    rows = logged.read_parquet_rows(files.join(usable, "url", "semi"), logged.common_schema(usable, expected))
-    return replace_rows(rows, table)
+    described = logged.describe_parquet(responses).select("*", *named(misfits=misfits))
+    judged = materialize(described.select("url", "attempt", "columns", *named(problem=problem)))
+    usable, skipped = judged.where("problem IS NULL"), judged.where("problem IS NOT NULL").select("url", "problem")
+    log_problems(_SKIPPED, skipped)
+    rows = logged.read_parquet_rows(logged.bodies_of(responses, usable), logged.common_schema(usable, expected))
+    return timer.finish(table, table.replace(nan_to_null(rows)), skipped)
 
 
 def _types_that_fit(wanted: DataType) -> str:
@@ -87,13 +97,11 @@ def merge_matching_folders(responses: DataFrame, table: Table) -> LoadReport:
     ``names``, ``order`` and ``types`` in which it differs. ``merged`` says that its folder was written.
     """
     timer = LoadTimer()
-    files = logged.downloaded_files(responses, [".parquet"])
-    described = logged.describe_parquet(files).select(
-        "*", *named(folder=logged.FOLDER_OF_URL, problem="if(status = 'ok', NULL, concat('it is ', status))")
-    )
-    readable = logged.without_problems(described, "url")
+    described = materialize(logged.describe_parquet(responses).select("*", *named(folder=logged.FOLDER_OF_URL)))
+    log_problems("skipped %s: it is %s", described.where("status <> 'ok'").select("url", "status"))
+    readable, layout = described.where("status = 'ok'"), "struct(columns.name, columns.stored_type)"
     folders = Lookup.computed(
-        readable.groupBy("folder").agg(*named(binding="min_by(columns, url)", merged="min(columns) = max(columns)"))
+        readable.groupBy("folder").agg(*named(binding="min_by(columns, url)", merged=f"min({layout}) = max({layout})"))
     )
     verdict = """CASE
         WHEN sort_array(array_distinct(columns.name)) <> sort_array(array_distinct(binding.name)) THEN 'names'
@@ -103,5 +111,5 @@ def merge_matching_folders(responses: DataFrame, table: Table) -> LoadReport:
     END"""
     verdicts = join_lookup(readable, folders, ["folder"]).select("*", *named(verdict=verdict))
     merged = verdicts.where("merged")
-    rows = logged.read_parquet_rows(files.join(merged, "url", "semi"), logged.common_schema(merged, StructType()))
+    rows = logged.read_parquet_rows(logged.bodies_of(responses, merged), logged.common_schema(merged, StructType()))
     return timer.finish(table, table.replace(rows), verdicts.select("url", "n_rows", "verdict", "merged"))

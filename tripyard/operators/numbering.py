@@ -23,38 +23,51 @@ def number_rows(frame: DataFrame, group: str, order: str, name: str, keep: str =
     If ``order`` has no holes and few rows are left out, as with the lines of real files, positions
     inside a block follow by subtraction and no row is shuffled. Otherwise each block is sorted.
     """
-    blocked = frame.selectExpr("*", f"{order} DIV {BLOCK_ROWS} AS _block")
-    blocks = None if is_small(frame) else _describe_blocks(blocked, group, order, keep)
-    if blocks and blocks.fits_broadcast and blocks.measures["regular"]:
-        left_out_before = f"array_position(sort_array(array_append(_left_out, {order})), {order}) - 1"
-        numbered = join_lookup(blocked.where(keep), blocks, [group, "_block"])
-        position = f"_start + {order} - _first - ({left_out_before})"
-    else:
-        numbered, position = _sort_blocks(blocked.where(keep), group, order), "_start + _offset"
-    return numbered.select(*frame.columns, *named(**{name: position}))
+    blocked = in_blocks(frame, order)
+    described = describe_blocks(blocked, [group, "_block"], order, keep)
+    if is_small(frame):
+        return _sort_blocks(blocked.where(keep), _with_start(described, group), group, order, name)
+    return number_blocks(blocked, index_blocks(described, group), group, order, name, keep)
 
 
-def _block_start(group: str) -> str:
-    return f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _block) - _rows AS _start"
+def in_blocks(frame: DataFrame, order: str) -> DataFrame:
+    return frame.selectExpr("*", f"{order} DIV {BLOCK_ROWS} AS _block")
 
 
-def _describe_blocks(blocked: DataFrame, group: str, order: str, keep: str) -> Lookup:
-    """Each block's first position, its first and last ``order``, and the ``order`` of the rows left out of it."""
+def describe_blocks(rows: DataFrame, keys: list[str], order: str, keep: str, **more: str) -> DataFrame:
+    """Each block's kept rows, its first and last ``order``, that of the rows left out, and ``more`` aggregates."""
+    extent = named(_rows=f"count_if({keep})", _first=f"min({order})", _last=f"max({order})")
+    return rows.groupBy(*keys).agg(*extent, *named(_left_out=f"collect_list(if({keep}, NULL, {order}))", **more))
+
+
+def index_blocks(described: DataFrame, group: str) -> Lookup:
+    """The described blocks with their first positions. They are ``regular`` if subtraction can number them all."""
     return Lookup.computed(
-        blocked.groupBy(group, "_block", *named(_left_out=f"if({keep}, NULL, {order})"))
-        .agg(*named(_rows=f"count_if({keep})", _first=f"min({order})", _last=f"max({order})"))
-        .groupBy(group, "_block")
-        .agg(*named(_rows="sum(_rows)", _first="min(_first)", _last="max(_last)", _left_out="collect_list(_left_out)"))
-        .selectExpr("*", _block_start(group)),
+        _with_start(described, group),
         regular=f"every(_rows + size(_left_out) = _last - _first + 1 AND size(_left_out) <= {_MAX_LEFT_OUT_PER_BLOCK})",
     )
 
 
-def _sort_blocks(blocked: DataFrame, group: str, order: str) -> DataFrame:
-    counts = blocked.groupBy(group, "_block").agg(*named(_rows="count(*)"))
+def number_blocks(blocked: DataFrame, blocks: Lookup, group: str, order: str, name: str, keep: str) -> DataFrame:
+    """:func:`number_rows` for rows whose ``blocks`` are indexed already."""
+    if not (blocks.fits_broadcast and blocks.measures["regular"]):
+        return _sort_blocks(blocked.where(keep), blocks.frame, group, order, name)
+    extents = blocks.narrowed(lambda frame: frame.select(group, "_block", "_start", "_first", "_left_out"))
+    left_out_before = f"array_position(sort_array(array_append(_left_out, {order})), {order}) - 1"
+    position = f"_start + {order} - _first - ({left_out_before})"
+    numbered = join_lookup(blocked.where(keep), extents, [group, "_block"])
+    return numbered.select(*blocked.columns, *named(**{name: position})).drop("_block")
+
+
+def _with_start(described: DataFrame, group: str) -> DataFrame:
+    return described.selectExpr("*", f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _block) - _rows AS _start")
+
+
+def _sort_blocks(blocked: DataFrame, blocks: DataFrame, group: str, order: str, name: str) -> DataFrame:
     offset = f"row_number() OVER (PARTITION BY {group}, _block ORDER BY {order}) - 1 AS _offset"
-    starts = counts.selectExpr(group, "_block", _block_start(group))
-    return spread(blocked, group, "_block").selectExpr("*", offset).join(starts.hint("merge"), [group, "_block"])
+    starts = blocks.select(group, "_block", "_start").hint("merge")
+    numbered = spread(blocked, group, "_block").selectExpr("*", offset).join(starts, [group, "_block"])
+    return numbered.select(*blocked.columns, *named(**{name: "_start + _offset"})).drop("_block")
 
 
 def with_total_before(rows: Lookup, order: str, value: str, name: str) -> DataFrame:

@@ -14,9 +14,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_STEPS = 12
 
 DEFAULT_SETTINGS = {
-    # Without this, a monthly file that stores its times as nanoseconds counts as unreadable.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # The rest only affect speed. Jobs repeat the same stages per month and batch, and these share their code.
+    # These only affect speed. A task that meets more blocks of lines than this would sort its lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Jobs repeat the same stages per month and batch, and these share their code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,8 @@
-"""Which columns a load stores, and where each file has them."""
+"""Which columns a load stores, under which names, and where each file has them."""
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
+from tripyard.errors import SchemaMismatch
+from tripyard.functions.csv_text import STANDARD, Dialect
 from tripyard.functions.sql import literal
+from tripyard.operators import unions
 from tripyard.sources import csv_records
 
-MAX_UNKNOWN_COLUMNS = 100
-
 # Columns that the jobs add to the delivered ones.
-_RESERVED_NAMES = ["file_name", "line_no", "index", "source_record", "parquet_name", "output", "load_batch"]
+RESERVED_NAMES = frozenset(["file_name", "line_no", "index", "parquet_name", "output", "load_batch"])
+
+# With its digest, a name fits the 63 characters that PostgreSQL keeps.
+_LONGEST_STEM = 54
 
 
 def unknown_names_in(schema: StructType) -> str:
@@ -23,46 +28,48 @@ def unknown_names_in(schema: StructType) -> str:
     return f"array_except(names, array({', '.join(map(literal, schema.names))}))"
 
 
-@dataclass(frozen=True)
-class StoredColumns:
-    """The columns of a schema, followed by the files' unknown columns as text.
+def stored_name(name: str, taken: Collection[str], any_case: bool = False) -> str:
+    """The column for a header name. It depends on no other header, so that every load of a table agrees on it.
 
-    Should there be over ``MAX_UNKNOWN_COLUMNS`` of those, the table is not made any wider. Each
-    whole record is then also kept as JSON in ``source_record``.
+    Catalogs ignore case and dislike punctuation. Only a plain lower-case name, or with ``any_case`` any
+    plain one, that is not ``taken`` stays as it is; the others are simplified and get a digest.
     """
+    is_plain = re.fullmatch(rf"[A-Za-z]\w{{0,{_LONGEST_STEM - 1}}}(?<!_[0-9a-f]{{8}})", name, re.ASCII)
+    if is_plain and (any_case or name.islower()) and name.lower() not in taken:
+        return name
+    stem = re.sub(r"\W", "_", name, flags=re.ASCII)[:_LONGEST_STEM] or "unnamed"
+    return f"{stem}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
 
-    schema: StructType
-    unknown_names: Sequence[str] = ()
-    has_more: bool = False
+@dataclass(frozen=True)
+class StoredColumns:
+    """Typed columns under their ``headers``' names, and the ``names`` that they are stored under."""
+
+    headers: StructType
+    names: Sequence[str]
 
     @classmethod
     def find(cls, headers: DataFrame, schema: StructType) -> Self:
-        names = headers.selectExpr(f"explode({unknown_names_in(schema)}) AS name").distinct().orderBy("name")
-        found = [row.name for row in names.take(MAX_UNKNOWN_COLUMNS + 1)]
-        return cls(schema, found[:MAX_UNKNOWN_COLUMNS], len(found) > MAX_UNKNOWN_COLUMNS)
+        """The columns of ``schema``, followed by every other column of ``headers`` as text."""
+        distinct = headers.selectExpr(f"explode({unknown_names_in(schema)}) AS name").distinct().orderBy("name")
+        unknown = [row.name for row in distinct.take(unions.MAX_COLUMNS + 1)]
+        if len(unknown) > unions.MAX_COLUMNS:
+            raise SchemaMismatch(f"the files have over {unions.MAX_COLUMNS} unknown columns, too many for one table")
+        taken = RESERVED_NAMES | {name.lower() for name in schema.names}
+        return cls(
+            StructType([*schema, *(StructField(name, TEXT) for name in unknown)]),
+            [*schema.names, *(stored_name(name, taken) for name in unknown)],
+        )
+
+    @property
+    def schema(self) -> StructType:
+        return StructType([StructField(n, c.dataType) for n, c in zip(self.names, self.headers, strict=True)])
 
     @property
     def positions(self) -> str:
         """The ``positions`` column that :meth:`read` needs, from a header's ``names``."""
-        return f"{csv_records.positions_of([*self.schema.names, *self.unknown_names])} AS positions"
+        return f"{csv_records.positions_of(self.headers.names)} AS positions"
 
-    def read(self, records: DataFrame, keep: Sequence[str], tokens_are_text: bool = False) -> DataFrame:
+    def read(self, records: DataFrame, keep: Sequence[str], dialect: Dialect = STANDARD) -> DataFrame:
         """The expressions in ``keep``, and these columns of each record."""
-        unknown = _storable_names(self.unknown_names, taken=[*_RESERVED_NAMES, *self.schema.names])
-        schema = StructType([*self.schema, *(StructField(name, TEXT) for name in unknown)])
-        if self.has_more:
-            keep = [*keep, "to_json(map_from_arrays(slice(names, 1, size(fields)), fields)) AS source_record"]
-        return csv_records.typed_records(records, schema, keep, tokens_are_text)
-
-
-def _storable_names(names: Sequence[str], taken: Sequence[str]) -> list[str]:
-    """Column names that any catalog accepts and that differ, even ignoring case, from each other and ``taken``."""
-    used = {name.lower() for name in taken}
-    storable = []
-    for name in names:
-        column = re.sub(r"\W", "_", name, flags=re.ASCII) or "unnamed"
-        while column.lower() in used:
-            column += "_"
-        used.add(column.lower())
-        storable.append(column)
-    return storable
+        return csv_records.typed_records(records, self.schema, keep, dialect)

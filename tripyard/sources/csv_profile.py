@@ -6,21 +6,25 @@ from pyspark.sql.types import StructType
 from tripyard.datasets import BIGINT, DOUBLE, WALL_CLOCK, Dataset
 from tripyard.functions import csv_text
 from tripyard.functions.sql import named
+from tripyard.operators.joins import Lookup
 from tripyard.operators.partitioning import spread
 from tripyard.operators.unions import distinct_columns, merged_schema
 from tripyard.sources import csv_records
+from tripyard.sources.delivery import Delivery
 
 CHUNK_RECORDS = 100_000
 
 _WHOLE, _FRACTION, _TIME, _OTHER = 1, 2, 4, 8
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
+def infer_columns(lines: DataFrame | Delivery, headers: Lookup | None = None) -> DataFrame:
     """One row per file and header column: how many values it has, and the narrowest type that fits them all.
 
     Every value counts, not a sample; garbled records are skipped. A column without values is double.
+    With ``headers``, only those files count.
     """
-    headers = csv_records.read_headers(lines)
+    delivery = Delivery.of(lines)
+    lines, headers = delivery.lines, headers or csv_records.read_headers(delivery)
     form = f"""CASE
         WHEN {csv_text.has_form("field", BIGINT)} THEN {_WHOLE}
         WHEN {csv_text.has_form("field", DOUBLE)} THEN {_FRACTION}
@@ -48,9 +52,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame) -> StructType:
+def infer_schema(
+    lines: DataFrame | Delivery, headers: Lookup | None = None, recognise_times: bool = True
+) -> StructType:
     """One schema under which all the files can be scanned, for deliveries of no known dataset."""
-    sightings = infer_columns(lines).select(
+    columns = infer_columns(lines, headers)
+    columns = columns if recognise_times else columns.replace("timestamp_ntz", "string", ["data_type"])
+    sightings = columns.select(
         *named(name="column_name", data_type="if(n_values = 0, 'void', data_type)", seen="struct(file_name, column_no)")
     )
     return merged_schema(distinct_columns(sightings))
@@ -73,10 +81,11 @@ def summarize_chunks(lines: DataFrame, dataset: Dataset, chunk_records: int = CH
     A chunk is ``loadable`` if a load that commits chunk after chunk, and stops at the first bad
     record, would get through it.
     """
-    numbered = csv_records.numbered_content_lines(lines)
+    delivery = Delivery.of(lines)
     # With the pickup time first, the same positions serve to judge all columns and to read only that one.
     schema = StructType(sorted(dataset.schema, key=lambda column: column.name != dataset.pickup))
-    records = csv_records.judge_records(numbered, csv_records.read_headers(lines, schema), schema)
+    headers = csv_records.read_headers(delivery, schema)
+    records = csv_records.judge_records(delivery.numbered_content_lines(), headers, schema)
     good_pickup = f"if(bad, NULL, {dataset.pickup})"
     return (
         csv_records.typed_records(records, schema[:1], keep=["file_name", "line_no", "content_no", "bad"])

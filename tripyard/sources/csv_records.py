@@ -11,54 +11,46 @@ from pyspark.sql.types import StructType
 
 from tripyard.datasets import TEXT
 from tripyard.functions import csv_text
-from tripyard.functions.sql import literal, named, quoted
+from tripyard.functions.csv_text import STANDARD, Dialect
+from tripyard.functions.sql import literal, quoted
 from tripyard.operators.joins import Lookup, join_lookup
-from tripyard.operators.numbering import number_rows
+from tripyard.sources.delivery import HIDDEN_LINE, Delivery
 
+# A header's names, positions and pattern take at most this many times the bytes of its row among the blocks.
+_HEADER_GROWTH = 16
 
-def read_headers(lines: DataFrame, schema: StructType | None = None) -> Lookup:
+
+def read_headers(lines: DataFrame | Delivery, schema: StructType | None = None) -> Lookup:
     """One row per file: ``header_line``, the number of its first non-empty line, and the ``names`` there.
 
     A header that misuses quotes or repeats a name has no names, so every record under it is garbled.
-    ``damaged`` marks a file that could not be unpacked. With a ``schema``, the rows also hold
-    what :func:`judge_records` needs.
+    ``unread`` is ``damaged`` or ``hidden`` for a file that could not be read. With a ``schema``, the
+    rows also hold what :func:`judge_records` needs.
     """
-    content_line = f"if({csv_text.has_content('line_text')}, line_no, NULL)"
-    name = csv_text.field_value("name", TEXT, tokens_are_text=True)
+    first_lines = Delivery.of(lines).first_lines
+    unread = f"CASE WHEN unread_line = {HIDDEN_LINE} THEN 'hidden' WHEN unread_line IS NOT NULL THEN 'damaged' END"
     usable = "names IS NOT NULL AND size(array_distinct(names)) = size(names)"
-    headers = (
-        lines.groupBy("file_name")
-        .agg(
-            *named(
-                header_line=f"min({content_line})",
-                header=f"min_by(line_text, {content_line})",
-                damaged="bool_or(line_text IS NULL)",
-            )
-        )
-        .selectExpr("*", f"{csv_text.without_line_end('header')} AS text")
-        .selectExpr("*", f"transform({csv_text.split_fields('text')}, name -> {name}) AS names")
-        .selectExpr("file_name", "damaged", "header_line", f"if({usable}, names, array()) AS names")
+    trimmed = first_lines.frame.selectExpr("*", f"{csv_text.without_line_end('header')} AS text")
+    split = f"transform({csv_text.split_fields('text')}, name -> {csv_text.field_text('name')})"
+    headers = trimmed.selectExpr("*", f"{split} AS names").selectExpr(
+        "file_name", f"{unread} AS unread", "header_line", f"if({usable}, names, array()) AS names"
     )
     if schema is not None:
         pattern = csv_text.plain_record_pattern("names", schema)
         headers = headers.selectExpr("*", f"{positions_of(schema.names)} AS positions", f"{pattern} AS plain_pattern")
-    return Lookup.computed(headers)
+    return Lookup(headers, first_lines.size_bytes * _HEADER_GROWTH)
 
 
 def positions_of(columns: Sequence[str]) -> str:
     """For a header's ``names``: where each of ``columns`` stands, from 0, or -1 if the file lacks it."""
-    return f"transform(array({', '.join(map(literal, columns))}), name -> int(array_position(names, name)) - 1)"
+    wanted = f"CAST(array({', '.join(map(literal, columns))}) AS ARRAY<STRING>)"
+    return f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
     return lines.where(csv_text.has_content("line_text"))
 
 
-def numbered_content_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines with their ``content_no``, which is 0 for the header and 1 for a file's first record."""
-    return number_rows(lines, "file_name", "line_no", "content_no", keep=csv_text.has_content("line_text"))
-
-
 def record_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The non-empty lines after each header, joined to that file's row of ``headers``."""
     return join_lookup(content_lines(lines), headers, ["file_name"]).where("line_no > header_line")
@@ -70,7 +62,7 @@ def with_fields(records: DataFrame, wanted: str = "true") -> DataFrame:
     return _computed_once(trimmed, fields=csv_text.split_fields("text"))
 
 
-def judge_records(lines: DataFrame, headers: Lookup, schema: StructType) -> DataFrame:
+def judge_records(lines: DataFrame, headers: Lookup, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """Every record with what, if anything, is wrong with it.
 
     ``garbled``: it misuses quotes or has more fields than the header. ``short``: it has fewer.
@@ -80,7 +72,7 @@ def judge_records(lines: DataFrame, headers: Lookup, schema: StructType) -> Data
     is_plain = "size(names) > 0 AND regexp_instr(line_text, plain_pattern) = 1"
     records = _computed_once(record_lines(lines, headers), suspect=f"NOT ({is_plain})")
     malformed_positions = [
-        f"if({csv_text.is_malformed(f'_cell{number}', column.dataType)}, get(positions, {number}), NULL)"
+        f"if({csv_text.is_malformed(f'_cell{number}', column.dataType, dialect)}, get(positions, {number}), NULL)"
         for number, column in enumerate(schema)
         if column.dataType != TEXT
     ]
@@ -95,11 +87,11 @@ def judge_records(lines: DataFrame, headers: Lookup, schema: StructType) -> Data
 
 
 def typed_records(
-    records: DataFrame, schema: StructType, keep: Sequence[str], tokens_are_text: bool = False
+    records: DataFrame, schema: StructType, keep: Sequence[str], dialect: Dialect = STANDARD
 ) -> DataFrame:
     """The expressions in ``keep`` and the columns of ``schema``, found through each file's ``positions``."""
     values = {
-        f"_value{number}": csv_text.field_value(f"_cell{number}", column.dataType, tokens_are_text)
+        f"_value{number}": csv_text.field_value(f"_cell{number}", column.dataType, dialect)
         for number, column in enumerate(schema)
     }
     columns = [f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names, strict=True)]
@@ -118,4 +110,6 @@ def _computed_once(frame: DataFrame, **columns: str) -> DataFrame:
     From a plain projection it would copy each expression into every filter and column that uses it,
     and fuse them into one method too large for the JVM to compile.
     """
+    if not columns:
+        return frame
     return frame.selectExpr("*", f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})")

@@ -1,6 +1,5 @@
 """Reading CSV deliveries file by file: a file loads whole, or it is refused whole with a reason."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -9,6 +8,7 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tripyard.functions.csv_text import LENIENT, STANDARD, Dialect
 from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup
 from tripyard.operators.numbering import first_rows, with_total_before
@@ -16,10 +16,10 @@ from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
 from tripyard.sources.csv_columns import StoredColumns, unknown_names_in
 from tripyard.sources.csv_profile import infer_schema
+from tripyard.sources.delivery import Delivery
+from tripyard.sources.problems import log_problems
 from tripyard.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -28,9 +28,9 @@ class CsvScan:
     Rows hold ``file_name``, the columns of the schema, and each column that the schema does not know, as text.
     """
 
-    lines: DataFrame
+    delivery: Delivery
     schema: StructType
-    strict: bool
+    dialect: Dialect
     verdicts: Lookup
 
     @property
@@ -47,63 +47,72 @@ class CsvScan:
         )
 
     @property
-    def last_accepted_file(self) -> str | None:
-        return self.verdicts.measures["last_accepted_file"]
+    def accepted(self) -> Lookup:
+        """The headers of the accepted files."""
+        return self.verdicts.narrowed(lambda files: files.where("reason IS NULL"))
 
-    def latest(self) -> Self:
-        """The same scan, narrowed to the accepted file whose name sorts last, or to nothing if all are refused."""
-        name = self.last_accepted_file
+    def only(self, name: str | None) -> Self:
+        """The same scan, narrowed to one file, or to nothing."""
         is_that_file = "false" if name is None else f"file_name = {literal(name)}"
         verdict = self.verdicts.narrowed(lambda files: files.where(is_that_file))
-        return replace(self, lines=self.lines.where(is_that_file), verdicts=verdict)
+        return replace(self, delivery=self.delivery.only(is_that_file), verdicts=verdict)
 
-    def rows(self, index: Literal["file", "load"] | None = None) -> DataFrame:
-        """The records of the accepted files.
+    def latest(self) -> Self:
+        """The same scan, narrowed to the accepted file whose name sorts last, or to nothing if all are refused."""
+        return self.only(self.verdicts.measures["last_accepted_file"])
+
+    def rows(self, index: Literal["file", "load"] | None = None, columns: StoredColumns | None = None) -> DataFrame:
+        """The records of the accepted files, under other ``columns`` than the scan's own if those are given.
 
-        ``index`` adds their position, from 0, within their file or within all files taken in name
-        order. That costs one more pass over the lines.
+        ``index`` adds their position, from 0, within their file or within all files taken in name order.
         """
-        layouts = self._layouts()
-        if index is None:
-            return self._typed(csv_records.record_lines(spread(self.lines, "file_name", "line_no"), layouts))
-        position = "content_no - 1"
-        if index == "load":
+        columns = columns or self._columns
+        layouts, lines, leading = self._layouts(columns), spread(self.delivery.lines, "file_name", "line_no"), []
+        if index == "file":
+            lines, leading = self.delivery.numbered_content_lines(), ["content_no - 1 AS index"]
+        elif index == "load":
             layouts = replace(layouts, frame=with_total_before(layouts, "file_name", "records", "earlier_records"))
-            position += " + earlier_records"
-        records = csv_records.record_lines(csv_records.numbered_content_lines(self.lines), layouts)
-        return self._typed(records, f"{position} AS index")
+            lines, leading = self.delivery.numbered_content_lines(), ["content_no - 1 + earlier_records AS index"]
+        return columns.read(csv_records.record_lines(lines, layouts), ["file_name", *leading], self.dialect)
 
     def head(self, count: int) -> DataFrame:
         """The first ``count`` rows of ``rows(index="load")``, without numbering or parsing the others."""
-        first = csv_records.record_lines(self.lines, self._layouts()).orderBy("file_name", "line_no").limit(count)
-        return self._typed(first, "row_number() OVER (ORDER BY file_name, line_no) - 1L AS index")
+        records = csv_records.record_lines(self.delivery.lines, self._layouts(self._columns))
+        index = "row_number() OVER (ORDER BY file_name, line_no) - 1L AS index"
+        first = records.orderBy("file_name", "line_no").limit(count)
+        return self._columns.read(first, ["file_name", index], self.dialect)
 
     @cached_property
     def _columns(self) -> StoredColumns:
         if not self.verdicts.measures["has_unknown_names"]:
-            return StoredColumns(self.schema)
-        return StoredColumns.find(self.verdicts.frame.where("reason IS NULL"), self.schema)
-
-    def _layouts(self) -> Lookup:
-        columns = ["file_name", "header_line", "names", "records", self._columns.positions]
-        return self.verdicts.narrowed(lambda files: files.where("reason IS NULL").selectExpr(*columns))
+            return StoredColumns(self.schema, self.schema.names)
+        return StoredColumns.find(self.accepted.frame, self.schema)
 
-    def _typed(self, records: DataFrame, *leading: str) -> DataFrame:
-        return self._columns.read(records, ["file_name", *leading], tokens_are_text=self.strict)
+    def _layouts(self, columns: StoredColumns) -> Lookup:
+        layout = ["file_name", "header_line", "records", columns.positions]
+        return self.accepted.narrowed(lambda files: files.selectExpr(*layout))
 
 
 def scan_csv(
-    lines: DataFrame, schema: StructType | None = None, strict: bool = False, suffixes: Sequence[str] = ()
+    lines: DataFrame | Delivery,
+    schema: StructType | None = None,
+    strict: bool = False,
+    suffixes: Sequence[str] = (),
+    lenient: bool = False,
 ) -> CsvScan:
-    """Judge every file in ``lines`` and log each refusal. Without a ``schema``, one is inferred first.
+    """Judge every file in ``lines`` and log the refusals. Without a ``schema``, one is inferred first.
 
     A garbled record or a malformed value refuses its file. A ``strict`` scan also refuses short
-    records, and reads missing tokens in text columns as the text they are. If ``suffixes`` are
-    given, files with other names are refused too.
+    records, and reads missing tokens in text columns as the text they are. A ``lenient`` one accepts
+    what other tools export: counts like ``1.0``, exponents, ISO times, more missing tokens and line
+    breaks inside quotes. If ``suffixes`` are given, files with other names are refused.
     """
-    schema = infer_schema(lines) if schema is None else schema
-    headers = csv_records.read_headers(lines, schema)
-    counts = _count_faults(csv_records.judge_records(spread(lines, "file_name", "line_no"), headers, schema), strict)
+    delivery = Delivery.of(lines).with_quoted_breaks_joined() if lenient else Delivery.of(lines)
+    dialect = replace(LENIENT if lenient else STANDARD, tokens_are_text=strict)
+    schema = infer_schema(delivery) if schema is None else schema
+    headers = csv_records.read_headers(delivery, schema)
+    judged = csv_records.judge_records(spread(delivery.lines, "file_name", "line_no"), headers, schema, dialect)
+    counts = _count_faults(judged, strict)
     verdicts = Lookup.computed(
         headers.frame.join(counts, "file_name", "left").selectExpr(
             "file_name",
@@ -117,9 +126,8 @@ def scan_csv(
         has_unknown_names=f"bool_or(reason IS NULL AND size({unknown_names_in(schema)}) > 0)",
     )
     if verdicts.measures["refused_files"]:
-        for refusal in verdicts.frame.where("reason IS NOT NULL").select("file_name", "reason").toLocalIterator():
-            log.warning("refused %s: %s", *refusal)
-    return CsvScan(lines, schema, strict, verdicts)
+        log_problems("refused %s: %s", verdicts.frame.where("reason IS NOT NULL").select("file_name", "reason"))
+    return CsvScan(delivery, schema, dialect, verdicts)
 
 
 def sample_csv(lines: DataFrame, schema: StructType, records: int = 100) -> CsvScan:
@@ -150,7 +158,8 @@ def _refusal_reason(suffixes: Sequence[str]) -> str:
     wanted = " OR ".join(f"endswith(file_name, {literal(suffix)})" for suffix in suffixes) or "true"
     return f"""CASE
         WHEN NOT ({wanted}) THEN {literal(f"the name does not end in {' or '.join(suffixes)}")}
-        WHEN damaged THEN 'the archive is damaged'
+        WHEN unread = 'damaged' THEN 'the archive is damaged'
+        WHEN unread = 'hidden' THEN 'a name that begins with _ or . marks it as unfinished'
         WHEN fault_line IS NULL THEN NULL
         WHEN size(names) = 0 THEN concat('the header on line ', header_line, ' misuses quotes or repeats a name')
         WHEN garbled THEN concat('line ', fault_line, ' is garbled')

@@ -1,32 +1,50 @@
 """Opening files that arrive as bytes in a column. This runs inside Spark tasks, through ``mapInArrow``.
 
 The module travels with the task, so executors need not have the library installed. It must
-therefore import nothing else from it.
+therefore import only modules that travel too.
 """
 
+import codecs
 import gzip
 import io
 import sys
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
+from tripyard.sources.transfer import open_storage
+
 Batches = Iterator[pa.RecordBatch]
 
 LINES = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string(), "problem": pa.string()})
-_STORED_COLUMN = pa.struct({"name": pa.string(), "stored_type": pa.string(), "data_type": pa.string()})
+_STORED_COLUMN = pa.struct(dict.fromkeys(["name", "stored_type", "merged_name", "data_type"], pa.string()))
 DESCRIPTIONS = pa.schema(
-    {"url": pa.string(), "status": pa.string(), "n_rows": pa.int64(), "columns": pa.list_(_STORED_COLUMN)}
+    {
+        "url": pa.string(),
+        "attempt": pa.int64(),
+        "status": pa.string(),
+        "n_rows": pa.int64(),
+        "columns": pa.list_(_STORED_COLUMN),
+    }
 )
+FIT_VERDICTS = pa.schema({"url": pa.string(), "problem": pa.string()})
 
 _BATCH_ROWS = 50_000
+_BATCH_BYTES = 4 * 2**20
+
+_INCOMPLETE = "it was never downloaded completely"
 
 _ARCHIVE_ERRORS = (OSError, EOFError, zlib.error)
+_PARQUET_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 _SPARK_TYPES = (
     (pa.types.is_integer, "bigint"),
@@ -49,40 +67,49 @@ def text_lines(batches: Batches) -> Batches:
     """The numbered lines of each file, or one row with the ``problem`` if any part of it cannot be read."""
     for batch in batches:
         for url, body in _files(batch):
-            lines, problem = _unpack(url, body)
-            if problem:
-                yield pa.RecordBatch.from_pylist([{"file_name": url, "problem": problem}], LINES)
-            for start in range(0, len(lines), _BATCH_ROWS):
-                part = lines[start : start + _BATCH_ROWS]
-                numbers = np.arange(len(part)) + start + 1
-                yield pa.record_batch([pa.repeat(url, len(part)), numbers, part, [None] * len(part)], schema=LINES)
+            yield from [_problem(url, _INCOMPLETE)] if body is None else _checked_lines(url, partial(io.BytesIO, body))
 
 
-def _unpack(url: str, body: bytes | None) -> tuple[list[str], str | None]:
-    if body is None:
-        return [], "it was never downloaded completely"
+def archive_lines(batches: Batches) -> Batches:
+    """Like :func:`text_lines`, for the stored file that each ``url`` names. Like Spark, it skips empty files."""
+    for uri in (uri for batch in batches for uri in batch["url"].to_pylist()):
+        storage, path = open_storage(unquote(uri) if uri.startswith("file:") else uri)
+        if storage.get_file_info(path).size:
+            yield from _checked_lines(uri, partial(storage.open_input_stream, path, compression=None), codecs.BOM_UTF8)
+
+
+def _checked_lines(name: str, open_file: Callable[[], BinaryIO], skipped_prefix: bytes = b"") -> Batches:
+    """Stream a file once to check it and once more for its lines, so that it is never held unpacked."""
+
+    def parts() -> Iterator[str]:
+        with open_file() as stored:
+            stream, prefix = gzip.GzipFile(fileobj=stored) if name.endswith(".gz") else stored, skipped_prefix
+            while whole_lines := stream.read(_BATCH_BYTES) + stream.readline():
+                yield whole_lines.removeprefix(prefix).removesuffix(b"\n").decode()
+                prefix = b""
+
     try:
-        return (gzip.decompress(body) if url.endswith(".gz") else body).decode().split("\n"), None
-    except _ARCHIVE_ERRORS:
-        return [], "the archive is damaged"
-    except UnicodeDecodeError:
-        return [], "it is not UTF-8"
+        is_empty = not sum(1 for _ in parts())
+    except (*_ARCHIVE_ERRORS, UnicodeDecodeError) as error:
+        yield _problem(name, "it is not UTF-8" if isinstance(error, UnicodeDecodeError) else "the archive is damaged")
+        return
+    first = 1
+    for part in [""] if is_empty else parts():
+        lines = part.split("\n")
+        numbers, first = first + np.arange(len(lines)), first + len(lines)
+        yield pa.record_batch([pa.repeat(name, len(lines)), numbers, lines, [None] * len(lines)], schema=LINES)
 
 
-def damaged_archives(batches: Batches) -> Batches:
-    """The ``url`` of each gzip file that does not unpack to its end."""
-    for batch in batches:
-        for url, body in _files(batch):
-            try:
-                gzip.GzipFile(fileobj=io.BytesIO(body)).seek(0, io.SEEK_END)
-            except _ARCHIVE_ERRORS:
-                yield pa.record_batch({"url": [url]})
+def _problem(name: str, problem: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"file_name": name, "problem": problem}], LINES)
 
 
 def describe_parquet(batches: Batches) -> Batches:
-    """Each file's status, row count and columns. It is ``ok`` if all of it, not only the footer, can be read."""
+    """Each response's status, row count and columns. It is ``ok`` if all of it, not only the footer, can be read."""
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([{"url": url, **_describe(body)} for url, body in _files(batch)], DESCRIPTIONS)
+        attempts = zip(batch["attempt"].to_pylist(), _files(batch), strict=True)
+        described = [{"url": url, "attempt": attempt, **_describe(body)} for attempt, (url, body) in attempts]
+        yield pa.RecordBatch.from_pylist(described, DESCRIPTIONS)
 
 
 def _describe(body: bytes | None) -> dict:
@@ -90,20 +117,79 @@ def _describe(body: bytes | None) -> dict:
         return {"status": "missing"}
     try:
         file = pq.ParquetFile(pa.BufferReader(body))
-        columns = [_describe_column(column) for column in file.schema_arrow]
-        n_rows = sum(part.num_rows for part in file.iter_batches(_BATCH_ROWS, use_threads=False))
+        schema, n_rows, too_large = file.schema_arrow, 0, set()
+        unsigned = [at for at, stored in enumerate(schema.types) if stored == pa.uint64()]
+        for part in file.iter_batches(_BATCH_ROWS, use_threads=False):
+            n_rows += part.num_rows
+            too_large |= {at for at in unsigned if (pc.max(part[at]).as_py() or 0) >= 2**63}
+        names = _merged_names(schema.names)
     except MemoryError:
         raise
-    except (pa.ArrowException, OSError, UnicodeDecodeError):
+    except _PARQUET_ERRORS:
         return {"status": "unreadable"}
+    columns = [_describe_column(column, names[at], at in too_large) for at, column in enumerate(schema)]
     return {"status": "ok", "n_rows": n_rows, "columns": columns}
 
 
-def _describe_column(column: pa.Field) -> tuple[str, str, str]:
+def _describe_column(column: pa.Field, merged_name: str, exceeds_bigint: bool) -> tuple[str, str, str, str]:
     """Dictionaries and 64-bit offsets are hints for Arrow readers, and make no difference to what is stored."""
     stored = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
-    data_type = next((name for is_of_kind, name in _SPARK_TYPES if is_of_kind(stored)), "string")
-    return column.name, str(stored).removeprefix("large_"), data_type
+    data_type = "string" if exceeds_bigint else _spark_type(stored)
+    return column.name, str(stored).removeprefix("large_"), merged_name, data_type
+
+
+def _spark_type(stored: pa.DataType) -> str:
+    return next((name for is_of_kind, name in _SPARK_TYPES if is_of_kind(stored)), "string")
+
+
+def _merged_names(names: list[str]) -> list[str]:
+    """A file's column names, numbered where they would clash, ignoring case, with ``url`` or with each other."""
+    own, used, merged = {name.lower() for name in names}, {"url"}, []
+    for name in names:
+        unique, number = name, 1
+        while unique.lower() in used or (number > 1 and unique.lower() in own):
+            number += 1
+            unique = f"{name}_{number}"
+        used.add(unique.lower())
+        merged.append(unique)
+    return merged
+
+
+def judge_fit(batches: Batches, schema: pa.Schema) -> Batches:
+    """Each Parquet file's ``problem``, which is null if all of it can be read and its values fit ``schema``."""
+    for batch in batches:
+        verdicts = [{"url": url, "problem": _misfit(body, schema)} for url, body in _files(batch)]
+        yield pa.RecordBatch.from_pylist(verdicts, FIT_VERDICTS)
+
+
+def _misfit(body: bytes | None, schema: pa.Schema) -> str | None:
+    if body is None:
+        return _INCOMPLETE
+    wanted = {column.name.lower(): column.type for column in schema}
+    try:
+        for part in pq.ParquetFile(pa.BufferReader(body)).iter_batches(_BATCH_ROWS, use_threads=False):
+            for name, values in zip(_merged_names(part.schema.names), part.columns, strict=True):
+                if not _fits(values, target := wanted.get(name.lower(), values.type)):
+                    return f"{name} has values that are no {_spark_type(target)}"
+    except MemoryError:
+        raise
+    except _PARQUET_ERRORS:
+        return "it is unreadable"
+    return None
+
+
+def _fits(values: pa.Array, target: pa.DataType) -> bool:
+    if values.type == target or values.null_count == len(values):
+        return True
+    values = _without_nan(values.dictionary_decode() if pa.types.is_dictionary(values.type) else values)
+    kinds = {_spark_type(values.type), _spark_type(target)}
+    if values.null_count < len(values) and len(kinds) > 1 and kinds != {"bigint", "double"}:
+        return False
+    try:
+        _cast(values, target)
+    except pa.ArrowInvalid:
+        return False
+    return True
 
 
 def parquet_rows(batches: Batches, schema: pa.Schema) -> Batches:
@@ -126,18 +212,29 @@ def parquet_rows(batches: Batches, schema: pa.Schema) -> Batches:
 
 def _conform(parts: list[pa.RecordBatch], schema: pa.Schema) -> pa.RecordBatch:
     rows = pa.concat_batches(parts)
-    stored = {}
-    for name, values in zip(rows.schema.names, rows.columns, strict=True):
-        stored.setdefault(name.lower(), values)
+    names = ["url", *_merged_names(rows.schema.names[1:])]
+    stored = {name.lower(): values for name, values in zip(names, rows.columns, strict=True)}
     absent = pa.nulls(rows.num_rows)
     return pa.record_batch([_cast(stored.get(c.name.lower(), absent), c.type) for c in schema], schema=schema)
 
 
 def _cast(values: pa.Array, target: pa.DataType) -> pa.Array:
+    """``values`` as ``target``. Fractions and times may lose digits; a whole number that would change raises."""
+    if values.type == target:
+        return values
+    values = _without_nan(values)
+    if values.null_count == len(values):
+        return pa.nulls(len(values), target)
+    if pa.types.is_timestamp(values.type) and pa.types.is_timestamp(target) and values.type.unit == "ns":
+        values = pc.floor_temporal(values.cast(pa.timestamp("ns")), unit="microsecond")
     try:
-        return values.cast(target, safe=False)
+        return values.cast(target, safe=pa.types.is_integer(target) or pa.types.is_timestamp(target))
     except pa.ArrowNotImplementedError:
         return pa.array([None if value is None else str(value) for value in values.to_pylist()], target)
 
 
+def _without_nan(values: pa.Array) -> pa.Array:
+    return pc.if_else(pc.is_nan(values), None, values) if pa.types.is_floating(values.type) else values
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

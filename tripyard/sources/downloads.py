@@ -6,7 +6,6 @@ Both ways of downloading return one row per URL: ``attempts`` used, ``outcome``
 """
 
 import io
-import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -20,16 +19,15 @@ from tripyard.errors import SourceError
 from tripyard.functions.sql import named
 from tripyard.operators.numbering import first_rows
 from tripyard.operators.partitioning import spread
+from tripyard.sources.problems import log_problems
 from tripyard.sources.transfer import Response, download, open_url
 from tripyard.storage import Storage
 from tripyard.workspace import materialize_measured
 
-log = logging.getLogger(__name__)
-
 ATTEMPTS = 2
 RETRY_PAUSE_SECONDS = 1
 
-# An error message names this many failed URLs; the log has them all.
+# An error message names this many failed URLs.
 _FAILURES_NAMED = 12
 
 Opener = Callable[[str], Response]
@@ -91,13 +89,14 @@ def _download_all(requests: DataFrame, staging: str, responses_to: Callable[[dic
 
     def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [download(row["url"], responses_to(row), folder) for row in batch.to_pylist()]
+            rows = (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch)))
+            results = [download(row["url"], responses_to(row), folder) for row in rows]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     outcomes, found = materialize_measured(
         requests.mapInArrow(download_batches, _OUTCOMES), failures="count_if(outcome <> 'ok')"
     )
     if found["failures"]:
-        for failure in outcomes.where("outcome <> 'ok'").select("url", "outcome", "attempts").toLocalIterator():
-            log.warning("could not fetch %s: %s on attempt %d", *failure)
+        failures = outcomes.where("outcome <> 'ok'").select("url", "outcome", "attempts")
+        log_problems("could not fetch %s: %s on attempt %d", failures)
     return outcomes

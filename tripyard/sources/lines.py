@@ -2,14 +2,21 @@
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripyard.datasets import BIGINT, TEXT, schema_of
 from tripyard.errors import SPARK_ERRORS, SourceError, first_message
 from tripyard.functions.sql import literal, named
-from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.joins import join_lookup
+from tripyard.operators.numbering import in_blocks
 from tripyard.operators.unions import empty_frame, union_all
-from tripyard.sources.decoding import damaged_archives
+from tripyard.sources import decoding
+from tripyard.sources.delivery import DAMAGED_LINE, HIDDEN_LINE, Delivery, index_blocks, survey_blocks
 from tripyard.sources.downloads import Opener, fetch_all, is_url, url_list
 from tripyard.sources.tables import CSV_LINES
 from tripyard.storage import Storage, escape_glob
@@ -17,92 +24,128 @@ from tripyard.workspace import materialize, scratch_folder
 
 Source = str | Sequence[str]
 
+CSV_SUFFIXES = (".csv", ".csv.gz")
+
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_TAGGED_LINES = schema_of(file_path=TEXT, split_start=BIGINT, read_order=BIGINT, line_text=TEXT)
 
 
-def read_lines(spark: SparkSession, source: Source, base: str | None = None) -> DataFrame:
+def read_delivery(spark: SparkSession, source: Source, base: str | None = None) -> Delivery:
     """The lines of a source: files, folders, glob patterns or URLs, one or several.
 
     A name ending in ``.gz`` is unpacked. A source ending in ``.parquet`` is a table of files
     that were split into lines earlier. ``file_name`` is the URL of a download, and otherwise the
-    path below ``base``, which defaults to the source if that is one folder. A damaged gzip file
-    gives a single line, whose text is null.
+    path below ``base``, which defaults to the source if that is one folder.
+
+    No CSV file goes unmentioned. An empty one has one empty line. A damaged archive, and a file whose
+    name Spark takes for unfinished or private (``_`` or ``.`` first), have one line with null text.
     """
     sources = [source] if isinstance(source, str) else list(source)
     parts = []
     try:
         if urls := [item for item in sources if is_url(item)]:
-            parts.append(read_url_lines(url_list(spark, urls)))
+            parts.append(download_delivery(url_list(spark, urls)))
         if paths := [item for item in sources if not is_url(item)]:
-            parts.append(_read_path_lines(spark, paths, base))
+            parts.append(_read_paths(spark, paths, base))
     except SPARK_ERRORS as error:
         raise SourceError(f"could not read the source: {first_message(error)}") from error
-    return union_all(parts)
+    return reduce(Delivery.union, parts)
+
+
+def read_lines(spark: SparkSession, source: Source, base: str | None = None) -> DataFrame:
+    """Just the rows of :func:`read_delivery`."""
+    return read_delivery(spark, source, base).lines
 
 
-def read_url_lines(urls: DataFrame, opener: Opener | None = None) -> DataFrame:
+def download_delivery(urls: DataFrame, opener: Opener | None = None) -> Delivery:
     """The lines of the files at every ``url`` of a list of any length. A failed download fails the read."""
     spark = urls.sparkSession
     staging = scratch_folder(spark, "downloads")
     downloads = fetch_all(urls, staging, opener)
     if downloads.isEmpty():
-        return empty_frame(spark, CSV_LINES)
+        return Delivery.of(empty_frame(spark, CSV_LINES))
 
     def with_url(splits: DataFrame) -> DataFrame:
         names = downloads.selectExpr("url AS file_name", "substring_index(path, '/', -1) AS staged_name")
         return splits.selectExpr("*", "substring_index(file_path, '/', -1) AS staged_name").join(names, "staged_name")
 
-    return _numbered_lines(spark, [escape_glob(staging)], with_url)
+    return _read_files(spark, [escape_glob(staging)], with_url)
 
 
-def _read_path_lines(spark: SparkSession, paths: list[str], base: str | None) -> DataFrame:
+def _read_paths(spark: SparkSession, paths: list[str], base: str | None) -> Delivery:
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return spark.read.schema(CSV_LINES).parquet(*paths)
+        stored = spark.read.parquet(*paths)
+        if lacking := [c.name for c in CSV_LINES if (c.name, c.dataType.simpleString()) not in stored.dtypes]:
+            raise SourceError(f"{', '.join(paths)} is not a table of lines: it has no usable {', '.join(lacking)}")
+        return Delivery.of(stored.select(*CSV_LINES.names))
     storage = Storage(spark)
     if base is None and len(paths) == 1 and storage.is_folder(paths[0]):
         base = paths[0]
     prefix = re.sub(_SCHEME_AND_HOST, "", storage.qualify(base)).rstrip("/") + "/" if base else ""
     path = f"url_decode(replace(regexp_replace(file_path, {literal(_SCHEME_AND_HOST)}, ''), '+', '%2B'))"
     file_name = f"if(startswith({path}, {literal(prefix)}), substr({path}, {len(prefix) + 1}), {path}) AS file_name"
-    return _numbered_lines(spark, paths, lambda splits: splits.selectExpr("*", file_name))
-
-
-def _numbered_lines(
-    spark: SparkSession, paths: list[str], with_file_name: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Number the lines of files that Spark reads in many splits at once, by a running total over the splits."""
-    tagged = _tagged_lines(spark, paths)
-    lines_before = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines"
-    splits = Lookup.computed(
-        tagged.groupBy("file_path", "split_start")
-        .agg(*named(lines="count(*)", first_read="min(read_order)"))
-        .transform(with_file_name)
-        .select("file_path", "split_start", "file_name", *named(shift=f"{lines_before} + 1 - first_read"))
+    return _read_files(spark, paths, lambda splits: splits.selectExpr("*", file_name))
+
+
+def _read_files(spark: SparkSession, paths: list[str], with_file_name: Callable[[DataFrame], DataFrame]) -> Delivery:
+    """Number the lines of files that Spark reads in many splits at once, by a running total over pieces of them."""
+    piece = ["file_path", "split_start", "piece"]
+    tagged = in_blocks(_tagged_lines(spark, paths), "read_order").withColumnRenamed("_block", "piece")
+    lines_up_to = "sum(_last - _first + 1) OVER (PARTITION BY file_path ORDER BY split_start, piece)"
+    shifted = {name: f"{name} + shift" for name in ("_first", "_last", "_header_line")}
+    shifted |= {"_block": "_first + shift", "_left_out": "transform(_left_out, line -> line + shift)"}
+    blocks = index_blocks(
+        with_file_name(survey_blocks(tagged, piece, "read_order"))
+        .selectExpr("*", f"if(_unread_line IS NULL, {lines_up_to} - _last, 0) AS shift")
+        .select(*piece, "shift", "file_name", "_rows", "_header", "_unread_line", *named(**shifted))
     )
-    numbered = join_lookup(tagged, splits, ["file_path", "split_start"])
-    return numbered.selectExpr("file_name", "read_order + shift AS line_no", "line_text")
+    numbered = join_lookup(tagged, blocks, piece)
+    return Delivery(numbered.selectExpr("file_name", "read_order + shift AS line_no", "line_text", "_block"), blocks)
 
 
 def _tagged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its file, its split and its place in the order of reading.
-
-    The lines are written once. That fixes their order against task retries, and unpacks gzip, which
-    cannot be split, only this one time. Damaged archives are looked for only if that read fails.
-    """
+    """Each line with its file, its split and its place in the order of reading."""
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    tags = [
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
+    storage, packings, unlisted = Storage(spark), set(), []
+    for file in (file for path in paths for file in storage.walk(path)):
+        is_packed = file.uri.endswith(".gz")
+        if file.size and not file.hidden:
+            packings.add(is_packed)
+        elif file.uri.endswith(CSV_SUFFIXES):
+            line = (HIDDEN_LINE, None) if file.hidden else (DAMAGED_LINE, None) if is_packed else (1, "")
+            unlisted.append(dict(zip(_TAGGED_LINES.names, (file.uri, 0, *line), strict=True)))
+    parts = [
+        (_unpacked if is_packed else _in_place)(text.where(f"endswith(_metadata.file_name, '.gz') = {is_packed}"))
+        for is_packed in packings
     ]
+    if unlisted:
+        parts.append(spark.createDataFrame(pa.Table.from_pylist(unlisted), _TAGGED_LINES))
+    return union_all(parts or [empty_frame(spark, _TAGGED_LINES)])
+
+
+def _tagged(text: DataFrame) -> DataFrame:
+    place = named(split_start="_metadata.file_block_start", read_order="monotonically_increasing_id()")
+    return text.select("_metadata.file_path", *place, *named(line_text="value"))
+
+
+def _in_place(text: DataFrame) -> DataFrame:
+    """Plain files are not copied. Their scan is planned once, so every pass and every retry numbers them alike.
+
+    Lines pass as bytes, which keeps those that are not UTF-8 as they are.
+    """
+    spark, tagged = text.sparkSession, _tagged(text).withColumn("line_text", F.col("line_text").cast("binary"))._jdf
+    planned = DataFrame(spark._jsparkSession.createDataFrame(tagged.rdd(), tagged.schema()), spark)
+    return planned.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _unpacked(archives: DataFrame) -> DataFrame:
+    """Gzip cannot be split, so it is unpacked once and written. If that fails, tasks stream and check each archive."""
     try:
-        return materialize(text.selectExpr(*tags))
+        return materialize(_tagged(archives))
     except SPARK_ERRORS:
-        archives = spark.read.load(paths, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
-        bodies = archives.selectExpr("_metadata.file_path AS url", "content AS body")
-        damaged = ", ".join(literal(path) for (path,) in bodies.mapInArrow(damaged_archives, "url string").collect())
-        if not damaged:
-            raise
-    intact = text.where(f"_metadata.file_path NOT IN ({damaged})").selectExpr(*tags)
-    return materialize(intact.union(spark.sql(f"SELECT explode(array({damaged})), 0, 0, NULL")))
+        spark = archives.sparkSession
+        paths = url_list(spark, [path for path in archives.inputFiles() if path.endswith(".gz")])
+    dealt = paths.repartition(spark.sparkContext.defaultParallelism)
+    lines = dealt.mapInArrow(decoding.archive_lines, from_arrow_schema(decoding.LINES))
+    tags = named(file_path="file_name", split_start="0L", read_order=f"coalesce(line_no, {DAMAGED_LINE})")
+    return materialize(lines.select(*tags, "line_text"))

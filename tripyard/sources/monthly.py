@@ -1,8 +1,9 @@
 """A year of Parquet inputs that are published one per month."""
 
 import re
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,34 @@ from pyspark.sql import functions as F
 from tripyard.errors import SPARK_ERRORS, SettingsError, SourceError, first_message
 from tripyard.functions.sql import quoted
 from tripyard.functions.wallclock import from_epoch_micros
-from tripyard.session import run_concurrently
+from tripyard.session import run_concurrently, scoped_settings
 from tripyard.sources.downloads import Opener, fetch_all, is_url, url_list
 from tripyard.storage import Storage, escape_glob
 from tripyard.workspace import scratch_folder
 
+# For each session that is reading nanoseconds: the runs that do, and what restores its setting after the last.
+_NANOSECOND_RUNS: dict[SparkSession, tuple[int, ExitStack]] = {}
+_COUNTING_RUNS = threading.Lock()
+
+
+@contextmanager
+def reading_nanoseconds(spark: SparkSession) -> Iterator[None]:
+    """Let Spark read times in nanoseconds, as plain numbers, until the last of any concurrent runs has ended."""
+    with _COUNTING_RUNS:
+        runs, restore = _NANOSECOND_RUNS.get(spark, (0, ExitStack()))
+        if not runs:
+            restore.enter_context(scoped_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}))
+        _NANOSECOND_RUNS[spark] = runs + 1, restore
+    try:
+        yield
+    finally:
+        with _COUNTING_RUNS:
+            runs, _ = _NANOSECOND_RUNS.pop(spark)
+            if runs > 1:
+                _NANOSECOND_RUNS[spark] = runs - 1, restore
+            else:
+                restore.close()
+
 
 def expand_months(template: str, year: int) -> dict[str, str]:
     """Fill ``{year}`` and the zero-padded ``{month}`` into ``template``; keyed by ``yyyy-MM``."""
@@ -29,7 +53,8 @@ def read_months(spark: SparkSession, sources: Mapping[str, str], opener: Opener
     """Each month's input under its stored schema, led by ``source_month`` and keyed by it.
 
     A month's source is a file, a folder of parts or a URL. Every footer is read now, so one error
-    can name all the months that are missing or unreadable before anything is written.
+    can name all the months that are missing or unreadable before anything is written. Times in
+    nanoseconds are rounded down to microseconds; read and use them inside :func:`reading_nanoseconds`.
     """
     staged = {}
     if urls := list(filter(is_url, sources.values())):
@@ -45,7 +70,7 @@ def read_months(spark: SparkSession, sources: Mapping[str, str], opener: Opener
             missing = isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND"
             problems[month] = f"is missing ({source})" if missing else f"is unreadable ({first_message(error)})"
             return None
-        return _with_times_restored(stored).drop("source_month").selectExpr(f"'{month}' AS source_month", "*")
+        return _with_times_restored(stored).drop("source_month").select(F.lit(month).alias("source_month"), "*")
 
     frames = run_concurrently(spark, open_month, sources)
     if problems:
@@ -67,9 +92,10 @@ def naming_unreadable_months(months: Mapping[str, DataFrame]) -> Iterator[None]:
 
 
 def _with_times_restored(stored: DataFrame) -> DataFrame:
-    """pandas writes times as nanoseconds, which Spark reads as plain numbers at best."""
-    if not any("time" in name.lower() and data_type == "bigint" for name, data_type in stored.dtypes):
+    """Spark reads nanoseconds as plain numbers, and only the footer tells them from real ones."""
+    if "bigint" not in dict(stored.dtypes).values():
         return stored
     footer = Storage(stored.sparkSession).parquet_schema(stored.inputFiles()[0])
-    names = re.findall(r"int64 (.+) \(TIMESTAMP\(NANOS", footer)
-    return stored.withColumns({name: F.expr(from_epoch_micros(f"{quoted(name)} DIV 1000")) for name in names})
+    names = re.findall(r"(?m)^  \w+ int64 (.+) \(TIMESTAMP\(NANOS", footer)
+    micros = {name: f"{quoted(name)} DIV 1000 - int({quoted(name)} % 1000 < 0)" for name in names}
+    return stored.withColumns({name: F.expr(from_epoch_micros(value)) for name, value in micros.items()})

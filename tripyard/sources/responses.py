@@ -1,10 +1,9 @@
 """Reading files out of a log of download responses, where each body is a value in a column.
 
-Spark spreads the files over tasks by URL. Python only unpacks them; judging, merging and writing
-the rows is DataFrame work.
+Bodies are opened where they are stored, and a URL's response is chosen on narrow rows. Python only
+unpacks them; judging, merging and writing the rows is DataFrame work.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,13 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tripyard.datasets import TEXT
-from tripyard.functions.sql import literal
+from tripyard.functions.sql import literal, named
+from tripyard.operators.joins import Lookup
 from tripyard.operators.partitioning import spread
 from tripyard.operators.unions import distinct_columns, merged_schema
 from tripyard.sources import decoding
-from tripyard.workspace import materialize_measured
-
-log = logging.getLogger(__name__)
+from tripyard.workspace import materialize
 
 FOLDER_OF_URL = "regexp_extract(url, '(?s)^.*/', 0)"
 
@@ -28,42 +26,57 @@ _IS_COMPLETE = "http_status = 200 AND coalesce(content_length, octet_length(body
 
 def downloaded_files(responses: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Each ``url`` with one of the suffixes, and the ``body`` of its earliest complete response or null."""
-    wanted = responses.where(" OR ".join(f"endswith(url, {literal(suffix)})" for suffix in suffixes))
-    return (
-        spread(wanted, "url")
-        .selectExpr("url", "attempt", f"if({_IS_COMPLETE}, body, NULL) AS body")
-        .selectExpr("*", "row_number() OVER (PARTITION BY url ORDER BY body IS NULL, attempt) AS choice")
-        .where("choice = 1")
-        .select("url", "body")
-    )
+    wanted = _with_suffix(responses, suffixes)
+    earliest = f"coalesce(min(if({_IS_COMPLETE}, attempt, NULL)), min(attempt))"
+    return bodies_of(wanted, wanted.groupBy("url").agg(*named(attempt=earliest)))
 
 
-def unpack_lines(files: DataFrame) -> DataFrame:
-    """The lines of text files, gzipped if the URL says so. A missing or damaged file is logged and gives none."""
-    return without_problems(files.mapInArrow(decoding.text_lines, from_arrow_schema(decoding.LINES)), "file_name")
+def bodies_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``url`` and the ``body``, if complete, of the responses that ``chosen`` names by ``url`` and ``attempt``.
 
+    Bodies are shuffled, once, only if the names are too many to broadcast.
+    """
+    keys = Lookup.computed(chosen.select("url", "attempt")).hinted
+    return _complete_bodies(responses).join(keys, ["url", "attempt"], "semi").drop("attempt")
 
-def without_problems(frame: DataFrame, name_column: str) -> DataFrame:
-    """Compute ``frame`` once, log the rows that have a ``problem``, and return the others."""
-    written, found = materialize_measured(frame, problems="count(problem)")
-    if found["problems"]:
-        for skipped in written.where("problem IS NOT NULL").select(name_column, "problem").toLocalIterator():
-            log.warning("skipped %s: %s", *skipped)
-    return written.where("problem IS NULL").drop("problem")
 
+def unpack_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of text files, gzipped if the URL says so; and the ``url`` and ``problem`` of those that give none."""
+    unpacked = materialize(files.mapInArrow(decoding.text_lines, from_arrow_schema(decoding.LINES)))
+    problems = unpacked.where("problem IS NOT NULL").selectExpr("file_name AS url", "problem")
+    return unpacked.where("problem IS NULL").drop("problem"), problems
 
-def describe_parquet(files: DataFrame) -> DataFrame:
-    """Each file's ``status`` (``ok``, ``missing`` or ``unreadable``), ``n_rows`` and stored ``columns``.
 
-    A column is a struct of its ``name``, its exact ``stored_type`` and the Spark ``data_type`` that holds it.
+def describe_parquet(responses: DataFrame, suffixes: Sequence[str] = (".parquet",)) -> DataFrame:
+    """For each ``url``, the ``attempt``, ``status``, ``n_rows`` and ``columns`` of its earliest complete response.
+
+    The status is ``ok``, ``missing`` or ``unreadable``. A column is a struct of its ``name``, its exact
+    ``stored_type``, and the ``merged_name`` and Spark ``data_type`` under which a merge can hold it.
     """
-    return files.mapInArrow(decoding.describe_parquet, from_arrow_schema(decoding.DESCRIPTIONS))
+    bodies = _complete_bodies(_with_suffix(responses, suffixes))
+    described = bodies.mapInArrow(decoding.describe_parquet, from_arrow_schema(decoding.DESCRIPTIONS))
+    choice = "row_number() OVER (PARTITION BY url ORDER BY status = 'missing', attempt) AS choice"
+    return described.selectExpr("*", choice).where("choice = 1").drop("choice")
+
+
+def judge_fit(files: DataFrame, schema: StructType) -> DataFrame:
+    """Each Parquet file's ``problem``: null if all of it can be read and its values fit the types of ``schema``."""
+    judge = partial(decoding.judge_fit, schema=to_arrow_schema(schema))
+    return files.mapInArrow(judge, from_arrow_schema(decoding.FIT_VERDICTS))
+
+
+def _with_suffix(responses: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    return responses.where(" OR ".join(f"endswith(url, {literal(suffix)})" for suffix in suffixes))
+
+
+def _complete_bodies(responses: DataFrame) -> DataFrame:
+    return spread(responses.selectExpr("url", "attempt", f"if({_IS_COMPLETE}, body, NULL) AS body"), "url", "attempt")
 
 
 def common_schema(descriptions: DataFrame, leading: StructType) -> StructType:
     """The ``leading`` columns and every other one that a described file has, wide enough for all files."""
     sightings = descriptions.selectExpr("url", "posexplode(columns) AS (position, stored)").selectExpr(
-        "stored.name", "stored.data_type", "struct(url, position) AS seen"
+        "stored.merged_name AS name", "stored.data_type", "struct(url, position) AS seen"
     )
     return merged_schema([StructField("url", TEXT), *leading, *distinct_columns(sightings)])
 

@@ -6,6 +6,7 @@ therefore import nothing else from it.
 
 import hashlib
 import http.client
+import io
 import re
 import sys
 import urllib.error
@@ -48,6 +49,15 @@ def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
 
+def complete_body(response: Response) -> bytes | None:
+    """All that a successful response holds, or None if it failed or was cut off."""
+    if response.status != 200 or response.body is None:
+        return None
+    with response.body, io.BytesIO() as received:
+        copied = _copy(response.body, received)
+        return received.getvalue() if copied and response.length in (None, copied["n_bytes"]) else None
+
+
 def download(url: str, responses: Iterable[Response], staging: str) -> dict:
     """Store the first complete one of ``responses`` under ``staging``, and say how the last one used went."""
     result = {}

@@ -8,7 +8,7 @@ from tripyard.errors import SourceError, require_settings
 from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.sinks.lake import Lake, PartitionedTable
 from tripyard.sources.csv_scan import scan_csv
-from tripyard.sources.lines import read_lines
+from tripyard.sources.lines import read_delivery
 from tripyard.storage import Storage, escape_glob
 from tripyard.streaming.runner import ANY_FILE_AGE, MAX_FILES_PER_BATCH, apply_batches_once
 
@@ -45,7 +45,7 @@ def ingest_arrivals(
     def load(batch: DataFrame, label: str) -> None:
         timer = LoadTimer()
         if paths := [escape_glob(path) for (path,) in batch.collect()]:
-            scan = scan_csv(read_lines(spark, paths, base=folder), schema)
+            scan = scan_csv(read_delivery(spark, paths, base=folder), schema)
             rows = scan.rows().selectExpr("*", f"'{label}' AS load_batch")
             reports.append(timer.finish(target, target.replace_partitions(rows, label), scan.files))
 
