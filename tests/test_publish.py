@@ -124,3 +124,20 @@ def test_one_failing_dataset_does_not_stop_the_others(spark, lake, tmp_path):
     trips, listed = (publish.describe_dataset(outcomes[k].table.read(), DATASETS[k]) for k in ("yellow", "zone"))
     assert rows_of(trips) == [("yellow", 12, 12, SKIPPED_HOUR, SKIPPED_HOUR)]
     assert rows_of(listed) == [("zone", 3, 1, None, None)]
+
+
+def test_each_zone_edition_gets_its_own_write_and_any_refused_one_is_an_error(spark, lake, tmp_path):
+    editions = write_files(tmp_path, {"1.csv": "LocationID\n1", "2.csv": "LocationID\ntwo", "3.csv": "LocationID\n3"})
+    with pytest.raises(publish.EditionRefused, match="2.csv is refused") as refusal:
+        publish.publish_zone_lookup(spark, editions, lake.root, lake.database)
+    report = refusal.value.report
+    (first,) = lake.superseded("taxi_zone_lookup")
+    assert [spark.read.parquet(first).first()[0], report.table.read().first()[0]] == [1, 3]
+    assert [status for _, status in rows_of(report.files, "file_name", "status")] == ["loaded", "refused", "loaded"]
+
+
+def test_nanoseconds_under_any_name_round_down_and_leave_the_session_as_it_was(spark, lake, tmp_path):
+    (tmp_path / "a.parquet").write_bytes(parquet_bytes(pa.table({"at": pa.array([-1], pa.timestamp("ns")), "n": [5]})))
+    report = publish.publish_months({"it's": str(tmp_path / "a.parquet")}, lake.table("trips"))
+    assert rows_of(report.table.read()) == [("it's", datetime(1969, 12, 31, 23, 59, 59, 999_999), 5)]
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"

@@ -1,6 +1,9 @@
 """Rewriting deliveries as Parquet laid out for readers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.datasets import dataset_of, trip_dataset_of
 from tripyard.errors import require_settings
@@ -9,11 +12,10 @@ from tripyard.functions.values import finite, money_total
 from tripyard.functions.wallclock import month_label
 from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.operators.joins import Lookup, join_lookup
+from tripyard.operators.numbering import with_total_before
 from tripyard.sinks.lake import Lake
 from tripyard.sources.csv_scan import scan_csv
-from tripyard.sources.lines import Source, read_lines
-
-CSV_SUFFIXES = (".csv", ".csv.gz")
+from tripyard.sources.lines import CSV_SUFFIXES, Source, read_delivery
 
 # File systems limit the length of a folder's name, so a long one is shortened behind a hash.
 _OUTPUT_FOLDER = """
@@ -30,15 +32,17 @@ def convert_csv(spark: SparkSession, kind: str, source: Source, lake: Lake, tabl
 
     Rows carry their ``parquet_name``: the file's name with the suffix ``.parquet``. Each name is one
     ``output`` partition of ``table``, which many tasks can write. Converting a file again replaces
-    its output and no other. Nothing is written for a refused file.
+    its output and no other, also if it now has no records. Nothing is written for a refused file.
     """
     require_settings(kind=kind, source=source, lake=lake, table=table)
     dataset = dataset_of(kind)
     outputs, timer = lake.partitioned_table(table, "output"), LoadTimer()
-    scan = scan_csv(read_lines(spark, source), dataset.schema, strict=True, suffixes=CSV_SUFFIXES)
+    scan = scan_csv(read_delivery(spark, source), dataset.schema, strict=True, suffixes=CSV_SUFFIXES)
     parquet_name = f"regexp_replace(file_name, {literal(r'[.]csv([.]gz)?\z')}, '.parquet') AS parquet_name"
     rows = scan.rows().selectExpr(parquet_name, "* EXCEPT (file_name)").selectExpr("*", _OUTPUT_FOLDER)
-    return timer.finish(outputs, outputs.replace_partitions(rows), scan.files)
+    without_records = scan.accepted.frame.where("records = 0").selectExpr(parquet_name).selectExpr(_OUTPUT_FOLDER)
+    emptied = (output for (output,) in without_records.toLocalIterator())
+    return timer.finish(outputs, outputs.replace_partitions(rows, clear=emptied), scan.files)
 
 
 def consolidate(
@@ -60,11 +64,11 @@ def consolidate(
         files="sum(_files)",
     )
     tasks = max(months.measures["files"] or 0, 1)
+    months = replace(months, frame=with_total_before(months, "pickup_month", "_files", "_first_task"))
     dealt = (
         join_lookup(trips, months, ["pickup_month"])
-        .selectExpr("* EXCEPT (_place, _files)", "pmod(_place, _files) AS _file")
-        .repartition(tasks, "pickup_month", "_file")
-        .drop("_file")
+        .repartitionById(tasks, F.expr("int(_first_task + pmod(_place, _files))"))
+        .drop("_place", "_files", "_first_task")
     )
     return timer.finish(target, target.replace(dealt, max_file_rows))
 

@@ -1,6 +1,6 @@
 """Loading CSV deliveries into tables of the lake or of a relational database.
 
-Every ``source`` here is anything that :func:`tripyard.sources.lines.read_lines` takes: plain or
+Every ``source`` here is anything that :func:`tripyard.sources.lines.read_delivery` takes: plain or
 gzipped files, folders, URLs, or a Parquet table of their lines.
 """
 
@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.datasets import dataset_of
 from tripyard.errors import require_settings
-from tripyard.jobs.loading import LoadReport, LoadTimer
+from tripyard.jobs.loading import LoadReport, LoadTimer, replace_by_editions
 from tripyard.operators.partitioning import spread
 from tripyard.operators.unions import union_all
 from tripyard.session import run_concurrently
-from tripyard.sinks.base import Store, create_table_statement
+from tripyard.sinks.base import Store
 from tripyard.sources import csv_records
 from tripyard.sources.csv_columns import StoredColumns
 from tripyard.sources.csv_scan import scan_csv
-from tripyard.sources.lines import Source, read_lines
+from tripyard.sources.lines import Source, read_delivery
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +28,24 @@ PREVIEW_RECORDS = 5
 
 
 def ingest_csv(
-    spark: SparkSession, kind: str, source: Source, store: Store, table: str | None = None, index: bool = True
+    spark: SparkSession,
+    kind: str,
+    source: Source,
+    store: Store,
+    table: str | None = None,
+    index: bool = True,
+    lenient: bool = False,
 ) -> LoadReport:
     """Append the files of ``source`` to the dataset's table, which is created if it is absent.
 
     A file with a bad record is refused whole and the others still load. Rows carry their
-    ``file_name`` and, unless ``index`` is off, their position in that file.
+    ``file_name`` and, unless ``index`` is off, their position in that file. A ``lenient`` load also
+    takes the spellings of other tools; see :func:`tripyard.sources.csv_scan.scan_csv`.
     """
     require_settings(kind=kind, source=source, store=store)
     dataset = dataset_of(kind)
     target, timer = store.table(table or dataset.table), LoadTimer()
-    scan = scan_csv(read_lines(spark, source), dataset.schema)
+    scan = scan_csv(read_delivery(spark, source), dataset.schema, lenient=lenient)
     return timer.finish(target, target.append(scan.rows(index="file" if index else None)), scan.files)
 
 
@@ -53,7 +60,7 @@ def ingest_all(spark: SparkSession, sources: Mapping[str, Source], store: Store,
 
 
 def reload_table(
-    spark: SparkSession, kind: str, source: Source, store: Store, table: str, trial: bool = True
+    spark: SparkSession, kind: str, source: Source, store: Store, table: str, trial: bool = True, lenient: bool = False
 ) -> LoadReport:
     """Replace a table with all accepted files of ``source``, numbered by one ``index`` across them.
 
@@ -64,31 +71,25 @@ def reload_table(
     require_settings(kind=kind, source=source, store=store, table=table)
     dataset = dataset_of(kind)
     target, timer = store.table(table), LoadTimer()
-    scan = scan_csv(read_lines(spark, source), dataset.schema)
+    scan = scan_csv(read_delivery(spark, source), dataset.schema, lenient=lenient)
     if trial:
         sample = scan.head(TRIAL_RECORDS).drop("file_name")
-        log.info("table definition:\n%s", create_table_statement(table, sample.schema))
+        log.info("table definition:\n%s", target.definition(sample.schema))
         target.replace(sample)
         preview = target.read().orderBy("index").selectExpr("to_json(struct(*))").take(PREVIEW_RECORDS)
         log.info("first records:\n%s", "\n".join(text for (text,) in preview))
     return timer.finish(target, target.replace(scan.rows(index="load").drop("file_name")), scan.files)
 
 
-def reload_latest_edition(spark: SparkSession, kind: str, source: Source, store: Store, table: str) -> LoadReport:
-    """Replace a table with the newest usable edition of a list, such as the zones. Editions sort by file name.
+def reload_editions(spark: SparkSession, kind: str, source: Source, store: Store, table: str) -> LoadReport:
+    """Let each edition of a list, such as the zones, replace a table in turn. Editions sort by file name.
 
-    All editions are judged in one scan, and those that a later one would replace at once are not
-    written. If every edition is refused, the table stays as it was.
+    A refused edition is reported and leaves the table as it was.
     """
     require_settings(kind=kind, source=source, store=store, table=table)
     dataset = dataset_of(kind)
     target, timer = store.table(table), LoadTimer()
-    scan = scan_csv(read_lines(spark, source), dataset.schema)
-    rows = scan.latest().rows(index="file").drop("file_name")
-    if scan.last_accepted_file is None:
-        target.open(rows.schema)
-        return timer.finish(target, 0, scan.files)
-    return timer.finish(target, target.replace(rows), scan.files)
+    return replace_by_editions(scan_csv(read_delivery(spark, source), dataset.schema), target, timer, index="file")
 
 
 def ingest_with_quarantine(
@@ -97,18 +98,18 @@ def ingest_with_quarantine(
     """Append every good record, and put each bad one in ``<table>_quarantine`` instead of refusing its file.
 
     The quarantine keeps the line as delivered, the ``reason`` (``garbled`` or ``malformed``) and
-    the ``column_name`` of the leftmost malformed value. An archive that does not unpack gets one
-    row there, as ``damaged``. Returns the reports of both tables.
+    the ``column_name`` of the leftmost malformed value. A file that cannot be read gets one row
+    there, as ``damaged`` or ``hidden``. Returns the reports of both tables.
     """
     require_settings(kind=kind, source=source, store=store)
     dataset = dataset_of(kind)
     name, timer = table or dataset.table, LoadTimer()
     target, quarantine = store.table(name), store.table(f"{name}_quarantine")
-    lines = read_lines(spark, source)
-    headers = csv_records.read_headers(lines, dataset.schema)
+    delivery = read_delivery(spark, source)
+    headers = csv_records.read_headers(delivery, dataset.schema)
     columns = StoredColumns.find(headers.frame, dataset.schema)
     layouts = headers.narrowed(lambda files: files.selectExpr("* EXCEPT (positions)", columns.positions))
-    records = csv_records.judge_records(spread(lines, "file_name", "line_no"), layouts, dataset.schema)
+    records = csv_records.judge_records(spread(delivery.lines, "file_name", "line_no"), layouts, dataset.schema)
     good = columns.read(records.where("NOT bad"), keep=["file_name", "line_no"])
     bad = records.where("bad").selectExpr(
         "file_name",
@@ -117,5 +118,5 @@ def ingest_with_quarantine(
         "if(garbled, 'garbled', 'malformed') AS reason",
         "if(garbled, NULL, names[malformed_at]) AS column_name",
     )
-    damaged = headers.frame.where("damaged").selectExpr("file_name", "NULL", "NULL", "'damaged'", "NULL")
-    return timer.finish(target, target.append(good)), timer.finish(quarantine, quarantine.append(bad.union(damaged)))
+    unread = headers.frame.where("unread IS NOT NULL").selectExpr("file_name", "NULL", "NULL", "unread", "NULL")
+    return timer.finish(target, target.append(good)), timer.finish(quarantine, quarantine.append(bad.union(unread)))

@@ -3,12 +3,14 @@
 import logging
 import time
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import literal
 from tripyard.functions.values import nan_to_null
 from tripyard.sinks.base import Table
+from tripyard.sources.csv_scan import CsvScan
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +49,23 @@ def replace_rows(frame: DataFrame, table: Table) -> LoadReport:
     return timer.finish(table, table.replace(nan_to_null(frame)))
 
 
+def replace_by_editions(
+    scan: CsvScan, table: Table, timer: LoadTimer, index: Literal["file"] | None = None
+) -> LoadReport:
+    """Replace ``table`` with each accepted file of ``scan`` in name order, and report the rows of the last.
+
+    Each edition is a write of its own, so readers and the table's history see every one. Without any,
+    the table stays as it was, or is created without rows.
+    """
+    rows = None
+    for (name,) in scan.accepted.frame.select("file_name").orderBy("file_name").toLocalIterator():
+        rows = table.replace(scan.only(name).rows(index).drop("file_name"))
+        log.info("%s replaced %s with %d rows", name, table.name, rows)
+    if rows is None:
+        table.open(scan.rows(index).drop("file_name").schema)
+    return timer.finish(table, rows or 0, scan.files)
+
+
 def reset_table(like: DataFrame, table: Table) -> LoadReport:
     """Leave the table without rows, under the schema of ``like`` and ready for appends."""
     return replace_rows(like.limit(0), table)

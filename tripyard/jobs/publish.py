@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.datasets import GREEN, YELLOW, ZONE, Dataset
 from tripyard.errors import SPARK_ERRORS, SourceError, TripyardError, first_message, require_settings
 from tripyard.functions.values import nan_to_null
-from tripyard.jobs.loading import LoadReport, LoadTimer
+from tripyard.jobs.loading import LoadReport, LoadTimer, replace_by_editions
 from tripyard.operators.unions import union_by_name, union_strict
 from tripyard.session import run_concurrently
 from tripyard.sinks.lake import RAW, Lake, LakeTable
 from tripyard.sinks.lease import exclusive_run
 from tripyard.sources.csv_scan import scan_csv
-from tripyard.sources.lines import Source, read_lines
-from tripyard.sources.monthly import expand_months, naming_unreadable_months, read_months
+from tripyard.sources.lines import Source, read_delivery
+from tripyard.sources.monthly import expand_months, naming_unreadable_months, read_months, reading_nanoseconds
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,11 @@ _RUN_FAILURES = (TripyardError, *SPARK_ERRORS)
 
 
 class EditionRefused(SourceError):
-    """The newest edition of the zone list cannot be converted. ``report`` says what the table holds instead."""
+    """Editions of the zone list cannot be converted. ``report`` gives the outcome of every edition."""
 
-    def __init__(self, file_name: str, reason: str, report: LoadReport):
-        super().__init__(f"the newest zone list {file_name} is refused: {reason}")
+    def __init__(self, file_name: str, reason: str, refused: int, report: LoadReport):
+        others = f" (and {refused - 1} more)" if refused > 1 else ""
+        super().__init__(f"the zone list {file_name}{others} is refused: {reason}")
         self.report = report
 
 
@@ -65,50 +66,53 @@ def publish_yellow_year(spark: SparkSession, template: str, year: int, lake_root
     """Publish twelve monthly yellow inputs, unchanged. Each must have exactly January's schema."""
     require_settings(template=template, year=year, lake_root=lake_root, database=database)
     table = published_table(spark, YELLOW, lake_root, database)
-    return _publish_months(expand_months(template, year), union_strict, table)
+    return publish_months(expand_months(template, year), table, union_strict)
 
 
 def publish_green_year(spark: SparkSession, template: str, year: int, lake_root: str, database: str) -> LoadReport:
     """Publish twelve monthly green inputs whose schemas may drift, merged by name and with NaN as null."""
     require_settings(template=template, year=year, lake_root=lake_root, database=database)
     table = published_table(spark, GREEN, lake_root, database)
-    return _publish_months(expand_months(template, year), lambda months: nan_to_null(union_by_name(months)), table)
+    return publish_months(expand_months(template, year), table)
 
 
-def _publish_months(
-    sources: Mapping[str, str], merge: Callable[[Mapping[str, DataFrame]], DataFrame], table: LakeTable
+def publish_months(
+    sources: Mapping[str, str], table: LakeTable, merge: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None
 ) -> LoadReport:
+    """Replace ``table`` with one Parquet input per ``source_month``, whatever unit each stores its times in.
+
+    Unless told how to ``merge`` them, that goes by column name and stores NaN as null. The session's
+    settings are as they were afterwards.
+    """
     timer = LoadTimer()
 
     def rebuild() -> LoadReport:
         months = read_months(table.spark, sources)
         with naming_unreadable_months(months):
-            return timer.finish(table, table.replace(merge(months)))
+            return timer.finish(table, table.replace(merge(months) if merge else nan_to_null(union_by_name(months))))
 
-    return refresh_snapshot(table, rebuild)
+    with reading_nanoseconds(table.spark):
+        return refresh_snapshot(table, rebuild)
 
 
 def publish_zone_lookup(spark: SparkSession, source: Source, lake_root: str, database: str) -> LoadReport:
     """Convert the zone list by strict rules and publish it.
 
-    ``source`` is one file or several editions, which sort by file name. The newest edition that
-    converts is published. If that is not the newest of all, the run ends with :class:`EditionRefused`.
+    ``source`` is one file or several editions, which sort by file name and each get a run. An accepted
+    edition replaces the dataset. A refused one changes nothing and fails its run: once the others have
+    had theirs, the call ends with :class:`EditionRefused`.
     """
     require_settings(source=source, lake_root=lake_root, database=database)
     table, timer = published_table(spark, ZONE, lake_root, database), LoadTimer()
 
     def rebuild() -> LoadReport:
-        scan = scan_csv(read_lines(spark, source), ZONE.schema, strict=True)
-        zones = scan.latest().rows().drop("file_name")
-        if scan.last_accepted_file is None:
-            table.open(zones.schema)
-            return timer.finish(table, 0, scan.files)
-        return timer.finish(table, table.replace(zones), scan.files)
+        return replace_by_editions(scan_csv(read_delivery(spark, source), ZONE.schema, strict=True), table, timer)
 
     report = refresh_snapshot(table, rebuild)
-    newest = report.files.orderBy("file_name", ascending=False).first()
-    if newest and newest.reason:
-        raise EditionRefused(newest.file_name, newest.reason, report)
+    refused = report.files.where("status = 'refused'")
+    first, count = refused.selectExpr("min(struct(file_name, reason))", "count(*)").first()
+    if count:
+        raise EditionRefused(*first, count, report)
     return report
 
 
