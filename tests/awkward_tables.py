@@ -59,7 +59,7 @@ BAD_FIELDS = {
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {name: [] for name in SCHEMAS})
+    return write_tables(folder, {name: [] for name in SCHEMAS})
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -70,7 +70,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         for month, minute in [("2022-03", 1), ("2022-03", 2), ("2022-05", 1), ("2023-01", 2), ("", 3)]
         for trip in pick.sample(green, 60) + _trips(pick, GREEN, 5)
     ]
-    return _write(
+    return write_tables(
         folder,
         {
             "yellow_tripdata": _trips(pick, YELLOW, 900),
@@ -85,7 +85,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
-def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), table_path(str(folder), name))
     return str(folder)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import rows_of, serving, write_files
 from tripyard.errors import SettingsError, SourceError
-from tripyard.jobs import convert, ingest
+from tripyard.jobs import convert, inferred, ingest
 from tripyard.jobs.loading import describe_table, reset_table
 from tripyard.sinks.database import EmbeddedDatabase
 from tripyard.sources import downloads
@@ -63,7 +63,7 @@ def test_a_reload_previews_and_then_replaces(spark, lake, tmp_path, caplog):
 def test_a_broken_edition_leaves_the_zone_table_alone(spark, lake, tmp_path):
     def reload(edition: str, text: str) -> list[tuple]:
         source = write_files(tmp_path / edition, {"zones.csv": text})
-        return rows_of(ingest.reload_latest_edition(spark, "zone", source, lake, "zones").table.read(), "Zone")
+        return rows_of(ingest.reload_editions(spark, "zone", source, lake, "zones").table.read(), "Zone")
 
     assert reload("1", 'LocationID,Zone\n1,"Open') == []
     assert reload("2", "LocationID,Zone\n1,Old") == [("Old",)]
@@ -100,3 +100,49 @@ def test_a_reset_table_is_empty_and_takes_appends(spark, lake):
     assert rows_of(describe_table(table)) == [(0, "Miles", "double", 0), (1, "flag", "string", 0)]
     table.append(trips)
     assert rows_of(table.read()) == [(0.0, "N"), (1.0, "N")]
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_similar_unknown_names_stay_apart_over_appends(spark, lake, tmp_path, order):
+    texts = ["LocationID,fee %\n1,percent", "LocationID,fee $,fee %\n2,dollars,percent"]
+    for number in order:
+        report = ingest.ingest_csv(spark, "zone", write_files(tmp_path / str(number), {"a.csv": texts[number]}), lake)
+    stored = report.table.read()
+    fees = [{value for (value,) in rows_of(stored, name)} for name in stored.columns if name.startswith("fee")]
+    assert sorted(fees, key=len) == [{"percent"}, {None, "dollars"}]
+
+
+def test_a_parquet_source_that_holds_no_lines_changes_nothing(spark, lake, folders):
+    lake.table("zones").replace(spark.range(5))
+    with pytest.raises(SourceError, match="not a table of lines"):
+        ingest.reload_table(spark, "zone", f"{folders['awkward']}/taxi_zone_lookup.parquet", lake, "zones")
+    assert lake.read("zones").count() == 5
+
+
+def test_converting_many_files_again_takes_few_statements_and_empties_emptied_ones(spark, lake, tmp_path, statements):
+    files = {f"{number}/é.csv": f"LocationID\n{number}" for number in range(30)}
+    convert.convert_csv(spark, "zone", write_files(tmp_path / "1", files), lake, "zones")
+    statements.clear()
+    again = write_files(tmp_path / "2", files | {"0/é.csv": "LocationID"})
+    outputs = convert.convert_csv(spark, "zone", again, lake, "zones").table.read()
+    assert rows_of(outputs, "LocationID") == list(zip(range(1, 30)))
+    assert len(outputs.inputFiles()) == 30 and len(statements) == 4
+
+
+def test_an_inferred_load_defines_and_indexes_its_database_table(spark, tmp_path):
+    files = {"a.csv": "Seats,fare,At\n1,2,2021-01-01 00:00:00", "b.csv.gz": "fare\n.5", "c.csv": "Seats,At\nx,soon"}
+    database = EmbeddedDatabase.create(spark)
+    load = inferred.load_inferred(spark, write_files(tmp_path, files), database, "rides", ["At"])
+    assert rows_of(database.read("rides")) == [(0, None, 0.5, None), (0, 1, 2.0, datetime(2021, 1, 1))]
+    assert load.definition == (
+        'CREATE TABLE rides (\n  "index" BIGINT,\n  "Seats" BIGINT,\n  "fare" FLOAT(53),\n'
+        '  "At" TIMESTAMP WITHOUT TIME ZONE\n);\nCREATE INDEX ix_rides_index ON rides ("index");'
+    )
+    assert '"fare" DOUBLE PRECISION' in load.report.table.definition(load.columns.schema)
+    indexes = spark.read.jdbc(database.url, "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES) AS names")
+    assert ("IX_RIDES_INDEX",) in rows_of(indexes)
+
+
+def test_an_inferred_load_needs_no_time_columns(spark, lake, tmp_path):
+    load = inferred.load_inferred(spark, write_files(tmp_path, {"a.csv": "at\n2021-01-01 00:00:00"}), lake, "rides")
+    assert rows_of(load.report.table.read()) == [(0, "2021-01-01 00:00:00")]

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tripyard.datasets import DATASETS
 from tripyard.errors import SettingsError, TripyardError, first_message
-from tripyard.jobs import convert, ingest, publish, questions
+from tripyard.jobs import backfill, convert, inferred, ingest, publish, questions
 from tripyard.jobs.loading import replace_rows
 from tripyard.session import build_session
 from tripyard.sinks.base import Store
@@ -42,16 +42,35 @@ def _store(spark: SparkSession, given: Arguments) -> Store:
 
 def _ingest(spark: SparkSession, given: Arguments) -> None:
     """Append CSV files to a table."""
-    job = ingest.ingest_with_quarantine if given.quarantine else ingest.ingest_csv
+    job = ingest.ingest_with_quarantine if given.quarantine else partial(ingest.ingest_csv, lenient=given.lenient)
     job(spark, given.kind, given.source, _store(spark, given), given.table)
 
 
 def _reload(spark: SparkSession, given: Arguments) -> None:
     """Replace a table with CSV files."""
-    job = ingest.reload_latest_edition if given.latest else partial(ingest.reload_table, trial=given.trial)
+    job = ingest.reload_editions if given.latest else partial(ingest.reload_table, trial=given.trial)
     job(spark, given.kind, given.source, _store(spark, given), given.table)
 
 
+def _infer(spark: SparkSession, given: Arguments) -> None:
+    """Replace a table with CSV files of any columns, inferring their types."""
+    inferred.load_inferred(spark, given.source, _store(spark, given), given.table, given.time)
+
+
+def _backfill(spark: SparkSession, given: Arguments) -> None:
+    """Download and append the listed CSV and Parquet files that no earlier run has loaded."""
+    tables = backfill.open_backfill(_lake(spark, given), DATASETS[given.kind], given.table)
+    report = backfill.run_backfill(tables, spark.read.text(given.urls).toDF("url"), backfill.live_server())
+    if missing := report.files.count():
+        raise TripyardError(f"{missing} files are still missing; {tables.ledger.name} says why")
+
+
+def _superseded(spark: SparkSession, given: Arguments) -> None:
+    """List the folders that a table no longer reads, for your retention policy to remove."""
+    for folder in _lake(spark, given).superseded(given.table):
+        print(folder)
+
+
 def _watch(spark: SparkSession, given: Arguments) -> None:
     """Append the CSV files that are new in a folder."""
     ingest_arrivals(spark, given.kind, given.source, _lake(spark, given), given.table)
@@ -144,16 +163,28 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=100, help="how many rows to print")
         return added
 
-    load("ingest", _ingest, jdbc=True, sources="+").add_argument(
-        "--quarantine", action="store_true", help="set bad records aside instead of refusing their files"
-    )
+    rules = load("ingest", _ingest, jdbc=True, sources="+").add_mutually_exclusive_group()
+    rules.add_argument("--quarantine", action="store_true", help="set bad records aside instead of refusing files")
+    rules.add_argument("--lenient", action="store_true", help="also take 1.0, 1e3, ISO times and quoted line breaks")
     way = load("reload", _reload, jdbc=True, sources="+").add_mutually_exclusive_group()
-    way.add_argument("--latest", action="store_true", help="the files are editions; load only the newest usable one")
+    way.add_argument("--latest", action="store_true", help="the files are editions, which replace the table in turn")
     way.add_argument("--trial", action="store_true", help="first replace the table with a few records, and show them")
     load("watch", _watch)
     load("convert", _convert, sources="+")
     load("consolidate", _consolidate)
 
+    undeclared = command("infer", _infer, jdbc=True)
+    undeclared.add_argument("source", nargs="+")
+    undeclared.add_argument("--table", required=True)
+    undeclared.add_argument("--time", action="append", default=[], help="a column of times; may be repeated")
+
+    history = command("backfill", _backfill)
+    history.add_argument("kind", choices=["yellow", "green"])
+    history.add_argument("urls", help="a text file with one URL per line")
+    history.add_argument("--table", required=True)
+
+    command("superseded", _superseded).add_argument("table")
+
     one = command("publish", _publish)
     one.add_argument("kind", choices=DATASETS)
     one.add_argument("source", help="for trips, a path or URL with {year} and {month}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.datasets import BIGINT, DOUBLE, GREEN, ROUTE, WALL_CLOCK, schema_of
-from tripyard.jobs import fleet_files
+from tripyard.jobs import backfill, fleet_files
 from tripyard.sinks.lake import scratch_lake
 from tripyard.sources.downloads import replay
 from tripyard.sources.tables import read_table
@@ -76,3 +76,12 @@ def union_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fleets whose files all share one schema, and return the verdict on each file."""
     responses = read_table(spark, data_dir, "fetch_responses")
     return fleet_files.merge_matching_folders(responses, scratch_lake(spark).table("fleet_trips")).files
+
+
+def fleet_backfill_job(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Load all fleets' files over some runs against the logged server, and say how each URL fared."""
+    responses = read_table(spark, data_dir, "fetch_responses")
+    tables, server = backfill.open_backfill(scratch_lake(spark), GREEN), backfill.logged_server(responses)
+    for _ in range(runs):
+        backfill.run_backfill(tables, responses.select("url"), server)
+    return backfill.describe_backfill(tables)

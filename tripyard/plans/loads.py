@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.datasets import DATASETS, GREEN, YELLOW, ZONE, Dataset
-from tripyard.jobs import ingest, publish, questions
-from tripyard.plans.sql_parts import columns_of, csv_tables
+from tripyard.jobs import inferred, ingest, publish, questions, zone_history
+from tripyard.plans.sql_parts import ALL_TRIPS, MISSING, columns_of, csv_tables, has_form
 from tripyard.plans.tips import DEFAULT_ZONE, max_tip_sql
 from tripyard.session import run_concurrently
 from tripyard.sinks.lake import scratch_lake
-from tripyard.sources.tables import table_path
+from tripyard.sources.tables import read_all_trips, table_path
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ RELOADED_YELLOW_SQL = _reloaded_sql(YELLOW)
 def reload_zone_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table after every edition has had its turn to replace it."""
     source = _archive(data_dir, ZONE)
-    report = ingest.reload_latest_edition(spark, "zone", source, scratch_lake(spark), "taxi_zone_lookup")
+    report = ingest.reload_editions(spark, "zone", source, scratch_lake(spark), "taxi_zone_lookup")
     return report.table.read().select("index", *ZONE.columns)
 
 
@@ -91,7 +91,7 @@ RELOADED_ZONES_SQL = f'WITH {csv_tables(ZONE)} SELECT "index", {columns_of(ZONE)
 
 
 def zone_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published zone table. A refused newest edition fails its run, and the table keeps the last good one."""
+    """The published zone table. A refused edition fails its run, and the table keeps the last good one."""
     lake = scratch_lake(spark)
     try:
         report = publish.publish_zone_lookup(spark, _archive(data_dir, ZONE), lake.root, lake.database)
@@ -109,7 +109,7 @@ def csv_to_max_tip_job(spark: SparkSession, data_dir: str, zone: str = DEFAULT_Z
     lake = scratch_lake(spark)
     loads = [
         lambda: ingest.reload_table(spark, "green", _archive(data_dir, GREEN), lake, "green_taxi_data", trial=False),
-        lambda: ingest.reload_latest_edition(spark, "zone", _archive(data_dir, ZONE), lake, "taxi_zone_lookup"),
+        lambda: ingest.reload_editions(spark, "zone", _archive(data_dir, ZONE), lake, "taxi_zone_lookup"),
     ]
     trips, zones = run_concurrently(spark, lambda load: load().table.name, loads)
     return questions.show_max_tip_dropoffs(spark, trips, zones, zone)
@@ -147,3 +147,70 @@ QUARANTINE_SQL = f"""WITH {csv_tables(YELLOW)}
 SELECT file_name, line_no, line_text, if(garbled, 'garbled', 'malformed') AS reason,
        if(garbled, NULL, malformed) AS column_name
 FROM yellow_records WHERE bad"""
+
+
+def inferred_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the green CSV files as if their types were unknown, and profile each column of the written table."""
+    source, times = _archive(data_dir, GREEN), [GREEN.pickup, GREEN.dropoff]
+    return inferred.profile_columns(inferred.load_inferred(spark, source, scratch_lake(spark), "green_data", times))
+
+
+_IS_TIME = f"column_name IN ('{GREEN.pickup}', '{GREEN.dropoff}')"
+
+INFERRED_TABLE_SQL = f"""WITH {csv_tables(GREEN)},
+cells AS (
+    SELECT * FROM (SELECT file_name, unnest(names) AS column_name, unnest(fields) AS field FROM green_records)
+    WHERE field NOT IN {MISSING}
+),
+usable AS (
+    SELECT file_name FROM green_headers
+    EXCEPT SELECT file_name FROM green_records WHERE garbled
+    EXCEPT SELECT file_name FROM cells WHERE {_IS_TIME} AND NOT {has_form("field", "TIMESTAMP")}
+),
+measured AS (
+    SELECT column_name, count(field) AS n_values,
+           CASE WHEN {_IS_TIME} THEN 1 WHEN bool_and({has_form("field", "BIGINT")}) THEN 2
+                WHEN bool_and({has_form("field", "DOUBLE")}) IS NOT FALSE THEN 3 ELSE 4 END AS kind,
+           [count(DISTINCT field), count(DISTINCT TRY_CAST(field AS BIGINT)),
+            count(DISTINCT TRY_CAST(field AS DOUBLE)), count(DISTINCT field)] AS distinct_values,
+           round(sum(TRY_CAST(field AS DOUBLE)), 2) AS total
+    FROM (SELECT file_name, unnest(names) AS column_name FROM green_headers SEMI JOIN usable USING (file_name))
+    LEFT JOIN cells USING (file_name, column_name) GROUP BY column_name
+)
+SELECT column_name, ['timestamp_ntz', 'bigint', 'double', 'string'][kind] AS data_type,
+       ['TIMESTAMP WITHOUT TIME ZONE', 'BIGINT', 'FLOAT(53)', 'TEXT'][kind] AS sql_type,
+       (SELECT count(*) FROM green_records SEMI JOIN usable USING (file_name)) - n_values AS n_null, n_values,
+       distinct_values[kind] AS n_distinct, if(kind IN (2, 3), total, NULL) AS value_sum
+FROM measured"""
+
+
+def zone_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each zone over the archived editions, with the trips that began and ended in it at the time."""
+    trips, lake = read_all_trips(spark, data_dir), scratch_lake(spark)
+    history = zone_history.write_zone_history(spark, _archive(data_dir, ZONE), trips, lake)
+    return zone_history.count_trips_by_version(history)
+
+
+def _trips_in_version(zone: str, time: str) -> str:
+    holds = f"{time}::DATE >= valid_from AND coalesce({time}::DATE < valid_to, true)"
+    return f"(SELECT count(*) FROM all_trips WHERE {zone} = LocationID AND {holds})"
+
+
+ZONE_VERSIONS_SQL = rf"""WITH {ALL_TRIPS}, {csv_tables(ZONE)},
+editions AS (
+    SELECT file_name, TRY_CAST(left(file_name, 10) AS DATE) AS issued, row_number() OVER (ORDER BY file_name) AS n
+    FROM zone_accepted
+    WHERE regexp_full_match(file_name, '\d{{4}}-\d\d-\d\d/taxi_zone_lookup\.csv') AND issued >= '0001-01-01'
+),
+listed AS (
+    SELECT LocationID, n, issued, min(concat(Borough, '/', Zone)) AS label
+    FROM zone_records JOIN editions USING (file_name) WHERE LocationID IS NOT NULL GROUP BY ALL
+),
+runs AS (
+    SELECT LocationID, label, min(issued) AS valid_from, max(n) + 1 AS n
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY LocationID, label ORDER BY n) AS run FROM listed)
+    GROUP BY LocationID, label, run
+)
+SELECT *, {_trips_in_version("PULocationID", "pickup_datetime")} AS pickups,
+       {_trips_in_version("DOLocationID", "dropoff_datetime")} AS dropoffs
+FROM (SELECT LocationID, valid_from, issued AS valid_to, label FROM runs LEFT JOIN editions USING (n))"""
