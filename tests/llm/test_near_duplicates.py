@@ -79,7 +79,8 @@ def test_groups_of_many_blocks_lose_no_link(spark):
     for group, node, value in members:
         by_group[group].append((node, int(value)))
     links = [(a, b) for rows in by_group.values() for (a, x), (b, y) in combinations(rows, 2) if abs(x - y) <= 1]
-    found = components_within_groups(frame_of(spark, "group long, node long, payload string", members), within_one, 2**17)
+    grouped = frame_of(spark, "group long, node long, payload string", members)
+    found = components_within_groups(grouped, within_one, block_bytes=2**17)
     assert dict(rows_of(found.frame)) == least_reachable({node for link in links for node in link}, links)
 
 

@@ -64,7 +64,8 @@ def test_small_items_take_the_tightest_gap():
 
 @pytest.mark.parametrize(("name", "word_by_word"), [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name, word_by_word):
-    texts = [*ODD_TEXTS, " ", "it's e\u0301 \u0301 a<|endoftext|>b", "a " * 2047, "a " * 2048, "ab" * 900, text_of(0, 30_000)]
+    texts = [*ODD_TEXTS, " ", "it's e\u0301 \u0301 a<|endoftext|>b"]
+    texts += ["a " * 2047, "a " * 2048, "ab" * 900, text_of(0, 30_000)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     docs = with_clashes(frame_of(spark, "doc_id long, text string", rows), ["ids", "length", "piece"])
     assert rows_of(tokenize(docs, tokenizer_file(name), word_by_word=word_by_word)) == plain_pieces(rows, name)

@@ -33,7 +33,8 @@ def test_sites_improve_on_weak_evidence_when_they_really_differ(spark):
 def test_sparse_groups_shrink_towards_their_parents(spark):
     groups = [("good", "a", 200, 6), ("bad", "a", 200, -6), ("sparse", "a", 1, -6), ("good", "spam", 40, -6)]
     rows = [(None, host, path, evidence) for host, path, count, evidence in groups for _ in range(count)]
-    asked = [("bad", "a"), ("good", "spam"), ("sparse", "a"), ("new", None), ("good", "new"), ("good", "a"), (None, "a")]
+    asked = [("bad", "a"), ("good", "spam"), ("sparse", "a"), ("new", None)]
+    asked += [("good", "new"), ("good", "a"), (None, "a")]
     rows += [(n, host, path, 0) for n, (host, path) in enumerate(asked)]
     pooled = pool_evidence(frame_of(spark, EVIDENCE, rows), 0.5).where("doc_id IS NOT NULL")
     *scores, without_host = (score for _, score in rows_of(pooled, "doc_id", "score"))
@@ -55,5 +56,6 @@ def test_odd_repeated_and_long_rows_are_each_scored(spark):
 
 def test_without_labels_everything_is_kept_and_no_rows_give_no_rows(spark):
     model = fit_quality(docs_of(spark, []), frame_of(spark, LABELS, []))
-    assert rows_of(classify_quality(frame_of(spark, DOCS, [(0, "a", "b", "c")]), model), "score", "kept") == [(0.5, True)]
+    scored = classify_quality(frame_of(spark, DOCS, [(0, "a", "b", "c")]), model)
+    assert rows_of(scored, "score", "kept") == [(0.5, True)]
     assert classify_quality(frame_of(spark, DOCS, []), model).count() == 0

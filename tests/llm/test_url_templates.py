@@ -20,7 +20,8 @@ def plain_ruling(page_id: int | None, url: str | None) -> tuple:
 
 def test_rules_fit_whole_labels_and_the_longest_wins(spark):
     urls = [
-        *[None, "", "example.org/es/", "://", "a://ORG/", "a://org", "a://borg/", "a://org:80/", "a://É.Example.Org/es/"],
+        *[None, "", "example.org/es/", "://", "a://ORG/", "a://org", "a://borg/"],
+        *["a://org:80/", "a://É.Example.Org/es/"],
         *["x?y://b.com/de/z://c.org/", "a://example.org/en/19#/", "a://example.org/en/2?q", "a://example.org/ES/"],
         *["a://notexample.org/es/", "a://b.com?/de/", "a://b.com/fr/\n/x", "a://deep.net" + "/a1" * 5000],
     ]

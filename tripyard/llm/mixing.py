@@ -204,8 +204,8 @@ def _draw_counts(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, see
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             slots = min(shard_blocks, total - shard * shard_blocks)
             drawn = np.random.default_rng([seed, shard]).multinomial(slots, quotas / total) if slots > 0 else quotas
-            present = np.flatnonzero(drawn)
-            yield pa.record_batch({"shard": np.full_like(present, shard), "source_no": present, "drawn": drawn[present]})
+            used = np.flatnonzero(drawn)
+            yield pa.record_batch({"shard": np.full_like(used, shard), "source_no": used, "drawn": drawn[used]})
 
     tasks = math.ceil((shards + 1) / _ROWS_PER_BUCKET)
     return spark.range(0, shards + 1, 1, tasks).mapInArrow(draw, "shard long, source_no long, drawn long")

@@ -85,7 +85,8 @@ def filter_urls(
 def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     host, path = (f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, {group})" for group in (1, 2))
     cases = [
-        f"""WHEN endswith('.' || host, {ascii_lower(literal("." + rule.host))}) AND startswith(path, {literal(rule.path)})
+        f"""WHEN endswith('.' || host, {ascii_lower(literal("." + rule.host))})
+                AND startswith(path, {literal(rule.path)})
             THEN struct({literal(rule.host + rule.path)} AS rule, {literal(rule.verdict)} AS verdict)"""
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     ]
@@ -137,4 +138,5 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     members = join_lookup(siblings, Lookup.computed(pools.where("merges")), [*node, "pool"])
     renamed = Lookup.computed(members.where(f"labelled < {settings.min_labels} OR {alike}").select(*branch, "name"))
     extended = "if(segment = '', template, template || '/' || coalesce(name, segment)) AS template"
-    return materialize(join_lookup(shapes, renamed, branch, "left").selectExpr("* EXCEPT (template, segment, name)", extended))
+    joined = join_lookup(shapes, renamed, branch, "left")
+    return materialize(joined.selectExpr("* EXCEPT (template, segment, name)", extended))
