@@ -4,7 +4,7 @@ import re
 
 from tests.llm.corpus import lower_ascii, stored_rows, with_clashes
 from tests.support import frame_of, in_order, rows_of
-from tripyard.llm.queries import URL_RULES, url_verdicts
+from tripyard.llm.queries import UNWANTED_TOPICS, URL_RULES, url_verdicts
 from tripyard.llm.url_templates import Rule, TreeSettings, filter_urls
 
 PAGES = "page_id long, url string"
@@ -32,9 +32,13 @@ def test_rules_fit_whole_labels_and_the_longest_wins(spark):
     assert judged.where("host = 'deep.net'").first().template == "/a{n}/a{n}/**"
 
 
-def test_stored_pages_follow_the_rules(spark, folders):
-    expected = [plain_ruling(page["page_id"], page["url"]) for page in stored_rows(folders["sf0.1"], "pages")]
-    assert [row[:5] for row in rows_of(url_verdicts(spark, folders["sf0.1"]))] == sorted(expected)
+def test_stored_pages_follow_the_rules_and_templates_block_only_unwanted_sites(spark, folders):
+    expected = sorted(plain_ruling(page["page_id"], page["url"]) for page in stored_rows(folders["sf0.1"], "pages"))
+    found = rows_of(url_verdicts(spark, folders["sf0.1"]))
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    by_template = [row for row, plain in zip(found, expected, strict=True) if row[4] != plain[4]]
+    unwanted = [row for row in found if row[3] is None and set(re.split("[.-]", row[1])) & set(UNWANTED_TOPICS)]
+    assert set(by_template) <= set(unwanted) and len(by_template) > 0.7 * len(unwanted)
 
 
 def test_templates_carry_labels_to_unlabelled_pages_of_their_own_host(spark):
@@ -56,11 +60,9 @@ def test_templates_carry_labels_to_unlabelled_pages_of_their_own_host(spark):
         "site.test/slots/9": ("/{casino,...}/{n}", "allow"),
         "other.test/poker/77": ("/poker/{n}", "allow"),
     }
-    urls = [*expected, *("site.test" + path for path, _ in examples)]
-    pages = frame_of(spark, PAGES, [(n, "https://" + url) for n, url in enumerate(urls)])
-    labels = [(n, label) for n, (_, label) in enumerate(examples, len(expected))]
-    rules = [Rule("allow", "site.test", "/slots/9")]
-    judged = filter_urls(pages, rules, frame_of(spark, "page_id long, label int", labels))
+    rows = [*((url, None) for url in expected), *(("site.test" + path, label) for path, label in examples)]
+    pages = frame_of(spark, f"{PAGES}, spam int", [(n, "https://" + url, spam) for n, (url, spam) in enumerate(rows)])
+    judged = filter_urls(pages, [Rule("allow", "site.test", "/slots/9")], pages["spam"] == 1)
     found = rows_of(judged, "page_id", "template", "verdict")[: len(expected)]
     assert [row[1:] for row in found] == list(expected.values())
 

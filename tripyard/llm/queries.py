@@ -4,6 +4,7 @@ import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.functions.sql import named
 from tripyard.llm.divergence import judge_quality
@@ -27,6 +28,9 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# Words by which gambling, adult, drug, loan and piracy sites advertise themselves.
+UNWANTED_TOPICS = ("casino", "poker", "bets", "betting", "porn", "xxx", "adult", "viagra", "pills", "payday", "warez")
+
 TOKENIZER_NAME = "word_bpe_49k.json"
 
 
@@ -46,8 +50,13 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by ``URL_RULES``, or else by the templates learned from their verdicts."""
-    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed: by ``URL_RULES``, or else by its template.
+
+    The stored pages have no labels, so one of ``UNWANTED_TOPICS`` in the URL stands in as a weak label. A
+    stray mention blocks nothing; a template is rejected only if most of its pages have one.
+    """
+    mentions_topic = F.col("url").rlike(f"(?i)(?<![a-z])(?:{'|'.join(UNWANTED_TOPICS)})(?![a-z])")
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, mentions_topic)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

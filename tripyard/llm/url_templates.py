@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripyard.functions.sql import literal, named
 from tripyard.llm.expressions import ascii_lower, words_of
@@ -43,21 +44,21 @@ class TreeSettings:
     min_labels: int = 3
     max_deviation: float = 2.0
     # The weight of the overall rate, in labels, and the smoothed share of bad labels that rejects a template.
-    smoothing: float = 4.0
+    smoothing: float = 2.0
     min_purity: float = 0.7
 
 
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
-    labels: DataFrame | None = None,
+    is_bad: Column | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for each row of ``pages``.
 
     The longest rule that fits a ``url`` decides, and "block" wins a tie. Any other URL is blocked if its
-    template is rejected. Templates learn from ``labels`` (``page_id``, and ``label``: 1 for a bad page)
-    and, for pages without one, from the verdicts of the rules.
+    template is rejected. Templates learn from the verdicts of the rules, and from the label ``is_bad``,
+    a condition on the columns of ``pages`` that is null for an unlabelled page.
 
     Numbers and ids in paths become ``{n}`` and ``{id}``. Each host's tree is then built level by level:
     many rare siblings become ``*``, and siblings whose shares of bad labels are statistically alike merge
@@ -66,17 +67,14 @@ def filter_urls(
     The tree is built on counts per distinct path shape; no host's URLs are ever gathered.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows and null ids each get
-    their row. Null labels are ignored, and of conflicting ones 1 wins. Other columns are ignored. No
-    rows give no rows.
+    their row. A page counts as bad if either its label or its rule says so. Other columns are ignored.
+    No rows give no rows.
     """
-    urls = _apply_rules(pages.select("page_id", "url"), rules)
+    label = (F.lit(None) if is_bad is None else is_bad).cast("boolean").cast("int")
+    urls = _apply_rules(pages.select("page_id", "url", label.alias("label")), rules)
     generalised = f"regexp_replace(regexp_replace(path, {_IDENTIFIER}, '{{id}}'), {_NUMBER}, '{{n}}')"
     urls = urls.selectExpr("*", f"array_join({words_of(generalised, '/')}, '/') AS shape")
-    examples = urls.selectExpr("*", "int(NULL) AS label")
-    if labels is not None:
-        known = Lookup.computed(labels.groupBy("page_id").agg(*named(label="max(int(boolean(label)))")))
-        examples = join_lookup(urls, known, ["page_id"], "left")
-    examples = examples.selectExpr("host", "shape", "coalesce(label, int(ruling.verdict = 'block')) AS label")
+    examples = urls.selectExpr("host", "shape", "greatest(label, int(ruling.verdict = 'block')) AS label")
     judged = join_lookup(urls, _learn_templates(examples, settings), ["host", "shape"], "left")
     verdict = "coalesce(ruling.verdict, if(rejected, 'block', 'allow')) AS verdict"
     return judged.selectExpr("page_id", "host", "path", "ruling.rule", verdict, "template", "purity")
@@ -91,7 +89,8 @@ def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     ]
     ruling = f"CASE {' '.join(cases)} END" if cases else "cast(NULL AS struct<rule: string, verdict: string>)"
-    return pages.select("page_id", *named(host=ascii_lower(host), path=path)).selectExpr("*", f"{ruling} AS ruling")
+    split = pages.select("page_id", "label", *named(host=ascii_lower(host), path=path))
+    return split.selectExpr("*", f"{ruling} AS ruling")
 
 
 def _learn_templates(examples: DataFrame, settings: TreeSettings) -> Lookup:
