@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, docs_of, lower_ascii, prose, split_words, stored_rows, text_of, with_clashes
 from tests.support import frame_of, rows_of
 from tripyard.llm import setsketch
-from tripyard.llm.linking import components_within_groups, connected_components
+from tripyard.llm.linking import MEMBER_BYTES, components_within_groups, connected_components
 from tripyard.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tripyard.llm.queries import near_duplicates
 from tripyard.operators import joins
@@ -104,6 +104,20 @@ def test_odd_texts_chains_and_a_crowd_near_the_threshold_without_broadcasts(spar
     assert rows_of(found) == all_pairs_groups(dict(enumerate(texts)), 3, 85)
 
 
+def test_pages_on_one_template_form_no_group_beyond_a_block(spark, monkeypatch):
+    group_sizes = []
+
+    def note_sizes(members, *arguments):
+        group_sizes.extend(size for _, size in members.groupBy("group").count().collect())
+        return components_within_groups(members, *arguments)
+
+    monkeypatch.setattr("tripyard.llm.near_duplicates.components_within_groups", note_sizes)
+    pages = [f"{text_of(0, 100)} {' '.join(f'{page}.{n}' for n in range(25))}" for page in range(600)]
+    found = find_near_duplicates(docs_of(spark, [*pages, pages[7] + " more"]), 3, 85, block_bytes=2**18)
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(600, 7)]
+    assert max(group_sizes) <= 2**18 // MEMBER_BYTES
+
+
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     one, other = text_of(0, 50), text_of(1, 50)
     rows = [(5, one), (5, one), (3, one.upper()), (None, other), (7, other), (7, None), (8, None), (9, None)]

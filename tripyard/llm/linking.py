@@ -18,7 +18,8 @@ Judge = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 BLOCK_BYTES = 4 * 2**20
 
 # What a member counts for besides its payload, which bounds a block's rows as well as its bytes.
-_MEMBER_BYTES = 8 * 2**10
+MEMBER_BYTES = 8 * 2**10
+
 _MEMBERS_PER_BRIDGE = 8
 _LINKS_PER_BATCH = 10_000
 
@@ -34,7 +35,7 @@ def components_within_groups(members: DataFrame, judge: Judge, block_bytes: int
     mass of similar rows at linear cost. Then the strays, those outside their group's largest
     component, visit every block of the group; nothing else can still add a link.
     """
-    members = materialize(members.selectExpr("*", f"octet_length(payload) + {_MEMBER_BYTES}L AS weight"))
+    members = materialize(members.selectExpr("*", f"octet_length(payload) + {MEMBER_BYTES}L AS weight"))
     blocks_needed = f"least(count(*), ceil(sum(weight) / {block_bytes}))"
     sizes = members.groupBy("group").agg(*named(blocks=blocks_needed))
     large = Lookup.computed(sizes.where("blocks > 1"), groups="count(*)")

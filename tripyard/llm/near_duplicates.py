@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tripyard.functions.sql import named
 from tripyard.llm import setsketch
 from tripyard.llm.documents import one_row_per_id
-from tripyard.llm.linking import BLOCK_BYTES, Judge, components_within_groups
+from tripyard.llm.linking import BLOCK_BYTES, MEMBER_BYTES, Judge, components_within_groups
 from tripyard.llm.words import Words, scramble, small_batches
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.partitioning import spread
@@ -33,7 +33,8 @@ def find_near_duplicates(
     group is everything that links connect.
 
     1. Each text is sketched. Documents with equal sets go on as one.
-    2. Sketches that agree in a band of registers share a bucket.
+    2. Sketches that agree in a band of registers share a bucket. Crowded buckets shed the documents
+       that have too many shingles of their own to be linked, as pages on one template do.
     3. Inside buckets, the joint likelihood estimate joins the sketches that may be similar into families.
     4. Inside families, links are confirmed on the full sets. Only these documents' texts are shuffled.
 
@@ -53,8 +54,14 @@ def find_near_duplicates(
     copied = Lookup.computed(by_set.where("n > 1").drop("n"))
     sketches = join_lookup(sketches, copied, ["set_hash"], "left").selectExpr("*", "nvl(original, doc_id) AS node")
 
-    buckets = _buckets(sketches.where("node = doc_id AND n_shingles > 0"), bands, band_width)
+    originals = sketches.where("node = doc_id AND n_shingles > 0")
+    members, largest_bucket = _buckets(originals, bands, band_width)
+    if largest_bucket > (crowd := block_bytes // MEMBER_BYTES):
+        members = _without_loners(members, crowd, texts, shingle_words, min_percent)
+    payloads = originals.selectExpr("node", "concat(unhex(lpad(hex(n_shingles), 16, '0')), registers) AS payload")
+    buckets = members.select("group", "node").join(payloads.hint("merge"), "node")
     families = components_within_groups(buckets, _may_be_similar(min_percent, miss_rate), block_bytes)
+
     suspects = texts.selectExpr("doc_id AS node", "text AS payload").join(families.hinted, "node")
     suspects = suspects.withColumnRenamed("component", "group")
     components = components_within_groups(suspects, _is_similar(shingle_words, min_percent), block_bytes)
@@ -102,15 +109,38 @@ def _sketch(texts: DataFrame, width: int) -> DataFrame:
     return spread(texts).mapInArrow(sketch, "doc_id long, n_shingles long, set_hash binary, registers binary")
 
 
-def _buckets(sketches: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """The members of each bucket that has several. Of buckets with the same members, one is enough."""
+def _buckets(sketches: DataFrame, bands: int, band_width: int) -> tuple[DataFrame, int]:
+    """The members of each bucket that has ``n`` > 1, and the largest n. Of equal buckets, one is enough."""
     banded = sketches.selectExpr("node", "registers", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(registers, 1 + band * {2 * band_width}, {2 * band_width})) AS group"
     )
     shared = banded.groupBy("group").agg(*named(n="count(*)", members="bit_xor(xxhash64(node))")).where("n > 1")
-    needed = Lookup.computed(shared.groupBy("n", "members").agg(*named(group="min(group)")).select("group"))
-    payloads = sketches.selectExpr("node", "concat(unhex(lpad(hex(n_shingles), 16, '0')), registers) AS payload")
-    return join_lookup(banded, needed, ["group"], "semi").join(payloads.hint("merge"), "node")
+    distinct = shared.groupBy("n", "members").agg(*named(group="min(group)")).drop("members")
+    needed = Lookup.computed(distinct, largest="coalesce(max(n), 0)")
+    return join_lookup(banded, needed, ["group"]), needed.measures["largest"]
+
+
+def _without_loners(members: DataFrame, crowd: int, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Take from buckets of over ``crowd`` members those that cannot be linked there, at linear cost.
+
+    A document that shares less than ``min_percent`` of its shingles with all other members of such
+    buckets together shares less with each one of them.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = shingle_sets(batch["text"], width)
+            sizes = np.array([len(shingles) for shingles in sets])
+            owners = {"node": np.repeat(batch["node"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
+            yield pa.record_batch({**owners, "shingle": np.concatenate(sets).view(np.int64)})
+
+    crowded = Lookup.computed(members.where(f"n > {crowd}").select("node").distinct())
+    uses = spread(texts.withColumnRenamed("doc_id", "node").join(crowded.hinted, "node", "semi"))
+    users = uses.mapInArrow(list_shingles, "node long, size long, shingle long").groupBy("shingle")
+    unshared = users.agg(*named(users="count(*)", node="min(node)", size="min(size)")).where("users = 1")
+    owners = unshared.groupBy("node", "size").agg(*named(is_loner=f"100 * (size - count(*)) < {min_percent} * size"))
+    loners = Lookup.computed(owners.where("is_loner").drop("size"))
+    return members.join(loners.hinted, "node", "left").where(f"n <= {crowd} OR is_loner IS NULL")
 
 
 def _may_be_similar(min_percent: int, miss_rate: float) -> Judge:
