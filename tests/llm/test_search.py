@@ -73,7 +73,8 @@ def test_block_maxima_spare_documents_their_scoring(every_nth_term, most_scored)
     having = Counter(term for terms, _ in documents for term in terms.tolist())
     terms = documents[7][0][::every_nth_term].copy()
     weights = [float(round(math.log(4000 / having[term]) + 1)) for term in terms.tolist()]
-    shard = Shard(build_shard(range(4000), documents), Bm25(), 80.0)
-    (hits,) = shard.search(pa.record_batch({"query_id": [0], "terms": [terms], "weights": [weights], "floor": [0.0]}), 5)
+    weighted = [pa.record_batch({"term": terms, "weight": weights})]
+    shard = Shard(build_shard(range(4000), documents), Bm25(), 80.0, weighted)
+    (hits,) = shard.search(pa.record_batch({"query_id": [0], "terms": [terms], "floor": [0.0]}), 5)
     assert hits["doc_id"][0].as_py() == 7 and len(hits) == 5
     assert shard.scored_docs < most_scored

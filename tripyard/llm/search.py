@@ -1,7 +1,9 @@
 """Exact BM25 top-k search over a sharded inverted index."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tripyard.functions.sql import named
 from tripyard.llm.documents import one_row_per_id
-from tripyard.llm.wand import MAX_SHARD_DOCS, SHARD_SCHEMA, WEIGHT_STEPS, Bm25, Shard, build_shard
+from tripyard.llm.wand import MAX_SHARD_DOCS, SHARD_SCHEMA, Bm25, Shard, build_shard
 from tripyard.llm.words import WordCache, Words, small_batches
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.partitioning import spread
@@ -21,13 +23,15 @@ from tripyard.sources.transfer import open_storage
 from tripyard.storage import Storage, escape_glob
 from tripyard.workspace import materialize, scratch_folder
 
-SHARD_POSTINGS = 3_000_000
+SHARD_POSTINGS = 4_000_000
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
 # Each wave of shards brings the number searched to this multiple.
 _WAVE_GROWTH = 6
 
+_QUERIES_PER_BATCH, _WEIGHTS_PER_BATCH = 1024, 2**18
+
 # Every shard is a row group of its own, so that no reader holds several.
 _ROW_PER_GROUP = {"parquet.block.size": 1, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
@@ -45,7 +49,7 @@ class Index:
 def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Index:
     """Index every term of every ``text``: its runs of letters and digits, in lower case.
 
-    Each task turns the documents that it reads into shards of about ``shard_postings``, so nothing is
+    Each task turns the documents that it reads into shards of up to ``shard_postings``, so nothing is
     shuffled and a frequent term's list is spread over all shards.
 
     A null or empty text counts as a document without terms. Null and repeated ids follow
@@ -56,11 +60,15 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Index:
         doc_ids, documents, postings = [], [], 0
         for doc_id, terms in _terms(batches):
             doc_ids.append(doc_id)
-            documents.append(np.unique(terms, return_counts=True))
-            postings += len(documents[-1][0])
+            distinct, counts = np.unique(terms, return_counts=True)
+            documents.append((distinct, counts.astype(np.uint32)))
+            postings += len(distinct)
             if postings >= shard_postings or len(doc_ids) == MAX_SHARD_DOCS:
-                yield build_shard(doc_ids, documents)
-                doc_ids, documents, postings = [], [], 0
+                # Every shard costs each query a fixed time, so some documents stay and the last is never tiny.
+                taken = math.ceil(len(doc_ids) * 2 / 3)
+                yield build_shard(doc_ids[:taken], documents[:taken])
+                del doc_ids[:taken], documents[:taken]
+                postings = sum(len(distinct) for distinct, _ in documents)
         if doc_ids:
             yield build_shard(doc_ids, documents)
 
@@ -75,11 +83,11 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Index:
 
 
 def search(index: Index, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
-    """The ``k`` best documents for each of ``queries`` (``doc_id``, ``text``): ``query_id``, ``rank``, ``doc_id``, ``score``.
+    """``query_id``, ``rank``, ``doc_id`` and ``score`` of the best ``k`` for each of ``queries`` (doc_id, text).
 
     A query is the set of its terms, each weighted by ln(1 + (N - n + 0.5) / (n + 0.5)) with counts from
     the whole corpus, so the shards' own best merge into exactly the overall best. Shards stay where
-    they are and stream the queries from the shared folder. They are searched in waves, and each wave
+    they are and stream queries and weights from the shared folder. They are searched in waves, and each wave
     only reports what reaches the k-th score of the waves before it.
 
     Ranks start at 1, and a tie goes to the lower id. Documents without a term of the query are never
@@ -89,13 +97,14 @@ def search(index: Index, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25()
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    weighted = _weigh(index, queries)
+    split = _split(queries)
+    weights = _share(_weights(index, split))
     best = spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS doc_id", "0D AS score")
     first, end = 0, spark.sparkContext.defaultParallelism
     while first < index.parts:
         floors = best.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
-        asked = weighted.join(floors, "query_id", "left").fillna({"floor": 0})
-        found = _search_shards(index, f"part >= {first} AND part < {end}", asked, k, scoring)
+        asked = _share(split.join(floors, "query_id", "left").fillna({"floor": 0}))
+        found = _search_shards(index, f"part >= {first} AND part < {end}", asked, weights, k, scoring)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS rank"
         ranked = found.unionByName(best.drop("rank")).selectExpr("query_id", rank, "doc_id", "score")
         best, first, end = materialize(ranked.where(f"rank <= {k}")), end, end * _WAVE_GROWTH
@@ -121,38 +130,49 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
         yield from zip(batch["doc_id"].to_pylist(), words.expand(hashes_of(words.vocabulary), "<i8"), strict=True)
 
 
-def _weigh(index: Index, queries: DataFrame) -> DataFrame:
-    """Each query's ``terms`` that the corpus has, with their ``weights``."""
-
+def _split(queries: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            distinct = [np.unique(terms) for _, terms in _terms([batch])]
-            yield pa.record_batch({"query_id": batch["doc_id"], "terms": pa.array(distinct, pa.list_(pa.int64()))})
+        for some in batched(((doc_id, np.unique(terms)) for doc_id, terms in _terms(batches)), _QUERIES_PER_BATCH):
+            query_ids, terms = zip(*some, strict=True)
+            yield pa.record_batch({"query_id": query_ids, "terms": pa.array(terms, pa.list_(pa.int64()))})
+
+    return materialize(_texts(queries).mapInArrow(split, "query_id long, terms array<long>"))
 
-    terms = materialize(_texts(queries).mapInArrow(split, "query_id long, terms array<long>"))
-    terms = terms.selectExpr("query_id", "explode(terms) AS term")
+
+def _weights(index: Index, queries: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``term`` of the queries that the corpus has."""
+    asked = Lookup.computed(queries.selectExpr("explode(terms) AS term").distinct())
     lists = index.shards.selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, docs)")
-    wanted = join_lookup(lists, Lookup.computed(terms.select("term").distinct()), ["term"], "semi")
     rarity = f"ln(1 + ({index.documents} - sum(docs) + 0.5D) / (sum(docs) + 0.5D))"
-    weights = wanted.groupBy("term").agg(*named(weight=f"ceil({rarity} * {WEIGHT_STEPS}) / {WEIGHT_STEPS}"))
-    weighted = join_lookup(terms, Lookup.computed(weights), ["term"]).groupBy("query_id")
-    pairs = weighted.agg(*named(pairs="sort_array(collect_list(struct(term, weight)))"))
-    return materialize(pairs.selectExpr("query_id", "pairs.term AS terms", "pairs.weight AS weights"))
+    return join_lookup(lists, asked, ["term"], "semi").groupBy("term").agg(*named(weight=rarity))
+
+
+def _share(frame: DataFrame) -> str:
+    """Write ``frame`` to the shared folder, for every task to :func:`_stream`."""
+    folder = Storage(frame.sparkSession).qualify(scratch_folder(frame.sparkSession, "search"))
+    frame.write.option("parquet.block.size", 8 * 2**20).parquet(folder)
+    return folder
+
+
+def _stream(folder: str, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    storage, root = open_storage(folder)
+    for entry in storage.get_file_info(fs.FileSelector(root)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=storage) as file:
+                yield from file.iter_batches(batch_rows, use_threads=False)
+
 
+def _search_shards(index: Index, wave: str, queries: str, weights: str, k: int, scoring: Bm25) -> DataFrame:
+    mean_length = index.mean_length
 
-def _search_shards(index: Index, wave: str, queries: DataFrame, k: int, scoring: Bm25) -> DataFrame:
-    spark, mean_length = queries.sparkSession, index.mean_length
-    folder = Storage(spark).qualify(scratch_folder(spark, "queries"))
-    queries.write.option("parquet.block.size", 8 * 2**20).parquet(folder)
+    def search_one(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        shard = Shard(row, scoring, mean_length, _stream(weights, _WEIGHTS_PER_BATCH))
+        for some in _stream(queries, _QUERIES_PER_BATCH):
+            yield from shard.search(some, k)
 
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_storage(folder)
-        paths = [file.path for file in storage.get_file_info(fs.FileSelector(root)) if file.extension == "parquet"]
-        for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
-            shard = Shard(row, scoring, mean_length)
-            for path in paths:
-                with pq.ParquetFile(path, filesystem=storage) as file:
-                    for some in file.iter_batches(1024, use_threads=False):
-                        yield from shard.search(some, k)
+        for batch in batches:
+            for number in range(len(batch)):
+                yield from search_one(batch[number : number + 1])
 
     return index.shards.where(wave).mapInArrow(search_each, "query_id long, doc_id long, score double")

@@ -6,11 +6,11 @@ which hold most postings, are only consulted through their maxima over blocks of
 opened at the pivots alone. Pivots are taken best first, so the score to beat rises early.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 SHARD_SCHEMA = """doc_ids array<long>, lengths array<long>, terms array<long>, list_sizes array<long>,
@@ -19,13 +19,18 @@ SHARD_SCHEMA = """doc_ids array<long>, lengths array<long>, terms array<long>, l
 # Postings number the documents of a shard in 16 bits.
 MAX_SHARD_DOCS = 2**14
 
-# Both factors of a term's score are rounded up to these steps. Sums are then exact in any order, and ties are real.
-IMPACT_STEPS, WEIGHT_STEPS = 2**20, 2**16
+# A term's score is rounded up to this step. Sums of doubles are then exact in any order, and ties are real.
+SCORE_STEP = 2.0**-24
+
+# Bounds are summed in single precision, and are widened by more than that can lose.
+_BOUND_MARGIN = 1.0001
 
 _BLOCK_DOCS = 4
-_LONG_LIST_SHARE = 0.08
+_LONG_LIST_SHARE = 0.1
 _MAX_LONG_LISTS = 384
 _QUERIES_AT_ONCE = 256
+_POSTINGS_AT_ONCE = 2**18
+_POSTING = np.dtype([("doc", "<i4"), ("score", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -60,56 +65,52 @@ def build_shard(doc_ids: Sequence[int], documents: Sequence[tuple[np.ndarray, np
 
 
 class Shard:
-    """A stored shard, prepared for scoring under the whole corpus's mean document length."""
+    """A stored shard, scored under the whole corpus's mean length and its ``weights`` (term, weight)."""
 
-    def __init__(self, row: pa.RecordBatch, scoring: Bm25, mean_length: float):
+    def __init__(self, row: pa.RecordBatch, scoring: Bm25, mean_length: float, weights: Iterable[pa.RecordBatch]):
         self._doc_ids, lengths, terms, sizes = (
             row[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
         )
-        postings = np.frombuffer(row["postings"][0].as_buffer(), "<u2")
-        frequencies = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")
+        self._terms, list_weights = pd.Index(terms), np.zeros(len(terms))
+        for some in weights:
+            lists = self._terms.get_indexer(some["term"].to_numpy())
+            list_weights[lists[lists >= 0]] = some["weight"].to_numpy()[lists >= 0]
         damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length)
-        impacts = np.ceil(frequencies * (scoring.k1 + 1) / (frequencies + damping[postings]) * IMPACT_STEPS)
-        impacts /= IMPACT_STEPS
+        postings = _scored_postings(row, np.repeat(list_weights * (scoring.k1 + 1), sizes), damping)
 
-        # A last, empty list stands for the terms that the shard does not have.
-        ends = np.concatenate([[0], sizes, [0]]).cumsum()
-        self._lists = np.append(np.argsort(terms), len(terms))
-        self._terms = np.append(np.sort(terms), np.iinfo(np.int64).max)
-        self._postings, self._impacts = _packed_lists(postings, ends), _packed_lists(impacts, ends)
+        # As Arrow byte strings, any selection of the lists is concatenated in one call.
+        ends = np.concatenate([[0], sizes]).cumsum()
+        buffers = [None, pa.py_buffer(ends * _POSTING.itemsize), pa.py_buffer(postings.view(np.uint8))]
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
 
         long_lists = np.flatnonzero(sizes > _LONG_LIST_SHARE * len(lengths))
         long_lists = long_lists[np.argsort(-sizes[long_lists])[:_MAX_LONG_LISTS]]
-        self._column_of = np.full(len(terms) + 1, -1)
+        self._column_of = np.full(len(terms), -1, np.int16)
         self._column_of[long_lists] = np.arange(len(long_lists))
-        self._blocks = -(-len(lengths) // _BLOCK_DOCS)
-        self._long = np.zeros((self._blocks * _BLOCK_DOCS, len(long_lists)))
+        blocks = -(-len(lengths) // _BLOCK_DOCS)
+        self._long = np.zeros((blocks * _BLOCK_DOCS, len(long_lists)), np.float32)
         for column, number in enumerate(long_lists):
-            part = slice(ends[number], ends[number + 1])
-            self._long[postings[part], column] = impacts[part]
-        self._block_maxima = self._long.reshape(self._blocks, _BLOCK_DOCS, len(long_lists)).max(axis=1)
+            held = postings[ends[number] : ends[number + 1]]
+            self._long[held["doc"], column] = held["score"]
+        self._block_maxima = self._long.reshape(blocks, _BLOCK_DOCS, len(long_lists)).max(axis=1) * _BOUND_MARGIN
         self.scored_docs = 0
 
     def search(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-        """For each of ``queries`` (query_id, terms, weights, floor), its best ``k`` documents that reach its floor."""
+        """For each of ``queries`` (query_id, terms, floor), its best ``k`` documents that reach its floor."""
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[first : first + _QUERIES_AT_ONCE]
-            terms, weights = (some[name].flatten().to_numpy() for name in ("terms", "weights"))
-            owners = np.repeat(np.arange(len(some)), some["terms"].value_lengths().to_numpy())
-            places = np.searchsorted(self._terms, terms)
-            lists = self._lists[np.where(self._terms[places] == terms, places, -1)]
+            lists = self._terms.get_indexer(some["terms"].flatten().to_numpy())
+            owners = np.repeat(np.arange(len(some)), some["terms"].value_lengths().to_numpy())[lists >= 0]
+            lists = lists[lists >= 0]
             columns = self._column_of[lists]
             is_long = columns >= 0
-            long_weights = np.zeros((len(some), self._long.shape[1]))
-            long_weights[owners[is_long], columns[is_long]] = weights[is_long]
-            block_bounds = long_weights @ self._block_maxima.T
-            lists, weights = pa.array(lists[~is_long]), weights[~is_long]
-            spans = pairwise(np.searchsorted(owners[~is_long], np.arange(len(some) + 1)).tolist())
+            asked = np.zeros((len(some), self._long.shape[1]), np.float32)
+            asked[owners[is_long], columns[is_long]] = 1
+            block_bounds, short_lists = asked @ self._block_maxima.T, pa.array(lists[~is_long])
+            ends = np.searchsorted(owners[~is_long], np.arange(len(some) + 1)).tolist()
             found = [
-                self._best(self._read(lists[start:end], weights[start:end]), *long_part, floor, k)
-                for (start, end), floor, *long_part in zip(
-                    spans, some["floor"].to_pylist(), long_weights, block_bounds, strict=True
-                )
+                self._best(self._read(short_lists[ends[n] : ends[n + 1]]), asked[n], block_bounds[n], floor, k)
+                for n, floor in enumerate(some["floor"].to_pylist())
             ]
             doc_ids, scores = zip(*found, strict=True)
             yield pa.record_batch({
@@ -118,37 +119,41 @@ class Shard:
                 "score": np.concatenate(scores),
             })
 
-    def _read(self, lists: pa.Array, weights: np.ndarray) -> np.ndarray:
+    def _read(self, lists: pa.Array) -> np.ndarray:
         """What some short lists give each document."""
-        _, offsets, postings = self._postings.take(lists).buffers()
-        ends = np.frombuffer(offsets, np.int64, len(lists) + 1) // 2
-        gains = np.repeat(weights, ends[1:] - ends[:-1])
-        gains *= np.frombuffer(self._impacts.take(lists).buffers()[2], float, ends[-1])
-        return np.bincount(np.frombuffer(postings, "<u2", ends[-1]), gains, len(self._long))
+        taken = self._lists.take(lists)
+        postings = np.frombuffer(taken.buffers()[2], _POSTING, taken.total_values_length // _POSTING.itemsize)
+        return np.bincount(postings["doc"], postings["score"], len(self._doc_ids))
 
     def _best(
-        self, partial: np.ndarray, long_weights: np.ndarray, block_bounds: np.ndarray, floor: float, k: int
+        self, partial: np.ndarray, asked: np.ndarray, block_bounds: np.ndarray, floor: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        bounds = partial + np.repeat(block_bounds, _BLOCK_DOCS)
-        to_beat = max(floor, 1 / (IMPACT_STEPS * WEIGHT_STEPS))
-        doc_ids, scores, step = np.empty(0, np.int64), np.empty(0), 8 * k
-        pivots = np.flatnonzero(bounds[: len(self._doc_ids)] >= to_beat)
+        bounds = partial + np.repeat(block_bounds, _BLOCK_DOCS)[: len(partial)]
+        doc_ids, scores, to_beat, step = np.empty(0, np.int64), np.empty(0), max(floor, SCORE_STEP), 8 * k
+        pivots = np.flatnonzero(bounds >= to_beat)
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[np.argpartition(bounds[pivots], -step)]
             pivots, opened = pivots[:-step], pivots[-step:]
             self.scored_docs += len(opened)
-            scores = np.concatenate([scores, partial[opened] + self._long[opened] @ long_weights])
-            doc_ids = np.concatenate([doc_ids, self._doc_ids[opened]])
-            best = np.flatnonzero(scores >= to_beat)
-            best = best[np.lexsort((doc_ids[best], -scores[best]))[:k]]
-            doc_ids, scores = doc_ids[best], scores[best]
-            to_beat = scores[-1] if len(scores) == k else to_beat
-            pivots, step = pivots[bounds[pivots] >= to_beat], 8 * step
+            opened = opened[partial[opened] + self._long.take(opened, axis=0) @ asked * _BOUND_MARGIN >= to_beat]
+            if len(opened):
+                scores = np.concatenate([scores, partial[opened] + self._long[opened] @ asked.astype(float)])
+                doc_ids = np.concatenate([doc_ids, self._doc_ids[opened]])
+                best = np.lexsort((doc_ids, -scores))[:k]
+                doc_ids, scores = doc_ids[best], scores[best]
+                to_beat = max(to_beat, scores[-1]) if len(scores) == k else to_beat
+                pivots = pivots[bounds[pivots] >= to_beat]
+            step *= 4
         return doc_ids, scores
 
 
-def _packed_lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Consecutive lists as Arrow byte strings, any selection of which Arrow concatenates in one call."""
-    buffers = [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
+def _scored_postings(row: pa.RecordBatch, ceilings: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """Each posting with its BM25 score, which rises towards its ceiling as the term is repeated."""
+    postings, frequencies = np.empty(len(ceilings), _POSTING), np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")
+    postings["doc"] = np.frombuffer(row["postings"][0].as_buffer(), "<u2")
+    for start in range(0, len(postings), _POSTINGS_AT_ONCE):
+        part = slice(start, start + _POSTINGS_AT_ONCE)
+        scores = ceilings[part] * frequencies[part] / (frequencies[part] + damping[postings["doc"][part]])
+        postings["score"][part] = np.ceil(scores / SCORE_STEP) * SCORE_STEP
+    return postings
