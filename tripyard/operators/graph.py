@@ -10,11 +10,11 @@ from tripyard.functions.sql import named
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.workspace import materialize, materialize_measured
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 8
 _DOUBLINGS_PER_PASS = 2
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The weighted PageRank ``score`` and ``out_weight`` of each ``node`` of edges ``(source, target, weight)``.
 
     A walk that reaches a node without edges jumps, like any other jump, to a node chosen evenly. So
@@ -26,7 +26,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)").groupBy("node")
     nodes = Lookup.computed(ends.agg(*named(out_weight="sum(weight)", score="1D")), nodes="count(*)", **totals)
     # A loop that carries nothing keeps a node without incoming edges in every step.
-    shares = materialize(
+    shares = Lookup.computed(
         join_lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
         .selectExpr("node", "target", f"{damping}D * weight / out_weight AS share")
         .union(nodes.frame.selectExpr("node", "node", "0D"))
@@ -37,7 +37,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         jump = ((1 - damping) * found["total"] + damping * found["stranded"]) / nodes.measures["nodes"]
         scores = ranked.select("node", "score")
         for _ in range(_STEPS_PER_PASS):
-            scores = _send(scores, shares, nodes, score=f"{jump}D + sum(score * share)")
+            scores = _send(scores, shares, score=f"{jump}D + sum(score * share)")
         ranked, found = materialize_measured(
             scores.join(ranked.selectExpr("node", "out_weight", "score AS previous"), "node"),
             change="sum(abs(score - previous))",
@@ -54,13 +54,13 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Ways only ever get better, so a pass that leaves their totals as they were has changed none.
     """
     edges = materialize(edges.selectExpr("source AS node", "target", "cost", "1 AS hop"))
-    nodes = Lookup.computed(edges.selectExpr("target AS node").union(starts.select("node")).distinct())
-    moves = edges.union(nodes.frame.selectExpr("node", "node", "0L", "0"))
+    nodes = edges.selectExpr("target AS node").union(starts.select("node")).distinct()
+    moves = Lookup.computed(edges.union(nodes.selectExpr("node", "node", "0L", "0")))
     reached, totals, settled = starts.selectExpr("node", "struct(0L AS total_cost, 0 AS hops) AS way"), None, False
     onward = "struct(way.total_cost + cost AS total_cost, way.hops + hop AS hops)"
     while not settled:
         for _ in range(_STEPS_PER_PASS):
-            reached = _send(reached, moves, nodes, way=f"min({onward})")
+            reached = _send(reached, moves, way=f"min({onward})")
         reached, found = materialize_measured(
             reached, nodes="count(*)", costs="sum(CAST(way.total_cost AS DECIMAL(20)))", hops="sum(way.hops)"
         )
@@ -68,10 +68,9 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return reached.select("node", "way.*")
 
 
-def _send(values: DataFrame, edges: DataFrame, nodes: Lookup, **combined: str) -> DataFrame:
-    """Carry ``values``, at most a row for each of ``nodes``, along ``edges`` and combine them at each ``target``."""
-    sent = edges.join(nodes.narrowed(lambda _: values).hinted, "node")
-    return sent.groupBy(*named(node="target")).agg(*named(**combined))
+def _send(values: DataFrame, edges: Lookup, **combined: str) -> DataFrame:
+    """Carry each ``node``'s row of ``values`` along its ``edges``, and combine what arrives at each ``target``."""
+    return values.join(edges.hinted, "node").groupBy(*named(node="target")).agg(*named(**combined))
 
 
 def pointer_components(pointers: DataFrame) -> DataFrame:
