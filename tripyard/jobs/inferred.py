@@ -16,7 +16,7 @@ from tripyard.jobs.loading import LoadReport, LoadTimer
 from tripyard.sinks.base import Store
 from tripyard.sinks.database import POSTGRES_TYPES, postgres_definition
 from tripyard.sources.csv_columns import RESERVED_NAMES, StoredColumns, stored_name
-from tripyard.sources.csv_profile import infer_schema
+from tripyard.sources.csv_profile import common_schema, infer_columns
 from tripyard.sources.csv_scan import scan_csv
 from tripyard.sources.lines import Source, read_delivery
 
@@ -48,7 +48,8 @@ def load_inferred(
     target, timer = store.table(table), LoadTimer()
     times = StructType([StructField(name, WALL_CLOCK) for name in time_columns])
     scan = scan_csv(read_delivery(spark, source), times)
-    found = infer_schema(scan.delivery, scan.accepted, recognise_times=False)
+    without_times = infer_columns(scan.delivery, scan.accepted).replace("timestamp_ntz", "string", ["data_type"])
+    found = common_schema(without_times, ignore_case=False)
     headers = StructType([times[column.name] if column.name in time_columns else column for column in found])
     spellings = Counter(name.lower() for name in headers.names)
     taken = RESERVED_NAMES | {name for name, count in spellings.items() if count > 1}

@@ -53,8 +53,8 @@ def union_by_name(frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(conform(frame, schema) for frame in frames.values())
 
 
-def merged_schema(columns: Iterable[StructField]) -> StructType:
-    """One column for each name, ignoring case; the first spelling and position win.
+def merged_schema(columns: Iterable[StructField], ignore_case: bool = True) -> StructType:
+    """One column for each name; the first spelling and position win.
 
     Whole numbers become bigint, or double if they meet a fraction. Types with nothing in common
     become text, so that no value is lost.
@@ -62,7 +62,7 @@ def merged_schema(columns: Iterable[StructField]) -> StructType:
     spellings: dict[str, str] = {}
     stored_types: dict[str, set[DataType]] = {}
     for column in columns:
-        name = spellings.setdefault(column.name.lower(), column.name)
+        name = spellings.setdefault(column.name.lower(), column.name) if ignore_case else column.name
         stored_types.setdefault(name, set()).add(_widened(column.dataType))
     return StructType([StructField(name, _common_type(types)) for name, types in stored_types.items()])
 

@@ -52,16 +52,12 @@ def infer_columns(lines: DataFrame | Delivery, headers: Lookup | None = None) ->
     )
 
 
-def infer_schema(
-    lines: DataFrame | Delivery, headers: Lookup | None = None, recognise_times: bool = True
-) -> StructType:
-    """One schema under which all the files can be scanned, for deliveries of no known dataset."""
-    columns = infer_columns(lines, headers)
-    columns = columns if recognise_times else columns.replace("timestamp_ntz", "string", ["data_type"])
+def common_schema(columns: DataFrame, ignore_case: bool = True) -> StructType:
+    """One schema that holds all the files in the result of :func:`infer_columns`."""
     sightings = columns.select(
         *named(name="column_name", data_type="if(n_values = 0, 'void', data_type)", seen="struct(file_name, column_no)")
     )
-    return merged_schema(distinct_columns(sightings))
+    return merged_schema(distinct_columns(sightings), ignore_case)
 
 
 def table_definitions(columns: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tripyard.operators.numbering import first_rows, with_total_before
 from tripyard.operators.partitioning import spread
 from tripyard.sources import csv_records
 from tripyard.sources.csv_columns import StoredColumns, unknown_names_in
-from tripyard.sources.csv_profile import infer_schema
+from tripyard.sources.csv_profile import common_schema, infer_columns
 from tripyard.sources.delivery import Delivery
 from tripyard.sources.problems import log_problems
 from tripyard.workspace import materialize
@@ -109,7 +109,7 @@ def scan_csv(
     """
     delivery = Delivery.of(lines).with_quoted_breaks_joined() if lenient else Delivery.of(lines)
     dialect = replace(LENIENT if lenient else STANDARD, tokens_are_text=strict)
-    schema = infer_schema(delivery) if schema is None else schema
+    schema = common_schema(infer_columns(delivery)) if schema is None else schema
     headers = csv_records.read_headers(delivery, schema)
     judged = csv_records.judge_records(spread(delivery.lines, "file_name", "line_no"), headers, schema, dialect)
     counts = _count_faults(judged, strict)
