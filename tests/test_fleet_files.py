@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.awkward_tables import parquet_bytes
 from tests.support import frame_of, in_order, plan_of, rows_of
@@ -161,3 +162,36 @@ def test_bodies_are_chosen_without_a_shuffle(spark, folders, monkeypatch):
     monkeypatch.setattr(partitioning, "is_small", lambda frame: False)
     files = downloaded_files(read_table(spark, folders["sf0.01"], "fetch_responses"), [".parquet"])
     assert "hashpartitioning" not in plan_of(files)
+
+
+def loadable_trips(url: str, response: dict) -> list[dict] | None:
+    body, types = response["body"], {column.name.lower(): column.dataType for column in GREEN.schema}
+    if response["http_status"] != 200 or body is None or response["content_length"] not in (None, len(body)):
+        return None
+    try:
+        if not url.endswith(".parquet"):
+            return parse_csv((gzip.decompress(body) if url.endswith(".gz") else body).decode())
+        stored = pq.read_table(io.BytesIO(body)).to_pylist()
+    except (ValueError, OSError, EOFError, zlib.error):
+        return None
+    trips = [{name.lower(): v for name, v in row.items() if v is not None and v == v} for row in stored]
+    numbers = [(types[name], v) for trip in trips for name, v in trip.items() if types.get(name) in (BIGINT, DOUBLE)]
+    return None if any(isinstance(v, str) or (kind == BIGINT and v % 1) for kind, v in numbers) else trips
+
+
+def test_backfilling_in_two_runs(spark, data_dir):
+    answers, expected = defaultdict(list), []
+    for row in pq.read_table(table_path(data_dir, "fetch_responses")).sort_by("attempt").to_pylist():
+        if row["url"].endswith((".csv", ".csv.gz", ".parquet")):
+            answers[row["url"]].append(loadable_trips(row["url"], row))
+    for url, tries in answers.items():
+        requests, trips = next(((n, t) for n, t in enumerate(tries[:4], 1) if t is not None), (4, None))
+        pickups, counts, tips = (
+            [trip[name] for trip in trips or [] if trip.get(name) is not None]
+            for name in (GREEN.pickup, "passenger_count", "tip_amount")
+        )
+        tips = list(filter(math.isfinite, tips))
+        sums = sum(counts) if counts and abs(sum(counts)) < 2**63 else None, round(sum(tips), 2) if tips else None
+        run = None if trips is None else (requests + 1) // 2
+        expected.append((url, requests, run, len(trips or []), min(pickups, default=None), *map(pytest.approx, sums)))
+    assert rows_of(fleets.fleet_backfill_job(spark, data_dir)) == sorted(expected)
