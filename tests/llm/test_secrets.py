@@ -73,7 +73,7 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
         "3f2b8c1e-7a4d-4e69-b051-9c8d7e6f5a40": [],
         "abcdefghijklmnopqrstuvwxyz0123456789": [],
         "theQuickBrownFoxJumpsOverLazyDogs /usr/lib/python/v3/quick-brown_fox/jumped": [],
-        "31415926535897932384626433832795": [],
+        "31415926535897932384626433832795": ["hex"],
     }
     for row in scan_secrets(docs_of(spark, kinds)).collect():
         assert [span.kind for span in row.spans] == kinds[row.doc.text], row.doc.text

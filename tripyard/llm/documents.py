@@ -12,7 +12,7 @@ from tripyard.workspace import materialize
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
 }
 
 # The quarter of the documents whose labels no model may learn from.
