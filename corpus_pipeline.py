@@ -3,20 +3,24 @@
 Each stage is a function of ``(spark, docs, data_dir)`` and works on everything that the one before it
 returned. All but the last return the columns that they were given. Null and empty texts pass the
 filters and leave at the mix, which takes words. Rows without an id, and all but one of the rows that
-share an id, leave with the duplicates. An empty table stays empty.
+share an id, leave with the duplicates. An empty table stays empty. Stages that change texts count
+``n_chars`` anew.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.documents import read_corpus_table
 from tripyard.llm.mixing import mix_sources
 from tripyard.llm.near_duplicates import drop_near_duplicates
-from tripyard.llm.packing import pack
+from tripyard.llm.packing import assemble_sequences, pack
 from tripyard.llm.queries import cycling_weights, toxicity_model, word_pieces
 from tripyard.llm.secrets import redact_secrets, scan_secrets
 from tripyard.llm.toxicity import drop_toxic
-from tripyard.workspace import materialize
+from tripyard.session import build_session
+from tripyard.workspace import materialize, temporary_workspace
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    given, spark = parser.parse_args(), build_session()
+    with temporary_workspace(spark):
+        assemble_sequences(run(spark, given.data_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
