@@ -5,7 +5,7 @@ import re
 from tests.llm.corpus import lower_ascii, stored_rows, with_clashes
 from tests.support import frame_of, in_order, rows_of
 from tripyard.llm.queries import UNWANTED_TOPICS, URL_RULES, url_verdicts
-from tripyard.llm.url_templates import Rule, TreeSettings, filter_urls
+from tripyard.llm.url_templates import Rule, filter_urls
 
 PAGES = "page_id long, url string"
 
@@ -27,9 +27,9 @@ def test_rules_fit_whole_labels_and_the_longest_wins(spark):
     ]
     rows = [*enumerate(urls), (4, urls[4]), (None, urls[8])]
     pages = with_clashes(frame_of(spark, PAGES, rows), ["host", "path", "rule", "shape", "label"])
-    judged = filter_urls(pages, URL_RULES, settings=TreeSettings(depth=2))
+    judged = filter_urls(pages, URL_RULES)
     assert rows_of(judged, *judged.columns[:5]) == in_order(plain_ruling(*row) for row in rows)
-    assert judged.where("host = 'deep.net'").first().template == "/a{n}/a{n}/**"
+    assert judged.where("host = 'deep.net'").first().template == "/a{n}" * 5000
 
 
 def test_stored_pages_follow_the_rules_and_templates_block_only_unwanted_sites(spark, folders):
@@ -67,6 +67,11 @@ def test_templates_carry_labels_to_unlabelled_pages_of_their_own_host(spark):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_segments_are_generalised_at_any_depth(spark):
+    pages = frame_of(spark, PAGES, [(n, f"x://a.test{'/down' * 40}/{name}") for n, name in enumerate("abcdefghij")])
+    assert set(rows_of(filter_urls(pages), "template")) == {("/down" * 40 + "/*",)}
+
+
 def test_block_wins_a_tie_and_no_rows_give_no_rows(spark):
     rules = [Rule("allow", "a.test", "/"), Rule("block", "a.test", "/")]
     assert filter_urls(frame_of(spark, PAGES, [(0, "x://a.test/")]), rules).first().verdict == "block"

@@ -35,8 +35,6 @@ class Rule:
 class TreeSettings:
     """How :func:`filter_urls` grows and judges the tree."""
 
-    # Segments below this depth share the wildcard `**`.
-    depth: int = 6
     # A segment with fewer URLs is rare, and this many rare siblings become the wildcard `*`.
     min_urls: int = 5
     min_variants: int = 8
@@ -98,14 +96,12 @@ def _learn_templates(examples: DataFrame, settings: TreeSettings) -> Lookup:
     tallies = named(urls="count(*)", labelled="count(label)", bad="count_if(label = 1)")
     shapes = examples.groupBy("host", "shape").agg(*tallies)
     shapes, found = materialize_measured(
-        shapes.selectExpr("*", f"{words_of('shape', '/')} AS segments", "'' AS template"),
-        depth="coalesce(max(size(segments)), 0)",
+        shapes.selectExpr("*", f"{words_of('shape', '/')} AS segments"),
         bad_rate="(coalesce(sum(bad), 0) + 1) / (coalesce(sum(labelled), 0) + 2)",
     )
-    for level in range(min(found["depth"], settings.depth)):
-        shapes = _descend(shapes, level, settings)
-    ending = f"CASE WHEN size(segments) > {settings.depth} THEN '/**' WHEN template = '' THEN '/' ELSE '' END"
-    shapes = shapes.selectExpr("* EXCEPT (template)", f"template || {ending} AS template")
+    for level in _branching_levels(shapes, settings):
+        shapes = _merge_siblings(shapes, level, settings)
+    shapes = shapes.selectExpr("*", "'/' || array_join(segments, '/') AS template")
 
     purity = f"(bad + {settings.smoothing * found['bad_rate']}D) / (labelled + {settings.smoothing}D)"
     rejected = f"labelled >= {settings.min_labels} AND {purity} >= {settings.min_purity}D"
@@ -114,14 +110,23 @@ def _learn_templates(examples: DataFrame, settings: TreeSettings) -> Lookup:
     return Lookup.computed(join_lookup(shapes.select("host", "shape", "template"), verdicts, ["host", "template"]))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's ``template`` by the branch that its segment at ``level`` belongs to.
+def _branching_levels(shapes: DataFrame, settings: TreeSettings) -> list[int]:
+    """The depths at which some host has enough different segments for a merge. A few very deep paths add none."""
+    segments = shapes.selectExpr("host", "urls", "posexplode(segments) AS (level, segment)").groupBy("host", "level")
+    fewest_urls = min(settings.min_variants, 2 * settings.min_urls)
+    levels = segments.agg(*named(branches=f"count(DISTINCT segment) > 1 AND sum(urls) >= {fewest_urls}"))
+    return sorted(row.level for row in levels.where("branches").select("level").distinct().collect())
+
+
+def _merge_siblings(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+    """Replace each shape's segment at ``level`` with the name of the merged branch that it belongs to, if any.
 
     Siblings are pooled: the rare ones together, the others by the band of their share of bad labels.
     A sibling joins its pool only if its own labels are compatible with the pool's.
     """
-    node, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = shapes.selectExpr("*", f"coalesce(get(segments, {level}), '') AS segment")
+    node, branch = ["host", "parent"], ["host", "parent", "segment"]
+    place = named(parent=f"array_join(slice(segments, 1, {level}), '/')", segment=f"nvl(get(segments, {level}), '')")
+    shapes = shapes.select("*", *place)
     pool = f"""CASE WHEN urls < {settings.min_urls} THEN -1
         WHEN labelled >= {settings.min_labels} THEN least({_RATE_BANDS} * bad DIV labelled, {_RATE_BANDS - 1}) END"""
     siblings = shapes.where("segment <> ''").groupBy(*branch).agg(*named(**_TALLIES))
@@ -136,6 +141,6 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     alike = f"pow(bad - labelled * rate, 2) <= {settings.max_deviation**2}D * labelled * rate * (1 - rate)"
     members = join_lookup(siblings, Lookup.computed(pools.where("merges")), [*node, "pool"])
     renamed = Lookup.computed(members.where(f"labelled < {settings.min_labels} OR {alike}").select(*branch, "name"))
-    extended = "if(segment = '', template, template || '/' || coalesce(name, segment)) AS template"
+    merged = f"transform(segments, (own, n) -> if(n = {level}, coalesce(name, own), own)) AS segments"
     joined = join_lookup(shapes, renamed, branch, "left")
-    return materialize(joined.selectExpr("* EXCEPT (template, segment, name)", extended))
+    return materialize(joined.selectExpr("* EXCEPT (segments, parent, segment, name)", merged))
