@@ -34,7 +34,6 @@ REPORTING_WORDS = frozenset(
 ADDRESSING_WORDS = frozenset("you your yourself bist dich dein euch tu toi vous tú usted".split())
 
 QUOTE_WINDOW, CUE_WINDOW = 12, 3
-MAX_CANDIDATE_TERMS, MAX_HARMLESS_WORDS = 2_000, 50_000
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _LETTERS = r"[\p{L}\p{M}]+"
@@ -103,23 +102,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, known_terms: Sequence[str] = (), max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    known_terms: Sequence[str] = (),
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_terms: int = 2_000,
+    max_harmless: int = 50_000,
 ) -> ToxicityModel:
     """Learn a model from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) covers.
 
     The lexicon is ``known_terms`` and the words and stems that explain the toxic examples. Their near
     spellings that mostly occur in clean examples become harmless, and the lifts are counted from the
     remaining hits. A known term that no example uses keeps the default lift; without labels, all do.
+    The model's size is bounded by ``max_terms``, the strongest candidates that it chooses from, and by
+    ``max_harmless``, the most frequent near spellings that it excuses.
     """
     sample = training_sample(docs, labels, max_rows)
-    terms = dict.fromkeys(sorted({*(term.lower() for term in known_terms), *_learn_terms(sample)}), Lift())
+    terms = dict.fromkeys(sorted({*(term.lower() for term in known_terms), *_learn_terms(sample, max_terms)}), Lift())
     scanned = materialize(sample.select("example", "label", _scan(ToxicityModel(terms)).alias("scan")))
     clean_words = scanned.where("label = 0").agg(F.sum("scan.n_words")).first()[0] or 0
     uses = scanned.selectExpr("example", "label", "inline(scan.hits)").drop("place", "context").distinct()
     words = uses.groupBy("word", "term", "edits").agg(*named(toxic="sum(label)", clean="sum(1 - label)"))
 
     innocent = words.where("edits > 0 AND clean >= toxic").orderBy(F.desc("clean"), "word")
-    harmless = frozenset(row.word for row in innocent.take(MAX_HARMLESS_WORDS))
+    harmless = frozenset(row.word for row in innocent.take(max_harmless))
     # Harmless words seen only once still count: they tell how often unseen ones will turn up.
     counted = words.where("edits = 0 OR clean < toxic OR clean = 1").groupBy("term", F.expr("edits > 0"))
     toxic, clean = Counter(), Counter()
@@ -134,7 +140,7 @@ def fit_toxicity(
     return ToxicityModel(terms | measured, harmless)
 
 
-def _learn_terms(sample: DataFrame) -> list[str]:
+def _learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """Greedily pick the words and stems that the toxic examples use far more than the clean ones.
 
     An example counts for less once it is explained, so words that merely stand beside abuse are not picked.
@@ -146,7 +152,7 @@ def _learn_terms(sample: DataFrame) -> list[str]:
     toxic_examples, examples = sample.selectExpr("coalesce(sum(label), 0)", "count(*)").first()
     clean_cost = max(1, _MIN_RATE_RATIO * toxic_examples / max(examples - toxic_examples, 1))
     counts = uses.groupBy("term").agg(*named(toxic="sum(label)", gain=f"sum(label) - {clean_cost}D * sum(1 - label)"))
-    shortlist = counts.where(f"gain >= {_MIN_GAIN}").orderBy(F.desc("gain"), "term").limit(MAX_CANDIDATE_TERMS)
+    shortlist = counts.where(f"gain >= {_MIN_GAIN}").orderBy(F.desc("gain"), "term").limit(max_terms)
     users = uses.where("label = 1").join(F.broadcast(shortlist), "term").groupBy("term", *named(purity="gain / toxic"))
     candidates = users.agg(*named(users="sort_array(collect_list(example))")).where("users[0] < array_max(users)")
     # Among equals the narrowest wins: a word before a stem, and a long stem before a short one.
