@@ -66,11 +66,17 @@ def test_small_items_take_the_tightest_gap():
 def test_pieces_hold_the_tokenizers_own_ids(spark, name, word_by_word):
     texts = [*ODD_TEXTS, " ", "it's e\u0301 \u0301 a<|endoftext|>b"]
     texts += ["a " * 2047, "a " * 2048, "ab" * 900, text_of(0, 30_000)]
+    texts.append(" ".join(f"a{chr(one)}{chr(other)}" for one in range(256) for other in range(256)))
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     docs = with_clashes(frame_of(spark, "doc_id long, text string", rows), ["ids", "length", "piece"])
     assert rows_of(tokenize(docs, tokenizer_file(name), word_by_word=word_by_word)) == plain_pieces(rows, name)
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize(docs_of(spark, []), tokenizer_file("byte_bpe_50k.json"), word_by_word=True)
+
+
 def test_stored_documents_are_packed_whole_and_tightly(spark, folders):
     placed = packed_pieces(spark, folders["sf0.01"]).collect()
     expected = plain_pieces((row["doc_id"], row["text"]) for row in stored_rows(folders["sf0.01"]))

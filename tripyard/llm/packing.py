@@ -1,9 +1,11 @@
 """Tokenizing documents and packing them into fixed-capacity training sequences without needless cuts."""
 
 import math
+import re
+import struct
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,11 @@ PIECES_PER_SHARD = 8192
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# Latin letters, then any punctuation that cannot begin a contraction or a special token.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,40})([!-&(-/:;?]{0,8})")
+_CACHED_RUNS = 2**18
+_TRIAL_TEXT = "Élan, it's  UNBELIEVABLY\nunderway?! (42 größer...)"
+
 
 def tokenize(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, word_by_word: bool = False
@@ -30,12 +37,17 @@ def tokenize(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). ``word_by_word`` encodes each distinct word once.
-    That is many times faster, and gives the same ids if the tokenizer splits at white space and drops it.
+    That is many times faster, for a tokenizer that drops white space and splits punctuation from letters;
+    one that then encodes a trial text differently raises ``ValueError``.
 
     A null or empty text is ``end_id`` alone. Every row is a document, also one that is repeated or has
     no id. Columns besides ``doc_id`` and ``text`` are ignored. No rows give no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    if word_by_word:
+        tokenizer, trial = Tokenizer.from_str(definition.value), pa.array([_TRIAL_TEXT])
+        if not np.array_equal(_word_encoder(tokenizer)(trial), _text_encoder(tokenizer)(trial)):
+            raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     ending = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +77,24 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]:
-    def encode_words(words: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    """Plain words skip the tokenizer's slow splitting: they are respelled as it would and go straight to its model."""
+
+    def respelled(char: str) -> str:
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(char)))
+
+    @lru_cache(_CACHED_RUNS)
+    def encode_run(run: str) -> bytes:
+        ids = [token.id for token in model.tokenize(run)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_word(word: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return encode_run(plain[1].translate(spellings)) + encode_run(plain[2])
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    ids_of = WordCache(encode_words)
+    model, normalise = tokenizer.model, tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    spellings = [respelled(chr(code)) for code in range(256)]
+    ids_of = WordCache(lambda words: map(encode_word, words))
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts)

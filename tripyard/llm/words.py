@@ -68,13 +68,12 @@ class WordCache:
 
     def __call__(self, vocabulary: list[bytes]) -> list:
         known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        unseen = [word for word in vocabulary if word not in known]
-        if unseen:
-            known.update(zip(unseen, self._compute([word.decode(errors="replace") for word in unseen]), strict=True))
-        values = [known[word] for word in vocabulary]
-        for word in unseen:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
+        values = list(map(known.get, vocabulary))
+        unseen = [code for code, value in enumerate(values) if value is None]
+        computed = self._compute([vocabulary[code].decode(errors="replace") for code in unseen])
+        for code, value in zip(unseen, computed, strict=True):
+            values[code] = value
+        # Frequent words come early, so a full cache keeps what it has.
+        if len(known) < CACHED_WORDS:
+            known.update({vocabulary[c]: values[c] for c in unseen if len(vocabulary[c]) <= _LONGEST_CACHED_WORD})
         return values
