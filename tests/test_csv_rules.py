@@ -107,7 +107,7 @@ def test_a_lenient_scan_takes_other_tools_spellings_and_quoted_breaks_across_blo
         '1e3,-inf,<NA>,"#N/A N/A"',
         '-9223372036854775808.0,-1.#IND,None,"\n"',
     ]
-    refused = {"fraction": "id\n1.5", "huge": "id\n9223372036854775808", "open": 'note\n"a\nb'}
+    refused = {"fraction": "id\n1.5", "huge": "id\n9223372036854775808", "open": 'note\n"a\nb', "open at top": '"id\n1'}
     lines = lines_of(spark, {"exported": "\n".join([HEADER, *exported]), **refused})
     scan = scan_csv(lines, SCHEMA, lenient=True)
     assert rows_of(scan.rows(index="file").drop("file_name")) == [

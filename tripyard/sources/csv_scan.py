@@ -119,7 +119,7 @@ def scan_csv(
             "header_line",
             "names",
             *(f"coalesce({count}, 0) AS {count}" for count in ("records", "short_records", "bad_records")),
-            f"{_refusal_reason(suffixes)} AS reason",
+            f"{_refusal_reason(suffixes, lenient)} AS reason",
         ),
         refused_files="count(reason)",
         last_accepted_file="max(if(reason IS NULL, file_name, NULL))",
@@ -154,13 +154,15 @@ def _count_faults(records: DataFrame, strict: bool) -> DataFrame:
     )
 
 
-def _refusal_reason(suffixes: Sequence[str]) -> str:
+def _refusal_reason(suffixes: Sequence[str], lenient: bool) -> str:
+    # Where quotes may hold line breaks, one left open in the header swallows every record.
+    may_hide_records = "size(names) = 0 AND header_line IS NOT NULL" if lenient else "false"
     wanted = " OR ".join(f"endswith(file_name, {literal(suffix)})" for suffix in suffixes) or "true"
     return f"""CASE
         WHEN NOT ({wanted}) THEN {literal(f"the name does not end in {' or '.join(suffixes)}")}
         WHEN unread = 'damaged' THEN 'the archive is damaged'
         WHEN unread = 'hidden' THEN 'a name that begins with _ or . marks it as unfinished'
-        WHEN fault_line IS NULL THEN NULL
+        WHEN fault_line IS NULL AND NOT ({may_hide_records}) THEN NULL
         WHEN size(names) = 0 THEN concat('the header on line ', header_line, ' misuses quotes or repeats a name')
         WHEN garbled THEN concat('line ', fault_line, ' is garbled')
         WHEN malformed_at IS NOT NULL THEN concat('line ', fault_line, ' has a malformed ', names[malformed_at])
