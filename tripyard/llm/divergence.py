@@ -35,7 +35,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    # A language's common words are its most frequent short ones, which are function words in any topic.
     common_words: int = 24
+    common_word_chars: int = 5
     max_char_distance: float = 0.25
     max_word_distance: float = 0.3
     # Shorter documents have no distance, and a language with fewer distinct documents has no reference.
@@ -84,9 +86,13 @@ def _shares(counts: str) -> str:
     return let(f"transform({counts}, count -> count / total)", total=total)
 
 
+def _is_short(rules: QualityRules) -> str:
+    return f"length(word) <= {rules.common_word_chars}"
+
+
 def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
     words = texts.where(f"lang <> {_ANY_LANGUAGE}").selectExpr("lang", f"explode({words_of('text')}) AS word")
-    counts = words.groupBy("lang", "word").agg(*named(uses="count(*)"))
+    counts = words.where(_is_short(rules)).groupBy("lang", "word").agg(*named(uses="count(*)"))
     ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS place")
     top = ranked.where(f"place <= {rules.common_words}").groupBy("lang")
     return Lookup.computed(top.agg(*named(common="sort_array(collect_list(struct(place, word))).word")))
@@ -95,10 +101,11 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Each document's counts and its two histograms, from one pass that shuffles nothing."""
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(f'[^{BLANKS}]')})"
+    place = f"if({_is_short(rules)}, coalesce(array_position(common, word), 0L), 0L)"
     word_counts = let(
         f"""array_append(transform(sequence(1L, {rules.common_words}),
             place -> size(places) - size(array_remove(places, place))), size(words) - size(places))""",
-        places="array_remove(transform(words, word -> coalesce(array_position(common, word), 0L)), 0L)",
+        places=f"array_remove(transform(words, word -> {place}), 0L)",
     )
     of_words = let(
         f"struct(bigint(size(words)) AS n_words, {_repeated_words()} AS n_repeat_words, {word_counts} AS word_counts)",
@@ -133,21 +140,18 @@ def _character_counts() -> str:
 
 
 def _repeated_words() -> str:
-    """How many of ``words`` lie in a repeated window. Windows are only sorted if some window is repeated."""
+    """How many of ``words`` lie in a repeated window. Windows are spelled out and sorted only if two hash alike."""
     starts = f"sequence(0, size(words) - {REPEAT_WINDOW})"
     window = ", ".join(f"words[n + {ahead}]" for ahead in range(REPEAT_WINDOW))
-    has_twin = "entry.windows IN (get(sorted, n - 1).windows, get(sorted, n + 1).windows)"
+    has_twin = "entry.joined IN (get(sorted, n - 1).joined, get(sorted, n + 1).joined)"
     covered = let(
         f"""aggregate(transform(repeats, (start, n) -> least({REPEAT_WINDOW}, get(repeats, n + 1) - start)),
             0L, (total, fresh) -> total + fresh)""",
-        sorted="sort_array(transform(windows, (joined, n) -> struct(joined AS windows, n AS start)))",
+        sorted=f"sort_array(transform({starts}, n -> struct(concat_ws(' ', {window}) AS joined, n AS start)))",
         repeats=f"sort_array(filter(sorted, (entry, n) -> {has_twin}).start)",
     )
-    counted = let(
-        f"if(size(array_distinct(windows)) = size(windows), 0L, {covered})",
-        windows=f"transform({starts}, n -> concat_ws(' ', {window}))",
-    )
-    return f"if(size(words) <= {REPEAT_WINDOW}, 0L, {counted})"
+    all_differ = f"size(array_distinct(transform({starts}, n -> xxhash64({window})))) > size(words) - {REPEAT_WINDOW}"
+    return f"CASE WHEN size(words) <= {REPEAT_WINDOW} THEN 0L WHEN {all_differ} THEN 0L ELSE {covered} END"
 
 
 def _compare(profiles: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
