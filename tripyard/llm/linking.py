@@ -36,8 +36,7 @@ def components_within_groups(members: DataFrame, judge: Judge, block_bytes: int
     component, visit every block of the group; nothing else can still add a link.
     """
     members = materialize(members.selectExpr("*", f"octet_length(payload) + {MEMBER_BYTES}L AS weight"))
-    blocks_needed = f"least(count(*), ceil(sum(weight) / {block_bytes}))"
-    sizes = members.groupBy("group").agg(*named(blocks=blocks_needed))
+    sizes = members.groupBy("group").agg(*named(blocks=_blocks_for("count(*)", "sum(weight)", block_bytes)))
     large = Lookup.computed(sizes.where("blocks > 1"), groups="count(*)")
     placed = join_lookup(members, large, ["group"], "left").selectExpr(
         "*", "coalesce(pmod(xxhash64(group, node), blocks), 0) AS block"
@@ -50,24 +49,27 @@ def components_within_groups(members: DataFrame, judge: Judge, block_bytes: int
     components = connected_components(materialize(_link_tiles(seated, judge)))
     if not large.measures["groups"]:
         return components
-    return _link_strays(placed.where("blocks > 1"), components, blocks_needed, judge)
+    return _link_strays(placed.where("blocks > 1"), components, judge, block_bytes)
 
 
-def _link_strays(placed: DataFrame, components: Lookup, blocks_needed: str, judge: Judge) -> Lookup:
+def _blocks_for(members: str, weight: str, block_bytes: int) -> str:
+    return f"least({members}, ceil(({weight}) / {block_bytes}))"
+
+
+def _link_strays(placed: DataFrame, components: Lookup, judge: Judge, block_bytes: int) -> Lookup:
     labelled = join_lookup(placed, components, ["node"], "left").selectExpr("*", "coalesce(component, node) AS label")
-    shares = labelled.groupBy("group", "label").agg(*named(weight="sum(weight)"))
-    largest = Lookup.computed(shares.groupBy("group").agg(*named(main="max(struct(weight, label)).label")))
-    strays = join_lookup(labelled, largest, ["group"]).where("label <> main")
-    parties = Lookup.computed(strays.groupBy("group").agg(*named(parties=blocks_needed)), groups="count(*)")
-    if not parties.measures["groups"]:
+    shares = labelled.groupBy("group", "label").agg(*named(weight="sum(weight)", n="count(*)"))
+    main = "max(struct(weight, n, label))"
+    needed = _blocks_for(f"sum(n) - {main}.n", f"sum(weight) - {main}.weight", block_bytes)
+    divided = shares.groupBy("group").agg(*named(main=f"{main}.label", parties=needed)).where("parties > 0")
+    divided = Lookup.computed(divided, groups="count(*)")
+    if not divided.measures["groups"]:
         return components
-    visitors = join_lookup(strays, parties, ["group"]).selectExpr(
-        "group", "label", "payload", "true AS probes",
-        "pmod(xxhash64(node), parties) AS party", "explode(sequence(0, blocks - 1)) AS block",
-    )
-    residents = join_lookup(labelled, parties, ["group"]).selectExpr(
-        "group", "label", "payload", "false AS probes", "explode(sequence(0, parties - 1)) AS party", "block"
+    rows, seat = join_lookup(labelled, divided, ["group"]), ["group", "label", "payload"]
+    visitors = rows.where("label <> main").select(
+        *seat, *named(probes="true", party="pmod(xxhash64(node), parties)", block="explode(sequence(0, blocks - 1))")
     )
+    residents = rows.select(*seat, "block", *named(probes="false", party="explode(sequence(0, parties - 1))"))
     seated = visitors.unionByName(residents).selectExpr(
         "xxhash64(group, party, block) AS tile", "label", "probes", "NOT probes AS resides", "payload"
     )

@@ -16,7 +16,7 @@ from tripyard.llm.linking import BLOCK_BYTES, MEMBER_BYTES, Judge, components_wi
 from tripyard.llm.words import Words, scramble, small_batches
 from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.partitioning import spread
-from tripyard.workspace import materialize
+from tripyard.workspace import materialize, materialize_measured
 
 
 def find_near_duplicates(
@@ -110,14 +110,18 @@ def _sketch(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _buckets(sketches: DataFrame, bands: int, band_width: int) -> tuple[DataFrame, int]:
-    """The members of each bucket that has ``n`` > 1, and the largest n. Of equal buckets, one is enough."""
+    """The members of the buckets that have several, with the size ``n`` of their bucket, and the largest size.
+
+    Similar documents meet in most bands. Buckets with the same least member therefore become one
+    ``group``, in which each of them stands once.
+    """
     banded = sketches.selectExpr("node", "registers", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
-        "node", f"xxhash64(band, substring(registers, 1 + band * {2 * band_width}, {2 * band_width})) AS group"
+        "node", f"xxhash64(band, substring(registers, 1 + band * {2 * band_width}, {2 * band_width})) AS bucket"
     )
-    shared = banded.groupBy("group").agg(*named(n="count(*)", members="bit_xor(xxhash64(node))")).where("n > 1")
-    distinct = shared.groupBy("n", "members").agg(*named(group="min(group)")).drop("members")
-    needed = Lookup.computed(distinct, largest="coalesce(max(n), 0)")
-    return join_lookup(banded, needed, ["group"]), needed.measures["largest"]
+    shared = Lookup.computed(banded.groupBy("bucket").agg(*named(n="count(*)", group="min(node)")).where("n > 1"))
+    members = join_lookup(banded, shared, ["bucket"]).groupBy("group", "node").agg(*named(n="max(n)"))
+    members, found = materialize_measured(members, largest="coalesce(max(n), 0)")
+    return members, found["largest"]
 
 
 def _without_loners(members: DataFrame, crowd: int, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -127,17 +131,19 @@ def _without_loners(members: DataFrame, crowd: int, texts: DataFrame, width: int
     buckets together shares less with each one of them.
     """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], width)
             sizes = np.array([len(shingles) for shingles in sets])
-            owners = {"node": np.repeat(batch["node"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
-            yield pa.record_batch({**owners, "shingle": np.concatenate(sets).view(np.int64)})
+            shingles, firsts, users = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            rows = np.searchsorted(sizes.cumsum(), firsts, "right")
+            first_user = {"node": batch["node"].take(rows), "size": sizes[rows]}
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "users": users, **first_user})
 
     crowded = Lookup.computed(members.where(f"n > {crowd}").select("node").distinct())
     uses = spread(texts.withColumnRenamed("doc_id", "node").join(crowded.hinted, "node", "semi"))
-    users = uses.mapInArrow(list_shingles, "node long, size long, shingle long").groupBy("shingle")
-    unshared = users.agg(*named(users="count(*)", node="min(node)", size="min(size)")).where("users = 1")
+    users = uses.mapInArrow(count_shingles, "shingle long, users long, node long, size long").groupBy("shingle")
+    unshared = users.agg(*named(users="sum(users)", node="min(node)", size="min(size)")).where("users = 1")
     owners = unshared.groupBy("node", "size").agg(*named(is_loner=f"100 * (size - count(*)) < {min_percent} * size"))
     loners = Lookup.computed(owners.where("is_loner").drop("size"))
     return members.join(loners.hinted, "node", "left").where(f"n <= {crowd} OR is_loner IS NULL")
