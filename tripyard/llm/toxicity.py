@@ -1,5 +1,7 @@
 """Scoring documents for abuse: lexicon terms, also misspelled, weighed by the words around them."""
 
+import re
+import string
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -38,9 +40,9 @@ QUOTE_WINDOW, CUE_WINDOW = 12, 3
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _LETTERS = r"[\p{L}\p{M}]+"
 _SPELLING = regex.compile(r"[\p{L}\p{M}0-9]+(?:[@$!*][\p{L}\p{M}0-9]+)*")
-_DRAWN_OUT = regex.compile(r"(.)\1{2,}")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_OPENING, _CLOSING = tuple("\"'“„«‘`"), tuple("\"'”“»’`")
+_QUOTE_MARK = re.compile("[\"'“”„«»‘’`]")
 
 # A term must be this many times more frequent in toxic examples than in clean ones.
 _MIN_RATE_RATIO = 7
@@ -175,26 +177,16 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return chosen
 
 
-class _Token(NamedTuple):
-    """What a run of characters between blanks holds: its ``matches`` (word, edits, term) and its cues."""
-
-    matches: tuple[tuple[str, int, str], ...]
-    opens: bool
-    closes: bool
-    reports: bool
-    addresses: bool
-
-
 def _scan(model: ToxicityModel) -> Column:
     @F.arrow_udf(_SCAN)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(model.terms)
-        tokens_of = WordCache(lambda words: [_read_token(word, lexicon, model.harmless) for word in words])
+        matches_of = WordCache(lambda tokens: [_matches(token, lexicon, model.harmless) for token in tokens])
         for texts in batches:
             n_words, hits = [], []
             for words in (Words(texts[part]) for part in slices(texts)):
                 n_words += np.diff(words.bounds).tolist()
-                hits += _hits_by_text(words, tokens_of(words.vocabulary))
+                hits += _hits_by_text(words, matches_of(words.vocabulary))
             columns = [pa.array(n_words, pa.int64()), pa.array(hits, pa.list_(_HIT))]
             yield pa.StructArray.from_arrays(columns, ["n_words", "hits"])
 
@@ -202,22 +194,16 @@ def _scan(model: ToxicityModel) -> Column:
     return scan.asNondeterministic()(F.col("text").cast("string"))
 
 
-def _read_token(token: str, lexicon: Lexicon, harmless: frozenset[str]) -> _Token:
-    lowered = unicodedata.normalize("NFKC", token).lower()
-    spellings = [lowered] if lowered.isalpha() else _SPELLING.findall(lowered)
+def _matches(token: str, lexicon: Lexicon, harmless: frozenset[str]) -> tuple[tuple[str, int, str], ...]:
+    """The word, edits and term of each hit in a run of characters between blanks."""
+    bare = unicodedata.normalize("NFKC", token).lower().strip(string.punctuation)
     matches = []
-    for spelling in spellings:
+    for spelling in (bare,) if bare.isalpha() else _SPELLING.findall(bare):
         for word in _readings(spelling):
-            if word not in harmless and (match := lexicon.match(word)):
+            if (match := lexicon.match(word)) and word not in harmless:
                 matches.append((word, *match))
                 break
-    return _Token(
-        tuple(matches),
-        token.lstrip("([").startswith(_OPENING),
-        token.rstrip(".,;:!?)]").endswith(_CLOSING),
-        not REPORTING_WORDS.isdisjoint(spellings),
-        not ADDRESSING_WORDS.isdisjoint(spellings),
-    )
+    return tuple(matches)
 
 
 def _readings(spelling: str) -> list[str]:
@@ -232,24 +218,42 @@ def _readings(spelling: str) -> list[str]:
     return readings
 
 
-def _hits_by_text(words: Words, tokens: list[_Token]) -> list[list[tuple]]:
-    hits = [[] for _ in words.bounds[1:]]
-    is_hit = np.array([bool(token.matches) for token in tokens], bool)
-    for place in np.flatnonzero(is_hit[words.codes]).tolist():
+def _hits_by_text(words: Words, matches: list[tuple]) -> list[list[tuple]]:
+    def tokens(start: int, end: int) -> list[str]:
+        return [words.vocabulary[code].decode(errors="replace") for code in words.codes[start:end].tolist()]
+
+    hits, bounds = [[] for _ in words.bounds[1:]], words.bounds.tolist()
+    for place in np.flatnonzero(np.fromiter(map(bool, matches), bool)[words.codes]).tolist():
         row = words.rows[place]
-        start, end = words.bounds[row : row + 2].tolist()
-        before = [tokens[code] for code in words.codes[max(start, place - QUOTE_WINDOW) : place][::-1]]
-        token, *after = (tokens[code] for code in words.codes[place : min(end, place + 1 + QUOTE_WINDOW)])
+        before = tokens(max(bounds[row], place - QUOTE_WINDOW), place)
+        token, *after = tokens(place, min(bounds[row + 1], place + 1 + QUOTE_WINDOW))
         context = _context(before, token, after)
-        hits[row] += [(place - start, *match, context) for match in token.matches]
+        hits[row] += [(place - bounds[row], *match, context) for match in matches[words.codes[place]]]
     return hits
 
 
-def _context(before: list[_Token], token: _Token, after: list[_Token]) -> str:
-    """How ``token`` is used, from its neighbours on each side, nearest first."""
-    opened = token.opens or next((other.opens > other.closes for other in before if other.opens or other.closes), False)
-    closed = token.closes or any(other.closes for other in after)
-    if (opened and closed) or any(other.reports for other in before[:CUE_WINDOW]):
+def _context(before: list[str], token: str, after: list[str]) -> str:
+    """How ``token`` is used, going by its neighbours."""
+
+    def spellings(tokens: list[str]) -> list[str]:
+        return _SPELLING.findall(" ".join(tokens).lower())
+
+    if _is_in_quotes(before, token, after) or not REPORTING_WORDS.isdisjoint(spellings(before[-CUE_WINDOW:])):
         return "quoted"
-    nearby = (*before[:CUE_WINDOW], token, *after[:CUE_WINDOW])
-    return "addressed" if any(other.addresses for other in nearby) else "plain"
+    nearby = spellings([*before[-CUE_WINDOW:], token, *after[:CUE_WINDOW]])
+    return "plain" if ADDRESSING_WORDS.isdisjoint(nearby) else "addressed"
+
+
+def _is_in_quotes(before: list[str], token: str, after: list[str]) -> bool:
+    """Whether the nearest quotation mark before the word opens a quotation, and one after it closes one."""
+
+    def opens(word: str) -> bool:
+        return bool(_QUOTE_MARK.match(word.lstrip("([")))
+
+    def closes(word: str) -> bool:
+        return bool(_QUOTE_MARK.match(word.rstrip(".,;:!?)]")[-1:]))
+
+    if not _QUOTE_MARK.search("".join([*before, token])):
+        return False
+    opened = opens(token) or next((opens(w) > closes(w) for w in reversed(before) if opens(w) or closes(w)), False)
+    return opened and any(map(closes, [token, *after]))
