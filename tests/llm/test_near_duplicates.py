@@ -118,6 +118,16 @@ def test_pages_on_one_template_form_no_group_beyond_a_block(spark, monkeypatch):
     assert max(group_sizes) <= 2**18 // MEMBER_BYTES
 
 
+def test_the_first_page_of_a_crowd_keeps_its_near_copy_outside_the_crowd(spark):
+    texts = []
+    for site in range(12):
+        template, own = ([f"{part}{site}.{n}" for n in range(100)] for part in ("template", "own"))
+        pages = [template + own, template[20:] + own, *([*template, f"page{page}"] for page in range(24))]
+        texts += map(" ".join, pages)
+    found = find_near_duplicates(docs_of(spark, texts), 3, 85, block_bytes=16 * MEMBER_BYTES)
+    assert rows_of(found) == all_pairs_groups(dict(enumerate(texts)), 3, 85)
+
+
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     one, other = text_of(0, 50), text_of(1, 50)
     rows = [(5, one), (5, one), (3, one.upper()), (None, other), (7, other), (7, None), (8, None), (9, None)]

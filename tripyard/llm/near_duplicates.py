@@ -110,17 +110,18 @@ def _sketch(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _buckets(sketches: DataFrame, bands: int, band_width: int) -> tuple[DataFrame, int]:
-    """The members of the buckets that have several, with the size ``n`` of their bucket, and the largest size.
+    """The members of the buckets that have several, and the size of the largest bucket.
 
     Similar documents meet in most bands. Buckets with the same least member therefore become one
-    ``group``, in which each of them stands once.
+    ``group``, in which each of them stands once, with the sizes of its ``smallest`` and ``largest`` bucket there.
     """
     banded = sketches.selectExpr("node", "registers", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(registers, 1 + band * {2 * band_width}, {2 * band_width})) AS bucket"
     )
     shared = Lookup.computed(banded.groupBy("bucket").agg(*named(n="count(*)", group="min(node)")).where("n > 1"))
-    members = join_lookup(banded, shared, ["bucket"]).groupBy("group", "node").agg(*named(n="max(n)"))
-    members, found = materialize_measured(members, largest="coalesce(max(n), 0)")
+    seats = join_lookup(banded, shared, ["bucket"])
+    members = seats.groupBy("group", "node").agg(*named(smallest="min(n)", largest="max(n)"))
+    members, found = materialize_measured(members, largest="coalesce(max(largest), 0)")
     return members, found["largest"]
 
 
@@ -128,7 +129,8 @@ def _without_loners(members: DataFrame, crowd: int, texts: DataFrame, width: int
     """Take from buckets of over ``crowd`` members those that cannot be linked there, at linear cost.
 
     A document that shares less than ``min_percent`` of its shingles with all other members of such
-    buckets together shares less with each one of them.
+    buckets together shares less with each one of them. That says nothing about the members of smaller
+    buckets, so it stays in every group where it also has a seat in one of those.
     """
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +142,13 @@ def _without_loners(members: DataFrame, crowd: int, texts: DataFrame, width: int
             first_user = {"node": batch["node"].take(rows), "size": sizes[rows]}
             yield pa.record_batch({"shingle": shingles.view(np.int64), "users": users, **first_user})
 
-    crowded = Lookup.computed(members.where(f"n > {crowd}").select("node").distinct())
+    crowded = Lookup.computed(members.where(f"largest > {crowd}").select("node").distinct())
     uses = spread(texts.withColumnRenamed("doc_id", "node").join(crowded.hinted, "node", "semi"))
     users = uses.mapInArrow(count_shingles, "shingle long, users long, node long, size long").groupBy("shingle")
     unshared = users.agg(*named(users="sum(users)", node="min(node)", size="min(size)")).where("users = 1")
     owners = unshared.groupBy("node", "size").agg(*named(is_loner=f"100 * (size - count(*)) < {min_percent} * size"))
     loners = Lookup.computed(owners.where("is_loner").drop("size"))
-    return members.join(loners.hinted, "node", "left").where(f"n <= {crowd} OR is_loner IS NULL")
+    return members.join(loners.hinted, "node", "left").where(f"smallest <= {crowd} OR is_loner IS NULL")
 
 
 def _may_be_similar(min_percent: int, miss_rate: float) -> Judge:
