@@ -1,6 +1,7 @@
 """The insults in these tests are made up for them and aimed at no one."""
 
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -79,6 +80,23 @@ def test_terms_stems_and_harmless_neighbours_are_learned(spark):
     assert rows_of(drop_toxic(docs_of(spark, ["a quuxling", "zorblot", "zorrblat"]), model), "text") == [("zorblot",)]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    long_text = " ".join(map("".join, product("bcdfghjkmnpqw", repeat=3)))
+    toxic = [*(f"{long_text} {n}" for n in range(30)), *(f"{text_of(seed, 40)} zorblat" for seed in range(10))]
+    clean = [text_of(seed, 60) for seed in range(10, 110)]
+    labels = frame_of(spark, LABELS, [(n, int(n < 40)) for n in range(140)])
+    assert "zorblat" in fit_toxicity(docs_of(spark, [*toxic, *clean]), labels).terms
+
+
+def test_the_batch_size_does_not_change_the_model(spark):
+    insults = ["zorblat", "zorblat wumpish", "wumpish", "quuxan", "quuxer zorblat", "quuxit"]
+    toxic = [f"{text_of(seed, 40)} {insults[seed % 6]}" for seed in range(30)]
+    docs = docs_of(spark, [*toxic, *(text_of(seed, 60) for seed in range(30, 130))])
+    labels = frame_of(spark, LABELS, [(n, int(n < 30)) for n in range(130)])
+    model = fit_toxicity(docs, labels, max_terms=2)
+    assert model == fit_toxicity(docs, labels) and {"zorblat", "wumpish", "quux*"} <= set(model.terms)
+
+
 def test_without_rows_or_labels_only_known_terms_count(spark):
     nothing, no_labels = docs_of(spark, []), frame_of(spark, LABELS, [])
     assert fit_toxicity(nothing, no_labels, known_terms=["Idiot"]) == ToxicityModel({"idiot": Lift()})

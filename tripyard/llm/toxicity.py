@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.functions.sql import literal, named
@@ -19,6 +19,7 @@ from tripyard.llm.documents import MAX_TRAINING_ROWS, training_sample
 from tripyard.llm.expressions import let
 from tripyard.llm.lexicon import STEM_MARK, Lexicon
 from tripyard.llm.words import WordCache, Words, slices
+from tripyard.operators.joins import Lookup, join_lookup
 from tripyard.operators.partitioning import spread
 from tripyard.workspace import materialize
 
@@ -116,9 +117,11 @@ def fit_toxicity(
     The lexicon is ``known_terms`` and the words and stems that explain the toxic examples. Their near
     spellings that mostly occur in clean examples become harmless, and the lifts are counted from the
     remaining hits. A known term that no example uses keeps the default lift; without labels, all do.
-    The model's size is bounded by ``max_terms``, the strongest candidates that it chooses from, and by
-    ``max_harmless``, the most frequent near spellings that it excuses.
+    Every candidate term is considered: ``max_terms`` is how many are fetched at a time, and does not change
+    the model. It excuses the ``max_harmless`` most frequent near spellings.
     """
+    if max_terms < 1:
+        raise ValueError("a batch of candidates needs a term")
     sample = training_sample(docs, labels, max_rows)
     terms = dict.fromkeys(sorted({*(term.lower() for term in known_terms), *_learn_terms(sample, max_terms)}), Lift())
     scanned = materialize(sample.select("example", "label", _scan(ToxicityModel(terms)).alias("scan")))
@@ -142,7 +145,7 @@ def fit_toxicity(
     return ToxicityModel(terms | measured, harmless)
 
 
-def _learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def _learn_terms(sample: DataFrame, batch_size: int) -> list[str]:
     """Greedily pick the words and stems that the toxic examples use far more than the clean ones.
 
     An example counts for less once it is explained, so words that merely stand beside abuse are not picked.
@@ -151,30 +154,79 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[str]:
     words = f"array_distinct(regexp_extract_all(lower(text), {literal(_LETTERS)}, 0))"
     uses = sample.selectExpr("example", "label", f"explode({words}) AS word")
     uses = uses.selectExpr("example", "label", f"explode(array_append({stems}, word)) AS term")
-    toxic_examples, examples = sample.selectExpr("coalesce(sum(label), 0)", "count(*)").first()
-    clean_cost = max(1, _MIN_RATE_RATIO * toxic_examples / max(examples - toxic_examples, 1))
+    toxic_ids, examples = sample.selectExpr("collect_list(example) FILTER (WHERE label = 1)", "count(*)").first()
+    clean_cost = max(1, _MIN_RATE_RATIO * len(toxic_ids) / max(examples - len(toxic_ids), 1))
     counts = uses.groupBy("term").agg(*named(toxic="sum(label)", gain=f"sum(label) - {clean_cost}D * sum(1 - label)"))
-    shortlist = counts.where(f"gain >= {_MIN_GAIN}").orderBy(F.desc("gain"), "term").limit(max_terms)
-    users = uses.where("label = 1").join(F.broadcast(shortlist), "term").groupBy("term", *named(purity="gain / toxic"))
+    gainful = Lookup.computed(counts.where(f"gain >= {_MIN_GAIN}").selectExpr("term", "gain / toxic AS purity"))
+    users = join_lookup(uses.where("label = 1"), gainful, ["term"]).groupBy("term", "purity")
     candidates = users.agg(*named(users="sort_array(collect_list(example))")).where("users[0] < array_max(users)")
-    # Among equals the narrowest wins: a word before a stem, and a long stem before a short one.
-    candidates = sorted(candidates.collect(), key=lambda row: (row.term.endswith(STEM_MARK), -len(row.term), row.term))
-
-    toxic_ids = np.unique([example for row in candidates for example in row.users])
-    open_uses = {row.term: np.searchsorted(toxic_ids, row.users) for row in candidates}
-    purity, credit, chosen = {row.term: row.purity for row in candidates}, np.ones(len(toxic_ids)), []
-    while open_uses:
-        gains = {term: purity[term] * credit[users].sum() for term, users in open_uses.items()}
-        best = max(gains, key=gains.get)
-        if gains[best] < _MIN_GAIN:
+    candidates, choice = materialize(candidates), _TermChoice(toxic_ids)
+    while batch := _strongest(candidates, choice).take(batch_size):
+        is_last = len(batch) < batch_size
+        choice.choose_from(batch, is_last)
+        if is_last:
             break
-        chosen.append(best)
-        explained, root = open_uses.pop(best), best.rstrip(STEM_MARK)
-        np.multiply.at(credit, explained, _CREDIT_LEFT)
-        for term, users in open_uses.items():
-            if term.startswith(root) or root.startswith(term.rstrip(STEM_MARK)):
-                open_uses[term] = users[~np.isin(users, explained)]
-    return chosen
+    return list(choice.explained)
+
+
+class _TermChoice:
+    """The terms chosen so far with the uses that each has ``explained``, and the toxic examples' remaining credit."""
+
+    def __init__(self, toxic_ids: Sequence[int]):
+        self.explained: dict[str, np.ndarray] = {}
+        self._ids, self._credit = np.sort(toxic_ids), np.ones(len(toxic_ids))
+
+    def open_uses(self, term: str, users: Sequence[int]) -> np.ndarray:
+        """The places among the toxic examples of those ``users`` that no chosen term of the same root explains."""
+        uses = np.searchsorted(self._ids, users)
+        for chosen, explained in self.explained.items():
+            if _share_a_root(term, chosen):
+                uses = uses[~np.isin(uses, explained)]
+        return uses
+
+    def gain(self, purity: float, uses: np.ndarray) -> float:
+        return purity * self._credit[uses].sum()
+
+    def choose_from(self, batch: list[Row], is_last: bool) -> None:
+        """Choose among the strongest candidates for as long as none outside ``batch`` can be better.
+
+        Gains only fall, so no other candidate can overtake the rank at which the batch's weakest one started.
+        """
+        open_uses = {row.term: self.open_uses(row.term, row.users) for row in batch}
+        purity = {row.term: row.purity for row in batch}
+
+        def rank(term: str) -> tuple:
+            # Among equals the narrowest wins: a word before a stem, and a long stem before a short one.
+            return -self.gain(purity[term], open_uses[term]), term.endswith(STEM_MARK), -len(term), term
+
+        weakest = max(map(rank, open_uses))
+        while open_uses:
+            best = min(open_uses, key=rank)
+            if self.gain(purity[best], open_uses[best]) < _MIN_GAIN or (rank(best) > weakest and not is_last):
+                return
+            explained = self.explained[best] = open_uses.pop(best)
+            np.multiply.at(self._credit, explained, _CREDIT_LEFT)
+            for term, uses in open_uses.items():
+                if _share_a_root(term, best):
+                    open_uses[term] = uses[~np.isin(uses, explained)]
+
+
+def _share_a_root(term: str, other: str) -> bool:
+    return term.startswith(other.rstrip(STEM_MARK)) or other.startswith(term.rstrip(STEM_MARK))
+
+
+def _strongest(candidates: DataFrame, choice: _TermChoice) -> DataFrame:
+    """The ``candidates`` that still gain enough after ``choice``, in the order in which it ranks them."""
+
+    @F.arrow_udf("double")
+    def gain(terms: pa.Array, purities: pa.Array, users: pa.Array) -> pa.Array:
+        ids = (examples.values.to_numpy(zero_copy_only=False) for examples in users)
+        open_uses = map(choice.open_uses, terms.to_pylist(), ids)
+        return pa.array(map(choice.gain, purities.to_pylist(), open_uses), pa.float64())
+
+    gains = candidates.withColumn("gain", gain.asNondeterministic()("term", "purity", "users"))
+    narrowest = F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"
+    return gains.where(f"gain >= {_MIN_GAIN}").orderBy(F.desc("gain"), *narrowest)
 
 
 def _scan(model: ToxicityModel) -> Column:
