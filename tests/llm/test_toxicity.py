@@ -60,6 +60,13 @@ def test_misspellings_are_caught_and_quotations_are_not(spark):
         assert (row.score >= THRESHOLD) == (context in ("plain", "addressed")), row.doc.text
 
 
+def test_repeating_one_insult_makes_a_long_text_toxic(spark):
+    parts = [text_of(seed, 30) for seed in range(300)]
+    texts = [" ".join(parts) + " idiot", " idiot ".join(parts), ' "idiot" '.join(parts)]
+    scores = {row.doc.doc_id: row.score for row in score_toxicity(docs_of(spark, texts), MODEL).collect()}
+    assert max(scores[0], scores[2]) < THRESHOLD <= scores[1]
+
+
 def test_odd_repeated_and_long_rows_are_each_judged_and_keep_their_columns(spark):
     long_text = text_of(0, 60_000)
     texts = [*ODD_TEXTS, long_text, long_text + " you idiot, you nincompoop, you dunderhead"]

@@ -80,8 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     digits and drawn-out letters are undone. Its ``context`` is "quoted" between nearby quotation marks
     or after a word of reporting, else "addressed" near a second-person word, else "plain".
 
-    Each distinct hit adds its log likelihood ratio to the log odds: abuse at the rate that the text
-    shows, against the chance uses that a clean text of this length has. The context scales that.
+    Each distinct hit adds its log likelihood ratio to the log odds: abuse at the rate of all the text's hits,
+    repeats included, against the chance uses that a clean text of this length has. The context scales that.
 
     Null and empty texts score like any text without hits. Every row is scored on its own, repeated or
     not, and no other column has any effect. No rows give no rows.
@@ -90,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     factors = ", ".join(f"'{context}', {factor}D" for context, factor in CONTEXT_FACTORS.items())
     lift = f"map({lifts})[hit.term][int(hit.edits > 0)]" if model.terms else "0D"
     use = f"struct(hit.word AS word, {lift} AS lift, map({factors})[hit.context] AS factor)"
-    evidence = "use.factor * greatest(log1p(use.lift * size(uses) / scan.n_words) - 1, 0)"
+    evidence = "use.factor * greatest(log1p(use.lift * size(scan.hits) / scan.n_words) - 1, 0)"
     log_odds = let(
         f"aggregate(uses, {BASE_LOG_ODDS}D, (total, use) -> total + {evidence})",
         uses=f"array_distinct(transform(scan.hits, hit -> {use}))",
