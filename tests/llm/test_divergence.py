@@ -67,5 +67,12 @@ def test_documents_are_held_against_their_own_language_once_they_are_long_enough
     assert kept == [True] * 52 + [verdict for _, _, verdict in tested]
 
 
+def test_common_words_can_have_any_length(spark):
+    texts = [*(prose(n, 300) for n in range(40)), [word for word in prose(99, 900) if len(word) > 3]]
+    rows = [(n, "long", " ".join(f"{word}ainen" for word in words)) for n, words in enumerate(texts)]
+    kept = [row[1] for row in rows_of(judge_quality(frame_of(spark, DOCS, rows)), "doc_id", "kept")]
+    assert kept == [True] * 40 + [False]
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_quality(docs_of(spark, [])).count() == 0
