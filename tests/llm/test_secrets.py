@@ -79,6 +79,23 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
         assert [span.kind for span in row.spans] == kinds[row.doc.text], row.doc.text
 
 
+def test_short_random_keys_are_masked_and_names_of_their_length_are_not(spark):
+    masked = {
+        f"use {BASE64[:22]}== here": "use [REDACTED]== here",
+        **{f"use {BASE64[:length]}": "use [REDACTED]" for length in range(16, 25)},
+        "seed K5QWY3DPEB3W64TM.": "seed [REDACTED].",
+        f"({HEX[:16]})": "([REDACTED])",
+    }
+    plain = [
+        "Rechtschreibfehlern getUserAccountById INTERNATIONALIZED",
+        "org/blog/2019/my-trip3x python3-lxml_amd64",
+        f"commit {HEX[:16]} 4929173650284716",
+        f"data:image/png;base64,{BASE64}K5QWY3DPEB3W64TM{BASE64}/{BASE64[:20]}",
+    ]
+    cleaned = redact_secrets(scan_secrets(docs_of(spark, [*masked, *plain])))
+    assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == [*masked.values(), *plain]
+
+
 def test_redaction_masks_values_and_leaves_all_else(spark):
     long_text = text_of(0, 50_000)
     redacted = {

@@ -27,12 +27,18 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs over ``alphabet`` are secrets if some ``window`` of their characters has ``min_bits`` of entropy."""
+    """Runs over ``alphabet`` are secrets if some ``window`` of their characters has ``min_bits`` of entropy.
+
+    A class with a ``max_length`` takes only runs up to that length that no letter or digit adjoins. A run
+    must also hold a match of each regular expression in ``required``.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    max_length: int | None = None
+    required: tuple[str, ...] = ()
 
 
 FORMS = (
@@ -41,11 +47,20 @@ FORMS = (
     Form("hex", r"[0-9a-f]{32,}"),
 )
 
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+
+# Short paths and names are as varied as keys. Nearly every key has both cases, and not as camel case has them.
+_RANDOM_CASE = ("[a-z]", "[A-Z]", "^(?!(?:[A-Z]?[a-z]++|[/_-])++$)")
+
 # About 99 in 100 random windows reach their class's limit.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.55),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 3.9),
+    CharacterClass("entropy_base32", _BASE32, 24, 3.55),
+    CharacterClass("entropy_base64", _BASE64, 24, 3.9),
+    CharacterClass("entropy_short_hex", string.hexdigits, 16, 2.65, max_length=23),
+    CharacterClass("entropy_short_base32", _BASE32, 16, 3.05, max_length=23),
+    CharacterClass("entropy_short_base64", _BASE64, 16, 3.35, max_length=23, required=_RANDOM_CASE),
 )
 
 # Random-looking strings that are no secret: placeholders, alphabets, digests, UUIDs, numbers, names and paths.
@@ -121,9 +136,12 @@ def _any_of(patterns: Sequence[str]) -> str:
     return literal("|".join(f"(?:{pattern})" for pattern in patterns) or "(?!)")
 
 
-def _run_pattern(alphabet: str, length: int) -> str:
+def _run_pattern(alphabet: str, length: int, max_length: int | None = None) -> str:
     characters = "".join(char if char.isalnum() else "\\" + char for char in sorted(set(alphabet)))
-    return f"[{characters}]{{{length},}}"
+    if max_length is None:
+        return f"[{characters}]{{{length},}}"
+    adjoining = f"[A-Za-z0-9{characters}]"
+    return f"(?<!{adjoining})[{characters}]{{{length},{max_length}}}+(?!{adjoining})"
 
 
 def _hits(pattern: str) -> str:
@@ -150,7 +168,8 @@ def _form_spans(form: Form, rank: int) -> str:
 
 
 def _entropy_spans(kind: CharacterClass, rank: int, allowed: str) -> str:
-    candidates = f"filter({_hits(_run_pattern(kind.alphabet, kind.window))}, hit -> NOT ({allowed}))"
+    suspect = " AND ".join([*(f"hit.value RLIKE {literal(pattern)}" for pattern in kind.required), f"NOT ({allowed})"])
+    candidates = f"filter({_hits(_run_pattern(kind.alphabet, kind.window, kind.max_length))}, hit -> {suspect})"
     spans = _spans(candidates, kind.kind, rank, "hit.start", peak_entropy("hit.value", kind))
     return f"filter({spans}, span -> span.bits >= {kind.min_bits}D)"
 
