@@ -8,6 +8,7 @@ import regex
 
 from tests.llm.corpus import ODD_TEXTS, docs_of, stored_rows, text_of, with_clashes
 from tests.support import frame_of, rows_of
+from tripyard.llm import search as searching
 from tripyard.llm.queries import similar_documents
 from tripyard.llm.search import build_index, search
 from tripyard.llm.wand import Bm25, Shard, build_shard
@@ -78,3 +79,39 @@ def test_block_maxima_spare_documents_their_scoring(every_nth_term, most_scored)
     (hits,) = shard.search(pa.record_batch({"query_id": [0], "terms": [terms], "floor": [0.0]}), 5)
     assert hits["doc_id"][0].as_py() == 7 and len(hits) == 5
     assert shard.scored_docs < most_scored
+
+
+def test_the_first_wave_has_one_shard_per_core_however_large_the_parts_are(spark, monkeypatch):
+    cores, waves, search_shards = spark.sparkContext.defaultParallelism, [], searching._search_shards
+
+    def count_and_search(index, wave, *arguments):
+        waves.append(index.shards.where(wave).count())
+        return search_shards(index, wave, *arguments)
+
+    monkeypatch.setattr(searching, "_search_shards", count_and_search)
+    texts = dict(enumerate(text_of(seed, 20) for seed in range(cores + 3)))
+    docs = docs_of(spark, list(texts.values()))
+    hits = search(build_index(docs.coalesce(1), shard_postings=1), docs, k=2)
+    assert_same_hits(rows_of(hits), exhaustive_search(texts, texts, 2))
+    assert waves == [cores, 3]
+
+
+@pytest.mark.parametrize("floor", [0.0, 15.0])
+def test_a_large_shard_with_many_copies_gives_exactly_the_hits_that_reach_the_floor(floor):
+    rng = np.random.default_rng(1)
+    words = [rng.zipf(1.3, rng.integers(1, 60)) % 5000 + 5000 * (number % 2) for number in range(1100)]
+    words += [words[4]] * 700
+    documents = [np.unique(some, return_counts=True) for some in words]
+    terms, having = np.unique(np.concatenate([terms for terms, _ in documents]), return_counts=True)
+    weights = [pa.record_batch({"term": terms, "weight": np.log(1 + (len(words) - having + 0.5) / (having + 0.5))})]
+    doc_ids, asked = rng.permutation(len(words)).tolist(), range(40)
+    shard = Shard(build_shard(doc_ids, documents), Bm25(), np.mean(list(map(len, words))), weights)
+    queries = {"query_id": list(asked), "terms": [documents[n][0] for n in asked], "floor": [floor] * len(asked)}
+    hits = pa.Table.from_batches(shard.search(pa.record_batch(queries), 5))
+    texts = [" ".join(map(str, some)) for some in words]
+    expected = exhaustive_search(dict(zip(doc_ids, texts, strict=True)), {n: texts[n] for n in asked}, 5)
+    assert hits.to_pylist() == [
+        {"query_id": query_id, "doc_id": doc_id, "score": pytest.approx(score, rel=1e-5)}
+        for query_id, _, doc_id, score in expected
+        if score >= floor
+    ]

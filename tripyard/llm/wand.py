@@ -2,12 +2,13 @@
 
 WAND scores a document only if the upper bounds of the lists that may hold it reach the score to
 beat. Here the short lists of a query are read outright, so their bounds are exact. The long lists,
-which hold most postings, are only consulted through their maxima over blocks of documents, and are
-opened at the pivots alone. Pivots are taken best first, so the score to beat rises early.
+which give most matches, are consulted through their maxima, first over a section of like documents and
+then over its blocks. They are opened at the pivots alone, for many queries in one matrix product.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,16 @@ SCORE_STEP = 2.0**-24
 _BOUND_MARGIN = 1.0001
 
 _BLOCK_DOCS = 4
-_LONG_LIST_SHARE = 0.1
-_MAX_LONG_LISTS = 384
-_QUERIES_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 2**18
+_SECTION_DOCS = 512
+
+# A list is long in a section if its share of the documents there, times its share of the shard's, is above this.
+# The first is what reading it costs, and the second stands for how often it is asked for.
+_LONG_LIST_LOAD = 0.004
+_MAX_LONG_LISTS = 1536
+
+_ROW_POSTINGS = 8
+_QUERIES_AT_ONCE = 512
+_POSTINGS_AT_ONCE = 2**16
 _POSTING = np.dtype([("doc", "<i4"), ("score", "<f4")])
 
 
@@ -44,26 +51,100 @@ class Bm25:
 def build_shard(doc_ids: Sequence[int], documents: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """One row of ``SHARD_SCHEMA``, from each document's distinct terms and their frequencies.
 
-    Documents with the same most frequent term and a like length are numbered together, which keeps
-    block maxima close to the real scores.
+    Documents that use the same common term most and have a like length are numbered together, which
+    keeps block maxima close to the real scores.
     """
-    lengths = np.array([counts.sum() for _, counts in documents], np.int64)
-    order = np.lexsort((lengths, [terms[counts.argmax()] if len(terms) else 0 for terms, counts in documents]))
-    terms, counts = zip(*(documents[number] for number in order), strict=True)
-    encoded = pa.array(np.concatenate(terms)).dictionary_encode()
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    by_term = np.sort(codes << 32 | np.arange(len(codes))) & (2**32 - 1)
-    postings = np.repeat(np.arange(len(order)), list(map(len, terms))).astype("<u2")
+    terms, counts = zip(*documents, strict=True)
+    lengths, sizes = np.array([some.sum() for some in counts], np.int64), list(map(len, terms))
+    encoded, counts = pa.array(np.concatenate(terms)).dictionary_encode(), np.concatenate(counts).astype("<u4")
+    codes = encoded.indices.to_numpy()
+    list_sizes = np.bincount(codes)
+    main_terms = [
+        codes[start + (counts[start:end] * list_sizes[codes[start:end]]).argmax()] if end > start else -1
+        for start, end in pairwise([0, *np.cumsum(sizes).tolist()])
+    ]
+    order = np.lexsort((-lengths, main_terms))
+    by_term = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))) & (2**32 - 1)
     return pa.record_batch({
         "doc_ids": [np.array(doc_ids, np.int64)[order]],
         "lengths": [lengths[order]],
         "terms": [encoded.dictionary.to_numpy()],
-        "list_sizes": [np.bincount(codes)],
-        "postings": [postings[by_term].tobytes()],
-        "frequencies": [np.concatenate(counts).astype("<u4")[by_term].tobytes()],
+        "list_sizes": [list_sizes],
+        "postings": [np.repeat(np.argsort(order).astype("<u2"), sizes)[by_term].tobytes()],
+        "frequencies": [counts[by_term].tobytes()],
     })
 
 
+class _ShortLists:
+    """The ``kept`` ones of the postings, padded to rows of one width so that one call gathers any lists.
+
+    A posting is its score as a double, with its document in the low bits, which single precision leaves empty.
+    """
+
+    def __init__(self, postings: np.ndarray, sizes: np.ndarray, kept: np.ndarray):
+        sizes = np.diff(kept.cumsum(dtype=np.int32)[sizes.cumsum() - 1], prepend=0)
+        self._ends = np.concatenate([[0], -(-sizes // _ROW_POSTINGS)]).cumsum(dtype=np.int32)
+        filled = np.full(self._ends[-1], _ROW_POSTINGS, np.int8)
+        filled[self._ends[1:][sizes > 0] - 1] = (sizes[sizes > 0] - 1) % _ROW_POSTINGS + 1
+        used = np.arange(_ROW_POSTINGS) < filled[:, None]
+        # Padding adds nothing, and is quicker to add to different documents than to one.
+        self._rows = np.tile(np.arange(_ROW_POSTINGS), (len(filled), 1))
+        packed = postings["score"][kept].astype(float).view(np.int64)
+        packed |= postings["doc"][kept]
+        self._rows[used] = packed
+
+    def read(self, lists: np.ndarray, owners: np.ndarray, queries: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's documents and scores, from the ``lists`` of which it is among the ascending ``owners``."""
+        starts = self._ends[lists]
+        counts = self._ends[lists + 1] - starts
+        before = np.concatenate([[0], counts.cumsum()])
+        shifts = starts - before[:-1]
+        for first, end in pairwise(np.searchsorted(owners, np.arange(queries + 1)).tolist()):
+            rows = shifts[first:end].repeat(counts[first:end]) + np.arange(before[first], before[end])
+            packed = self._rows.take(rows, axis=0).ravel()
+            docs = packed & (2**16 - 1)
+            packed ^= docs
+            yield docs, packed.view(float)
+
+
+class _Section:
+    """The ``lists`` that are long in some consecutive ``docs``, with their ``scores`` and maxima."""
+
+    def __init__(self, first: int, lists: np.ndarray, postings: np.ndarray):
+        self.docs = slice(first, first + _SECTION_DOCS)
+        self.lists, columns = np.unique(lists, return_inverse=True)
+        self.scores = np.zeros((_SECTION_DOCS, len(self.lists)), np.float32)
+        self.scores[postings["doc"] - first, columns] = postings["score"]
+        # A block takes one document from each run, so its bound applies to whole runs at once.
+        self.block_maxima = np.max(np.split(self.scores, _BLOCK_DOCS), axis=0) * _BOUND_MARGIN
+        self.totals = self.scores.sum(axis=1) * _BOUND_MARGIN
+
+
+class _Leaders:
+    """The best ``k`` documents so far of some queries, and the score that each query has ``to_beat``."""
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self.to_beat, self._k = floors.copy(), k
+        self._scores = np.repeat(floors[:, None], k, axis=1)
+        self._hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take a row of ``scores`` for each of ``queries``. ``doc_ids`` ascend, so only a tie's first ``k`` count."""
+        best = np.partition(np.hstack([self._scores[queries], scores]), -self._k)[:, -self._k :]
+        self._scores[queries], self.to_beat[queries] = best, best[:, 0]
+        tied = scores == best[:, :1]
+        rows, columns = np.nonzero((scores > best[:, :1]) | (tied & (tied.cumsum(axis=1) <= self._k)))
+        self._hits.append((queries[rows], doc_ids[columns], scores[rows, columns]))
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries, documents and scores of the hits, each query's best first."""
+        queries, doc_ids, scores = map(np.concatenate, zip(*self._hits, strict=True))
+        kept = np.flatnonzero(scores >= self.to_beat[queries])
+        kept = kept[np.lexsort((doc_ids[kept], -scores[kept], queries[kept]))]
+        kept = kept[np.arange(len(kept)) - np.searchsorted(queries[kept], queries[kept]) < self._k]
+        return queries[kept], doc_ids[kept], scores[kept]
+
+
 class Shard:
     """A stored shard, scored under the whole corpus's mean length and its ``weights`` (term, weight)."""
 
@@ -78,21 +159,17 @@ class Shard:
         damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length)
         postings = _scored_postings(row, np.repeat(list_weights * (scoring.k1 + 1), sizes), damping)
 
-        # As Arrow byte strings, any selection of the lists is concatenated in one call.
-        ends = np.concatenate([[0], sizes]).cumsum()
-        buffers = [None, pa.py_buffer(ends * _POSTING.itemsize), pa.py_buffer(postings.view(np.uint8))]
-        self._lists = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
-
-        long_lists = np.flatnonzero(sizes > _LONG_LIST_SHARE * len(lengths))
-        long_lists = long_lists[np.argsort(-sizes[long_lists])[:_MAX_LONG_LISTS]]
-        self._column_of = np.full(len(terms), -1, np.int16)
+        shares = np.where(list_weights != 0, sizes / len(lengths), 0)
+        self._sections, is_long = _cut_sections(postings, sizes, shares, len(lengths))
+        self._short = _ShortLists(postings, sizes, ~is_long & (postings["score"] != 0))
+        long_lists = np.unique(np.concatenate([section.lists for section in self._sections]))
+        self._column_of = np.full(len(terms), -1, np.int32)
         self._column_of[long_lists] = np.arange(len(long_lists))
-        blocks = -(-len(lengths) // _BLOCK_DOCS)
-        self._long = np.zeros((blocks * _BLOCK_DOCS, len(long_lists)), np.float32)
-        for column, number in enumerate(long_lists):
-            held = postings[ends[number] : ends[number + 1]]
-            self._long[held["doc"], column] = held["score"]
-        self._block_maxima = self._long.reshape(blocks, _BLOCK_DOCS, len(long_lists)).max(axis=1) * _BOUND_MARGIN
+        self._section_maxima = np.zeros((len(long_lists), len(self._sections)), np.float32)
+        for number, section in enumerate(self._sections):
+            self._section_maxima[self._column_of[section.lists], number] = section.block_maxima.max(axis=0)
+        self._section_totals = np.array([section.totals.max() for section in self._sections])
+        self._partial = np.empty((_QUERIES_AT_ONCE, len(self._sections) * _SECTION_DOCS))
         self.scored_docs = 0
 
     def search(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
@@ -103,49 +180,70 @@ class Shard:
             owners = np.repeat(np.arange(len(some)), some["terms"].value_lengths().to_numpy())[lists >= 0]
             lists = lists[lists >= 0]
             columns = self._column_of[lists]
-            is_long = columns >= 0
-            asked = np.zeros((len(some), self._long.shape[1]), np.float32)
+            is_long = np.flatnonzero(columns >= 0)
+            asked = np.zeros((len(some), len(self._section_maxima)), np.uint8)
             asked[owners[is_long], columns[is_long]] = 1
-            block_bounds, short_lists = asked @ self._block_maxima.T, pa.array(lists[~is_long])
-            ends = np.searchsorted(owners[~is_long], np.arange(len(some) + 1)).tolist()
-            found = [
-                self._best(self._read(short_lists[ends[n] : ends[n + 1]]), asked[n], block_bounds[n], floor, k)
-                for n, floor in enumerate(some["floor"].to_pylist())
-            ]
-            doc_ids, scores = zip(*found, strict=True)
-            yield pa.record_batch({
-                "query_id": np.repeat(some["query_id"].to_numpy(), list(map(len, scores))),
-                "doc_id": np.concatenate(doc_ids),
-                "score": np.concatenate(scores),
-            })
-
-    def _read(self, lists: pa.Array) -> np.ndarray:
-        """What some short lists give each document."""
-        taken = self._lists.take(lists)
-        postings = np.frombuffer(taken.buffers()[2], _POSTING, taken.total_values_length // _POSTING.itemsize)
-        return np.bincount(postings["doc"], postings["score"], len(self._doc_ids))
-
-    def _best(
-        self, partial: np.ndarray, asked: np.ndarray, block_bounds: np.ndarray, floor: float, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        bounds = partial + np.repeat(block_bounds, _BLOCK_DOCS)[: len(partial)]
-        doc_ids, scores, to_beat, step = np.empty(0, np.int64), np.empty(0), max(floor, SCORE_STEP), 8 * k
-        pivots = np.flatnonzero(bounds >= to_beat)
-        while len(pivots):
-            if len(pivots) > step:
-                pivots = pivots[np.argpartition(bounds[pivots], -step)]
-            pivots, opened = pivots[:-step], pivots[-step:]
-            self.scored_docs += len(opened)
-            opened = opened[partial[opened] + self._long.take(opened, axis=0) @ asked * _BOUND_MARGIN >= to_beat]
-            if len(opened):
-                scores = np.concatenate([scores, partial[opened] + self._long[opened] @ asked.astype(float)])
-                doc_ids = np.concatenate([doc_ids, self._doc_ids[opened]])
-                best = np.lexsort((doc_ids, -scores))[:k]
-                doc_ids, scores = doc_ids[best], scores[best]
-                to_beat = max(to_beat, scores[-1]) if len(scores) == k else to_beat
-                pivots = pivots[bounds[pivots] >= to_beat]
-            step *= 4
-        return doc_ids, scores
+            bounds = np.minimum(asked.astype(np.float32) @ self._section_maxima, self._section_totals, dtype=float)
+            partial = self._partial[: len(some)]
+            firsts = np.arange(0, partial.shape[1], _SECTION_DOCS)
+            for query, (docs, scores) in enumerate(self._short.read(lists, owners, len(some))):
+                partial[query] = sums = np.bincount(docs, scores, partial.shape[1])
+                bounds[query] += np.maximum.reduceat(sums, firsts)
+            floors = np.maximum(some["floor"].to_numpy(), SCORE_STEP)
+            found, doc_ids, scores = self._best(partial, bounds, asked, floors, min(k, len(self._doc_ids))).ranked()
+            yield pa.record_batch({"query_id": some["query_id"].to_numpy()[found], "doc_id": doc_ids, "score": scores})
+
+    def _best(self, partial: np.ndarray, bounds: np.ndarray, asked: np.ndarray, floors: np.ndarray, k: int) -> _Leaders:
+        """Open the sections, most promising first, each for the queries whose ``bounds`` there are high enough."""
+        # Where nothing is known yet, the short lists alone set a first score to beat.
+        for query in np.flatnonzero(floors == SCORE_STEP):
+            reached = partial[query][partial[query] > 0]
+            floors[query] = np.partition(reached, -k)[-k] if len(reached) >= k else SCORE_STEP
+        leaders = _Leaders(floors, k)
+        for number in np.argsort(-bounds.sum(axis=0)):
+            section, queries = self._sections[number], np.flatnonzero(bounds[:, number] >= leaders.to_beat)
+            if len(queries):
+                wanted = asked[queries].take(self._column_of[section.lists], axis=1).astype(np.float32)
+                self._open(section, queries, partial[queries, section.docs], wanted, leaders)
+        return leaders
+
+    def _open(
+        self, section: _Section, queries: np.ndarray, partial: np.ndarray, asked: np.ndarray, leaders: _Leaders
+    ) -> None:
+        """Score the pivots of ``queries`` in single precision, and exactly those that may then lead."""
+        doc_ids, lacking = self._doc_ids[section.docs], np.empty(partial.shape, np.float32)
+        np.subtract(leaders.to_beat[queries, None], partial, out=lacking)
+        pivots = (asked @ section.block_maxima.T)[:, None] >= lacking.reshape(len(queries), _BLOCK_DOCS, -1)
+        rows, docs = _marked((pivots.reshape(lacking.shape) & (section.totals >= lacking))[:, : len(doc_ids)])
+        self.scored_docs += len(rows) * len(docs)
+        near = _marked(asked[rows] * _BOUND_MARGIN @ section.scores[docs].T >= lacking[rows].take(docs, axis=1))
+        rows, docs = rows[near[0]], docs[near[1]]
+        if len(rows):
+            docs = docs[np.argsort(doc_ids[docs])]
+            scores = partial[np.ix_(rows, docs)] + asked[rows].astype(float) @ section.scores[docs].astype(float).T
+            leaders.offer(queries[rows], doc_ids[docs], scores)
+
+
+def _marked(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the columns that hold a true cell."""
+    return np.flatnonzero(cells.any(axis=1)), np.flatnonzero(cells.any(axis=0))
+
+
+def _cut_sections(
+    postings: np.ndarray, sizes: np.ndarray, shares: np.ndarray, docs: int
+) -> tuple[list[_Section], np.ndarray]:
+    """The sections of a shard whose lists have these ``sizes`` and ``shares``, and which ``postings`` they take."""
+    sections, is_long, may_be_long = [], np.zeros(len(postings), bool), shares > _LONG_LIST_LOAD
+    candidates, candidate_of = np.flatnonzero(may_be_long), np.repeat(may_be_long.cumsum(dtype=np.int32) - 1, sizes)
+    numbers = np.where(np.repeat(may_be_long, sizes), postings["doc"] // _SECTION_DOCS, -1).astype(np.int16)
+    for number, first in enumerate(range(0, docs, _SECTION_DOCS)):
+        held = np.flatnonzero(numbers == number)
+        loads = np.bincount(candidate_of[held], minlength=len(candidates)) / _SECTION_DOCS * shares[candidates]
+        loads[np.argsort(loads)[:-_MAX_LONG_LISTS]] = 0
+        held = held[loads[candidate_of[held]] > _LONG_LIST_LOAD]
+        sections.append(_Section(first, candidates[candidate_of[held]], postings[held]))
+        is_long[held] = True
+    return sections, is_long
 
 
 def _scored_postings(row: pa.RecordBatch, ceilings: np.ndarray, damping: np.ndarray) -> np.ndarray:
