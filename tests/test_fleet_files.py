@@ -19,7 +19,8 @@ from tripyard.datasets import BIGINT, DOUBLE, GREEN, ROUTE, WALL_CLOCK
 from tripyard.jobs import fleet_files
 from tripyard.operators import partitioning
 from tripyard.plans import fleets
-from tripyard.sources.responses import downloaded_files
+from tripyard.sources import decoding
+from tripyard.sources.responses import downloaded_files, few_bodies_at_once
 from tripyard.sources.tables import RESPONSES, read_table, table_path
 
 
@@ -195,3 +196,23 @@ def test_backfilling_in_two_runs(spark, data_dir):
         run = None if trips is None else (requests + 1) // 2
         expected.append((url, requests, run, len(trips or []), min(pickups, default=None), *map(pytest.approx, sums)))
     assert rows_of(fleets.fleet_backfill_job(spark, data_dir)) == sorted(expected)
+
+
+def test_many_tiny_files_are_described_and_read_a_few_at_a_time():
+    urls, table, body = [f"{number}.parquet" for number in range(1000)], pa.table({"tip": [1.5]}), io.BytesIO()
+    pq.write_table(table, body)
+    files = [pa.record_batch({"url": urls, "attempt": [1] * len(urls), "body": [body.getvalue()] * len(urls)})]
+    schema = table.schema.insert(0, pa.field("url", pa.string()))
+    for batches in map(list, (decoding.describe_parquet(files), decoding.parquet_rows(files, schema))):
+        assert pa.Table.from_batches(batches)["url"].to_pylist() == urls
+        assert max(map(len, batches)) <= 256
+
+
+def test_bodies_reach_python_a_few_megabytes_at_a_time(spark):
+    def measure(batches):
+        return (pa.record_batch({"files": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    bodies = spark.range(200, numPartitions=1).selectExpr("binary(rpad(string(id), 100000, 'x')) AS body")
+    with few_bodies_at_once(spark):
+        files, sizes = zip(*bodies.mapInArrow(measure, "files long, bytes long").collect(), strict=True)
+    assert sum(files) == 200 and max(sizes) < 4 * 2**20

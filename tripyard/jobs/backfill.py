@@ -60,7 +60,7 @@ def run_backfill(backfill: Backfill, urls: DataFrame, server: Server) -> LoadRep
     still missing, with the last ``problem``.
     """
     timer = LoadTimer()
-    with exclusive_run(urls.sparkSession, backfill.ledger.folder):
+    with exclusive_run(urls.sparkSession, backfill.ledger.folder), logged.few_bodies_at_once(urls.sparkSession):
         ledger = backfill.ledger.open(_LEDGER)
         run = str(ledger.selectExpr("coalesce(max(int(run)), 0) + 1").first()[0])
         earlier = ledger.groupBy("url").agg(*named(requests="max(request)", loaded="bool_or(problem IS NULL)"))

@@ -5,9 +5,10 @@ unpacks them; judging, merging and writing the rows is DataFrame work.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +17,7 @@ from tripyard.functions.sql import literal, named
 from tripyard.operators.joins import Lookup
 from tripyard.operators.partitioning import spread
 from tripyard.operators.unions import distinct_columns, merged_schema
+from tripyard.session import scoped_settings
 from tripyard.sources import decoding
 from tripyard.workspace import materialize
 
@@ -24,6 +26,11 @@ FOLDER_OF_URL = "regexp_extract(url, '(?s)^.*/', 0)"
 _IS_COMPLETE = "http_status = 200 AND coalesce(content_length, octet_length(body)) = octet_length(body)"
 
 
+def few_bodies_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside this ``with`` block pass bodies to Python a few megabytes at a time."""
+    return scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
+
 def downloaded_files(responses: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Each ``url`` with one of the suffixes, and the ``body`` of its earliest complete response or null."""
     wanted = _with_suffix(responses, suffixes)
@@ -42,7 +49,8 @@ def bodies_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def unpack_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of text files, gzipped if the URL says so; and the ``url`` and ``problem`` of those that give none."""
-    unpacked = materialize(files.mapInArrow(decoding.text_lines, from_arrow_schema(decoding.LINES)))
+    with few_bodies_at_once(files.sparkSession):
+        unpacked = materialize(files.mapInArrow(decoding.text_lines, from_arrow_schema(decoding.LINES)))
     problems = unpacked.where("problem IS NOT NULL").selectExpr("file_name AS url", "problem")
     return unpacked.where("problem IS NULL").drop("problem"), problems
 
@@ -56,7 +64,8 @@ def describe_parquet(responses: DataFrame, suffixes: Sequence[str] = (".parquet"
     bodies = _complete_bodies(_with_suffix(responses, suffixes))
     described = bodies.mapInArrow(decoding.describe_parquet, from_arrow_schema(decoding.DESCRIPTIONS))
     choice = "row_number() OVER (PARTITION BY url ORDER BY status = 'missing', attempt) AS choice"
-    return described.selectExpr("*", choice).where("choice = 1").drop("choice")
+    with few_bodies_at_once(responses.sparkSession):
+        return materialize(described.selectExpr("*", choice).where("choice = 1").drop("choice"))
 
 
 def judge_fit(files: DataFrame, schema: StructType) -> DataFrame:
