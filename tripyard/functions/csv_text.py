@@ -57,6 +57,9 @@ _FIELD = f'(?:"{_QUOTED_CONTENT}"|{_BARE_CONTENT})'
 _WELL_QUOTED_LINE = f"{_FIELD}(?:,{_FIELD})*+"
 _CONTENT_BEFORE_COMMA = rf'\G"?+((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?,'
 
+# Quotes only wrap whole fields that hold no comma or quote, so dropping them changes no field.
+_SIMPLY_QUOTED_LINE = f'[^"]*+(?:(?<![^,])"{_BARE_CONTENT}"(?![^,])[^"]*+)*+'
+
 # Everyday spellings, or the empty field. They are a subset of what is valid that matches without backtracking.
 _PLAIN_DAY = "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 _PLAIN_FORMS = {
@@ -65,6 +68,13 @@ _PLAIN_FORMS = {
     WALL_CLOCK: rf"[12]\d\d\d-{_PLAIN_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
     TEXT: r"[\w ./-]*+",
 }
+_PLAIN_LENIENT_FORMS = {
+    BIGINT: r"-?+\d{1,18}+(?:\.0)?+",
+    DOUBLE: r"-?+\d++\.?+\d*+(?:[eE][-+]?+\d{1,3}+)?+",
+    WALL_CLOCK: rf"[12]\d\d\d-{_PLAIN_DAY}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,9}}+)?+",
+    # Bytes that are not UTF-8 reach a pattern as U+FFFD.
+    TEXT: r'"(?:[^"\uFFFD]++|"")*+"|[^,"\uFFFD]*+',
+}
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -90,6 +100,7 @@ def split_fields(text: str) -> str:
     return f"""CASE
         WHEN NOT is_valid_utf8({text}) THEN NULL
         WHEN NOT contains({text}, '"') THEN split({text}, ',')
+        WHEN {_matches(text, _SIMPLY_QUOTED_LINE)} THEN split(replace({text}, '"', ''), ',')
         WHEN {_matches(text, _WELL_QUOTED_LINE)}
             THEN regexp_extract_all(concat({text}, ','), {literal(_CONTENT_BEFORE_COMMA)}, 1)
     END"""
@@ -121,20 +132,31 @@ def _form_decides(data_type: DataType, dialect: Dialect) -> bool:
 def _parsed(field: str, data_type: DataType, dialect: Dialect) -> str:
     if data_type == BIGINT and dialect.lenient:
         exact = f"try_cast({field} AS DECIMAL(38, 18))"
-        return f"if({exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)"
+        whole = f"if({exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)"
+        # Decimal arithmetic is slow, and the usual spelling needs none.
+        return f"if(endswith({field}, '.0'), try_cast(substring_index({field}, '.', 1) AS BIGINT), {whole})"
     return f"try_cast({field} AS {data_type.simpleString()})"
 
 
-def plain_record_pattern(names: str, schema: StructType) -> str:
+def plain_record_pattern(names: str, schema: StructType, dialect: Dialect = STANDARD) -> str:
     """For a header's ``names``, a pattern that only complete, faultless records match, and nearly all of them do.
 
     One match over the line is several times cheaper than splitting it and checking each field.
     """
-    forms = " ".join(f"WHEN {literal(c.name)} THEN {literal(_PLAIN_FORMS[c.dataType])}" for c in schema)
-    form = f"CASE name {forms} ELSE {literal(_PLAIN_FORMS[TEXT])} END" if forms else literal(_PLAIN_FORMS[TEXT])
+    forms = " ".join(f"WHEN {literal(c.name)} THEN {_plain_form(c.dataType, dialect)}" for c in schema)
+    form = f"CASE name {forms} ELSE {_plain_form(TEXT, dialect)} END" if forms else _plain_form(TEXT, dialect)
     return rf"concat('\\A', array_join(transform({names}, name -> {form}), ','), '\\r?\\z')"
 
 
+def _plain_form(data_type: DataType, dialect: Dialect) -> str:
+    if not dialect.lenient:
+        return literal(_PLAIN_FORMS[data_type])
+    tokens = () if data_type == TEXT else dialect.missing_tokens
+    spellings = "|".join([_PLAIN_LENIENT_FORMS[data_type], *map(re.escape, tokens)])
+    # A field is settled once it is matched to its end, so a later fault does not retry the earlier fields.
+    return literal(rf"(?>(?:{spellings})(?![^,\r]))")
+
+
 def field_value(field: str, data_type: DataType, dialect: Dialect = STANDARD) -> str:
     """The typed value of a field, or null for a missing token."""
     if data_type == TEXT and dialect.tokens_are_text:

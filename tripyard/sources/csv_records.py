@@ -20,7 +20,7 @@ from tripyard.sources.delivery import HIDDEN_LINE, Delivery
 _HEADER_GROWTH = 16
 
 
-def read_headers(lines: DataFrame | Delivery, schema: StructType | None = None) -> Lookup:
+def read_headers(lines: DataFrame | Delivery, schema: StructType | None = None, dialect: Dialect = STANDARD) -> Lookup:
     """One row per file: ``header_line``, the number of its first non-empty line, and the ``names`` there.
 
     A header that misuses quotes or repeats a name has no names, so every record under it is garbled.
@@ -36,7 +36,7 @@ def read_headers(lines: DataFrame | Delivery, schema: StructType | None = None)
         "file_name", f"{unread} AS unread", "header_line", f"if({usable}, names, array()) AS names"
     )
     if schema is not None:
-        pattern = csv_text.plain_record_pattern("names", schema)
+        pattern = csv_text.plain_record_pattern("names", schema, dialect)
         headers = headers.selectExpr("*", f"{positions_of(schema.names)} AS positions", f"{pattern} AS plain_pattern")
     return Lookup(headers, first_lines.size_bytes * _HEADER_GROWTH)
 

@@ -18,6 +18,9 @@ HIDDEN_LINE, DAMAGED_LINE = 0, 1
 # A quote that stays open for more lines than this counts as never closed, which refuses its file.
 MAX_RECORD_LINES = 100_000
 
+# Every line searches its block's list of lines with an odd number of quotes, so beyond this length a sort is cheaper.
+_MAX_LISTED_ODD_LINES = 128
+
 _IS_CONTENT = has_content("line_text")
 
 
@@ -69,19 +72,30 @@ class Delivery:
         """Each record as one line, under the number of its first, although quoted fields hold line breaks.
 
         A line with an odd number of quotes opens or closes such a record. Only the blocks' counts of
-        those lines meet in one task, which tells each block whether it begins inside a record.
+        those lines meet in one task, which tells each block whether it begins inside a record. Where a block
+        has few of them, a list shows which of its lines are whole records, and those are not shuffled.
         """
         quotes = """octet_length(line_text) - octet_length(replace(line_text, '"', ''))"""
         marked = self.blocked.selectExpr("*", f"if(({quotes}) % 2 = 1, line_no, NULL) AS odd_line")
         before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         earlier_blocks = f"OVER (PARTITION BY file_name ORDER BY _block {before})"
         earlier_lines = f"OVER (PARTITION BY file_name, _block ORDER BY line_no {before})"
-        counts = marked.groupBy("file_name", "_block").agg(*named(odd="count(odd_line)", last="max(odd_line)"))
-        carried = named(odd_before=f"coalesce(sum(odd) {earlier_blocks}, 0)", last_before=f"max(last) {earlier_blocks}")
+        counts = marked.groupBy("file_name", "_block").agg(*named(odd="collect_list(odd_line)", last="max(odd_line)"))
+        carried = named(
+            odd_before=f"coalesce(sum(size(odd)) {earlier_blocks}, 0)", last_before=f"max(last) {earlier_blocks}"
+        )
         is_inside = f"(odd_before + count(odd_line) {earlier_lines}) % 2 = 1"
         opener = f"if({is_inside}, coalesce(max(odd_line) {earlier_lines}, last_before), odd_line) AS opener"
-        starts = Lookup.computed(counts.select("file_name", "_block", *carried))
-        placed = join_lookup(marked, starts, ["file_name", "_block"]).selectExpr(*self.lines.columns, opener)
+        listed = f"if(size(odd) <= {_MAX_LISTED_ODD_LINES}, odd, NULL) AS listed"
+        starts = Lookup.computed(
+            counts.select("*", *carried).selectExpr("* EXCEPT (odd)", listed), blocks_with_odd_lines="count(last)"
+        )
+        if not starts.measures["blocks_with_odd_lines"]:
+            return self
+        listed_before = "array_position(sort_array(array_append(listed, line_no)), line_no) - 1"
+        is_alone = f"odd_line IS NULL AND listed IS NOT NULL AND (odd_before + {listed_before}) % 2 = 0"
+        located = join_lookup(marked, starts, ["file_name", "_block"])
+        placed = located.where(f"NOT ({is_alone})").selectExpr(*self.lines.columns, opener)
         text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
         joined = (
             placed.where("opener IS NOT NULL")
@@ -89,7 +103,8 @@ class Delivery:
             .agg(*named(line_no="min(line_no)", line_text=text))
         )
         whole = placed.where("opener IS NULL").unionByName(joined.drop("part"))
-        return Delivery.of(materialize(whole.drop("opener")))
+        alone = located.where(is_alone).select(*self.lines.columns)
+        return Delivery.of(materialize(alone.unionByName(whole.drop("opener"))))
 
 
 def survey_blocks(lines: DataFrame, keys: list[str], order: str) -> DataFrame:
